@@ -49,7 +49,8 @@ STREAM_RESTART_FROM_CHECKPOINT_SQL = f"SELECT * FROM {sql.WINDOWS} WHERE window_
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window the readings day by day as they landed: late rows join open windows and miss closed ones."""
     replay = Replay.by_landing_day(_feed(spark, data_dir, *PANEL_METRICS.values()))
-    return spark.read.parquet(replay.run(windows.start_window_averages, count_readings=True))
+    output = replay.run(windows.start_window_averages, count_readings=True)
+    return spark.read.schema(windows.COUNTED_WINDOW_SCHEMA).parquet(output)
 
 
 STREAM_LATE_READINGS_SQL = f"""
@@ -60,7 +61,7 @@ STREAM_LATE_READINGS_SQL = f"""
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 15-minute demand per meter, refreshed every five minutes."""
     replay = Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
-    return spark.read.parquet(replay.run(windows.start_sliding_demand))
+    return spark.read.schema(windows.SLIDING_DEMAND_SCHEMA).parquet(replay.run(windows.start_sliding_demand))
 
 
 STREAM_SLIDING_DEMAND_SQL = f"""
@@ -74,7 +75,7 @@ STREAM_SLIDING_DEMAND_SQL = f"""
 def stream_high_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of readings of 3 kW or more per meter, each appended once it has closed."""
     replay = Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
-    return spark.read.parquet(replay.run(windows.start_high_load_sessions))
+    return spark.read.schema(windows.SESSION_SCHEMA).parquet(replay.run(windows.start_high_load_sessions))
 
 
 STREAM_HIGH_LOAD_SESSIONS_SQL = f"""
@@ -90,7 +91,8 @@ STREAM_HIGH_LOAD_SESSIONS_SQL = f"""
 def stream_transformer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour load per transformer, flagged where it exceeds the rating."""
     tables, replay = Tables(spark, data_dir), Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
-    return spark.read.parquet(replay.run(windows.start_transformer_load, sites=tables.sites, nodes=tables.nodes))
+    output = replay.run(windows.start_transformer_load, sites=tables.sites, nodes=tables.nodes)
+    return spark.read.schema(windows.TRANSFORMER_LOAD_SCHEMA).parquet(output)
 
 
 STREAM_TRANSFORMER_LOAD_SQL = f"""

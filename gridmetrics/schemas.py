@@ -39,10 +39,9 @@ WINDOW_METRICS = {
 # The averages that the main job writes and the dashboard shows.
 PANEL_METRICS = {name: measure for name, measure in WINDOW_METRICS.items() if name != "avg_reactive_power"}
 
-_WINDOW_KEY = "meter_id string, window_start timestamp, window_end timestamp"
-
-WINDOW_FILE_SCHEMA = ", ".join([_WINDOW_KEY, *(f"{name} double" for name in PANEL_METRICS)])
-WINDOW_TABLE_SCHEMA = ", ".join([_WINDOW_KEY, *(f"{name} double" for name in WINDOW_METRICS)])
+WINDOW_KEY_SCHEMA = "meter_id string, window_start timestamp, window_end timestamp"
+WINDOW_FILE_SCHEMA = ", ".join([WINDOW_KEY_SCHEMA, *(f"{name} double" for name in PANEL_METRICS)])
+WINDOW_TABLE_SCHEMA = ", ".join([WINDOW_KEY_SCHEMA, *(f"{name} double" for name in WINDOW_METRICS)])
 
 
 def to_long_names(readings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmetrics.analytics.counters import COUNTER_SCHEMA, merge_counters, with_counter
 from gridmetrics.analytics.readings import latest, metered
 from gridmetrics.analytics.windows import WATERMARK_DELAY, is_closed, with_window
+from gridmetrics.schemas import WINDOW_KEY_SCHEMA
 from gridmetrics.session import materialize
 from gridmetrics.sources.versioned import AppendTable, DailyTable, SnapshotTable
 from gridmetrics.streaming.runner import DEFAULT_TRIGGER, carry_state
@@ -94,10 +95,7 @@ def start_fleet_load(
     )
     fleet = fleet_load_table(spark, output)
     open_sums = SnapshotTable(
-        spark,
-        f"{output}/open_windows",
-        "meter_id string, window_start timestamp, window_end timestamp, readings bigint, watts double, "
-        "newest timestamp",
+        spark, f"{output}/open_windows", f"{WINDOW_KEY_SCHEMA}, readings bigint, watts double, newest timestamp"
     )
     return carry_state(rows, partial(_update_fleet, fleet=fleet, delay=delay), [fleet], open_sums, checkpoint, trigger)
 
