@@ -24,9 +24,9 @@ def export_samples(
     # Writing costs per file and not per byte, so the rows are spread evenly however few they are.
     readings = materialize(to_readings(samples, saved).repartition(parallelism(samples.sparkSession), "copy"))
     export_readings(readings, landing, rows_per_file)
-    counters.publish(counters.next_version(), merge_counters(saved, closing_counters(readings)))
+    counters.publish(merge_counters(saved, closing_counters(readings)))
 
 
 def save_latest_registers(readings: DataFrame, saved: DataFrame, counters: SnapshotTable) -> None:
     """Publish ``saved`` with every reporting meter's counter replaced by its latest register value."""
-    counters.publish(counters.next_version(), merge_counters(saved, latest_registers(readings)))
+    counters.publish(merge_counters(saved, latest_registers(readings)))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from gridmetrics.analytics.data_quality import data_lines, judge_lines
 from gridmetrics.analytics.readings import with_event_time
 from gridmetrics.schemas import FIELDS, READING_SCHEMA
-from gridmetrics.session import materialize
+from gridmetrics.session import materialize, write_parquet
 from gridmetrics.sources.landing import stream_landing
 from gridmetrics.sources.versioned import AppendTable
+from gridmetrics.streaming.runner import AVAILABLE_NOW, for_each_batch
 
 
 class Validation(NamedTuple):
+    """The two stored tables that together hold every checked line."""
+
     accepted: DataFrame
     quarantined: DataFrame
 
@@ -26,8 +29,8 @@ def validate_uploads(uploads: DataFrame, accepted_path: str, quarantine_path: st
     spark, reason = uploads.sparkSession, F.col("reason")
     # One upload can dwarf the others, so its lines are dealt out before they are parsed.
     judged = materialize(judge_lines(data_lines(uploads).hint("rebalance")))
-    judged.where(reason.isNull()).select("upload_id", "line_no", *FIELDS).write.parquet(accepted_path)
-    judged.where(reason.isNotNull()).select("upload_id", "line_no", "line_text", reason).write.parquet(quarantine_path)
+    write_parquet(judged.where(reason.isNull()).select("upload_id", "line_no", *FIELDS), accepted_path)
+    write_parquet(judged.where(reason.isNotNull()).select("upload_id", "line_no", "line_text", reason), quarantine_path)
 
     result = Validation(spark.read.parquet(accepted_path), spark.read.parquet(quarantine_path))
     non_blank_lines = F.regexp_count("csv_text", F.lit(r"\S[^\n]*"))
@@ -64,18 +67,17 @@ class Archive:
     def load(self, landing: str) -> None:
         """Add the landing files that no earlier load has. A stream's checkpoint records which those are."""
         files = stream_landing(self._spark, landing, maxFileAge=self._FOREVER)
-        (
-            files.withColumn("source_file", F.col("_metadata.file_name"))
-            .writeStream.foreachBatch(lambda batch, batch_id: self._append(batch_id + 1, batch))
-            .trigger(availableNow=True)
-            .start(checkpointLocation=self._loaded_files)
-            .awaitTermination()
-        )
+        readings = files.withColumn("source_file", F.col("_metadata.file_name"))
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self._append(batch_id + 1, batch)
+
+        for_each_batch(readings, append, self._loaded_files, AVAILABLE_NOW).awaitTermination()
 
     def _append(self, version: int, readings: DataFrame) -> None:
         dated = with_event_time(readings).withColumn("event_date", F.to_date("event_time"))
         # Rebalancing merges small days into one file and splits large ones into files of even size.
-        self._table.publish(version, dated.hint("rebalance", "event_date"))
+        self._table.publish(dated.hint("rebalance", "event_date"), version)
 
 
 def archive_inventory(archived: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The walks double their reach with every self-join, so a depth of d takes about l
 tolerate parents that do not exist and links that form loops.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridmetrics.session import stage
@@ -113,5 +113,5 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Stage one pass and count its rows that satisfy ``condition``."""
-    staged = stage(rows)
-    return staged, staged.where(condition).count()
+    tally = Observation()
+    return stage(rows.observe(tally, F.count_if(condition).alias("rows"))), tally.get["rows"]

@@ -10,8 +10,9 @@ from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import landing_folder, new_namespace, window_folder
 from gridmetrics.schemas import CSV_SCHEMA, to_long_names
 from gridmetrics.session import work_folder
-from gridmetrics.sources import landing
+from gridmetrics.sources.landing import export_readings, read_landing, stream_landing
 from gridmetrics.sources.tables import Tables
+from gridmetrics.sources.uploads import RestoredLanding, first_uploads, last_uploads
 from gridmetrics.streaming.intake import start_ingest
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 
@@ -58,10 +59,10 @@ RESET_TABLES_SQL = f"""
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each landed file into a typed table once; a later upload under the same name is ignored."""
-    uploads, work = Tables(spark, data_dir).uploads, work_folder(spark, "ingest")
-    readings = landing.stream_landing(spark, f"{work}/landing")
-    for wave in (landing.first_uploads(uploads), landing.last_uploads(uploads, overwrites_only=True)):
-        landing.restore_uploads(wave, f"{work}/landing")
+    uploads, landing, work = Tables(spark, data_dir).uploads, RestoredLanding(spark), work_folder(spark, "ingest")
+    readings = stream_landing(spark, landing.path)
+    for wave in (first_uploads(uploads), last_uploads(uploads, overwrites_only=True)):
+        landing.receive(wave)
         start_ingest(readings, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
     return spark.read.schema(CSV_SCHEMA).parquet(f"{work}/output")
 
@@ -107,8 +108,8 @@ COMPACT_LANDING_FILES_SQL = f"""
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all stored readings as landing files of bounded size, and read those back."""
     folder = work_folder(spark, "export")
-    landing.export_readings(Tables(spark, data_dir).readings, folder, _HISTORY_ROWS_PER_FILE)
-    return to_long_names(landing.read_landing(spark, folder))
+    export_readings(Tables(spark, data_dir).readings, folder, _HISTORY_ROWS_PER_FILE)
+    return to_long_names(read_landing(spark, folder))
 
 
 EXPORT_READINGS_CSV_SQL = """

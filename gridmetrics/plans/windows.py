@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.analytics import windows
 from gridmetrics.analytics.panels import preview
+from gridmetrics.functions.times import midnight
 from gridmetrics.maintenance import window_table as upkeep
 from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import window_folder, window_table
@@ -103,16 +104,14 @@ COMPACT_WINDOW_TABLE_SQL = f"""
 def late_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each landing day into a stored window table, however late its readings; the last day twice."""
     readings = Tables(spark, data_dir).readings
-    days = sorted(day for (day,) in readings.select(F.to_date("landed_at")).distinct().collect())
     table = upkeep.RepairableWindows(spark, work_folder(spark, "repaired"))
-    for day in days + days[-1:]:
-        table.merge_delivery(readings, day)
+    if days := table.merge_deliveries(readings):
+        table.merge_deliveries(readings.where(F.col("landed_at") >= midnight(days[-1])))
     return table.read()
 
 
-LATE_WINDOW_UPSERT_SQL = f"""
-    SELECT *
-    FROM {sql.window_averages(sql.READINGS, "count(*) AS readings, count(DISTINCT landed_at::DATE)::INT AS deliveries,")}"""
+_DELIVERY_COUNTS = "count(*) AS readings, count(DISTINCT landed_at::DATE)::INT AS deliveries,"
+LATE_WINDOW_UPSERT_SQL = f"SELECT * FROM {sql.window_averages(sql.READINGS, _DELIVERY_COUNTS)}"
 
 
 def time_weighted_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmetrics.maintenance.window_table import append_windows
 from gridmetrics.session import work_folder
 from gridmetrics.sources.catalog import Namespace
-from gridmetrics.sources.landing import last_uploads, restore_uploads
 from gridmetrics.sources.tables import Tables
+from gridmetrics.sources.uploads import RestoredLanding, last_uploads
 
 
 def new_namespace(spark: SparkSession) -> Namespace:
@@ -17,9 +17,9 @@ def new_namespace(spark: SparkSession) -> Namespace:
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """The landing folder as the uploads leave it: the last one under each name."""
-    folder = work_folder(spark, "landing")
-    restore_uploads(last_uploads(Tables(spark, data_dir).uploads), folder)
-    return folder
+    landing = RestoredLanding(spark)
+    landing.receive(last_uploads(Tables(spark, data_dir).uploads))
+    return landing.path
 
 
 def window_folder(spark: SparkSession, data_dir: str) -> str:

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,14 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A landed file holds a few kilobytes. At Spark's default cost, a task would take only 32 of them.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 _TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
+_SESSION_DEFAULTS = {
+    _TIME_ZONE_SETTING: "UTC",
+    "spark.ui.enabled": "false",
+    # Streams checkpoint in every batch and run for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **PARQUET_SETTINGS,
+    **SMALL_FILE_SETTINGS,
+}
 
 
 def build_session(app_name: str = "gridmetrics", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and the like come from ``options`` or from spark-submit."""
-    defaults = {_TIME_ZONE_SETTING: "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -57,6 +69,12 @@ def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, append: bool = False) -> None:
+    """Write a new Parquet folder, or add to one. Nothing is ever overwritten."""
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(path, mode="append" if append else "error", partitionBy=list(partition_by))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any of them.
 
@@ -79,8 +97,9 @@ def _local_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh path in the shared folder. Those of one application lie together, so they can expire together."""
+    application = f"gridmetrics-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,12 +108,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
-    Unlike a checkpoint, a written table tells the optimizer its true size, so loops that join their
-    own output do not compound size estimates.
+    Unlike a checkpoint, a written table can be read in part, and it tells the optimizer its true
+    size, so loops that join their own output do not compound size estimates.
     """
     path = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1 +1 @@
-"""Reading and writing: the source tables, the CSV landing folder, the catalog and versioned tables."""
+"""Reading and writing: the source tables, the CSV landing folder, uploads, the catalog and versioned tables."""

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -18,10 +20,16 @@ class Folder:
         """The path with its scheme and host spelt out."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves the path, from a disk or a network mount."""
+        return str(self).startswith("file:")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def create(self) -> "Folder":
+        """Make the folder and its parents, unless they are there."""
         if not self.exists():
             self._files.mkdirs(self._path)
         return self
@@ -40,7 +48,15 @@ class Folder:
             raise FileExistsError(str(target))
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+        self._path = target._path
+
+
+class OwnFolder(Folder):
+    """A folder under a name that this process just made up, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove the folder. Only for folders that the caller created in this run."""
+        """Remove the folder, wherever it has been moved since."""
         self._files.delete(self._path, True)

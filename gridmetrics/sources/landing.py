@@ -4,16 +4,7 @@ Fields bind by position, whatever a header says. Parsing is lenient: a field tha
 or no number becomes null and the rest of its line is kept.
 """
 
-import hashlib
-import re
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmetrics.schemas import CSV_DIALECT, CSV_SCHEMA, to_long_names, to_short_names
 from gridmetrics.session import use_utc
@@ -23,8 +14,6 @@ ROWS_PER_FILE = 120
 
 CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 
-_PLAIN_FILE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,200}\.csv")
-
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """All readings in the folder, under the short names."""
@@ -48,47 +37,3 @@ def export_readings(readings: DataFrame, folder: str, rows_per_file: int = ROWS_
         raise ValueError("rows_per_file must be at least 1")
     writer = to_long_names(readings).write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode="append")
-
-
-def first_uploads(uploads: DataFrame) -> DataFrame:
-    """The earliest upload under each file name."""
-    return uploads.groupBy("file_name").agg(F.min_by("csv_text", "upload_id").alias("csv_text"))
-
-
-def last_uploads(uploads: DataFrame, *, overwrites_only: bool = False) -> DataFrame:
-    """The latest upload under each file name, or under each name that came more than once."""
-    latest = uploads.groupBy("file_name").agg(
-        F.max_by("csv_text", "upload_id").alias("csv_text"), F.count("*").alias("uploads")
-    )
-    return (latest.where(F.col("uploads") > 1) if overwrites_only else latest).drop("uploads")
-
-
-def restore_uploads(uploads: DataFrame, folder: str) -> int:
-    """Write each row's ``csv_text``, byte for byte, to its ``file_name``; return the number of files.
-
-    Spark's writers choose their own file names, so tasks write these directly. Each file appears
-    whole through a rename, and a retried task only writes the same bytes again.
-    """
-    spark = uploads.sparkSession
-    location = str(Folder(spark, folder).create())
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
-        for batch in batches:
-            for name, text in zip(batch["file_name"], batch["csv_text"], strict=True):
-                hidden = f"{root}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(hidden) as stream:
-                    stream.write(text.as_buffer())
-                files.move(hidden, f"{root}/{safe_file_name(name.as_py())}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = uploads.select("file_name", "csv_text").mapInArrow(write_files, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
-
-
-def safe_file_name(name: str) -> str:
-    """The name if it is a plain CSV file name, else a digest of it.
-
-    Names come from gateways. An odd one could leave the folder, or pass for a hidden or compressed file.
-    """
-    return name if _PLAIN_FILE_NAME.fullmatch(name) else f"{hashlib.sha256(name.encode()).hexdigest()}.csv"

@@ -5,14 +5,15 @@ a write or none of it, and a job that repeats a version after a crash finds it t
 A table has one writer at a time, on a file system that renames folders atomically, such as HDFS.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmetrics.sources.folders import Folder
+from gridmetrics.session import write_parquet
+from gridmetrics.sources.folders import Folder, OwnFolder
 
 
 class VersionedTable:
@@ -22,57 +23,72 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
+        self._last_published: int | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
+        """The stored versions in ascending order, or those below ``before``."""
         stored = map(int, self._folder.partition_values("version"))
         return sorted(version for version in stored if before is None or version < before)
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        """One more than the newest version. The table's writer knows that without listing the folder."""
+        newest = max(self.versions(), default=-1) if self._last_published is None else self._last_published
+        return newest + 1
 
-    def publish(self, version: int, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> bool:
-        """Store ``rows`` as ``version`` and return True, or return False if that is the newest already.
+    def publish(
+        self, rows: DataFrame, version: int | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> bool:
+        """Store ``rows`` as ``version``, by default the next. Returns False if that is the newest already.
 
         ``check`` is given the written rows before readers can see them, and raises to refuse them.
         """
         newest = self.next_version() - 1
+        version = newest + 1 if version is None else version
         if version == newest:
             return False
         if version < newest:
             raise ValueError(f"{self._folder} is at version {newest} and cannot go back to {version}")
-        pending = self._folder / f"_pending/{uuid.uuid4().hex}"
+
+        folder = OwnFolder(self._spark, f"{self._folder}/_pending")
         try:
-            self._layout(rows).write.parquet(str(pending), partitionBy=self._partition_by)
+            write_parquet(self._layout(rows), str(folder), self._partition_by)
             if check:
-                check(self._read([pending]))
+                check(self._read([str(folder)]))
         except Exception:
-            pending.discard()
+            folder.discard()
             raise
-        pending.move_to(self._version_folder(version))
+        folder.move_to(self._version_folder(version))
+        self._last_published = version
+        self._after_publishing(folder)
         return True
 
     def _layout(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names)
 
+    def _after_publishing(self, folder: OwnFolder) -> None:
+        """A chance to tidy up once ``folder`` is visible."""
+
     def _version_folder(self, version: int) -> Folder:
         return self._folder / f"version={version}"
 
-    def _read(self, folders: Collection[Folder], **options: str) -> DataFrame:
-        if not folders:
+    def _read(self, paths: Collection[str], **options: str) -> DataFrame:
+        if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*columns).limit(0)
         reader = self._spark.read.schema(self._schema).options(ignoreCorruptFiles=False, **options)
-        return reader.parquet(*map(str, folders)).select(*self._schema.names)
+        return reader.parquet(*paths).select(*self._schema.names)
 
 
 class AppendTable(VersionedTable):
-    """Every version adds rows."""
+    """Every version adds rows, so any Parquet reader can take the folder as a partitioned table."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below version ``before``."""
-        folders = [self._version_folder(version) for version in self.versions(before)]
-        return self._read(folders, basePath=str(self._folder))
+        base = str(self._folder)
+        if before is None:
+            return self._read([base] if self._folder.exists() else [])
+        return self._read([f"{base}/version={version}" for version in self.versions(before)], basePath=base)
 
 
 class SnapshotTable(VersionedTable):
@@ -86,19 +102,16 @@ class SnapshotTable(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, schema, partition_by)
-        self._written: list[int] = []
+        self._written: list[OwnFolder] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the newest below version ``before``; empty if there is none."""
-        return self._read([self._version_folder(version) for version in self.versions(before)[-1:]])
+        return self._read([str(self._version_folder(version)) for version in self.versions(before)[-1:]])
 
-    def publish(self, version: int, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> bool:
-        published = super().publish(version, rows, check)
-        if published:
-            self._written.append(version)
+    def _after_publishing(self, folder: OwnFolder) -> None:
+        self._written.append(folder)
         if len(self._written) > self.KEPT_VERSIONS:
-            self._version_folder(self._written.pop(0)).discard()
-        return published
+            self._written.pop(0).discard()
 
 
 class DailyTable(VersionedTable):
@@ -106,21 +119,14 @@ class DailyTable(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
         super().__init__(spark, path, schema, partition_by=["day"])
-        self._day = F.to_date(time_column).cast("string").alias("day")
-
-    def read(self) -> DataFrame:
-        return self._read(self._day_folders().values())
+        self._day = F.to_date(time_column).alias("day")
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` touch. No file of another day is opened."""
-        stored = self._day_folders()
-        touched = {row.day for row in rows.select(self._day).distinct().collect()} if stored else set()
-        return self._read([folder for day, folder in stored.items() if day in touched])
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
+        """The rows of all days, or of the given ones. No file of another day is opened."""
+        folders = map(self._version_folder, self.versions())
+        newest = {day: f"{folder}/day={day}" for folder in folders for day in folder.partition_values("day")}
+        wanted = newest.keys() if days is None else newest.keys() & map(str, days)
+        return self._read([newest[day] for day in wanted])
 
     def _layout(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names, self._day)
-
-    def _day_folders(self) -> dict[str, Folder]:
-        folders = map(self._version_folder, self.versions())
-        newest = {day: folder for folder in folders for day in folder.partition_values("day")}
-        return {day: folder / f"day={day}" for day, folder in newest.items()}

@@ -12,7 +12,7 @@ from gridmetrics.analytics.readings import latest, metered
 from gridmetrics.analytics.windows import WATERMARK_DELAY, is_closed, with_window
 from gridmetrics.schemas import WINDOW_KEY_SCHEMA
 from gridmetrics.session import materialize
-from gridmetrics.sources.versioned import AppendTable, DailyTable, SnapshotTable
+from gridmetrics.sources.versioned import AppendTable, SnapshotTable
 from gridmetrics.streaming.runner import DEFAULT_TRIGGER, carry_state
 
 _ARRIVAL_ORDER = ("landed_at", "reading_id")
@@ -21,6 +21,7 @@ _WINDOW = ("window_start", "window_end")
 
 
 def running_energy_table(spark: SparkSession, output: str) -> AppendTable:
+    """What :func:`start_energy_counters` has written."""
     return AppendTable(spark, f"{output}/readings", "reading_id bigint, meter_id string, running_kwh double")
 
 
@@ -44,6 +45,7 @@ def _advance_counters(batch: DataFrame, counters: DataFrame, seconds_per_reading
 
 
 def latest_state_table(spark: SparkSession, output: str) -> SnapshotTable:
+    """What :func:`start_latest_state` has written."""
     schema = (
         "meter_id string, reading_id bigint, event_time timestamp, voltage double, active_pow double, "
         "total_energy_kwh double, readings bigint"
@@ -68,9 +70,10 @@ def _merge_latest(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame]:
     return (merged.select("meter_id", "newest.*", "readings"),)
 
 
-def fleet_load_table(spark: SparkSession, output: str) -> DailyTable:
+def fleet_load_table(spark: SparkSession, output: str) -> SnapshotTable:
+    """One row per window. It does not grow with the fleet, so a batch can afford to write it anew."""
     schema = "window_start timestamp, window_end timestamp, readings bigint, meters bigint, fleet_kw double"
-    return DailyTable(spark, f"{output}/fleet", schema, "window_start")
+    return SnapshotTable(spark, f"{output}/fleet", schema)
 
 
 def start_fleet_load(
@@ -101,7 +104,7 @@ def start_fleet_load(
 
 
 def _update_fleet(
-    batch: DataFrame, open_sums: DataFrame, fleet: DailyTable, delay: timedelta
+    batch: DataFrame, open_sums: DataFrame, fleet: SnapshotTable, delay: timedelta
 ) -> tuple[DataFrame, DataFrame]:
     def still_open(rows: DataFrame, seen: DataFrame) -> DataFrame:
         return rows.where(~is_closed("window_end", seen.agg(F.max("newest")).scalar(), delay))
@@ -117,5 +120,5 @@ def _update_fleet(
         F.count("*").alias("meters"),
         (F.sum(F.col("watts") / F.col("readings")) / 1e3).alias("fleet_kw"),
     )
-    unchanged = fleet.read_days_of(sums).join(changed, "window_start", "left_anti")
+    unchanged = fleet.read().join(changed, "window_start", "left_anti")
     return changed.unionByName(unchanged), still_open(sums, sums)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmetrics.analytics.readings import with_event_time
-from gridmetrics.session import parallelism, work_folder
+from gridmetrics.session import parallelism, work_folder, write_parquet
 from gridmetrics.sources.folders import Folder
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 
 # Ordered replays take as many deliveries as keep each task's share of a batch, and its state, below this.
 _ROWS_PER_TASK = 1_000_000
 _MIN_DELIVERIES = 2
+_SAMPLES_PER_DELIVERY = 1000
 
 
 class Replay:
@@ -31,7 +32,7 @@ class Replay:
         self.checkpoint = str(folder / "checkpoint")
         self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").create()
-        rows.withColumn("delivery", delivery.cast("long")).write.parquet(str(self._waiting), partitionBy="delivery")
+        write_parquet(rows.withColumn("delivery", delivery.cast("long")), str(self._waiting), ["delivery"])
         self._stream = spark.readStream.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
 
     @classmethod
@@ -73,12 +74,17 @@ def _even_deliveries(readings: DataFrame, time_column: str, deliveries: int | No
 
     Any instants would do as limits. Quantiles of ``landed_at`` are cheap, and even out either clock.
     """
+    total = readings.count()
     if deliveries is None:
-        per_delivery = _ROWS_PER_TASK * parallelism(readings.sparkSession)
-        deliveries = max(math.ceil(readings.count() / per_delivery), _MIN_DELIVERIES)
-    shares = [number / deliveries for number in range(1, deliveries)]
-    limits = readings.agg(F.percentile_approx(F.unix_micros("landed_at"), shares)).first()[0] if shares else None
-    if not limits:
+        deliveries = max(math.ceil(total / (_ROWS_PER_TASK * parallelism(readings.sparkSession))), _MIN_DELIVERIES)
+    if deliveries == 1 or total == 0:
         return F.lit(0)
+
+    sample = readings.sample(min(_SAMPLES_PER_DELIVERY * deliveries / total, 1.0), seed=0)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    limits = sample.agg(F.percentile_approx(F.unix_micros("landed_at"), shares)).first()[0]
     time = F.unix_micros(time_column)
-    return F.array_size(F.filter(F.lit(limits), lambda limit: limit <= time))
+    delivery = F.when(time.isNull(), 0)
+    for number, limit in enumerate(limits):
+        delivery = delivery.when(time < limit, number)
+    return delivery.otherwise(len(limits))

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridmetrics.session import default_settings, is_local
+from gridmetrics.session import PARQUET_SETTINGS, SMALL_FILE_SETTINGS, default_settings, is_local
+from gridmetrics.sources.folders import Folder
 from gridmetrics.sources.versioned import SnapshotTable, VersionedTable
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -15,6 +16,26 @@ AVAILABLE_NOW = "available-now"
 # From a batch and the state before it, the rows for each output table and then the next state.
 Step = Callable[[DataFrame, DataFrame], Sequence[DataFrame]]
 
+_STATE_SETTINGS = {
+    # State grows with the fleet, so it lives off the heap, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merge a busy meter's rows into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# A mounted file system renames atomically and Hadoop already keeps a checksum beside each file.
+# Spark's defaults would add a second checksum file, and start several processes for every rename.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def append_to_parquet(rows: DataFrame, output: str, checkpoint: str, trigger: str) -> StreamingQuery:
     """Append each final row once. Read the folder as a whole: its log tells which files are committed."""
@@ -22,15 +43,22 @@ def append_to_parquet(rows: DataFrame, output: str, checkpoint: str, trigger: st
     return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str
+) -> StreamingQuery:
+    """Call ``handle`` with each batch's new or changed rows and its number. After a crash a batch comes again."""
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+
+
 def publish_updates(rows: DataFrame, table: VersionedTable, checkpoint: str, trigger: str) -> StreamingQuery:
     """Publish the rows that each batch changed as one version of ``table``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not table.publish(batch_id, batch):
+        if not table.publish(batch, batch_id):
             # A repeated batch must still be computed to the end, or its state is never committed.
             batch.write.save(format="noop", mode="append")
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+    return for_each_batch(rows, publish, checkpoint, trigger)
 
 
 def carry_state(
@@ -45,29 +73,30 @@ def carry_state(
     def advance(batch: DataFrame, batch_id: int) -> None:
         results = step(batch, state.read(before=batch_id))
         for table, result in zip([*outputs, state], results, strict=True):
-            table.publish(batch_id, result)
+            table.publish(result, batch_id)
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(advance), checkpoint, trigger)
+    return for_each_batch(rows, advance, checkpoint, trigger)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     # A query copies the session's settings as it starts.
-    with default_settings(spark, _state_settings(spark)):
+    with default_settings(spark, _stream_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """A checkpoint keeps its first run's store and partition count for good, so both are chosen here."""
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
     settings = {
-        # State grows with the fleet, so it lives off the heap, and a batch uploads only its changes.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Merge a busy meter's rows into sessions before the shuffle.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **_STATE_SETTINGS,
+        **PARQUET_SETTINGS,
+        **SMALL_FILE_SETTINGS,
+        # Spark looks up every file of a batch again, by default in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    if Folder(spark, checkpoint).is_mounted:
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A checkpoint keeps its first run's number of state stores for good.
+        settings["spark.sql.shuffle.partitions"] = cores
     return settings
