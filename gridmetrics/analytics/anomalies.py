@@ -1,16 +1,17 @@
 """Readings that do not fit their meter's own behaviour."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import meter_series, metered
 from gridmetrics.functions.electrical import is_plausible
-from gridmetrics.functions.times import HOUR, micros, micros_between
+from gridmetrics.functions.times import HOUR, bucket_start, micros, micros_between, shift
 from gridmetrics.operators.joins import lookup
 from gridmetrics.operators.series import Series
 from gridmetrics.session import materialize
@@ -28,58 +29,64 @@ def rolling_power_anomalies(
     min_history: int = 10,
     min_spread: float = 1.0,
 ) -> DataFrame:
-    """Readings more than ``threshold`` standard deviations from their meter's recent mean power."""
-    count, total = F.col("count"), F.col("total")
-    variance = (F.col("squares") - total * total / count) / (count - 1)
-    return (
-        _with_history_sums(metered(readings, "active_pow"), history)
+    """Readings more than ``threshold`` standard deviations from their meter's recent mean power.
+
+    Readings at one instant share their history, so it is worked out per instant. Only the few
+    instants whose lowest or highest power stands out are then traced back to their readings.
+    """
+    power, count, total = F.col("active_pow"), F.col("history_count"), F.col("history_total")
+    rows = metered(readings, "active_pow").select("reading_id", "meter_id", "event_time", power)
+    instants = rows.groupBy("meter_id", "event_time").agg(
+        F.count("*").alias("count"),
+        F.sum(power).alias("total"),
+        F.sum(power * power).alias("squares"),
+        F.min(power).alias("lowest"),
+        F.max(power).alias("highest"),
+    )
+
+    def score(value: str) -> Column:
+        return F.try_divide(F.col(value) - F.col("baseline"), "spread")
+
+    variance = (F.col("history_squares") - total * total / count) / (count - 1)
+    suspects = (
+        _with_history_sums(materialize(instants), ["count", "total", "squares"], history)
         .where(count >= max(min_history, 2))
-        .select(
-            "reading_id",
-            "meter_id",
-            "event_time",
-            "active_pow",
-            (total / count).alias("baseline"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"),
-        )
-        .withColumn("score", F.try_divide(F.col("active_pow") - F.col("baseline"), "spread"))
-        .where((F.col("spread") >= min_spread) & (F.abs("score") > threshold))
+        .withColumns({"baseline": total / count, "spread": F.sqrt(F.greatest(variance, F.lit(0.0)))})
+        .where((F.col("spread") >= min_spread) & (F.greatest(score("highest"), -score("lowest")) > threshold))
+        .select("meter_id", "event_time", "baseline", "spread")
+    )
+    return (
+        lookup(rows, materialize(suspects), ["meter_id", "event_time"], spread_by="reading_id")
+        .select(*rows.columns, "baseline", "spread", score("active_pow").alias("score"))
+        .where(F.abs("score") > threshold)
     )
 
 
-def _with_history_sums(readings: DataFrame, history: timedelta) -> DataFrame:
-    """Add ``count``, ``total`` and ``squares`` of power from ``history`` before a row up to its instant.
+def _with_history_sums(instants: DataFrame, columns: Sequence[str], history: timedelta) -> DataFrame:
+    """Add ``history_<column>``: its sum from ``history`` before a meter's instant up to, but without, that one.
 
     A sliding frame would add up the whole history again for every row. Instead time is cut into
     blocks as long as the history, which makes each history the tail of the previous block plus the
     head of the row's own: one running sum backward and one forward. Nothing is subtracted, so a wild
     value leaves no trace once it has left the history.
 
-    Each reading plays three roles. At equal offsets in a block they sort so that the asking row sees
-    the instant one block back, but not its own.
+    Each instant therefore has an echo at the same place in the next block. An echo sorts after a real
+    row at its time, which so still sees the instant exactly one block back.
     """
-    asks, as_tail, as_head = 0, 1, 2
-    role, power = F.col("role"), F.col("active_pow")
-    since_epoch = F.unix_micros("event_time")
-    offset = F.pmod(since_epoch, F.lit(micros(history)))
-    cast = readings.withColumn("role", F.explode(F.lit([asks, as_tail, as_head]))).select(
-        "meter_id",
-        (since_epoch - offset + F.when(role == as_tail, micros(history)).otherwise(0)).alias("block"),
-        offset.alias("offset"),
-        role,
-        "reading_id",
-        power,
+    echo = F.col("echo")
+    with_echoes = (
+        instants.withColumn("echo", F.explode(F.lit([False, True])))
+        .withColumn("time", F.when(echo, shift("event_time", history)).otherwise(F.col("event_time")))
+        .withColumns({"block": bucket_start("time", history), "place": F.unix_micros("time") * 2 + echo.cast("int")})
     )
-    moments = {"count": F.lit(1), "total": power, "squares": power * power}
     return (
-        Series(cast, ["meter_id", "block"], ["offset", "role", "reading_id"])
+        Series(with_echoes, ["meter_id", "block"], ["place"])
         .with_sums(
-            so_far={f"head_{name}": F.when(role == as_head, value) for name, value in moments.items()},
-            onward={f"tail_{name}": F.when(role == as_tail, value) for name, value in moments.items()},
+            before={f"head_{name}": F.when(~echo, F.col(name)) for name in columns},
+            onward={f"tail_{name}": F.when(echo, F.col(name)) for name in columns},
         )
-        .where(role == asks)
-        .withColumn("event_time", F.timestamp_micros(F.col("block") + F.col("offset")))
-        .withColumns({name: F.col(f"head_{name}") + F.col(f"tail_{name}") for name in moments})
+        .where(~echo)
+        .withColumns({f"history_{name}": F.col(f"head_{name}") + F.col(f"tail_{name}") for name in columns})
     )
 
 

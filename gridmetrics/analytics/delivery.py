@@ -128,15 +128,21 @@ def audit_windows(readings: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Da
 def resent_files(readings: DataFrame) -> DataFrame:
     """Files that hold the same rows, equally often, as a file that landed before them.
 
-    A file's fingerprint is its row count and two sums of independent 64-bit row hashes. Sums ignore
-    line order, count repeats and add up piecewise, so no file is ever assembled or compared in pairs.
+    A file's fingerprint is its row count and the sums of 126 bits of row hashes. Sums ignore line
+    order, count repeats and add up piecewise, so no file is ever assembled or compared in pairs.
     """
-    # The hash skips nulls, so the flags tell it in which fields they stood.
-    content = [*FIELDS, *map(F.isnull, FIELDS)]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
-    fingerprint = ["readings", "sum_1", "sum_2"]
+    # The hash skips nulls, so one bit per field tells it where they stood.
+    nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(FIELDS))
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), nulls, *FIELDS) for seed in (1, 2)}
+    # In pieces of 21 bits, the sums of even trillions of rows cannot overflow.
+    parts = {"readings": F.count("*")} | {
+        f"{name}_{bit}": F.sum(F.shiftright(name, bit).bitwiseAND(2**21 - 1)) for name in hashes for bit in (0, 21, 42)
+    }
+    fingerprint = list(parts)
     files = materialize(
-        readings.groupBy("file_id").agg(F.count("*").alias("readings"), *sums, F.min("landed_at").alias("landed_at"))
+        readings.withColumns(hashes)
+        .groupBy("file_id")
+        .agg(*(part.alias(name) for name, part in parts.items()), F.min("landed_at").alias("landed_at"))
     )
     originals = materialize(
         files.groupBy(*fingerprint)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmetrics.analytics.counters import with_counter
 from gridmetrics.functions.electrical import power_factor
 from gridmetrics.functions.labels import meter_label
-from gridmetrics.functions.numeric import clamp, finite
+from gridmetrics.functions.numeric import clamp, finite, rounded
 from gridmetrics.functions.times import format_instant, from_epoch_seconds
 from gridmetrics.session import materialize
 
@@ -46,7 +46,7 @@ def normalize(samples: DataFrame) -> DataFrame:
         {
             "meter_id": meter_label("meter_no"),
             "ts": format_instant(from_epoch_seconds("epoch_seconds")),
-            **{measure: F.round(measure, READING_DECIMALS) for measure in _ROUNDED},
+            **{measure: rounded(measure, READING_DECIMALS) for measure in _ROUNDED},
         }
     )
 

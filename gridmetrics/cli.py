@@ -2,33 +2,63 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.analytics.panels import panel
+from gridmetrics.analytics.windows import WATERMARK_DELAY, WINDOW_WIDTH
+from gridmetrics.maintenance import window_table
 from gridmetrics.maintenance.feed import counter_table, export_samples
 from gridmetrics.maintenance.landing import Archive
-from gridmetrics.maintenance.window_table import read_windows
 from gridmetrics.plans.registry import all_plans
-from gridmetrics.schemas import PANEL_METRICS
-from gridmetrics.session import build_session
+from gridmetrics.schemas import PANEL_METRICS, WINDOW_METRICS
+from gridmetrics.session import build_session, write_parquet
 from gridmetrics.sources.catalog import Namespace
 from gridmetrics.sources.landing import ROWS_PER_FILE
-from gridmetrics.sources.tables import read_counters
+from gridmetrics.sources.tables import Tables, read_counters
+from gridmetrics.streaming.jobs import STREAM_JOBS, start_job
 from gridmetrics.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 from gridmetrics.streaming.windows import watch_landing
 
+_FOLDERS = {
+    "tables": "the folder of source tables",
+    "landing": "the folder of CSV readings",
+    "windows": "the Parquet folder of window averages",
+    "samples": "the Parquet file or folder of device samples",
+    "counters": "the folder in which energy counters are saved",
+    "output": "the folder that the job keeps its result in",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
     options.handler(options)
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Watch a folder of CSV readings and append finished five-minute averages to a Parquet folder."""
-    query = watch_landing(_session(options), options.landing, options.windows, options.checkpoint, options.trigger)
-    query.awaitTermination()
+    watch_landing(
+        _session(options),
+        options.landing,
+        options.windows,
+        options.checkpoint,
+        options.trigger,
+        files_per_batch=options.files_per_batch,
+        width=options.width,
+        delay=options.delay,
+        metrics=WINDOW_METRICS if options.reactive else PANEL_METRICS,
+    ).awaitTermination()
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that join the table of readings."""
+    settings = _settings(STREAM_JOBS[options.name], options.settings)
+    tables = Tables(_session(options), options.tables)
+    start_job(options.name, tables, options.output, options.checkpoint, options.trigger, **settings).awaitTermination()
 
 
 def _reset_tables(options: argparse.Namespace) -> None:
@@ -41,7 +71,8 @@ def _reset_tables(options: argparse.Namespace) -> None:
 
 def _panel(options: argparse.Namespace) -> None:
     """Show or store one dashboard series from a window folder."""
-    _deliver(panel(read_windows(_session(options), options.windows), options.metric), options.output)
+    windows = window_table.read_windows(_session(options), options.windows)
+    _deliver(panel(windows, options.metric, options.since, options.until), options.output)
 
 
 def _export_samples(options: argparse.Namespace) -> None:
@@ -56,18 +87,38 @@ def _export_samples(options: argparse.Namespace) -> None:
 
 def _archive(options: argparse.Namespace) -> None:
     """Add the landing files that are not yet archived to the daily Parquet archive."""
-    Archive(_session(options), options.archive).load(options.landing)
+    Archive(_session(options), options.output).load(options.landing)
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the plans."""
-    for name, plan in all_plans().items():
-        print(f"{name}: {inspect.getdoc(plan)}")
+def _compact_windows(options: argparse.Namespace) -> None:
+    """Publish the recent windows of a window folder in few files per day."""
+    spark = _session(options)
+    windows = window_table.read_windows(spark, options.windows)
+    target = window_table.compacted_table(spark, options.output)
+    window_table.compact_windows(windows, target, options.today, options.retention)
+
+
+def _repair_windows(options: argparse.Namespace) -> None:
+    """Merge the complete landing days that are still missing into a window table that takes late readings."""
+    spark = _session(options)
+    table = window_table.RepairableWindows(spark, options.output)
+    for day in table.merge_deliveries(Tables(spark, options.tables).readings, before=options.today):
+        print(f"merged {day}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a plan over a folder of source tables."""
-    _deliver(all_plans()[options.plan](_session(options), options.data_dir), options.output)
+    plan = all_plans()[options.name]
+    settings = _settings(plan, options.settings)
+    _deliver(plan(_session(options), options.tables, **settings), options.output)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the plans and streaming jobs, with what can be set for each."""
+    for command, functions in [("run", all_plans()), ("stream", STREAM_JOBS)]:
+        for name, function in functions.items():
+            settings = "".join(f" [{setting}=...]" for setting in _settable(function))
+            print(f"{command} {name}{settings}\n    {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -76,44 +127,90 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
-        rows.write.parquet(output)
+        write_parquet(rows, output)
     else:
         rows.show(truncate=False)
 
 
+def duration(text: str) -> timedelta:
+    """Read text such as '90 seconds', '1 hour' or '3 days'."""
+    match = re.fullmatch(r"(\d+) ?(second|minute|hour|day)s?", text.strip())
+    if not match:
+        raise ValueError(f"{text!r} is no duration")
+    return timedelta(**{f"{match[2]}s": int(match[1])})
+
+
+def instant(text: str) -> datetime:
+    """Read an ISO-8601 date or time, UTC unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _settable(function: Callable) -> dict[str, Callable[[str], object]]:
+    """The parameters of a function that can be given as text, each with the way to read it."""
+    readers = {int: int, float: float, date: date.fromisoformat, datetime: instant, timedelta: duration}
+    parameters = inspect.signature(function).parameters.values()
+    return {each.name: readers[each.annotation] for each in parameters if each.annotation in readers}
+
+
+def _settings(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments for ``function`` from ``name=value`` texts."""
+    settable, settings = _settable(function), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in settable:
+            raise SystemExit(f"cannot set {name}; the choices are: {', '.join(settable) or 'none'}")
+        try:
+            settings[name] = settable[name](text)
+        except ValueError as error:
+            raise SystemExit(f"cannot set {name}: {error}") from error
+    return settings
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridmetrics", description="Spark jobs for electricity-meter telemetry.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, handler: Callable[[argparse.Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+    def command(handler: Callable, *folders: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
+        title = handler.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(title, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
-        for path in paths:
-            subparser.add_argument(path, help=f"the {path} folder")
+        if names:
+            subparser.add_argument("name", choices=names, metavar="name", help="a name from 'gridmetrics list'")
+            subparser.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
+        for folder in folders:
+            subparser.add_argument(folder, help=_FOLDERS[folder])
         return subparser
 
-    watch = command("watch", _watch, "landing", "windows")
-    watch.add_argument("--checkpoint", required=True, help="shared folder from which a restart continues")
-    watch.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"time between batches, or '{AVAILABLE_NOW}'")
-
-    command("reset-tables", _reset_tables, "landing", "windows").add_argument("--namespace", default="metering")
-
-    series = command("panel", _panel, "windows")
+    watch = command(_watch, "landing", "windows")
+    watch.add_argument("--width", type=duration, default=WINDOW_WIDTH, help="length of a window")
+    watch.add_argument("--delay", type=duration, default=WATERMARK_DELAY, help="how long to wait for late readings")
+    watch.add_argument("--reactive", action="store_true", help="also write the average reactive power")
+    watch.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this many files")
+    stream = command(_stream, "tables", "output", names=list(STREAM_JOBS))
+    for subparser in (watch, stream):
+        subparser.add_argument("--checkpoint", required=True, help="shared folder from which a restart continues")
+        subparser.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"time between batches, or {AVAILABLE_NOW}")
+
+    command(_reset_tables, "landing", "windows").add_argument("--namespace", default="metering")
+    series = command(_panel, "windows")
     series.add_argument("metric", choices=PANEL_METRICS)
+    series.add_argument("--since", type=instant, help="first time to show")
+    series.add_argument("--until", type=instant, help="first time not to show")
 
-    export = command("export-samples", _export_samples, "samples", "landing", "counters")
+    export = command(_export_samples, "samples", "landing", "counters")
     export.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     first_run = export.add_mutually_exclusive_group()
     first_run.add_argument("--opening", help="Parquet counters to start from, in place of the saved ones")
     first_run.add_argument("--from-zero", action="store_true", help="start at 0 if no counters are saved yet")
 
-    command("archive", _archive, "landing", "archive")
-    command("list", _list)
-
-    run = command("run", _run)
-    run.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'gridmetrics list'")
-    run.add_argument("data_dir", help="the folder of source tables")
+    command(_archive, "landing", "output")
+    compact = command(_compact_windows, "windows", "output")
+    compact.add_argument("--retention", type=duration, default=window_table.RETENTION, help="how long windows stay")
+    for subparser in (compact, command(_repair_windows, "tables", "output")):
+        subparser.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
 
-    for subparser in (series, run):
+    for subparser in (series, command(_run, "tables", names=list(all_plans()))):
         subparser.add_argument("--output", help="new Parquet folder for the result; without it, first rows are shown")
+    command(_list)
     return parser

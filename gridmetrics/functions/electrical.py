@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numeric import clamp, finite
+from gridmetrics.functions.numeric import clamp, finite, nearest_whole
 
 # 230 V less and plus ten percent.
 SAG_VOLTAGE, SWELL_VOLTAGE = 207.0, 253.0
@@ -45,17 +45,12 @@ def power_factor(active_power: Column, apparent_power: Column) -> Column:
 
 
 def energy_step(active_power: Column | str, seconds: float) -> Column:
-    """Whole millionths of a kWh drawn in ``seconds``, halves upward; 0 if the power is unknown."""
-    milliwatts = _nearest_whole(finite(active_power) * 1e3)
+    """Whole millionths of a kWh drawn in ``seconds``, halves upward; 0 if the power is unknown or absurd."""
+    milliwatts = nearest_whole(finite(active_power) * 1e3).try_cast("long")
     unit = _MILLIWATT_SECONDS_PER_MICRO_KWH
     return F.coalesce(F.floor((milliwatts * seconds + unit // 2) / unit), F.lit(0))
 
 
 def to_micro_kwh(kwh: Column | str) -> Column:
     """A counter value in whole millionths of a kWh; null if it is not finite."""
-    return _nearest_whole(finite(kwh) * MICRO_KWH_PER_KWH)
-
-
-def _nearest_whole(value: Column) -> Column:
-    """Halves away from zero, in plain arithmetic: ``round`` would build a decimal for every row."""
-    return (value + F.signum(value) * 0.5).cast("long")
+    return nearest_whole(finite(kwh) * MICRO_KWH_PER_KWH).try_cast("long")

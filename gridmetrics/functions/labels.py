@@ -13,13 +13,15 @@ _DAMAGED_LABEL = r"^ *[Mm][Tt][Rr][-\u2010-\u2015]?0*([0-9]+)"
 
 
 def meter_label(number: Column | str) -> Column:
-    """The label of a meter number; longer numbers are never cut."""
-    return F.when(as_column(number).isNotNull(), F.format_string(f"{_PREFIX}%0{_DIGITS}d", number))
+    """The label of a meter number, given as a number or as its digits. Longer numbers are never cut."""
+    text = as_column(number).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    zeros = F.repeat(F.lit("0"), _DIGITS - F.length(text))
+    return F.concat(F.lit(_PREFIX), sign, zeros, F.substring_index(text, "-", -1))
 
 
 def repaired_label(label: Column | str) -> Column:
     """The label that a damaged spelling stands for, or null if it cannot be recognised."""
     # The number stays text: trailing junk can make it longer than any integer type.
     digits = F.regexp_extract(label, _DAMAGED_LABEL, 1)
-    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(_DIGITS)), "0")
-    return F.when(digits != "", F.concat(F.lit(_PREFIX), padded))
+    return F.when(digits != "", meter_label(digits))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """The column itself, or the one with that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -25,6 +26,18 @@ def clamp(value: Column, low: float = -math.inf, high: float = math.inf) -> Colu
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def nearest_whole(value: Column) -> Column:
+    """Round with halves away from zero, in plain arithmetic: ``round`` would build a decimal for every row."""
+    to_even = F.rint(value)
+    return to_even + F.signum(value) * (F.abs(value) - F.abs(to_even) == 0.5).cast("int")
+
+
+def rounded(value: Column | str, decimals: int) -> Column:
+    """Round to ``decimals`` places, halves away from zero. The result is never negative zero."""
+    scale = 10.0**decimals
+    return nearest_whole(as_column(value) * scale) / scale + 0.0
+
+
 def norm(vector: Column | str) -> Column:
     """The Euclidean length of an array of numbers."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))

@@ -56,16 +56,18 @@ class Series:
     def with_sums(
         self,
         *,
+        before: Mapping[str, Column] | None = None,
         so_far: Mapping[str, Column] | None = None,
         onward: Mapping[str, Column] | None = None,
         overall: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add named sums over a key's rows: up to this row, from this row on, or all. Empty sums are 0."""
+        """Add named sums over a key's rows: before this one, up to it, from it on, or all. Empty sums are 0."""
         backward = self._each_slice.orderBy(*map(F.desc, self._order))
         earlier = _before_current(self._across_slices)
         later = _before_current(Window.partitionBy(*self._keys).orderBy(F.desc(_SLICE)))
         # For each kind of sum: its frame within the slice, and the other slices that count in full.
         kinds = [
+            (before, _before_current(self._in_slice), [earlier]),
             (so_far, _through_current(self._in_slice), [earlier]),
             (onward, _through_current(backward), [later]),
             (overall, self._each_slice, [earlier, later]),
@@ -115,7 +117,7 @@ class Series:
 
         # Openings ride along as an extra first row of every slice, which spares a join of all rows.
         every_slice = F.explode(F.sequence(F.lit(0), _or_zero(F.array_size("_cuts")))).alias(_SLICE)
-        seeds = self._with_cuts(openings, "left").select(*self._keys, "opening", every_slice)
+        seeds = self._with_cuts(openings).select(*self._keys, "opening", every_slice)
         rows = (
             climb(self._sliced().unionByName(seeds, allowMissingColumns=True))
             .withColumn("opening", _or_zero(F.first("opening").over(_through_current(self._in_slice))))
@@ -177,14 +179,18 @@ class Series:
             .drop("_whole_run")
         )
 
-    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
         """Add ``_cuts``, the sorted positions at which the row's key is cut."""
         positions = F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts")
-        return rows.join(F.broadcast(self._cuts.rows.groupBy(*self._keys).agg(positions)), self._keys, how)
+        return rows.join(F.broadcast(self._cuts.rows.groupBy(*self._keys).agg(positions)), self._keys, "left")
 
     def _sliced(self, *, large_keys_only: bool = False, cut_starts_slice: bool = False) -> DataFrame:
         """The rows with their slice number: how many cuts they have passed, found by binary search."""
-        rows = self._with_cuts(self._rows, "inner" if large_keys_only else "left").withColumn(_SLICE, F.lit(0))
+        rows = self._rows
+        if large_keys_only:
+            # Spark moves a semi-join down to the scan, so nothing is computed for the other keys.
+            rows = rows.join(F.broadcast(self._cuts.rows), self._keys, "left_semi")
+        rows = self._with_cuts(rows).withColumn(_SLICE, F.lit(0))
         position = F.struct(*self._order)
         for bit in reversed(range(self._cuts.most_per_key.bit_length())):
             further = F.col(_SLICE) + (1 << bit)

@@ -26,18 +26,19 @@ def _running_counters_sql(opening: str) -> str:
               FROM {sql.METERED} LEFT JOIN energy_counters AS saved USING (meter_id)))"""
 
 
-def cumulative_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_energy(spark: SparkSession, data_dir: str, seconds_per_reading: float = 1) -> DataFrame:
     """A running energy counter per meter, rebuilt from active power and starting at 0."""
-    return counters.cumulative_energy(Tables(spark, data_dir).readings).drop("opening_kwh")
+    readings = Tables(spark, data_dir).readings
+    return counters.cumulative_energy(readings, seconds_per_reading=seconds_per_reading).drop("opening_kwh")
 
 
 CUMULATIVE_ENERGY_SQL = f"SELECT * EXCLUDE (opening_kwh) FROM {_running_counters_sql('0')}"
 
 
-def energy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_resume(spark: SparkSession, data_dir: str, seconds_per_reading: float = 1) -> DataFrame:
     """A running energy counter per meter that continues from the saved snapshot."""
     tables = Tables(spark, data_dir)
-    return counters.cumulative_energy(tables.readings, tables.counters)
+    return counters.cumulative_energy(tables.readings, tables.counters, seconds_per_reading)
 
 
 ENERGY_RESUME_SQL = f"SELECT * FROM {_running_counters_sql(sql.finite('saved.total_energy_kwh'))}"

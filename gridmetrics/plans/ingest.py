@@ -10,15 +10,12 @@ from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import landing_folder, new_namespace, window_folder
 from gridmetrics.schemas import CSV_SCHEMA, to_long_names
 from gridmetrics.session import work_folder
-from gridmetrics.sources.landing import export_readings, read_landing, stream_landing
+from gridmetrics.sources.landing import BULK_ROWS_PER_FILE, export_readings, read_landing, stream_landing
 from gridmetrics.sources.tables import Tables
 from gridmetrics.sources.uploads import RestoredLanding, first_uploads, last_uploads
 from gridmetrics.streaming.intake import start_ingest
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 
-# Files of a gateway's size would turn the whole history into millions of them.
-_HISTORY_ROWS_PER_FILE = 100_000
-
 
 def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the landing folder as an external CSV table with the long column names, and read it."""
@@ -105,10 +102,10 @@ COMPACT_LANDING_FILES_SQL = f"""
     GROUP BY ALL"""
 
 
-def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_readings_csv(spark: SparkSession, data_dir: str, rows_per_file: int = BULK_ROWS_PER_FILE) -> DataFrame:
     """Export all stored readings as landing files of bounded size, and read those back."""
     folder = work_folder(spark, "export")
-    export_readings(Tables(spark, data_dir).readings, folder, _HISTORY_ROWS_PER_FILE)
+    export_readings(Tables(spark, data_dir).readings, folder, rows_per_file)
     return to_long_names(read_landing(spark, folder))
 
 

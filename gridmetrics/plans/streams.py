@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmetrics.maintenance.window_table import read_windows
 from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import landing_folder
-from gridmetrics.schemas import MEASURES, PANEL_METRICS
+from gridmetrics.schemas import FIELDS, MEASURES, PANEL_METRICS
 from gridmetrics.session import work_folder
 from gridmetrics.sources.tables import Tables
 from gridmetrics.streaming import alerts, intake, live, windows
@@ -16,11 +16,12 @@ from gridmetrics.streaming.runner import AVAILABLE_NOW
 
 # Half-way through a window, so that open windows must survive the stop.
 _RESTART_AT = datetime(2025, 9, 1, 0, 2, 30, tzinfo=timezone.utc)
+_WINDOWED = ("meter_id", *PANEL_METRICS.values())
 
 
-def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The stored readings, narrowed to what a replay has to copy."""
-    return Tables(spark, data_dir).readings.select("landed_at", "meter_id", "ts", *columns)
+def _in_time_order(tables: Tables, *columns: str) -> Replay:
+    """A replay in which nothing is late, of the meter, the event time and further ``columns``."""
+    return Replay.by_event_time(tables.readings, "meter_id", "event_time", *columns)
 
 
 def stream_csv_to_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ STREAM_CSV_TO_WINDOW_TABLE_SQL = f"""
 
 def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str, stop_at: datetime = _RESTART_AT) -> DataFrame:
     """Stop the windowing stream in mid-window, restart it, and restart it once more without new input."""
-    replay = Replay.split_at(_feed(spark, data_dir, *PANEL_METRICS.values()), stop_at)
+    replay = Replay.split_at(stop_at, Tables(spark, data_dir).readings, "event_time", *_WINDOWED)
     replay.run(windows.start_window_averages)
     replay.restart(windows.start_window_averages)
     return read_windows(spark, replay.output)
@@ -48,7 +49,7 @@ STREAM_RESTART_FROM_CHECKPOINT_SQL = f"SELECT * FROM {sql.WINDOWS} WHERE window_
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window the readings day by day as they landed: late rows join open windows and miss closed ones."""
-    replay = Replay.by_landing_day(_feed(spark, data_dir, *PANEL_METRICS.values()))
+    replay = Replay.by_landing_day(Tables(spark, data_dir).readings, "ts", *_WINDOWED)
     output = replay.run(windows.start_window_averages, count_readings=True)
     return spark.read.schema(windows.COUNTED_WINDOW_SCHEMA).parquet(output)
 
@@ -60,7 +61,7 @@ STREAM_LATE_READINGS_SQL = f"""
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 15-minute demand per meter, refreshed every five minutes."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
+    replay = _in_time_order(Tables(spark, data_dir), "active_pow")
     return spark.read.schema(windows.SLIDING_DEMAND_SCHEMA).parquet(replay.run(windows.start_sliding_demand))
 
 
@@ -74,7 +75,7 @@ STREAM_SLIDING_DEMAND_SQL = f"""
 
 def stream_high_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of readings of 3 kW or more per meter, each appended once it has closed."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
+    replay = _in_time_order(Tables(spark, data_dir), "active_pow")
     return spark.read.schema(windows.SESSION_SCHEMA).parquet(replay.run(windows.start_high_load_sessions))
 
 
@@ -90,7 +91,8 @@ STREAM_HIGH_LOAD_SESSIONS_SQL = f"""
 
 def stream_transformer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour load per transformer, flagged where it exceeds the rating."""
-    tables, replay = Tables(spark, data_dir), Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
+    tables = Tables(spark, data_dir)
+    replay = _in_time_order(tables, "reading_id", "active_pow")
     output = replay.run(windows.start_transformer_load, sites=tables.sites, nodes=tables.nodes)
     return spark.read.schema(windows.TRANSFORMER_LOAD_SCHEMA).parquet(output)
 
@@ -108,7 +110,7 @@ STREAM_TRANSFORMER_LOAD_SQL = f"""
 
 def stream_live_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of the fleet's load per five minutes, open windows included."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, "active_pow"))
+    replay = _in_time_order(Tables(spark, data_dir), "active_pow")
     return live.fleet_load_table(spark, replay.run(live.start_fleet_load)).read()
 
 
@@ -120,8 +122,8 @@ STREAM_LIVE_FLEET_LOAD_SQL = f"""
 
 def stream_cumulative_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One energy counter per meter in order of arrival, carried across batches and restarts."""
-    feed = _feed(spark, data_dir, "reading_id", "active_pow").drop("ts")
-    return live.running_energy_table(spark, Replay.by_arrival(feed).run(live.start_energy_counters)).read()
+    replay = Replay.by_arrival(Tables(spark, data_dir).readings, "reading_id", "landed_at", "meter_id", "active_pow")
+    return live.running_energy_table(spark, replay.run(live.start_energy_counters)).read()
 
 
 STREAM_CUMULATIVE_ENERGY_SQL = f"""
@@ -137,8 +139,9 @@ STREAM_CUMULATIVE_ENERGY_SQL = f"""
 
 def stream_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every meter's newest reading, which an older one that arrives later never replaces."""
-    feed = _feed(spark, data_dir, "reading_id", "voltage", "active_pow", "total_energy_kwh")
-    return live.latest_state_table(spark, Replay.by_arrival(feed).run(live.start_latest_state)).read()
+    columns = ("reading_id", "meter_id", "ts", "voltage", "active_pow", "total_energy_kwh")
+    replay = Replay.by_arrival(Tables(spark, data_dir).readings, *columns)
+    return live.latest_state_table(spark, replay.run(live.start_latest_state)).read()
 
 
 STREAM_LATEST_STATE_UPSERT_SQL = f"""
@@ -149,7 +152,7 @@ STREAM_LATEST_STATE_UPSERT_SQL = f"""
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream without readings that were delivered twice; true repeats of meter and time stay."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, *MEASURES))
+    replay = _in_time_order(Tables(spark, data_dir), "ts", *MEASURES)
     return intake.distinct_readings_table(spark, replay.run(intake.start_drop_resent)).read()
 
 
@@ -158,7 +161,7 @@ STREAM_DROP_RESENT_SQL = f"SELECT DISTINCT {sql.NINE_FIELDS} FROM {sql.TIMED}"
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that cannot be windowed, with the reason: no time, a fast clock, or too late."""
-    replay = Replay.by_landing_day(_feed(spark, data_dir, "reading_id", *MEASURES))
+    replay = Replay.by_landing_day(Tables(spark, data_dir).readings, "reading_id", "landed_at", *FIELDS)
     letters = intake.dead_letter_table(spark, replay.run(intake.start_dead_letters)).read()
     return letters.select("reading_id", "meter_id", "ts", "reason")
 
@@ -180,8 +183,9 @@ STREAM_DEAD_LETTERS_SQL = f"""
 
 def stream_overcurrent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for currents above the fuse rating, which clear only well below it so as not to flap."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, "reading_id", "current_amp"))
-    output = replay.run(alerts.start_overcurrent_alarms, sites=Tables(spark, data_dir).sites)
+    tables = Tables(spark, data_dir)
+    replay = _in_time_order(tables, "reading_id", "current_amp")
+    output = replay.run(alerts.start_overcurrent_alarms, sites=tables.sites)
     return alerts.read_overcurrent_alarms(spark, output)
 
 
@@ -199,7 +203,7 @@ STREAM_OVERCURRENT_ALARMS_SQL = f"""
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time a meter went unheard for more than 90 minutes, also if it never came back."""
-    replay = Replay.by_event_time(_feed(spark, data_dir))
+    replay = _in_time_order(Tables(spark, data_dir), "landed_at")
     return alerts.read_silence_alerts(spark, replay.run(alerts.start_silence_alerts))
 
 
@@ -213,8 +217,9 @@ STREAM_SILENCE_ALERTS_SQL = f"""
 
 def stream_confirmed_sags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sags that another meter on the same transformer saw within five minutes: network faults."""
-    replay = Replay.by_event_time(_feed(spark, data_dir, "reading_id", "voltage"))
-    output = replay.run(alerts.start_confirmed_sags, sites=Tables(spark, data_dir).sites)
+    tables = Tables(spark, data_dir)
+    replay = _in_time_order(tables, "reading_id", "voltage")
+    output = replay.run(alerts.start_confirmed_sags, sites=tables.sites)
     return alerts.confirmed_sags_table(spark, output).read()
 
 

@@ -1,6 +1,6 @@
 """Five-minute windows in batch, and the upkeep of their table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,9 @@ EVENT_TIME_WINDOWS_SQL = f"""
     FROM {sql.READINGS}"""
 
 
-def meter_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_window_averages(spark: SparkSession, data_dir: str, width: timedelta = windows.WINDOW_WIDTH) -> DataFrame:
     """The main job in batch form: five-minute averages per meter over all history."""
-    return windows.window_averages(Tables(spark, data_dir).readings)
+    return windows.window_averages(Tables(spark, data_dir).readings, width)
 
 
 METER_WINDOW_AVERAGES_SQL = f"SELECT * FROM {sql.WINDOWS}"

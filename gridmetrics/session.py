@@ -14,8 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A landed file holds a few kilobytes. At Spark's default cost, a task would take only 32 of them.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
+# Rows are narrow. A row group of the usual 128 MB would hold millions, which only one task could read.
+_ROW_GROUP_ROWS = 100_000
 
 _TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
@@ -25,7 +26,6 @@ _SESSION_DEFAULTS = {
     # Streams checkpoint in every batch and run for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **PARQUET_SETTINGS,
-    **SMALL_FILE_SETTINGS,
 }
 
 
@@ -56,23 +56,30 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``values`` that the session's owner has not set."""
+def set_defaults(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    """Apply those of ``values`` that the session's owner has not set, and return their names."""
     unset = [key for key in values if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, values[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, but only within the block."""
+    applied = set_defaults(spark, values)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, append: bool = False) -> None:
     """Write a new Parquet folder, or add to one. Nothing is ever overwritten."""
+    writer = rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path, mode="append" if append else "error", partitionBy=list(partition_by))
+        writer.parquet(path, mode="append" if append else "error", partitionBy=list(partition_by))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,17 +7,34 @@ or no number becomes null and the rest of its line is kept.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.schemas import CSV_DIALECT, CSV_SCHEMA, to_long_names, to_short_names
-from gridmetrics.session import use_utc
+from gridmetrics.session import parallelism, set_defaults, use_utc
 from gridmetrics.sources.folders import Folder
 
-ROWS_PER_FILE = 120
+# The size of a gateway's file, and the size beyond which larger files gain nothing.
+ROWS_PER_FILE, BULK_ROWS_PER_FILE = 120, 100_000
+_FILES_PER_TASK = 32
 
-CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
+# The parser is set up anew for every file, by default with a buffer of a million characters.
+HEADED_FILE_OPTIONS = {"header": "true", "inputBufferSize": "16384"}
+CSV_OPTIONS = HEADED_FILE_OPTIONS | CSV_DIALECT
+
+
+def prepare_for_landing(spark: SparkSession) -> None:
+    """Put the session in UTC and, where its owner has not chosen, suit it to very many very small files.
+
+    Left alone, Spark gives a task only 32 files to read, and looks up each file of a batch in a task of its own.
+    """
+    use_utc(spark)
+    small_files = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    set_defaults(spark, small_files)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """All readings in the folder, under the short names."""
-    use_utc(spark)
+    prepare_for_landing(spark)
     return to_short_names(spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder))
 
 
@@ -26,7 +43,7 @@ def stream_landing(spark: SparkSession, folder: str, **options: str | int) -> Da
 
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
-    use_utc(spark)
+    prepare_for_landing(spark)
     Folder(spark, folder).create()
     return to_short_names(spark.readStream.schema(CSV_SCHEMA).options(**CSV_OPTIONS, **options).csv(folder))
 
@@ -37,3 +54,9 @@ def export_readings(readings: DataFrame, folder: str, rows_per_file: int = ROWS_
         raise ValueError("rows_per_file must be at least 1")
     writer = to_long_names(readings).write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode="append")
+
+
+def rows_per_file_for(rows: DataFrame) -> int:
+    """The usual file size, raised for an export that would otherwise bury the folder in tiny files."""
+    evenly_spread = rows.count() // (_FILES_PER_TASK * parallelism(rows.sparkSession))
+    return min(max(evenly_spread, ROWS_PER_FILE), BULK_ROWS_PER_FILE)

@@ -7,9 +7,7 @@ from gridmetrics.session import use_utc
 
 # Stored timestamps carry no zone and mean UTC; declaring them as timestamp reads them as such.
 TABLE_SCHEMAS = {
-    "meter_readings": (
-        f"reading_id bigint, file_id bigint, gateway_id bigint, landed_at timestamp, {READING_SCHEMA}"
-    ),
+    "meter_readings": f"reading_id bigint, file_id bigint, gateway_id bigint, landed_at timestamp, {READING_SCHEMA}",
     "landing_files": "upload_id bigint, file_name string, landed_at timestamp, csv_text string",
     "device_samples": (
         "sample_id bigint, meter_no bigint, epoch_seconds double, voltage double, current_amp double, "
@@ -38,6 +36,11 @@ class Tables:
         """Every landed CSV line, with the file and gateway that brought it."""
         return self._read("meter_readings")
 
+    def stream_readings(self, **options: str | int) -> DataFrame:
+        """The readings of each Parquet file that joins the table's folder, once."""
+        reader = self._spark.readStream.schema(TABLE_SCHEMAS["meter_readings"]).options(**options)
+        return reader.parquet(f"{self._folder}/meter_readings.parquet")
+
     @property
     def uploads(self) -> DataFrame:
         """Whole CSV files as gateways uploaded them."""

@@ -123,6 +123,7 @@ def _track_silence(
 
 
 def confirmed_sags_table(spark: SparkSession, output: str) -> AppendTable:
+    """What :func:`start_confirmed_sags` has written."""
     return AppendTable(spark, f"{output}/confirmed", _SAG_SCHEMA)
 
 

@@ -25,6 +25,7 @@ def start_ingest(readings: DataFrame, output: str, checkpoint: str, trigger: str
 
 
 def distinct_readings_table(spark: SparkSession, output: str) -> AppendTable:
+    """What :func:`start_drop_resent` has written."""
     return AppendTable(spark, output, READING_SCHEMA)
 
 
@@ -52,10 +53,12 @@ def start_drop_resent(
 
 
 def accepted_table(spark: SparkSession, output: str) -> AppendTable:
+    """The readings that :func:`start_dead_letters` has let through."""
     return AppendTable(spark, f"{output}/accepted", _LANDED_SCHEMA)
 
 
 def dead_letter_table(spark: SparkSession, output: str) -> AppendTable:
+    """The readings that :func:`start_dead_letters` has held back, each with its ``reason``."""
     return AppendTable(spark, f"{output}/dead_letters", f"{_LANDED_SCHEMA}, reason string")
 
 

@@ -1,7 +1,7 @@
 """Feeding stored readings to a streaming job, to backfill its output or to rehearse it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from gridmetrics.session import parallelism, work_folder, write_parquet
 from gridmetrics.sources.folders import Folder
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 
+MIN_DELIVERIES_SETTING = "spark.gridmetrics.minDeliveries"
+
 # Ordered replays take as many deliveries as keep each task's share of a batch, and its state, below this.
 _ROWS_PER_TASK = 1_000_000
 _MIN_DELIVERIES = 2
@@ -23,37 +25,40 @@ class Replay:
     """Stored rows, divided into numbered deliveries that reach a watched folder one by one.
 
     The job is started anew for each delivery, on one checkpoint, and takes the delivery whole.
+    Deliveries are copies, so they hold only ``columns``, if any are named.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    def __init__(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ()):
         spark = rows.sparkSession
         folder = Folder(spark, work_folder(spark, "replay"))
         self.output = str(folder / "output")
         self.checkpoint = str(folder / "checkpoint")
         self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").create()
-        write_parquet(rows.withColumn("delivery", delivery.cast("long")), str(self._waiting), ["delivery"])
-        self._stream = spark.readStream.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
+        copied = rows.select(*(columns or rows.columns), delivery.cast("long").alias("delivery"))
+        write_parquet(copied, str(self._waiting), ["delivery"])
+        reader = spark.readStream.schema(copied.drop("delivery").schema)
+        self._stream = reader.parquet(str(self._inbox), recursiveFileLookup=True)
 
     @classmethod
-    def by_landing_day(cls, readings: DataFrame) -> "Replay":
+    def by_landing_day(cls, readings: DataFrame, *columns: str) -> "Replay":
         """One delivery per UTC date of ``landed_at``, so readings come as late as they really did."""
-        return cls(readings, F.unix_date(F.to_date("landed_at")))
+        return cls(readings, F.unix_date(F.to_date("landed_at")), columns)
 
     @classmethod
-    def by_arrival(cls, readings: DataFrame, deliveries: int | None = None) -> "Replay":
+    def by_arrival(cls, readings: DataFrame, *columns: str) -> "Replay":
         """Deliveries of similar size in order of ``landed_at``."""
-        return cls(readings, _even_deliveries(readings, "landed_at", deliveries))
+        return cls(readings, _even_deliveries(readings, "landed_at"), columns)
 
     @classmethod
-    def by_event_time(cls, readings: DataFrame, deliveries: int | None = None) -> "Replay":
+    def by_event_time(cls, readings: DataFrame, *columns: str) -> "Replay":
         """Deliveries of similar size in order of event time, so nothing is late."""
-        return cls(with_event_time(readings), _even_deliveries(readings, "event_time", deliveries))
+        return cls(with_event_time(readings), _even_deliveries(readings, "event_time"), columns)
 
     @classmethod
-    def split_at(cls, readings: DataFrame, instant: datetime) -> "Replay":
+    def split_at(cls, instant: datetime, readings: DataFrame, *columns: str) -> "Replay":
         """Two deliveries: the readings with an event time before ``instant``, then all others."""
-        return cls(with_event_time(readings), F.when(F.col("event_time") < instant, 0).otherwise(1))
+        return cls(with_event_time(readings), F.when(F.col("event_time") < instant, 0).otherwise(1), columns)
 
     def run(self, start_job: Callable[..., StreamingQuery], **arguments: object) -> str:
         """Take a ``start_*`` job through all waiting deliveries and return its output folder."""
@@ -69,14 +74,14 @@ class Replay:
         start_job(self._stream, self.output, self.checkpoint, AVAILABLE_NOW, **arguments).awaitTermination()
 
 
-def _even_deliveries(readings: DataFrame, time_column: str, deliveries: int | None) -> Column:
+def _even_deliveries(readings: DataFrame, time_column: str) -> Column:
     """A delivery number that rises with ``time_column``.
 
     Any instants would do as limits. Quantiles of ``landed_at`` are cheap, and even out either clock.
     """
-    total = readings.count()
-    if deliveries is None:
-        deliveries = max(math.ceil(total / (_ROWS_PER_TASK * parallelism(readings.sparkSession))), _MIN_DELIVERIES)
+    spark, total = readings.sparkSession, readings.count()
+    fewest = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(_MIN_DELIVERIES)))
+    deliveries = max(math.ceil(total / (_ROWS_PER_TASK * parallelism(spark))), fewest)
     if deliveries == 1 or total == 0:
         return F.lit(0)
 

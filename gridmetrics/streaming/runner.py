@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridmetrics.session import PARQUET_SETTINGS, SMALL_FILE_SETTINGS, default_settings, is_local
+from gridmetrics.session import PARQUET_SETTINGS, default_settings, is_local
 from gridmetrics.sources.folders import Folder
 from gridmetrics.sources.versioned import SnapshotTable, VersionedTable
 
@@ -86,17 +86,10 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        **_STATE_SETTINGS,
-        **PARQUET_SETTINGS,
-        **SMALL_FILE_SETTINGS,
-        # Spark looks up every file of a batch again, by default in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+    settings = _STATE_SETTINGS | PARQUET_SETTINGS
     if Folder(spark, checkpoint).is_mounted:
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
     if is_local(spark):
         # A checkpoint keeps its first run's number of state stores for good.
-        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
