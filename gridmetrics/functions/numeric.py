@@ -34,8 +34,9 @@ def nearest_whole(value: Column) -> Column:
 
 def rounded(value: Column | str, decimals: int) -> Column:
     """Round to ``decimals`` places, halves away from zero. The result is never negative zero."""
-    scale = 10.0**decimals
-    return nearest_whole(as_column(value) * scale) / scale + 0.0
+    value, scale = as_column(value), 10.0**decimals
+    has_finer_digits = F.abs(value) < 2.0**52 / scale
+    return F.when(has_finer_digits, nearest_whole(value * scale) / scale + 0.0).otherwise(value)
 
 
 def norm(vector: Column | str) -> Column:

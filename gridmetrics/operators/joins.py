@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.skew import CUT_NUMBER, find_cuts
+from gridmetrics.operators.skew import CUTS, find_large_keys
 
 BROADCAST_BYTES_SETTING = "spark.gridmetrics.broadcastBytes"
 
@@ -14,9 +14,7 @@ _BROADCAST_BYTES = 64 * 1024 * 1024
 _STREAM_SALTS = 16
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:
     """Inner or left equi-join of ``rows`` with ``table``.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled: the rows
@@ -30,10 +28,9 @@ def lookup(
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        cuts = find_cuts(rows.select(*on, spread_by), on, [spread_by]).rows
-        large_keys = F.broadcast(cuts.groupBy(*on).agg((F.max(CUT_NUMBER) + 1).alias("_salts")))
+        cuts = find_large_keys(rows.select(*on, spread_by), on, [spread_by]).cuts
         # Keys are compared as structs so that a mass of null keys is spread too.
-        large_keys = large_keys.select(F.struct(*on).alias("_key"), "_salts")
+        large_keys = F.broadcast(cuts.select(F.struct(*on).alias("_key"), (F.array_size(CUTS) + 1).alias("_salts")))
         rows, table = (
             side.join(large_keys, F.struct(*on) == F.col("_key"), "left").drop("_key") for side in (rows, table)
         )

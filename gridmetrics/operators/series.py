@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.skew import CUT_NUMBER, find_cuts
+from gridmetrics.operators.skew import CUTS, find_large_keys
 
 _SLICE = "_slice"
 
@@ -40,7 +40,7 @@ class Series:
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
-        self._cuts = find_cuts(rows, keys, order)
+        self._large = find_large_keys(rows, keys, order)
         self._each_slice = Window.partitionBy(*keys, _SLICE)
         self._in_slice = self._each_slice.orderBy(*order)
         self._across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -116,8 +116,8 @@ class Series:
         }
 
         # Openings ride along as an extra first row of every slice, which spares a join of all rows.
-        every_slice = F.explode(F.sequence(F.lit(0), _or_zero(F.array_size("_cuts")))).alias(_SLICE)
-        seeds = self._with_cuts(openings).select(*self._keys, "opening", every_slice)
+        every_slice = F.explode(F.sequence(F.lit(0), _or_zero(F.array_size(CUTS)))).alias(_SLICE)
+        seeds = self._with_cuts(openings, "left").select(*self._keys, "opening", every_slice)
         rows = (
             climb(self._sliced().unionByName(seeds, allowMissingColumns=True))
             .withColumn("opening", _or_zero(F.first("opening").over(_through_current(self._in_slice))))
@@ -179,22 +179,19 @@ class Series:
             .drop("_whole_run")
         )
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        """Add ``_cuts``, the sorted positions at which the row's key is cut."""
-        positions = F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts")
-        return rows.join(F.broadcast(self._cuts.rows.groupBy(*self._keys).agg(positions)), self._keys, "left")
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._large.cuts), self._keys, how)
 
     def _sliced(self, *, large_keys_only: bool = False, cut_starts_slice: bool = False) -> DataFrame:
         """The rows with their slice number: how many cuts they have passed, found by binary search."""
-        rows = self._rows
         if large_keys_only:
-            # Spark moves a semi-join down to the scan, so nothing is computed for the other keys.
-            rows = rows.join(F.broadcast(self._cuts.rows), self._keys, "left_semi")
-        rows = self._with_cuts(rows).withColumn(_SLICE, F.lit(0))
-        position = F.struct(*self._order)
-        for bit in reversed(range(self._cuts.most_per_key.bit_length())):
+            rows = self._with_cuts(self._rows.where(self._large.candidates), "inner")
+        else:
+            rows = self._with_cuts(self._rows, "left")
+        rows, position = rows.withColumn(_SLICE, F.lit(0)), F.struct(*self._order)
+        for bit in reversed(range(self._large.most_cuts.bit_length())):
             further = F.col(_SLICE) + (1 << bit)
-            cut = F.try_element_at("_cuts", further)
+            cut = F.try_element_at(CUTS, further)["position"]
             passed = cut <= position if cut_starts_slice else cut < position
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
         return rows.select(*self._rows.columns, _SLICE)
@@ -202,8 +199,10 @@ class Series:
     def _with_neighbour(self, columns: Sequence[str], *, ahead: bool) -> DataFrame:
         """Cuts are real rows, so lending each to the slice across the seam gives every row its neighbour."""
         prefix, neighbour = ("next", F.lead) if ahead else ("previous", F.lag)
-        borrower = F.col(CUT_NUMBER) - 1 if ahead else F.col(CUT_NUMBER)
-        lent = self._cuts.rows.select(*self._rows.columns, borrower.alias(_SLICE), F.lit(True).alias("_lent"))
+        borrower = F.col("cuts_before") + (0 if ahead else 1)
+        lent = self._large.cuts.select(F.posexplode(CUTS).alias("cuts_before", "cut")).select(
+            "cut.row.*", borrower.alias(_SLICE), F.lit(True).alias("_lent")
+        )
         return (
             self._sliced(cut_starts_slice=ahead)
             .withColumn("_lent", F.lit(False))

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.session import parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.gridmetrics.minSliceRows"
-CUT_NUMBER = "_cut_number"
+CUTS = "_cuts"
 
 _MIN_SLICE_ROWS = 65_536
 _MAX_CUTS = 65_536
@@ -17,21 +17,28 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
 
-class Cuts(NamedTuple):
-    """Rows of a table at which its large keys are cut, numbered from 1 within each key."""
+class LargeKeys(NamedTuple):
+    """The keys of a table that must be split.
 
-    rows: DataFrame
-    most_per_key: int
+    ``cuts`` has one row for each, with the array ``_cuts`` of the rows at which it is cut, in order:
+    their ``position`` in the sort order and the whole ``row``. ``most_cuts`` is the longest array's
+    length. ``candidates`` is a filter, simple enough to reach the scan, that all their rows pass.
+    """
+
+    cuts: DataFrame
+    most_cuts: int
+    candidates: Column
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
+def find_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> LargeKeys:
     """Pick rows that divide every large key into slices of a fraction of one task's share.
 
     One scan draws a uniform sample of fixed size, and every 16th sampled row of a key becomes a cut.
     A small key gets none. There are at most 65,536 cuts whatever the input, so they can be broadcast.
+    The sample decides only how the work is divided, never what the result is.
 
-    The sample is drawn by hashing the keys and the last order column, which should tell a key's rows
-    apart. Spark can then apply the draw right at the scan, before any other column is computed.
+    It is drawn by hashing the keys and the last order column, which should tell a key's rows apart.
+    Spark can then apply the draw right at the scan, before any other column is computed.
     """
     spark = rows.sparkSession
     slices = min(_SLICES_PER_TASK * parallelism(spark), _MAX_CUTS)
@@ -45,15 +52,20 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .agg(F.min_by(F.struct(*rows.columns), draw).alias("row"))
         .select("row.*")
     )
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    cut = F.struct(F.struct(*order).alias("position"), F.struct(*rows.columns).alias("row"))
     cuts = (
-        sample.withColumn(CUT_NUMBER, place / _SAMPLES_PER_SLICE)
-        .where(F.col(CUT_NUMBER) % 1 == 0)
-        .withColumn(CUT_NUMBER, F.col(CUT_NUMBER).cast("int"))
+        sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(cut)).alias(CUTS))
     )
 
     # Fetching the cuts fixes them, so every later stage and every retried task sees the same ones.
     fetched = cuts.toArrow()
     if not fetched.num_rows:
-        return Cuts(cuts.limit(0), 0)
-    return Cuts(spark.createDataFrame(fetched, cuts.schema), max(fetched[CUT_NUMBER].to_pylist()))
+        return LargeKeys(cuts.limit(0), 0, F.lit(False))
+    return LargeKeys(
+        cuts=spark.createDataFrame(fetched, cuts.schema),
+        most_cuts=max(map(len, fetched[CUTS])),
+        candidates=F.col(keys[0]).isin(fetched[keys[0]].unique().to_pylist()),
+    )

@@ -28,6 +28,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us"),
 }
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+_VOLTAGES = [0.0, 100.0, 206.999, 206.0, 207.0, 229.5, 230.0, 231.25, 253.0, 253.001, 400.0, 6553.5]
 _METERS = [f"MTR-{number:05}" for number in range(1, 15)]
 _ODD_METERS = [None, "", " ", "mtr-00002", " MTR00003 ", "MTR‑4#x", "MTR-", 'a,"b"\\', "#7", "\U0001f50c", "Ｍ"]
 _BAD_TIMES = [
@@ -79,17 +80,18 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
+    """Write a full set of tables in which one meter holds a third of the readings."""
     chance = random.Random(seed)
     return write_tables(
         folder,
         meter_readings=_readings(chance),
         landing_files=_uploads(chance),
         device_samples=_samples(chance),
-        energy_counters=[(_METERS[0], 0.0002), (_METERS[1], 1.5), (_METERS[2], math.nan), (_METERS[3], -1.0), ("idle", 9.0)],
+        energy_counters=[*zip(_METERS[:4], [0.0002, 1.5, math.nan, -1.0], strict=True), ("idle", 9.0)],
         meter_sites=_sites(),
         grid_nodes=_nodes(),
         tamper_reviews=[
-            (number, chance.choice([*_METERS, None]), chance.choice([START.date(), None]), chance.choice([True, False, None]))
+            (number, *map(chance.choice, [[*_METERS, None], [START.date(), None], [True, False, None]]))
             for number in range(60)
         ],
         tariff_rates=[
@@ -128,8 +130,8 @@ def _readings(chance: random.Random) -> list[tuple]:
             change = chance.choice([0.0, 0.25, 0.5, 1.000001] * 8 + [-0.125, -1e6])
             registers[meter] = round(max(registers.get(meter, 10.0) + change, 0.0), 6)
             electrical = (
-                _measure(chance, 0.0, 100.0, 206.999, 206.0, 207.0, 229.5, 230.0, 231.25, 253.0, 253.001, 400.0, 6553.5),
-                _measure(chance, -1.0, 0.0, 3.5, 7.499, 7.5, 10.0, 10.001, 12.0, 40.0),
+                _measure(chance, *_VOLTAGES),
+                _measure(chance, *[-1.0, 0.0, 3.5, 7.499, 7.5, 10.0, 10.001, 12.0, 40.0] * 9, 300.0),
                 _measure(chance, *[-7200.0, -1.8, -0.0, 1.0, 1.8, 360.0, 2999.999, 3000.0, 3600.5] * 9, 250_000.0),
             )
             if meter in _METERS[:2] and 50 <= step % 300 <= 62:

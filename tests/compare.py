@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and with each other."""
 
 import math
 from pathlib import Path
@@ -41,9 +41,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             got, wanted = (table[name].fill_null(-math.pi * 1e300).to_numpy() for table in (actual, expected))
             same = np.isclose(got, wanted, rtol=tolerance, atol=tolerance, equal_nan=True)
         else:
-            same = np.array([a == b for a, b in zip(actual[name].to_pylist(), expected[name].to_pylist())], bool)
+            same = np.array(actual[name].to_pylist(), object) == np.array(expected[name].to_pylist(), object)
         wrong = np.flatnonzero(~same)
         assert not wrong.size, (
             f"{wrong.size} rows differ in {name}, such as\n"
             f"{actual.take(wrong[:2]).to_pylist()} instead of\n{expected.take(wrong[:2]).to_pylist()}"
         )
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_rows(to_arrow(actual), to_arrow(expected))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order and with zone-free UTC timestamps."""
+    chosen = rows.select(*(columns or rows.columns))
+    table = to_arrow(chosen).sort_by([(name, "ascending") for name in chosen.columns])
+    return [tuple(row.values()) for row in table.to_pylist()]

@@ -1,5 +1,7 @@
+"""The session and the tables that all tests share."""
+
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING
 from gridmetrics.operators.skew import MIN_SLICE_ROWS_SETTING
-from gridmetrics.session import build_session
+from gridmetrics.session import SHARED_FOLDER_SETTING, build_session
+from tests.awkward import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,31 +19,75 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "gridmetrics-tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             MIN_SLICE_ROWS_SETTING: "16",
+            # Thousands of tiny jobs spend their time starting up and compiling, not running.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    """The folder that holds the sample tables in three sizes: sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_tables(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(setting: str, value: object) -> None:
+        before.setdefault(setting, spark.conf.get(setting, None))
+        spark.conf.set(setting, str(value))
+
+    yield change
+    for setting, value in before.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
+
+
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+def no_broadcasts(configure: Callable[[str, object], None]) -> None:
     """Treat every table as too large to broadcast."""
-    settings = [BROADCAST_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    configure(BROADCAST_BYTES_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
