@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import latest, meter_series, metered
+from gridmetrics.analytics.windows import power_holds
 from gridmetrics.functions.electrical import WATT_SECONDS_PER_KWH
 from gridmetrics.functions.times import (
     DAY,
@@ -112,9 +113,25 @@ def reconcile_with_power(readings: DataFrame, longest_gap: timedelta = HOUR) ->
     )
 
 
-def interval_energy(
-    readings: DataFrame, width: timedelta = HALF_HOUR, longest_gap: timedelta = 2 * HOUR
-) -> DataFrame:
+def import_and_export(readings: DataFrame) -> DataFrame:
+    """Energy drawn from and fed into the grid per meter and UTC day. Registers count only the first."""
+    held, power = F.col("held_micros"), F.col("active_pow")
+
+    def kwh(watts: Column) -> Column:
+        return F.sum(F.greatest(watts, F.lit(0.0)) * held) / 1e6 / WATT_SECONDS_PER_KWH
+
+    return (
+        power_holds(readings, DAY)
+        .groupBy("meter_id", F.to_date("period_start").alias("usage_date"))
+        .agg(
+            kwh(power).alias("imported_kwh"),
+            kwh(-power).alias("exported_kwh"),
+            (F.sum(held) / micros(DAY)).alias("covered_share"),
+        )
+    )
+
+
+def interval_energy(readings: DataFrame, width: timedelta = HALF_HOUR, longest_gap: timedelta = 2 * HOUR) -> DataFrame:
     """Energy per settlement interval whose two boundary values are known; null if the register fell."""
     in_order = Window.partitionBy("meter_id").orderBy("boundary")
     used = F.col("end_kwh") - F.col("kwh")

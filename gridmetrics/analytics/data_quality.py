@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import with_event_time
@@ -20,17 +20,23 @@ _NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _HARD_LIMITED = ("current_amp", "power_fact", "total_energy_kwh")
 
 
-def data_lines(uploads: DataFrame) -> DataFrame:
-    """``upload_id``, ``line_no`` and ``line_text`` of each non-blank line after an upload's header."""
+def data_lines(uploads: DataFrame, *columns: str) -> DataFrame:
+    """``upload_id``, ``line_no``, ``line_text`` and ``columns`` of each non-blank line after an upload's header."""
     blank_lines_first = F.regexp_count(F.regexp_extract("csv_text", r"^\s*", 0), F.lit("\n"))
+    lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("at", "line_text")
     return (
         uploads.withColumn("header_at", blank_lines_first)
-        .select("upload_id", "header_at", F.posexplode(F.split("csv_text", r"\r?\n")).alias("at", "line_text"))
+        .select("upload_id", "header_at", lines, *columns)
         .where((F.col("at") > F.col("header_at")) & F.col("line_text").rlike(r"\S"))
-        .select("upload_id", (F.col("at") + 1).alias("line_no"), "line_text")
+        .select("upload_id", (F.col("at") + 1).alias("line_no"), "line_text", *columns)
     )
 
 
+def data_line_count() -> Column:
+    """The number of an upload's non-blank lines after its header."""
+    return F.greatest(F.regexp_count("csv_text", F.lit(r"\S[^\n]*")) - 1, F.lit(0))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the nine typed fields of ``line_text`` and ``reason``: its first fault, or null if it is sound."""
     # Every field is text here, so the parser fills the spare column only for a wrong field count.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmetrics.analytics.availability import area_outages
 from gridmetrics.analytics.readings import half_hour_demand, interval_means, metered, placements
 from gridmetrics.functions.electrical import is_plausible, is_sag
 from gridmetrics.functions.times import HALF_HOUR, bucket_start
@@ -25,6 +26,33 @@ def trace_sources(sites: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def reliability(readings: DataFrame, sites: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The usual reliability indices of each source's area, over the whole input.
+
+    ``saidi`` is minutes without supply per customer, ``saifi`` interruptions per customer, and ``caidi``
+    minutes per interruption. An interruption is a silence of all meters on a node.
+    """
+    outages = area_outages(readings, sites)
+    losses = outages.groupBy("node_id").agg(F.count("*").alias("outages"), F.sum("customer_minutes").alias("minutes"))
+    customers, minutes, interruptions = F.sum("count"), F.sum("minutes"), F.sum(F.col("count") * F.col("outages"))
+    return (
+        placements(sites)
+        .groupBy("node_id")
+        .count()
+        .join(trace_roots(nodes).where(F.col("status") == "ok"), "node_id")
+        .join(losses, "node_id", "left")
+        .fillna(0, ["outages", "minutes"])
+        .groupBy(F.col("root_id").alias("source_id"))
+        .agg(
+            customers.alias("meters"),
+            F.sum("outages").alias("outages"),
+            (minutes / customers).alias("saidi"),
+            (interruptions / customers).alias("saifi"),
+            F.try_divide(minutes, interruptions).alias("caidi"),
+        )
+    )
+
+
 def load_rollup(readings: DataFrame, sites: DataFrame, nodes: DataFrame) -> DataFrame:
     """Daily peak and mean load of every node, from the meters on it and below it."""
     placed = placements(sites)

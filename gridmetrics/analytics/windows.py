@@ -116,12 +116,13 @@ def rollup_averages(totals: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def time_weighted_power(readings: DataFrame, longest_hold: timedelta = HALF_HOUR) -> DataFrame:
-    """Hourly mean power in which a value weighs as long as it held: until the next, or ``longest_hold``.
+def power_holds(readings: DataFrame, period: timedelta, longest_hold: timedelta = HALF_HOUR) -> DataFrame:
+    """For how many ``held_micros`` of the period from ``period_start`` each ``active_pow`` value stood.
 
-    Of several readings at one instant, all but the last hold for no time and so drop out.
+    A value holds until the meter's next one, but for ``longest_hold`` at most. Of several readings at
+    one instant, all but the last hold for no time and so drop out.
     """
-    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
+    start, end, edge, length = F.col("start"), F.col("end"), F.col("edge"), F.lit(micros(period))
     holds = (
         meter_series(metered(readings, "active_pow"), "active_pow")
         .with_next("event_time")
@@ -133,12 +134,21 @@ def time_weighted_power(readings: DataFrame, longest_hold: timedelta = HALF_HOUR
         )
         .where(end > start)
     )
-    hour_length = F.lit(micros(HOUR))
-    hours_touched = F.sequence(start - F.pmod(start, hour_length), end - 1, hour_length)
-    held = F.least(end, hour + hour_length) - F.greatest(start, hour)
+    periods_touched = F.sequence(start - F.pmod(start, length), end - 1, length)
+    return holds.withColumn("edge", F.explode(periods_touched)).select(
+        "meter_id",
+        F.timestamp_micros(edge).alias("period_start"),
+        "active_pow",
+        (F.least(end, edge + length) - F.greatest(start, edge)).alias("held_micros"),
+    )
+
+
+def time_weighted_power(readings: DataFrame, longest_hold: timedelta = HALF_HOUR) -> DataFrame:
+    """Hourly mean power in which a value weighs as long as it held."""
+    held = F.col("held_micros")
     return (
-        holds.withColumn("hour", F.explode(hours_touched))
-        .groupBy("meter_id", F.timestamp_micros(hour).alias("hour_start"))
+        power_holds(readings, HOUR, longest_hold)
+        .groupBy("meter_id", F.col("period_start").alias("hour_start"))
         .agg(
             (F.sum(held) / 1e6).alias("covered_seconds"),
             (F.sum(held * F.col("active_pow")) / F.sum(held)).alias("mean_power"),

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.analytics.data_quality import data_lines, judge_lines
+from gridmetrics.analytics.data_quality import data_line_count, data_lines, judge_lines
 from gridmetrics.analytics.readings import with_event_time
 from gridmetrics.schemas import FIELDS, READING_SCHEMA
 from gridmetrics.session import materialize, write_parquet
@@ -33,8 +33,7 @@ def validate_uploads(uploads: DataFrame, accepted_path: str, quarantine_path: st
     write_parquet(judged.where(reason.isNotNull()).select("upload_id", "line_no", "line_text", reason), quarantine_path)
 
     result = Validation(spark.read.parquet(accepted_path), spark.read.parquet(quarantine_path))
-    non_blank_lines = F.regexp_count("csv_text", F.lit(r"\S[^\n]*"))
-    expected = uploads.agg(F.sum(F.greatest(non_blank_lines - 1, F.lit(0)))).first()[0] or 0
+    expected = uploads.agg(F.sum(data_line_count())).first()[0] or 0
     stored = result.accepted.count() + result.quarantined.count()
     if stored != expected:
         raise RuntimeError(f"the uploads hold {expected} data lines, but {stored} were accepted or quarantined")

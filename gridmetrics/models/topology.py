@@ -5,7 +5,7 @@ groups of strongly correlated nearest neighbours. The register, being mostly rig
 group's transformer by majority, and the network names the feeder above that.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import interval_means, metered
@@ -20,6 +20,7 @@ from gridmetrics.session import materialize
 # Half hours wrap around this many places, which keeps what meters share at a fixed vector size.
 _SIGNATURE_SIZE = 192
 _NEIGHBOURS = 5
+_MIN_SHARED_PLACES = 48
 
 
 def recover_topology(
@@ -34,8 +35,9 @@ def recover_topology(
     'confirm', 'move', 'place' if the register has no valid node, or 'inspect' without a majority.
     """
     signatures = materialize(voltage_signatures(readings, min_half_hours))
-    links = nearest_neighbours(signatures, _NEIGHBOURS, min_similarity=min_correlation)
-    groups = connected_groups(_mutual(links)).withColumnRenamed("node_id", "meter_id")
+    candidates = nearest_neighbours(signatures, _NEIGHBOURS, sure_above=min_correlation)
+    links = _with_correlation(candidates, signatures).where(F.col("correlation") >= min_correlation)
+    groups = connected_groups(_trusted(links)).withColumnRenamed("node_id", "meter_id")
     registered = lookup(
         sites.select("meter_id", "node_id"),
         nodes.select("node_id", F.col("node_id").alias("valid_node_id")),
@@ -78,6 +80,7 @@ def voltage_signatures(readings: DataFrame, min_half_hours: int) -> DataFrame:
     slope = F.try_divide(F.covar_pop("volts", "amps").over(meter), F.var_pop("amps").over(meter))
     place = F.pmod(F.unix_micros("interval_start") / micros(HALF_HOUR), F.lit(_SIGNATURE_SIZE)).cast("int")
     places, length = F.sequence(F.lit(0), F.lit(_SIGNATURE_SIZE - 1)), F.col("length")
+    vector = F.transform(places, lambda at: F.coalesce(F.try_element_at("swings", at) / length, F.lit(0.0)))
     return (
         interval_means(metered(usable), HALF_HOUR, {"volts": "voltage", "amps": "current_amp"})
         .withColumn("swing", volts - F.coalesce(slope * amps, F.lit(0.0)))
@@ -90,19 +93,38 @@ def voltage_signatures(readings: DataFrame, min_half_hours: int) -> DataFrame:
         )
         .withColumn("length", norm(F.map_values("swings")))
         .where((F.col("half_hours") >= min_half_hours) & (length > 1e-6))
-        .select(
-            F.col("meter_id").alias("item"),
-            F.transform(places, lambda at: F.coalesce(F.try_element_at("swings", at) / length, F.lit(0.0))).alias("vector"),
-        )
+        .select(F.col("meter_id").alias("item"), vector.alias("vector"))
+    )
+
+
+def _with_correlation(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add the ``correlation`` of ``item`` and ``peer`` over the half hours in which both reported.
+
+    Their similarity understates it, because one meter's gap counts against the other's swings.
+    """
+
+    def shared_part(vector: str, other: str) -> Column:
+        return F.filter(vector, lambda swing, at: (swing != 0) & (F.col(other)[at] != 0))
+
+    own, theirs = shared_part("own", "theirs"), shared_part("theirs", "own")
+    correlation = F.when(F.array_size(own) >= _MIN_SHARED_PLACES, F.col("similarity") / (norm(own) * norm(theirs)))
+    return (
+        pairs.join(signatures.toDF("item", "own"), "item")
+        .join(signatures.toDF("peer", "theirs"), "peer")
+        .select(*pairs.columns, correlation.alias("correlation"))
     )
 
 
-def _mutual(links: DataFrame) -> DataFrame:
-    """The pairs that chose each other. A chance likeness is rarely mutual, as true neighbours rank higher."""
+def _trusted(links: DataFrame) -> DataFrame:
+    """The pairs that chose each other, and every meter's first choice.
+
+    A chance likeness is rarely either, as true neighbours rank higher. First choices bring in the
+    meters of a crowded transformer that are among nobody's nearest.
+    """
     return (
         links.groupBy(F.least("item", "peer").alias("node_id"), F.greatest("item", "peer").alias("other_id"))
-        .count()
-        .where(F.col("count") == 2)
+        .agg(((F.count("*") == 2) | (F.min("place") == 1)).alias("trusted"))
+        .where("trusted")
     )
 
 

@@ -30,31 +30,33 @@ _PAIR_SCHEMA = "item string, peer string, similarity double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, *, min_similarity: float = -math.inf, recall: float = 0.97, leaf_size: int = LEAF_SIZE
+    vectors: DataFrame, count: int, *, recall: float = 0.97, sure_above: float = -math.inf, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """For each ``item`` with its unit-length ``vector``, the ``count`` most similar other items.
 
-    The result has ``item``, ``place``, ``peer`` and their exact ``similarity``. At least the share
-    ``recall`` of the probes' true neighbours is among them; a table that fits one leaf is solved exactly.
+    The result has ``item``, ``place``, ``peer`` and their exact ``similarity``. It holds at least the
+    share ``recall`` of the probes' true neighbours, counting those more similar than ``sure_above``.
+    A table that fits one leaf is solved exactly.
     """
     # Each item's own jitter lets a tree halve even a mass of identical vectors.
     jitter = F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)
     items = materialize(vectors.select("item", "vector", jitter.alias("jitter")))
     total = items.count()
     if total <= leaf_size:
-        return _best(_search_leaves(items, [_Tree(())], count), count, min_similarity)
+        return _best(_search_leaves(items, [_Tree(())], count), count)
 
     depth = math.ceil(math.log2(total / leaf_size))
     sample = _draw_sample(items, total, max(_SAMPLES_PER_LEAF << depth, _PROBES))
     probes = sample.take(np.arange(min(_PROBES, sample.num_rows)))
-    truth = _best(_search_all(items, probes, count), count, min_similarity)
+    truth = _best(_search_all(items, probes, count), count).where(F.col("similarity") > sure_above)
     truth = materialize(truth.groupBy("item").agg(F.count("*").alias("wanted"), F.min("similarity").alias("bar")))
     wanted = truth.agg(F.sum("wanted")).first()[0] or 0
 
     random, best = np.random.default_rng(0), None
     while True:
         found = _search_leaves(items, [_Tree.grow(sample, depth, random) for _ in range(_TREES_PER_PASS)], count)
-        best = materialize(_best(found if best is None else found.unionByName(best.drop("place")), count, min_similarity))
+        candidates = found if best is None else found.unionByName(best.drop("place"))
+        best = materialize(_best(candidates, count))
         hits = best.join(F.broadcast(truth), "item").where(F.col("similarity") >= F.col("bar") - _TIE_BREAK)
         if hits.count() >= recall * wanted:
             return best
@@ -71,6 +73,8 @@ class _Level:
 
 @dataclass(frozen=True)
 class _Tree:
+    """Divides items into leaves of similar size. It is small, and travels to the tasks with their code."""
+
     levels: Sequence[_Level]
 
     @classmethod
@@ -95,10 +99,12 @@ class _Tree:
         return cls(levels)
 
     def leaves(self, points: np.ndarray, jitter: np.ndarray) -> np.ndarray:
+        """The number of each point's leaf."""
         leaf = np.zeros(len(points), dtype=np.int64)
         for depth, level in enumerate(self.levels):
             node = leaf * len(level.medians) >> depth
-            leaf = 2 * leaf + (_heights(points, level.directions[node], jitter, level.jitter_scale) > level.medians[node])
+            heights = _heights(points, level.directions[node], jitter, level.jitter_scale)
+            leaf = 2 * leaf + (heights > level.medians[node])
         return leaf
 
 
@@ -167,10 +173,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, -1)
 
 
-def _best(pairs: DataFrame, count: int, min_similarity: float) -> DataFrame:
+def _best(pairs: DataFrame, count: int) -> DataFrame:
     most_similar = Window.partitionBy("item").orderBy(F.desc("similarity"), "peer")
     return (
-        pairs.where((F.col("item") != F.col("peer")) & (F.col("similarity") >= min_similarity))
+        pairs.where(F.col("item") != F.col("peer"))
         .repartition("item")
         .dropDuplicates(["item", "peer"])
         .withColumn("place", F.row_number().over(most_similar))

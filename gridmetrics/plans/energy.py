@@ -93,6 +93,17 @@ TOP_CONSUMERS_SQL = f"""
     WHERE used_kwh > 0 QUALIFY place <= 10"""
 
 
+def daily_import_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy drawn and fed back per meter and day, from power over time, to credit sites that export."""
+    return consumption.import_and_export(Tables(spark, data_dir).readings)
+
+
+DAILY_IMPORT_EXPORT_SQL = f"""
+    SELECT meter_id, hour_start::DATE AS usage_date, sum(greatest(power, 0) * seconds) / 3600000 AS imported_kwh,
+           sum(greatest(-power, 0) * seconds) / 3600000 AS exported_kwh, sum(seconds) / 86400 AS covered_share
+    FROM {sql.HOURLY_HOLDS} GROUP BY ALL"""
+
+
 def half_hour_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irregular register readings turned into energy per half-hour settlement interval."""
     return consumption.interval_energy(Tables(spark, data_dir).readings)

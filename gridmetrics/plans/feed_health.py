@@ -98,8 +98,8 @@ def meter_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 METER_LABEL_REPAIR_SQL = r"""
     SELECT *, coalesce(repaired_id IN (SELECT meter_id FROM meter_sites), false) AS registered
     FROM (SELECT meter_id, count(*) AS readings,
-                 printf('MTR-%05d', try_cast(
-                     regexp_extract(meter_id, '^ *[Mm][Tt][Rr][-\x{2010}-\x{2015}]?([0-9]+)', 1) AS BIGINT)) AS repaired_id
+                 printf('MTR-%05d', try_cast(regexp_extract(
+                     meter_id, '^ *[Mm][Tt][Rr][-\x{2010}-\x{2015}]?([0-9]+)', 1) AS BIGINT)) AS repaired_id
           FROM meter_readings ANTI JOIN meter_sites USING (meter_id) WHERE meter_id IS NOT NULL GROUP BY meter_id)"""
 
 

@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.analytics.panels import preview
+from gridmetrics.analytics.uploads import header_faults, overwrite_losses
 from gridmetrics.maintenance.landing import Archive, archive_inventory, validate_uploads
 from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import landing_folder, new_namespace, window_folder
-from gridmetrics.schemas import CSV_SCHEMA, to_long_names
+from gridmetrics.schemas import CSV_SCHEMA, LONG_NAMES, to_long_names
 from gridmetrics.session import work_folder
 from gridmetrics.sources.landing import BULK_ROWS_PER_FILE, export_readings, read_landing, stream_landing
 from gridmetrics.sources.tables import Tables
@@ -85,6 +86,43 @@ LANDING_VALIDATION_QUARANTINE_SQL = f"""
     WHERE reason IS NOT NULL"""
 
 
+def landing_header_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads with a reordered or missing header, which binding by position would silently misread."""
+    return header_faults(Tables(spark, data_dir).uploads)
+
+
+LANDING_HEADER_FAULTS_SQL = rf"""
+    WITH files AS (
+        SELECT *, [line FOR line IN regexp_split_to_array(csv_text, '\r?\n') IF regexp_matches(line, '\S')] AS lines,
+               regexp_replace(coalesce(lines[1], ''), '^\s+', '') AS first_line,
+               string_split(lower(regexp_replace(first_line, '[\x{{feff}}"\s]', '', 'g')), ',') AS names
+        FROM landing_files)
+    SELECT upload_id, file_name,
+           CASE WHEN len(lines) = 0 THEN 'empty'
+                WHEN list_sort(names) = {sorted(LONG_NAMES.values())} THEN 'reordered'
+                WHEN {sql.instant("split_part(first_line, ',', 2)")} IS NOT NULL THEN 'missing'
+                ELSE 'unknown' END AS fault,
+           first_line, len(lines[2:])::INT AS data_lines
+    FROM files WHERE names <> {list(LONG_NAMES.values())}"""
+
+
+def landing_overwrite_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names that were uploaded again, and how many of their lines the stream and the raw table each miss."""
+    return overwrite_losses(Tables(spark, data_dir).uploads)
+
+
+LANDING_OVERWRITE_LOSSES_SQL = f"""
+    WITH reused AS (
+        SELECT upload_id, file_name, count(*) OVER same_name AS uploads,
+               upload_id = min(upload_id) OVER same_name AS is_first,
+               upload_id = max(upload_id) OVER same_name AS is_last
+        FROM landing_files WINDOW same_name AS (PARTITION BY file_name) QUALIFY uploads > 1)
+    SELECT file_name, uploads, count(DISTINCT line_text) AS lines,
+           lines - count(DISTINCT line_text) FILTER (is_first) AS missed_by_stream,
+           lines - count(DISTINCT line_text) FILTER (is_last) AS missed_by_table
+    FROM {sql.data_lines("landing_files")} JOIN reused USING (upload_id) GROUP BY 1, 2"""
+
+
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the landing folder into the daily Parquet archive, twice over, and take stock of the archive."""
     folder = landing_folder(spark, data_dir)

@@ -65,7 +65,8 @@ SAG_SOURCE_LOCATION_SQL = f"""
         FROM {sql.METERED} JOIN meter_sites USING (meter_id) JOIN walks USING (node_id)
         WHERE voltage >= 100 AND voltage < 207 AND parent_id IS NULL GROUP BY 1, 2)
     SELECT source_id, interval_start, meters, nodes, shared[1] AS origin_id, len(shared)::INT - 1 AS origin_depth
-    FROM (SELECT *, [node FOR node IN paths[1] IF list_bool_and([list_contains(path, node) FOR path IN paths])] AS shared
+    FROM (SELECT *, [node FOR node IN paths[1]
+                     IF list_bool_and([list_contains(path, node) FOR path IN paths])] AS shared
           FROM affected)"""
 
 
@@ -85,6 +86,22 @@ AREA_OUTAGES_SQL = f"""
     QUALIFY heard_again > last_heard + INTERVAL 90 MINUTE"""
 
 
+def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes without supply and interruptions per customer for each substation, as regulators ask for them."""
+    tables = Tables(spark, data_dir)
+    return network.reliability(tables.readings, tables.sites, tables.nodes)
+
+
+SUPPLY_RELIABILITY_SQL = f"""
+    WITH outages AS (SELECT *, epoch(heard_again - last_heard) / 60 AS length FROM ({AREA_OUTAGES_SQL}))
+    SELECT source_id, count(DISTINCT meter_id) AS meters,
+           count(DISTINCT (node_id, last_heard)) FILTER (length > 0) AS outages,
+           coalesce(sum(length), 0) / count(DISTINCT meter_id) AS saidi,
+           count(length) / count(DISTINCT meter_id) AS saifi, avg(length) AS caidi
+    FROM ({GRID_TRACE_SOURCES_SQL}) JOIN meter_sites USING (meter_id) LEFT JOIN outages USING (node_id)
+    WHERE status = 'ok' GROUP BY source_id"""
+
+
 def transformer_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters whose voltage does not move with their registered neighbours', and so may be misplaced."""
     tables = Tables(spark, data_dir)

@@ -16,7 +16,8 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLTAGE_EXCURSIONS_SQL = f"""
     WITH rows AS (
-        SELECT *, kind <> lag(kind) OVER earlier OR event_time > lag(event_time) OVER earlier + INTERVAL 1 HOUR AS starts
+        SELECT *, kind <> lag(kind) OVER earlier
+                  OR event_time > lag(event_time) OVER earlier + INTERVAL 1 HOUR AS starts
         FROM (SELECT *, CASE WHEN voltage < 207 THEN 'sag' WHEN voltage > 253 THEN 'swell' ELSE 'normal' END AS kind
               FROM {_PLAUSIBLE})
         WINDOW earlier AS {sql.IN_METER_ORDER})
@@ -136,7 +137,8 @@ READING_OUTLIER_SCORES_SQL = """
           AND isfinite(current_amp) AND current_amp >= 0
         WINDOW meter AS (PARTITION BY meter_id)
         QUALIFY count(*) OVER meter >= 100 AND i_rest >= 1e-6 AND i_rest * f_rest >= 1e-6
-            AND least(stddev(voltage) OVER meter, stddev(current_amp) OVER meter, stddev(power_fact) OVER meter) >= 1e-6)
+            AND least(stddev(voltage) OVER meter, stddev(current_amp) OVER meter,
+                      stddev(power_fact) OVER meter) >= 1e-6)
     SELECT reading_id, meter_id,
            v * v + pow(i - vi * v, 2) / i_rest + pow(f - vf * v - shared / i_rest * (i - vi * v), 2) / f_rest AS score
     FROM standard WHERE score > 16.27"""

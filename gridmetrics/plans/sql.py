@@ -1,8 +1,10 @@
 """Pieces that the plans' SQL statements share. The source tables are views under their own names."""
 
+from gridmetrics.schemas import FIELDS, LONG_NAMES, MEASURES
+
 ISO_INSTANT = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
-LONG_MEASURES = ("voltage", "current", "active_power", "reactive_power", "frequency", "power_factor", "total_energy_kwh")
-NINE_FIELDS = "meter_id, ts, voltage, current_amp, active_pow, reactive_pow, frequency, power_fact, total_energy_kwh"
+LONG_MEASURES = [LONG_NAMES[measure] for measure in MEASURES]
+NINE_FIELDS = ", ".join(FIELDS)
 
 
 def instant(text: str) -> str:
@@ -77,6 +79,17 @@ DEMANDS = f"""(
     SELECT meter_id, {bucket(30)} AS interval_start, avg(active_pow) / 1000 AS demand_kw
     FROM {POWERED} GROUP BY ALL)"""
 
+# For how many seconds of each hour a power value stood.
+HOURLY_HOLDS = f"""(
+    WITH holds AS (
+        SELECT meter_id, event_time AS since, arg_max(active_pow, reading_id) AS power,
+               least(lead(event_time) OVER (PARTITION BY meter_id ORDER BY event_time),
+                     event_time + INTERVAL 30 MINUTE) AS until
+        FROM {POWERED} GROUP BY meter_id, event_time)
+    SELECT *, (epoch_us(least(until, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(since, hour_start)))
+              / 1e6 AS seconds
+    FROM (SELECT *, unnest(range({bucket(60, "since")}, until, INTERVAL 1 HOUR)) AS hour_start FROM holds))"""
+
 # Timed readings, and whether a stream fed once per landing day finds their window closed.
 DELIVERED = f"""(
     WITH rows AS (SELECT *, landed_at::DATE AS delivery FROM {TIMED}),

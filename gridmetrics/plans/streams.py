@@ -1,4 +1,4 @@
-"""The streaming jobs, run to the end of the stored data. Each is restarted between deliveries."""
+"""The streaming jobs, run to the end of the stored data. Each gets it in several deliveries."""
 
 from datetime import datetime, timezone
 
@@ -39,9 +39,9 @@ STREAM_CSV_TO_WINDOW_TABLE_SQL = f"""
 def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str, stop_at: datetime = _RESTART_AT) -> DataFrame:
     """Stop the windowing stream in mid-window, restart it, and restart it once more without new input."""
     replay = Replay.split_at(stop_at, Tables(spark, data_dir).readings, "event_time", *_WINDOWED)
+    replay.run(windows.start_window_averages, deliveries=1)
     replay.run(windows.start_window_averages)
-    replay.restart(windows.start_window_averages)
-    return read_windows(spark, replay.output)
+    return read_windows(spark, replay.run(windows.start_window_averages, deliveries=0))
 
 
 STREAM_RESTART_FROM_CHECKPOINT_SQL = f"SELECT * FROM {sql.WINDOWS} WHERE window_end <= {sql.watermark(sql.READINGS)}"
@@ -121,8 +121,9 @@ STREAM_LIVE_FLEET_LOAD_SQL = f"""
 
 
 def stream_cumulative_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One energy counter per meter in order of arrival, carried across batches and restarts."""
+    """One energy counter per meter in order of arrival, carried across a stop and restart."""
     replay = Replay.by_arrival(Tables(spark, data_dir).readings, "reading_id", "landed_at", "meter_id", "active_pow")
+    replay.run(live.start_energy_counters, deliveries=1)
     return live.running_energy_table(spark, replay.run(live.start_energy_counters)).read()
 
 
@@ -162,6 +163,7 @@ STREAM_DROP_RESENT_SQL = f"SELECT DISTINCT {sql.NINE_FIELDS} FROM {sql.TIMED}"
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that cannot be windowed, with the reason: no time, a fast clock, or too late."""
     replay = Replay.by_landing_day(Tables(spark, data_dir).readings, "reading_id", "landed_at", *FIELDS)
+    replay.run(intake.start_dead_letters, deliveries=1)
     letters = intake.dead_letter_table(spark, replay.run(intake.start_dead_letters)).read()
     return letters.select("reading_id", "meter_id", "ts", "reason")
 
@@ -185,6 +187,7 @@ def stream_overcurrent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for currents above the fuse rating, which clear only well below it so as not to flap."""
     tables = Tables(spark, data_dir)
     replay = _in_time_order(tables, "reading_id", "current_amp")
+    replay.run(alerts.start_overcurrent_alarms, deliveries=1, sites=tables.sites)
     output = replay.run(alerts.start_overcurrent_alarms, sites=tables.sites)
     return alerts.read_overcurrent_alarms(spark, output)
 

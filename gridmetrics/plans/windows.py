@@ -120,17 +120,8 @@ def time_weighted_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIME_WEIGHTED_POWER_SQL = f"""
-    WITH holds AS (
-        SELECT meter_id, event_time AS since, arg_max(active_pow, reading_id) AS power,
-               least(lead(event_time) OVER (PARTITION BY meter_id ORDER BY event_time),
-                     event_time + INTERVAL 30 MINUTE) AS until
-        FROM {sql.POWERED} GROUP BY meter_id, event_time),
-    pieces AS (
-        SELECT *, (epoch_us(least(until, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(since, hour_start)))
-                  / 1e6 AS seconds
-        FROM (SELECT *, unnest(range({sql.bucket(60, "since")}, until, INTERVAL 1 HOUR)) AS hour_start FROM holds))
     SELECT meter_id, hour_start, sum(seconds) AS covered_seconds, sum(power * seconds) / sum(seconds) AS mean_power
-    FROM pieces GROUP BY ALL"""
+    FROM {sql.HOURLY_HOLDS} GROUP BY ALL"""
 
 
 def window_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

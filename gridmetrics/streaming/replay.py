@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmetrics.analytics.readings import with_event_time
 from gridmetrics.session import parallelism, work_folder, write_parquet
 from gridmetrics.sources.folders import Folder
-from gridmetrics.streaming.runner import AVAILABLE_NOW
 
 MIN_DELIVERIES_SETTING = "spark.gridmetrics.minDeliveries"
 
@@ -19,20 +18,21 @@ MIN_DELIVERIES_SETTING = "spark.gridmetrics.minDeliveries"
 _ROWS_PER_TASK = 1_000_000
 _MIN_DELIVERIES = 2
 _SAMPLES_PER_DELIVERY = 1000
+_AT_ONCE = "0 seconds"
 
 
 class Replay:
     """Stored rows, divided into numbered deliveries that reach a watched folder one by one.
 
-    The job is started anew for each delivery, on one checkpoint, and takes the delivery whole.
+    The job takes each delivery whole, and its watermark has moved before the next one comes.
     Deliveries are copies, so they hold only ``columns``, if any are named.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ()):
         spark = rows.sparkSession
         folder = Folder(spark, work_folder(spark, "replay"))
-        self.output = str(folder / "output")
-        self.checkpoint = str(folder / "checkpoint")
+        self._output = str(folder / "output")
+        self._checkpoint = str(folder / "checkpoint")
         self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").create()
         copied = rows.select(*(columns or rows.columns), delivery.cast("long").alias("delivery"))
@@ -60,18 +60,20 @@ class Replay:
         """Two deliveries: the readings with an event time before ``instant``, then all others."""
         return cls(with_event_time(readings), F.when(F.col("event_time") < instant, 0).otherwise(1), columns)
 
-    def run(self, start_job: Callable[..., StreamingQuery], **arguments: object) -> str:
-        """Take a ``start_*`` job through all waiting deliveries and return its output folder."""
-        for number in sorted(map(int, self._waiting.partition_values("delivery"))):
-            (self._waiting / f"delivery={number}").move_to(self._inbox / str(number))
-            self.restart(start_job, **arguments)
-        if not Folder(self._stream.sparkSession, self.checkpoint).exists():
-            self.restart(start_job, **arguments)
-        return self.output
-
-    def restart(self, start_job: Callable[..., StreamingQuery], **arguments: object) -> None:
-        """Run the job until it has caught up with what was delivered so far."""
-        start_job(self._stream, self.output, self.checkpoint, AVAILABLE_NOW, **arguments).awaitTermination()
+    def run(self, start_job: Callable[..., StreamingQuery], deliveries: int | None = None, **arguments: object) -> str:
+        """Start a ``start_*`` job, feed it the next ``deliveries`` or all, stop it, and return its output folder.
+
+        Another call restarts the job from its checkpoint.
+        """
+        query = start_job(self._stream, self._output, self._checkpoint, _AT_ONCE, **arguments)
+        try:
+            for number in sorted(map(int, self._waiting.partition_values("delivery")))[:deliveries]:
+                query.processAllAvailable()
+                (self._waiting / f"delivery={number}").move_to(self._inbox / str(number))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self._output
 
 
 def _even_deliveries(readings: DataFrame, time_column: str) -> Column:

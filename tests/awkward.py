@@ -30,7 +30,7 @@ _ARROW_TYPES = {
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 _VOLTAGES = [0.0, 100.0, 206.999, 206.0, 207.0, 229.5, 230.0, 231.25, 253.0, 253.001, 400.0, 6553.5]
 _METERS = [f"MTR-{number:05}" for number in range(1, 15)]
-_ODD_METERS = [None, "", " ", "mtr-00002", " MTR00003 ", "MTR‑4#x", "MTR-", 'a,"b"\\', "#7", "\U0001f50c", "Ｍ"]
+_ODD_METERS = [None, "", " ", "mtr-00002", " MTR00003 ", "MTR\u20114#x", "MTR-", 'a,"b"\\', "#7", "\U0001f50c", "\uff2d"]
 _BAD_TIMES = [
     None,
     "",
@@ -156,12 +156,12 @@ def _readings(chance: random.Random) -> list[tuple]:
 
 def _uploads(chance: random.Random) -> list[tuple]:
     names = [f"gw{number}.csv" for number in range(16)] + ["_hidden.csv", "../up.csv", "a b:c*.csv.gz", "", "k=v"]
-    texts = ["", HEADER, "\n\n", f"\r\n \r\n{HEADER}\r\n"]
+    texts = ["", HEADER, "\n\n", f"\r\n \r\n{HEADER}\r\n", ",".join(sorted(LONG_NAMES.values())), "id;time"]
     for minute in range(0, 150, 5):
         ts = (START + timedelta(days=4, minutes=minute)).isoformat()
         sound = [f"{meter},{ts}+00:00,{chance.randint(220, 240)},1.5,300,30,50,0.9,12.5" for meter in _METERS[:3]]
         lines = [line.format(ts=ts) for line in chance.sample(_ODD_LINES, 7)] + sound
-        head = chance.choice([[HEADER], [f"﻿{HEADER}"], ["", " ", HEADER.upper()], []])
+        head = chance.choice([[HEADER], [f"\ufeff{HEADER}"], ["", " ", HEADER.upper()], []])
         ending = chance.choice(["\n", "\r\n"])
         texts.append(ending.join(head + lines) + chance.choice([ending, ""]))
     upload_ids = chance.sample(range(1000), len(texts))

@@ -74,10 +74,10 @@ def test_labels_are_padded_but_never_cut(check):
 
 def test_damaged_labels_are_repaired(check):
     cases = {
-        **dict.fromkeys(["MTR-00042", "  mtr42 ", "Mtr‑000000042#junk7"], "MTR-00042"),
+        **dict.fromkeys(["MTR-00042", "  mtr42 ", "Mtr\u2011000000042#junk7"], "MTR-00042"),
         "MTR-000": "MTR-00000",
         "MTR-" + "9" * 30: "MTR-" + "9" * 30,
-        **dict.fromkeys([None, "", "MTR-", "MTR--1", "xMTR-1", "MTR-٤"]),
+        **dict.fromkeys([None, "", "MTR-", "MTR--1", "xMTR-1", "MTR-\u0664"]),
     }
     check(repaired_label("x"), "string", cases)
 

@@ -57,7 +57,7 @@ def test_only_large_exports_get_larger_files(spark):
 
 
 def test_uploads_keep_their_bytes_and_cannot_leave_the_folder(spark):
-    uploads = [("plain.csv", "﻿a\r\n"), ("../escape.csv", "b"), ("_hidden.csv", ""), ("c.csv.gz", "c\n")]
+    uploads = [("plain.csv", "\ufeffa\r\n"), ("../escape.csv", "b"), ("_hidden.csv", ""), ("c.csv.gz", "c\n")]
     landing = RestoredLanding(spark)
     landing.receive(frame(spark, uploads, "file_name string, csv_text string"))
     files = list(Path(urlparse(landing.path).path).iterdir())
