@@ -13,8 +13,9 @@ QUANTILE_MEASURES = ("voltage", "current_amp", "active_pow", "frequency", "power
 
 # A sketch keeps 2^14 hashes: exact up to that many meters, and 0.8% standard error beyond.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most the number of values over this.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values; beyond, ranks are off by less than 0.1%.
+_QUANTILE_SKETCH_SIZE = 4000
+_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
 def active_meters(readings: DataFrame) -> DataFrame:
@@ -49,18 +50,20 @@ def measure_quantiles(readings: DataFrame) -> DataFrame:
     summaries = [
         F.struct(
             F.count(finite(measure)).alias("readings"),
-            F.percentile_approx(finite(measure), [0.01, 0.5, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double(finite(measure), _QUANTILE_SKETCH_SIZE).alias("sketch"),
         ).alias(measure)
         for measure in QUANTILE_MEASURES
     ]
-    quantiles = [F.col("summary.quantiles")[at].alias(name) for at, name in enumerate(["p01", "p50", "p99"])]
+    quantiles = [
+        F.kll_sketch_get_quantile_double("summary.sketch", F.lit(rank)).alias(name) for name, rank in _QUANTILES.items()
+    ]
     return (
         timed(readings)
         .groupBy(bucket_start("event_time", HOUR).alias("hour_start"))
         .agg(*summaries)
         .unpivot("hour_start", list(QUANTILE_MEASURES), "metric", "summary")
+        .where(F.col("summary.readings") > 0)
         .select("hour_start", "metric", "summary.readings", *quantiles)
-        .where(F.col("readings") > 0)
     )
 
 

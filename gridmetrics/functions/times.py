@@ -17,12 +17,15 @@ LOCAL_OFFSET = timedelta(hours=12)
 
 # Spark's cast also takes bare years, dates, clock times and zone names, so the shape is checked first.
 _ISO_INSTANT = r"^ *\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)? *\z"
+_UTC_OFFSET = "+00:00"
+_USUAL_FORM = f"YYYY-MM-DDThh:mm:ss.ffffff{_UTC_OFFSET}"
 
 # Epoch seconds of 0001-01-01 and 10000-01-01, the span that four-digit years can spell.
 _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -39,9 +42,25 @@ def interval_text(duration: timedelta) -> str:
 def parse_instant(text: Column | str) -> Column:
     """Read an ISO-8601 date and time, UTC unless it has an offset. Anything else gives null."""
     text = as_column(text)
+    raw = text.cast("binary")
     # The usual offset says what the session says; leaving it out spares a zone lookup per row.
-    plain = F.replace(text, F.lit("+00:00"), F.lit(""))
-    return F.when(text.rlike(_ISO_INSTANT), plain.try_cast("timestamp"))
+    well_formed = F.when(_has_usual_form(raw), F.substring(raw, 1, _USUAL_FORM.index("+")).cast("string")).when(
+        text.rlike(_ISO_INSTANT), F.substring_index(text, _UTC_OFFSET, 1)
+    )
+    return well_formed.try_cast("timestamp")
+
+
+def _has_usual_form(raw: Column) -> Column:
+    """Whether the bytes are laid out like nearly all times, at a fraction of the pattern's cost.
+
+    With three separators pinned and a fraction of digits only, the cast itself rejects every other fault.
+    """
+    fits = (F.length(raw) == len(_USUAL_FORM)) & raw.cast("string").endswith(_UTC_OFFSET)
+    for separator in "-T.":
+        fits &= F.substring(raw, _USUAL_FORM.index(separator) + 1, 1) == F.lit(separator.encode())
+    # Between two more digits, a sign or a space makes the fraction no number.
+    fraction = F.concat(F.lit(b"1"), F.substring(raw, _USUAL_FORM.index("f") + 1, _USUAL_FORM.count("f")), F.lit(b"1"))
+    return fits & fraction.cast("string").try_cast("int").isNotNull()
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
@@ -60,10 +79,12 @@ def format_instant(instant: Column | str) -> Column:
 
 
 def shift(instant: Column | str, duration: timedelta) -> Column:
+    """The instant ``duration`` later."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(duration))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The exact time from one instant to another; negative if the second comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
@@ -84,4 +105,5 @@ def local_clock(instant: Column | str, offset: timedelta = LOCAL_OFFSET) -> Colu
 
 
 def is_weekend(clock: Column | str) -> Column:
+    """Whether a wall clock shows Saturday or Sunday."""
     return F.weekday(clock) >= 5

@@ -10,6 +10,8 @@ from gridmetrics.operators.skew import CUTS, find_large_keys
 BROADCAST_BYTES_SETTING = "spark.gridmetrics.broadcastBytes"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 32
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 # A stream cannot be sampled ahead of time, so each of its keys is spread this many ways.
 _STREAM_SALTS = 16
 
@@ -42,7 +44,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, measured generously as JSON text, is within the broadcast limit."""
+    """Whether the table's rows, at their size in memory, are within the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
-    return (size or 0) <= limit
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
+    for name, kind in table.dtypes:
+        if kind not in _FIXED_WIDTH_TYPES:
+            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -42,7 +42,10 @@ def start_overcurrent_alarms(
     sites: DataFrame,
     clear_below: float = 0.75,
 ) -> StreamingQuery:
-    """Raise an alarm when current exceeds the fuse rating, and clear it below ``clear_below`` of that."""
+    """Raise an alarm when current exceeds the fuse rating, and clear it below ``clear_below`` of that.
+
+    Each batch is taken in order of event time. A straggler does not revise an alarm that has cleared.
+    """
     rows = metered(readings, "current_amp").select("meter_id", "event_time", "reading_id", "current_amp")
     fuses = sites.where(finite("fuse_amp") > 0).select("meter_id", "fuse_amp")
     cleared, raised = _ended_and_ongoing(readings.sparkSession, output, _ALARM_SCHEMA)
@@ -55,8 +58,17 @@ def _track_alarms(
 ) -> tuple[DataFrame, DataFrame]:
     """Currents between the two limits change nothing. Among the rest, an alarm is a run of high then low."""
     current, fuse, high = F.col("current_amp"), F.col("fuse_amp"), F.col("high")
+    # Few meters are over their fuse or in alarm, and only their readings need to be put in order.
+    troubled = (
+        batch.groupBy("meter_id")
+        .agg(F.max(current).alias("current_amp"))
+        .join(fuses, "meter_id")
+        .join(raised, "meter_id", "left")
+        .where((current > fuse) | F.col("raised_by").isNotNull())
+        .select("meter_id", fuse)
+    )
     decisive = (
-        lookup(batch, fuses, ["meter_id"], spread_by="reading_id")
+        lookup(batch, materialize(troubled), ["meter_id"], spread_by="reading_id")
         .where((current > fuse) | (current < clear_below * fuse))
         .select("meter_id", "event_time", "reading_id", current, (current > fuse).alias("high"))
     )

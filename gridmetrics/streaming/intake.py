@@ -11,7 +11,6 @@ from gridmetrics.analytics.readings import timed
 from gridmetrics.analytics.windows import WATERMARK_DELAY, is_closed, with_window
 from gridmetrics.functions.times import shift
 from gridmetrics.schemas import FIELDS, READING_SCHEMA, to_long_names
-from gridmetrics.session import materialize
 from gridmetrics.sources.versioned import AppendTable, SnapshotTable
 from gridmetrics.streaming.runner import DEFAULT_TRIGGER, append_to_parquet, carry_state, publish_updates
 from gridmetrics.streaming.windows import watermarked
@@ -88,13 +87,12 @@ def _screen(
     batch: DataFrame, horizon: DataFrame, delay: timedelta, clock_tolerance: timedelta
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     time, reason = F.col("event_time"), F.col("reason")
-    judged = materialize(
-        batch.withColumn(
-            "reason",
-            F.when(time.isNull(), "no_time")
-            .when(time > shift("landed_at", clock_tolerance), "future")
-            .when(is_closed("window_end", horizon.agg(F.max("newest")).scalar(), delay), "late"),
-        )
+    newest = F.timestamp_micros(F.lit(horizon.agg(F.max(F.unix_micros("newest"))).first()[0]).cast("long"))
+    judged = batch.withColumn(
+        "reason",
+        F.when(time.isNull(), "no_time")
+        .when(time > shift("landed_at", clock_tolerance), "future")
+        .when(is_closed("window_end", newest, delay), "late"),
     )
     accepted = judged.where(reason.isNull())
     seen = accepted.select(time.alias("newest")).unionByName(horizon)

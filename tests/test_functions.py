@@ -1,7 +1,9 @@
 """Column expressions on values worked out by hand. The damaged text is made up for the tests."""
 
+import itertools
 import math
-from datetime import datetime, timedelta
+import re
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from gridmetrics.functions.electrical import energy_step, power_factor
 from gridmetrics.functions.labels import meter_label, repaired_label
 from gridmetrics.functions.numeric import clamp, finite, rounded
 from gridmetrics.functions.times import bucket_start, format_instant, from_epoch_seconds, parse_instant
+from gridmetrics.plans.sql import ISO_INSTANT
 from tests.builders import frame
 from tests.compare import to_arrow
 
@@ -46,6 +49,27 @@ def test_other_text_names_no_instant(check):
     check(parse_instant("x"), "string", dict.fromkeys(words + impossible + misshapen))
 
 
+def instant_by_python(text):
+    try:
+        moment = datetime.fromisoformat(text.strip())
+    except ValueError:
+        return None
+    if re.fullmatch(f" *{ISO_INSTANT} *", text) and abs(moment.utcoffset()) <= timedelta(hours=18):
+        return moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return None
+
+
+def test_the_shortcut_for_the_usual_form_lets_no_damage_through(check):
+    usual, damaged = "2024-02-29T13:45:56.123456+00:00", set()
+    for places in itertools.combinations(range(len(usual)), 2):
+        for characters in itertools.product("1 -+:.TZ\t", repeat=2):
+            changes = dict(zip(places, characters, strict=True))
+            damaged.add("".join(changes.get(place, own) for place, own in enumerate(usual)))
+    for place, piece in itertools.product(range(24), ["+00:00", "+01", "-0100", " UTC", "GMT0"]):
+        damaged.add(usual[:place] + piece + usual[place + len(piece) :])
+    check(parse_instant("x"), "string", {text: instant_by_python(text) for text in damaged})
+
+
 def test_epoch_seconds_are_written_with_a_fraction_only_if_they_have_one(check):
     cases = {
         1704067200.0: "2024-01-01T00:00:00+00:00",
