@@ -40,9 +40,7 @@ def with_counter(
     )
 
 
-def cumulative_energy(
-    readings: DataFrame, saved: DataFrame | None = None, seconds_per_reading: float = 1
-) -> DataFrame:
+def cumulative_energy(readings: DataFrame, saved: DataFrame | None = None, seconds_per_reading: float = 1) -> DataFrame:
     """Each meter's counter after every reading, in order of event time and then ``reading_id``."""
     rows = metered(readings).select("reading_id", "meter_id", "event_time", "active_pow")
     return with_counter(rows, ["event_time", "reading_id"], saved, seconds_per_reading).drop("active_pow")

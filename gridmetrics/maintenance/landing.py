@@ -57,6 +57,7 @@ class Archive:
         self._loaded_files = f"{path}/_loaded_files"
 
     def read(self) -> DataFrame:
+        """All archived readings, with their ``event_time``, ``event_date`` and ``source_file``."""
         return self._table.read()
 
     def seed(self, readings: DataFrame) -> None:

@@ -22,6 +22,7 @@ def bucket(minutes: int, time: str = "event_time") -> str:
 
 
 def finite(value: str) -> str:
+    """The value if it is a real number, else null."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
@@ -40,6 +41,7 @@ def window_averages(rows: str, extra: str = "") -> str:
 
 
 def watermark(rows: str) -> str:
+    """Where a stream's watermark stands once it has seen all ``rows``."""
     return f"(SELECT max(event_time) - INTERVAL 5 MINUTE FROM {rows})"
 
 

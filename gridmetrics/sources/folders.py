@@ -26,6 +26,7 @@ class Folder:
         return str(self).startswith("file:")
 
     def exists(self) -> bool:
+        """Whether anything is at the path."""
         return self._files.exists(self._path)
 
     def create(self) -> "Folder":

@@ -25,7 +25,7 @@ def prepare_for_landing(spark: SparkSession) -> None:
     use_utc(spark)
     small_files = {
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
     }
     set_defaults(spark, small_files)
 

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridmetrics.session import write_parquet
 from gridmetrics.sources.folders import Folder, OwnFolder
@@ -72,12 +72,16 @@ class VersionedTable:
     def _version_folder(self, version: int) -> Folder:
         return self._folder / f"version={version}"
 
-    def _read(self, paths: Collection[str], **options: str) -> DataFrame:
+    def _read(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*columns).limit(0)
-        reader = self._spark.read.schema(self._schema).options(ignoreCorruptFiles=False, **options)
-        return reader.parquet(*paths).select(*self._schema.names)
+        return self._scan(paths, self._schema).select(*self._schema.names)
+
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        """A skipped file would be lost state, so none may be, whatever the session allows."""
+        reader = self._spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.parquet(*paths)
 
 
 class AppendTable(VersionedTable):
@@ -85,10 +89,10 @@ class AppendTable(VersionedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below version ``before``."""
-        base = str(self._folder)
-        if before is None:
-            return self._read([base] if self._folder.exists() else [])
-        return self._read([f"{base}/version={version}" for version in self.versions(before)], basePath=base)
+        if not self._folder.exists():
+            return self._read([])
+        rows = self._scan([str(self._folder)], StructType([*self._schema, StructField("version", LongType())]))
+        return (rows if before is None else rows.where(F.col("version") < before)).select(*self._schema.names)
 
 
 class SnapshotTable(VersionedTable):

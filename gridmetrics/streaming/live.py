@@ -121,4 +121,4 @@ def _update_fleet(
         (F.sum(F.col("watts") / F.col("readings")) / 1e3).alias("fleet_kw"),
     )
     unchanged = fleet.read().join(changed, "window_start", "left_anti")
-    return changed.unionByName(unchanged), still_open(sums, sums)
+    return changed.unionByName(unchanged).hint("rebalance"), still_open(sums, sums)

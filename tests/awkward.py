@@ -30,7 +30,8 @@ _ARROW_TYPES = {
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 _VOLTAGES = [0.0, 100.0, 206.999, 206.0, 207.0, 229.5, 230.0, 231.25, 253.0, 253.001, 400.0, 6553.5]
 _METERS = [f"MTR-{number:05}" for number in range(1, 15)]
-_ODD_METERS = [None, "", " ", "mtr-00002", " MTR00003 ", "MTR\u20114#x", "MTR-", 'a,"b"\\', "#7", "\U0001f50c", "\uff2d"]
+_DAMAGED_METERS = ["mtr-00002", " MTR00003 ", "MTR\u20114#x", "MTR-"]
+_ODD_METERS = [None, "", " ", *_DAMAGED_METERS, 'a,"b"\\', "#7", "\U0001f50c", "\uff2d"]
 _BAD_TIMES = [
     None,
     "",

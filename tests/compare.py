@@ -16,7 +16,8 @@ def run_sql(statement: str, data_dir: Path | str, **extra: pa.Table) -> pa.Table
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            # Parquet's statistics leave out NaN; trusting them, DuckDB would let it through range filters.
+            connection.sql(f"FROM read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)").create_view(name)
         for name, table in extra.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()

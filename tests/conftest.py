@@ -19,14 +19,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "gridmetrics-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             MIN_SLICE_ROWS_SETTING: "16",
             # Thousands of tiny jobs spend their time starting up and compiling, not running.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

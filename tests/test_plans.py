@@ -1,82 +1,97 @@
 """Every plan against its SQL statement, which DuckDB runs over the same tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
+from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING
+from gridmetrics.operators.skew import MIN_SLICE_ROWS_SETTING
 from gridmetrics.plans.registry import all_plans, sql_of
 from gridmetrics.streaming.replay import MIN_DELIVERIES_SETTING
 from tests.compare import assert_same_rows, run_sql, to_arrow
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
-WITHOUT_SQL = [name for name in PLANS if name not in WITH_SQL]
-
-
-def assert_matches_sql(spark, name, tables):
-    plan = PLANS[name]
-    result = to_arrow(plan(spark, tables))
-    assert_same_rows(result, run_sql(sql_of(plan), tables))
-    return result
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_matches_sql(spark, name, small_tables)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert assert_matches_sql(spark, name, awkward_tables).num_rows > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(spark, name, empty_tables)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_plans_give_no_rows_for_empty_tables(spark, empty_tables, name):
-    assert PLANS[name](spark, empty_tables).collect() == []
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "coincident_peak_shares",
-        "grid_trace_sources",
-        "reading_outlier_scores",
-        "reading_quality_daily",
-        "resent_file_detection",
-        "rolling_power_anomalies",
-        "stream_confirmed_sags",
-        "stream_transformer_load",
-        "time_of_use_bill",
-        "transformer_mapping_check",
-        "watermark_delay_sweep",
-    ],
-)
-def test_when_no_table_fits_a_broadcast(spark, awkward_tables, no_broadcasts, name):
-    assert_matches_sql(spark, name, awkward_tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_confirmed_sags",
-        "stream_cumulative_energy",
-        "stream_drop_resent",
-        "stream_high_load_sessions",
-        "stream_latest_state_upsert",
-        "stream_live_fleet_load",
-        "stream_overcurrent_alarms",
-        "stream_silence_alerts",
-    ],
-)
-def test_where_batches_end_does_not_matter(spark, awkward_tables, configure, name):
-    configure(MIN_DELIVERIES_SETTING, 5)
-    assert_matches_sql(spark, name, awkward_tables)
-
-
-def test_every_plan_says_what_it_does():
-    assert [name for name, plan in PLANS.items() if not inspect.getdoc(plan)] == []
+WITH_LOOKUPS = [
+    "coincident_peak_shares",
+    "grid_trace_sources",
+    "landing_overwrite_losses",
+    "reading_outlier_scores",
+    "reading_quality_daily",
+    "resent_file_detection",
+    "rolling_power_anomalies",
+    "stream_confirmed_sags",
+    "stream_overcurrent_alarms",
+    "stream_transformer_load",
+    "time_of_use_bill",
+    "transformer_mapping_check",
+    "watermark_delay_sweep",
+    "window_table_audit",
+]
+ORDERED_STREAMS = [
+    "stream_confirmed_sags",
+    "stream_cumulative_energy",
+    "stream_drop_resent",
+    "stream_high_load_sessions",
+    "stream_latest_state_upsert",
+    "stream_live_fleet_load",
+    "stream_overcurrent_alarms",
+    "stream_silence_alerts",
+]
+
+
+class Scenario(NamedTuple):
+    tables: str
+    plans: list[str]
+    settings: dict[str, int]
+
+
+SCENARIOS = {
+    "sample": Scenario("small_tables", WITH_SQL, {MIN_SLICE_ROWS_SETTING: 10**9}),
+    "awkward": Scenario("awkward_tables", WITH_SQL, {}),
+    "empty": Scenario("empty_tables", list(PLANS), {}),
+    "no_broadcasts": Scenario(
+        "awkward_tables", WITH_LOOKUPS, {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    ),
+    "more_batches": Scenario("awkward_tables", ORDERED_STREAMS, {MIN_DELIVERIES_SETTING: 5}),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name, tables, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, str(value))
+        return to_arrow(PLANS[name](session, tables))
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        futures = {}
+        for case in selected:
+            scenario = SCENARIOS[case["scenario"]]
+            tables = request.getfixturevalue(scenario.tables)
+            futures[case["scenario"], case["name"]] = pool.submit(run, case["name"], tables, scenario.settings)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("scenario", "name"), [(key, name) for key in SCENARIOS for name in SCENARIOS[key].plans])
+def test_a_plan_matches_its_statement(request, results, scenario, name):
+    result, tables = results[scenario, name].result(), SCENARIOS[scenario].tables
+    if statement := sql_of(PLANS[name]):
+        assert_same_rows(result, run_sql(statement, request.getfixturevalue(tables)))
+    else:
+        assert result.num_rows == 0
+    if tables == "awkward_tables":
+        assert result.num_rows > 0, "the awkward tables should give every plan something to find"
+
+
+def test_every_plan_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, plan in PLANS.items() if not inspect.getdoc(plan) or f"`{name}`" not in readme] == []
