@@ -11,9 +11,12 @@ from gridmetrics.session import parallelism
 MIN_SLICE_ROWS_SETTING = "spark.gridmetrics.minSliceRows"
 CUTS = "_cuts"
 
-_MIN_SLICE_ROWS = 65_536
+_MIN_SLICE_ROWS = 16_384
 _MAX_CUTS = 65_536
-_SLICES_PER_TASK = 4
+# Slices fall on tasks at random, so each must be a small part of a task's share.
+_SLICES_PER_TASK = 8
+# A key with fewer cuts than this fills about half a task at most, and stays whole.
+_MIN_CUTS = 4
 _SAMPLES_PER_SLICE = 16
 
 
@@ -58,6 +61,7 @@ def find_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         .where(F.col("_place") % _SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(cut)).alias(CUTS))
+        .where(F.array_size(CUTS) >= _MIN_CUTS)
     )
 
     # Fetching the cuts fixes them, so every later stage and every retried task sees the same ones.

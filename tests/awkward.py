@@ -105,6 +105,22 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_crowded_tables(folder: Path) -> str:
+    """Write readings that crowd into one minute, gateway and transformer, a third of them copies of one row."""
+    chance, meters = random.Random(2), [f"MTR-{number:05}" for number in range(1, 600)]
+    lines = [(_METERS[1], f"{START}", 200.0, 12.0, 3000.0, 1.0, 50.3, 0.9, 5.0)] * 1500
+    for _ in range(3000):
+        time = START + timedelta(seconds=chance.choice([0, 0, 0, 60, 7200]) + chance.randrange(60_000) / 1000)
+        power = round(chance.lognormvariate(7, 1), 3)
+        measures = (chance.uniform(195, 215), chance.uniform(0, 15), power, 1.0, chance.uniform(50, 51), 0.9)
+        lines.append((chance.choice([meters[0], chance.choice(meters)]), f"{time}", *measures, chance.randint(0, 9)))
+    return write_tables(
+        folder,
+        meter_readings=[(number, number // 3, 1, START, *line) for number, line in enumerate(lines)],
+        meter_sites=[(meter, 1, "home", "day", 10.0) for meter in meters],
+    )
+
+
 def _measure(chance: random.Random, *values: float) -> float | None:
     return chance.choice(_NOT_FINITE if chance.random() < 0.04 else values)
 

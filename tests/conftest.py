@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING
 from gridmetrics.operators.skew import MIN_SLICE_ROWS_SETTING
 from gridmetrics.session import SHARED_FOLDER_SETTING, build_session
-from tests.awkward import write_awkward_tables, write_tables
+from tests.awkward import write_awkward_tables, write_crowded_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +65,11 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -31,6 +31,17 @@ WITH_LOOKUPS = [
     "watermark_delay_sweep",
     "window_table_audit",
 ]
+WITH_SLICES = [
+    "counter_regressions",
+    "cumulative_energy",
+    "frequency_events",
+    "gateway_delivery_lag",
+    "panel_fleet_bands",
+    "rolling_power_anomalies",
+    "stream_overcurrent_alarms",
+    "time_weighted_power",
+    "voltage_excursions",
+]
 ORDERED_STREAMS = [
     "stream_confirmed_sags",
     "stream_cumulative_energy",
@@ -52,6 +63,7 @@ class Scenario(NamedTuple):
 SCENARIOS = {
     "sample": Scenario("small_tables", WITH_SQL, {MIN_SLICE_ROWS_SETTING: 10**9}),
     "awkward": Scenario("awkward_tables", WITH_SQL, {}),
+    "crowded": Scenario("crowded_tables", [*WITH_SLICES, "resent_file_detection", "stream_confirmed_sags"], {}),
     "empty": Scenario("empty_tables", list(PLANS), {}),
     "no_broadcasts": Scenario(
         "awkward_tables", WITH_LOOKUPS, {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -88,8 +100,8 @@ def test_a_plan_matches_its_statement(request, results, scenario, name):
         assert_same_rows(result, run_sql(statement, request.getfixturevalue(tables)))
     else:
         assert result.num_rows == 0
-    if tables == "awkward_tables":
-        assert result.num_rows > 0, "the awkward tables should give every plan something to find"
+    if tables in ("awkward_tables", "crowded_tables"):
+        assert result.num_rows > 0, "the made-up tables should give every plan something to find"
 
 
 def test_every_plan_is_documented():
