@@ -12,7 +12,7 @@ from gridmetrics.analytics.panels import panel
 from gridmetrics.analytics.windows import WATERMARK_DELAY, WINDOW_WIDTH
 from gridmetrics.maintenance import window_table
 from gridmetrics.maintenance.feed import counter_table, export_samples
-from gridmetrics.maintenance.landing import Archive
+from gridmetrics.maintenance.landing import Archive, validate_uploads
 from gridmetrics.plans.registry import all_plans
 from gridmetrics.schemas import PANEL_METRICS, WINDOW_METRICS
 from gridmetrics.session import build_session, write_parquet
@@ -85,6 +85,13 @@ def _export_samples(options: argparse.Namespace) -> None:
     export_samples(spark.read.parquet(options.samples), saved, options.landing, counters, options.rows_per_file)
 
 
+def _validate(options: argparse.Namespace) -> None:
+    """Load the sound lines of all uploads, and put the others in quarantine with their fault."""
+    uploads = Tables(_session(options), options.tables).uploads
+    result = validate_uploads(uploads, f"{options.output}/accepted", f"{options.output}/quarantine")
+    result.quarantined.groupBy("reason").count().orderBy("reason").show()
+
+
 def _archive(options: argparse.Namespace) -> None:
     """Add the landing files that are not yet archived to the daily Parquet archive."""
     Archive(_session(options), options.output).load(options.landing)
@@ -98,6 +105,14 @@ def _compact_windows(options: argparse.Namespace) -> None:
     window_table.compact_windows(windows, target, options.today, options.retention)
 
 
+def _backfill_reactive(options: argparse.Namespace) -> None:
+    """Publish the windows of a window folder with their average reactive power filled in."""
+    spark = _session(options)
+    windows = window_table.read_windows(spark, options.windows)
+    target = window_table.full_window_table(spark, options.output)
+    window_table.backfill_reactive_power(windows, Tables(spark, options.tables).readings, target)
+
+
 def _repair_windows(options: argparse.Namespace) -> None:
     """Merge the complete landing days that are still missing into a window table that takes late readings."""
     spark = _session(options)
@@ -134,7 +149,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def duration(text: str) -> timedelta:
     """Read text such as '90 seconds', '1 hour' or '3 days'."""
-    match = re.fullmatch(r"(\d+) ?(second|minute|hour|day)s?", text.strip())
+    match = re.fullmatch(r"(-?\d+) ?(second|minute|hour|day)s?", text.strip())
     if not match:
         raise ValueError(f"{text!r} is no duration")
     return timedelta(**{f"{match[2]}s": int(match[1])})
@@ -204,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     first_run.add_argument("--opening", help="Parquet counters to start from, in place of the saved ones")
     first_run.add_argument("--from-zero", action="store_true", help="start at 0 if no counters are saved yet")
 
+    command(_validate, "tables", "output")
     command(_archive, "landing", "output")
+    command(_backfill_reactive, "tables", "windows", "output")
     compact = command(_compact_windows, "windows", "output")
     compact.add_argument("--retention", type=duration, default=window_table.RETENTION, help="how long windows stay")
     for subparser in (compact, command(_repair_windows, "tables", "output")):

@@ -1,8 +1,11 @@
 """Peaks and patterns of demand."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.analytics import demand
+from gridmetrics.functions.times import LOCAL_OFFSET
 from gridmetrics.plans import sql
 from gridmetrics.sources.tables import Tables
 
@@ -48,10 +51,10 @@ LOAD_DURATION_CURVE_SQL = f"""
           FROM {sql.DEMANDS} JOIN meter_sites USING (meter_id) WHERE node_id IS NOT NULL GROUP BY ALL)"""
 
 
-def class_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_load_profiles(spark: SparkSession, data_dir: str, local_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Typical weekday and weekend load by local hour for each class of site."""
     tables = Tables(spark, data_dir)
-    return demand.class_load_profiles(tables.readings, tables.sites)
+    return demand.class_load_profiles(tables.readings, tables.sites, local_offset)
 
 
 CLASS_LOAD_PROFILES_SQL = f"""

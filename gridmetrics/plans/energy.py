@@ -1,8 +1,11 @@
 """Energy counters, consumption and bills."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.analytics import consumption, counters
+from gridmetrics.functions.times import LOCAL_OFFSET
 from gridmetrics.maintenance.feed import counter_table, save_latest_registers
 from gridmetrics.plans import sql
 from gridmetrics.session import work_folder
@@ -81,9 +84,9 @@ DAILY_CONSUMPTION_SQL = f"""
     FROM {_USAGE} GROUP BY ALL"""
 
 
-def top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten meters that used most energy each day, with their share of the fleet's use."""
-    return consumption.top_consumers(Tables(spark, data_dir).readings)
+def top_consumers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The meters that used most energy each day, with their share of the fleet's use."""
+    return consumption.top_consumers(Tables(spark, data_dir).readings, places)
 
 
 TOP_CONSUMERS_SQL = f"""
@@ -143,10 +146,10 @@ COUNTER_POWER_RECONCILIATION_SQL = f"""
     WHERE rise >= 0 AND seconds <= 3600 GROUP BY meter_id"""
 
 
-def time_of_use_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_of_use_bill(spark: SparkSession, data_dir: str, local_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Each meter's monthly energy, priced by its tariff's local hours and price changes."""
     tables = Tables(spark, data_dir)
-    return consumption.time_of_use_bill(tables.readings, tables.sites, tables.rates)
+    return consumption.time_of_use_bill(tables.readings, tables.sites, tables.rates, local_offset)
 
 
 TIME_OF_USE_BILL_SQL = f"""

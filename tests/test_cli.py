@@ -4,7 +4,7 @@ import pytest
 
 from gridmetrics.cli import main
 from gridmetrics.maintenance.landing import Archive
-from gridmetrics.maintenance.window_table import compacted_table
+from gridmetrics.maintenance.window_table import append_windows, compacted_table, full_window_table
 from gridmetrics.sources.landing import read_landing
 from gridmetrics.streaming.alerts import read_overcurrent_alarms
 from tests.builders import at, reading, readings, sites
@@ -55,6 +55,19 @@ def test_repairs_wait_until_a_day_is_complete(run, tmp_path, small_tables):
     assert run(*repair, "2025-09-01") == "merged 2025-08-31\n"
 
 
+def test_validation_reports_its_reasons(spark, run, tmp_path, awkward_tables):
+    assert "bad_timestamp" in run("validate", awkward_tables, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/accepted").count() > 0
+
+
+def test_reactive_power_is_backfilled(spark, run, tmp_path):
+    rows = readings(spark, [reading(0, reactive_pow=10.0), reading(1, reactive_pow=30.0)])
+    rows.write.parquet(f"{tmp_path}/meter_readings.parquet")
+    append_windows(rows, f"{tmp_path}/windows")
+    run("backfill-reactive ~ ~/windows ~/out")
+    assert tuples(full_window_table(spark, f"{tmp_path}/out").read(), "avg_reactive_power") == [(20.0,)]
+
+
 def test_a_plan_takes_settings(spark, run, tmp_path, small_tables):
     run("run meter_window_averages --output ~/out", small_tables, "--set", "width=1 hour")
     widths = spark.read.parquet(f"{tmp_path}/out").selectExpr("timestampdiff(MINUTE, window_start, window_end)")
