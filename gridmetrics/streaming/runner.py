@@ -67,10 +67,13 @@ def carry_state(
     """Run ``step`` on each batch and publish its results under the batch's number.
 
     A batch always reads the state of the batch before it. If it is repeated after a crash, it
-    therefore computes the same results, and writes only those that are still missing.
+    therefore computes the same results, and writes only those that are still missing. If that state
+    is gone, the job stops rather than start every meter afresh.
     """
 
     def advance(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id - 1 not in state.versions():
+            raise FileNotFoundError(f"the state after batch {batch_id - 1} is missing; it belongs with {checkpoint}")
         results = step(batch, state.read(before=batch_id))
         for table, result in zip([*outputs, state], results, strict=True):
             table.publish(result, batch_id)

@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gridmetrics.sources.tables import TABLE_SCHEMAS
+from gridmetrics.sources.versioned import SnapshotTable
 from gridmetrics.streaming import alerts, intake, live, windows
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 from tests.builders import at, reading, readings, sites
@@ -45,6 +47,26 @@ def test_counters_carry_over_batches_in_which_a_meter_is_idle(spark, tmp_path):
     assert tuples(counted) == [(0, "A", 0.0001), (1, "B", 0.001), (2, "A", 0.0), (4, "A", 0.0001), (5, "B", 0.001)]
 
 
+def test_a_crash_between_output_and_state_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("disk full")
+
+    feed = Feed(spark, tmp_path, live.start_energy_counters)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(SnapshotTable, "publish", crash)
+        feed.deliver(reading(0, active_pow=3600.0))
+    feed.deliver(reading(1, active_pow=3600.0))
+    assert tuples(live.running_energy_table(spark, feed.output).read()) == [(0, "A", 0.001), (1, "A", 0.002)]
+
+
+def test_a_job_stops_if_its_state_is_gone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.start_latest_state)
+    feed.deliver(reading(0))
+    feed.output = str(tmp_path / "elsewhere")
+    with pytest.raises(StreamingQueryException, match="state after batch 0 is missing"):
+        feed.deliver(reading(1))
+
+
 def test_an_older_reading_never_replaces_the_latest(spark, tmp_path):
     feed = Feed(spark, tmp_path, live.start_latest_state)
     feed.deliver(reading(10, voltage=231.0), reading(10, voltage=None))
