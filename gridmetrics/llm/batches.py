@@ -9,11 +9,18 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 
 
+def sized_chunks(
+    batches: Batches, measure: Callable[[pa.RecordBatch], pa.Array], max_size: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in pieces that measure at most ``max_size`` plus one row."""
+    for batch in batches:
+        sizes = measure(batch).fill_null(0).to_numpy()
+        yield from _slices(batch, run_starts(offsets_of(sizes)[:-1] // max_size))
+
+
 def text_chunks(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows in order, in pieces whose ``text`` takes at most ``max_bytes`` plus one row."""
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from _slices(batch, run_starts(offsets_of(lengths)[:-1] // max_bytes))
+    return sized_chunks(batches, lambda batch: pc.binary_length(batch["text"]), max_bytes)
 
 
 def group_chunks(

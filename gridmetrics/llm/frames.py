@@ -1,6 +1,6 @@
 """Telling rows apart, and carrying a caller's columns through an operator untouched."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,3 +57,8 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     distinct = first_per(docs.select(packed(), id_key(), row_hash()), ROW_KEY, other_columns)
     kept = decisions.where("kept").select(id_key(), "row_hash")
     return unpacked(distinct.join(kept.hint("merge"), ROW_KEY, "semi"))
+
+
+def bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row. Inside a lambda, Spark would redo it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -21,8 +21,10 @@ from gridmetrics.llm.labelled import Sample, draw_sample, sigmoid
 
 ROWS_PER_CLASS = 2000
 BYTES_PER_CLASS = 8 * 1024 * 1024
-DICTIONARY_BYTES = 64 * 1024
+DICTIONARY_BYTES = 128 * 1024
 
+# Junk is repetitive, so a small dictionary holds it. A large one would also learn the prose that it is made from.
+_BAD_DICTIONARY_SHARE = 6
 _LEVEL = 3
 # A long text soon becomes its own best dictionary. Packing it in blocks keeps margins alike at every length.
 _BLOCK_BYTES = 1024
@@ -68,7 +70,9 @@ def fit_to_sample(sample: Sample, dictionary_bytes: int = DICTIONARY_BYTES) -> Q
     for value in (0, 1):
         calibrating[np.flatnonzero(sample.labels == value)[1::_CALIBRATION_SHARE]] = True
     good, bad = (list(compress(texts, ~calibrating & (sample.labels == value))) for value in (1, 0))
-    model = QualityModel(_build_dictionary(good, dictionary_bytes), _build_dictionary(bad, dictionary_bytes))
+    model = QualityModel(
+        _build_dictionary(good, dictionary_bytes), _build_dictionary(bad, dictionary_bytes // _BAD_DICTIONARY_SHARE)
+    )
 
     unseen, weights = list(compress(texts, calibrating)), sample.weights[calibrating]
     if len(set(sample.labels[calibrating])) < 2:

@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm import exact_dedup, mixing, quality, simhash, suffix_dedup, toxicity, vector_search
+from gridmetrics.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+    tokenizer,
+    toxicity,
+    vector_search,
+)
 from gridmetrics.llm.corpus import Corpus
 from gridmetrics.llm.labelled import held_out
+from gridmetrics.llm.piece_model import load_model
 from gridmetrics.llm.staging import Staged
 
 QUALITY_THRESHOLD = 0.3
@@ -25,6 +36,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = tokenizer.encode(Corpus(spark, data_dir).documents, load_model(model_path), verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of the held-out fifth."""
     corpus = Corpus(spark, data_dir)
@@ -103,3 +120,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(Corpus(spark, data_dir).documents)
     in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id", "group_size", "kept")
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.dedup_lines(Corpus(spark, data_dir).documents)

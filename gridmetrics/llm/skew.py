@@ -13,24 +13,31 @@ _ROWS_PER_SALT = 64
 _SALTS_PER_TASK = 4
 _SAMPLE_STRIDE = 16
 
-_BROADCAST_BYTES = 16 * 1024 * 1024
+_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str, size: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    size: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle join of ``rows`` with ``table``, which has one row per key.
+    """Shuffle join of ``rows`` with ``table``, which has few rows per key.
 
     The rows of the largest keys are spread over many tasks by the hash of ``spread_by``, and only those
     keys' table rows are repeated. ``size`` names a column of the table that counts each key's rows.
-    Without it they are estimated from a sample, which places rows but never changes the result.
-    The side that gives the sizes is read twice.
+    Without it they are estimated from a sample of ``rows``, or of their cheaper stand-in ``sample_from``.
+    The sizes place rows but never change the result.
     """
     if size:
         sizes = table.select(key, F.col(size).alias("_rows"))
     else:
-        sample = rows.where(F.xxhash64(key, spread_by) % _SAMPLE_STRIDE == 0)
+        sample = (rows if sample_from is None else sample_from).where(F.xxhash64(key, spread_by) % _SAMPLE_STRIDE == 0)
         sizes = sample.groupBy(key).agg((F.count("*") * _SAMPLE_STRIDE).alias("_rows"))
     most_salts = F.lit(_SALTS_PER_TASK * parallelism(rows.sparkSession))
     hot_keys = F.broadcast(

@@ -27,9 +27,9 @@ THRESHOLD = 0.5
 _MAX_FEATURES = 8192
 # How many standard errors more common a feature must be in toxic documents to be given a weight.
 _LEAST_EVIDENCE = 2.5
-_SPARSITY = 0.1
-_STEPS = 300
-_LEARNING_RATE = 0.2
+_SPARSITY = 0.02
+_STEPS = 200
+_LEARNING_RATE = 0.4
 _CHUNK_BYTES = 1 << 17
 _FILTER_BITS = 20
 
