@@ -43,7 +43,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class:
         positives=F.count_if(F.col("label") == 1),
     )
 
-    negatives, positives = (known.rows.where(f"label = {value}").orderBy("draw").limit(rows_per_class) for value in (0, 1))
+    classes = (known.rows.where(F.col("label") == value) for value in (0, 1))
+    negatives, positives = (members.orderBy("draw").limit(rows_per_class) for members in classes)
     texts = docs.select(document_id(), text_bytes()).join(F.broadcast(negatives.union(positives)), "doc_id")
     drawn = Staged(first_per(texts, ["doc_id"], "text"))
 

@@ -157,7 +157,7 @@ def _unsettled(spokes: DataFrame) -> Staged:
     buckets = Staged(
         parts.groupBy("bucket")
         .agg(F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("main"))
-        .select("bucket", "size", (F.col("size") - F.col("main.size")).alias("strays"), F.col("main.root").alias("main"))
+        .withColumns({"strays": F.col("size") - F.col("main.size"), "main": F.col("main.root")})
         .where(F.col("strays") > 0)
     )
     unsettled = Staged(_join(spokes, buckets, "bucket").withColumn("stray", F.col("root") != F.col("main")))

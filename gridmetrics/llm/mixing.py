@@ -106,7 +106,8 @@ def _mix(
 ) -> DataFrame:
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
-    keyed = _with_keys(docs, word_count() if size is None else size, prose_share() if quality is None else quality, seed)
+    size, quality = word_count() if size is None else size, prose_share() if quality is None else quality
+    keyed = _with_keys(docs, size, quality, seed)
     histogram = Staged(keyed.groupBy("source_key", "key_range").agg(F.sum("size").alias("words")))
     targets = _targets(histogram.rows, weights, budget_share, max_epochs)
 
@@ -181,7 +182,10 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 
 def _count_prose(texts: pa.Array) -> pa.Array:
-    return _count_bytes(texts, lambda data, _: (data == ord(" ")) | (data >= ord("a")) & (data <= ord("z")) | (data > 127))
+    def is_prose(data: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return (data == ord(" ")) | (data >= ord("a")) & (data <= ord("z")) | (data > 127)
+
+    return _count_bytes(texts, is_prose)
 
 
 def _count_bytes(texts: pa.Array, mark: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Array:

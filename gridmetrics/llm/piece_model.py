@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # A string's key is a polynomial in this odd base, with its code points plus one as coefficients.
 KEY_BASE = 0x9E3779B97F4A7C15
 
-_SPACE_SYMBOL = "▁"
+_SPACE_SYMBOL = "\u2581"
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -58,7 +58,7 @@ def load_model(path: str | Path | None = None) -> PieceModel:
     The model must be lossless: with byte fallback, and without normalisation or user-defined symbols.
     """
     path = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE) if path is None else Path(path)
-    spec = sentencepiece_model_pb2.ModelProto.FromString(path.read_bytes())
+    spec = ModelProto.FromString(path.read_bytes())
     _require_lossless(spec)
     kinds = spec.SentencePiece
     surfaces = [_surface(entry, spec) for entry in spec.pieces]
@@ -88,7 +88,7 @@ def load_model(path: str | Path | None = None) -> PieceModel:
     )
 
 
-def _require_lossless(spec: sentencepiece_model_pb2.ModelProto) -> None:
+def _require_lossless(spec: ModelProto) -> None:
     trainer, normalizer = spec.trainer_spec, spec.normalizer_spec
     if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or not trainer.byte_fallback:
         raise ValueError("the model must be a unigram or BPE model with byte fallback")
@@ -98,7 +98,7 @@ def _require_lossless(spec: sentencepiece_model_pb2.ModelProto) -> None:
         raise ValueError("the model must not have user-defined or unused symbols")
 
 
-def _surface(entry: sentencepiece_model_pb2.ModelProto.SentencePiece, spec: sentencepiece_model_pb2.ModelProto) -> bytes:
+def _surface(entry: ModelProto.SentencePiece, spec: ModelProto) -> bytes:
     if entry.type == entry.BYTE:
         return bytes([int(entry.piece.strip("<>"), 16)])
     if entry.type == entry.UNKNOWN:

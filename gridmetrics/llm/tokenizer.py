@@ -51,9 +51,10 @@ def _encode_batches(batches: Batches, model: PieceModel, verify: bool) -> Iterat
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words, first_word = _split_words(chunk["text"], model)
         spellings = _spell(words.dictionary, model, viterbi).take(words.indices)
-        columns = {"doc_id": chunk["doc_id"], "ids": list_array(spellings.values, spellings.offsets.to_numpy()[first_word])}
+        ids = list_array(spellings.values, spellings.offsets.to_numpy()[first_word])
+        columns = {"doc_id": chunk["doc_id"], "ids": ids}
         if verify:
-            columns["round_trip"] = pc.equal(_join_pieces(columns["ids"], model), chunk["text"])
+            columns["round_trip"] = pc.equal(_join_pieces(ids, model), chunk["text"])
         yield pa.record_batch(columns)
 
 
