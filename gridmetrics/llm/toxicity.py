@@ -4,6 +4,9 @@ A document is a bag of sentences and is toxic if any of them is. A logistic mode
 its words, and noisy-or combines them: the document's score is 1 minus the product of all (1 - sentence score).
 Training sees only document labels and maximises their likelihood through the noisy-or. The sentence scores
 then say where in a document the offence lies.
+
+In training, every document also has a small *leak*: a chance of being labelled toxic for no reason that its
+words show. That absorbs wrong labels and unknown insults, which would otherwise be blamed on length.
 """
 
 from collections.abc import Iterator
@@ -37,7 +40,7 @@ _SCORES = "doc_id long, score double, offending array<struct<start: long, end: l
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted feature hashes, what each adds to a sentence's log-odds, and the log-odds without any."""
+    """Sorted feature hashes, what each adds to a sentence's log-odds, and the log-odds that they add to."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -81,9 +84,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     ``offending`` locates, by code points with the end excluded, the sentences that reach ``threshold`` alone.
     Where only several together reach it, it has the worst of them.
 
-    Every sentence counts, however long the text. A text that is null or has no word scores 0. Equal texts score
-    the same, null and repeated ids are carried along, and no rows give no rows. Columns other than ``doc_id``
-    and ``text`` are not read.
+    Every sentence is read, however long the text. One without any feature of the model scores 0, so length alone
+    never makes a text toxic, and null and empty texts score 0. Equal texts score the same, null and repeated ids
+    are carried along, and no rows give no rows. Columns other than ``doc_id`` and ``text`` are not read.
     """
     texts = docs.select(document_id(), text_bytes())
     return texts.mapInArrow(partial(_score, model=model, threshold=threshold), _SCORES)
@@ -121,7 +124,8 @@ def _score(batches: Batches, model: ToxicityModel, threshold: float) -> Iterator
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         split = splitter.split(chunk["text"])
         sentence, feature = lexicon.find(split)
-        logits = model.bias + np.bincount(sentence, model.weights[feature], len(split.row))
+        evidence = np.bincount(sentence, model.weights[feature], len(split.row))
+        logits = np.where(evidence > 0, model.bias + evidence, -np.inf)
         hazards = np.bincount(split.row, np.logaddexp(0.0, logits), chunk.num_rows)
         scores, sentence_scores = np.abs(np.expm1(-hazards)), sigmoid(logits)
 
@@ -180,21 +184,21 @@ def _maximise_likelihood(
     toxic = sample.labels == 1
     importance = sample.weights / sample.weights[toxic][0]
 
-    parameters = np.append(np.zeros(n_features), -np.log1p(len(document) / toxic.sum()))
-    penalty = np.append(np.full(n_features, _SPARSITY), 0.0)
+    parameters = np.append(np.zeros(n_features), -np.log1p(np.array([len(document), n_documents]) / toxic.sum()))
+    penalty = np.append(np.full(n_features, _SPARSITY), [0.0, 0.0])
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        bias = parameters[-1]
+        bias, leak = parameters[-2:]
         logits = bias + np.bincount(sentence, parameters[feature], len(marked))
         hazards = np.logaddexp(0.0, logits)
-        totals = np.bincount(owner, hazards, n_documents) + plain * np.logaddexp(0.0, bias)
+        totals = np.bincount(owner, hazards, n_documents) + plain * np.logaddexp(0.0, bias) + np.logaddexp(0.0, leak)
         by_total = importance * np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1.0)
         by_logit = by_total[owner] * np.exp(logits - hazards)
-        by_bias = by_logit.sum() + by_total @ plain * sigmoid(bias)
-        gradient = np.append(np.bincount(feature, by_logit[sentence], n_features), by_bias) + penalty
+        by_bias, by_leak = by_logit.sum() + by_total @ plain * sigmoid(bias), by_total.sum() * sigmoid(leak)
+        gradient = np.append(np.bincount(feature, by_logit[sentence], n_features), [by_bias, by_leak]) + penalty
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         parameters -= _LEARNING_RATE * min(1.0, 3 * (1 - step / _STEPS)) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0.0)
-    return parameters[:-1], float(parameters[-1])
+        parameters[:-2] = np.maximum(parameters[:-2], 0.0)
+    return parameters[:-2], float(parameters[-2])
