@@ -24,8 +24,8 @@ BYTES_PER_CLASS = 8 * 1024 * 1024
 DICTIONARY_BYTES = 128 * 1024
 
 # Junk is repetitive, so a small dictionary holds it. A large one would also learn the prose that it is made from.
-_BAD_DICTIONARY_SHARE = 6
-_LEVEL = 3
+_BAD_DICTIONARY_SHARE = 4
+_LEVEL = 6
 # A long text soon becomes its own best dictionary. Packing it in blocks keeps margins alike at every length.
 _BLOCK_BYTES = 1024
 # Added to a text's length, so that a byte gained or lost on a few words is not mistaken for a large margin.
