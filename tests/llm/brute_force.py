@@ -48,3 +48,9 @@ def hamming_components(fingerprints: dict[int, int], distance: int) -> dict[int,
     """The smallest id that each id reaches through fingerprints within ``distance`` bits of each other."""
     pairs = combinations(fingerprints.items(), 2)
     return components(fingerprints, ((a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance))
+
+
+def jaccard(one: str, other: str, width: int) -> float:
+    """The similarity of two lines' sets of character shingles."""
+    first, second = ({line[at : at + width] for at in range(max(len(line) - width + 1, 1))} for line in (one, other))
+    return len(first & second) / len(first | second)
