@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from gridmetrics.analytics.availability import area_outages
 from gridmetrics.analytics.readings import half_hour_demand, interval_means, metered, placements
 from gridmetrics.functions.electrical import is_plausible, is_sag
-from gridmetrics.functions.times import HALF_HOUR, bucket_start
-from gridmetrics.operators.hierarchy import ancestors, trace_roots
+from gridmetrics.functions.times import DAY, HALF_HOUR, bucket_start
+from gridmetrics.operators.hierarchy import Hierarchy, trace_roots
 from gridmetrics.operators.joins import lookup
-from gridmetrics.session import materialize
+from gridmetrics.session import materialize, stage
 
 # Voltages that span less than this do not move at all, and have no correlation.
 _FLAT_VOLTS = 0.001
@@ -54,57 +54,51 @@ def reliability(readings: DataFrame, sites: DataFrame, nodes: DataFrame) -> Data
 
 
 def load_rollup(readings: DataFrame, sites: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Daily peak and mean load of every node, from the meters on it and below it."""
-    placed = placements(sites)
+    """Daily peak and mean load of every node, from the meters on it and below it.
+
+    A node's day travels up the network as one row, with a column for each half hour.
+    """
+    slots = [f"kw_{slot}" for slot in range(DAY // HALF_HOUR)]
+    day = F.to_date("interval_start").alias("demand_date")
+    slot = (F.hour("interval_start") * 2 + F.minute("interval_start") / 30).cast("int")
     # A meter sits on one node, so marking one of its half hours a day turns a distinct count into a sum.
-    meter_day = Window.partitionBy("meter_id", F.to_date("interval_start")).orderBy("interval_start")
-    totals = [F.sum("meters").alias("meters"), F.sum("demand_kw").alias("demand_kw")]
+    first_of_day = F.row_number().over(Window.partitionBy("meter_id", day).orderBy("interval_start")) == 1
     own_load = (
         half_hour_demand(readings)
-        .withColumn("meters", (F.row_number().over(meter_day) == 1).cast("int"))
-        .join(placed, "meter_id")
-        .groupBy("node_id", "interval_start")
-        .agg(*totals)
+        .repartition("meter_id")
+        .withColumns({"slot": slot, "first_of_day": first_of_day})
+        .join(placements(sites), "meter_id")
+        .groupBy("node_id", day)
+        .agg(
+            F.count_if("first_of_day").alias("meters"),
+            *(F.expr(f"sum(demand_kw) FILTER (WHERE slot = {at})").alias(name) for at, name in enumerate(slots)),
+        )
     )
+    loads = F.col("loads")
+    mean = F.aggregate(loads, F.lit(0.0), lambda total, load: total + load) / F.size(loads)
     return (
-        own_load.join(ancestors(nodes, placed), "node_id")
-        .groupBy("ancestor_id", "interval_start")
-        .agg(*totals)
-        .groupBy(F.col("ancestor_id").alias("node_id"), F.to_date("interval_start").alias("demand_date"))
-        .agg(F.sum("meters").alias("meters"), F.max("demand_kw").alias("peak_kw"), F.avg("demand_kw").alias("mean_kw"))
+        Hierarchy(nodes)
+        .add_up(own_load, ["demand_date"])
+        .withColumn("loads", F.array_compact(F.array(*slots)))
+        .select("node_id", "demand_date", "meters", F.array_max(loads).alias("peak_kw"), mean.alias("mean_kw"))
     )
 
 
 def sag_origins(readings: DataFrame, sites: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per source and half hour with sags, the lowest node that lies above all affected meters."""
-    sagging = materialize(
+    network, keys = Hierarchy(nodes), ["source_id", "interval_start"]
+    sources = network.roots().where(F.col("status") == "ok").withColumnRenamed("root_id", "source_id")
+    sagging = stage(
         metered(readings.where(is_sag()))
         .select("meter_id", bucket_start("event_time", HALF_HOUR).alias("interval_start"))
         .distinct()
         .join(placements(sites), "meter_id")
         .groupBy("node_id", "interval_start")
         .agg(F.count("*").alias("meters"))
+        .join(sources, "node_id")
     )
-    paths = ancestors(nodes, sagging)
-    roots = nodes.where(F.col("parent_id").isNull()).select(F.col("node_id").alias("ancestor_id"))
-    sources = paths.join(roots, "ancestor_id", "left_semi").select(
-        "node_id", F.col("ancestor_id").alias("source_id"), F.col("hops").alias("depth")
-    )
-    # The source lies above every affected node; the origin is the deepest node that covers as many.
-    return (
-        sagging.join(sources, "node_id")
-        .join(paths, "node_id")
-        .groupBy(
-            "source_id",
-            "interval_start",
-            F.col("ancestor_id").alias("origin_id"),
-            (F.col("depth") - F.col("hops")).alias("origin_depth"),
-        )
-        .agg(F.count("*").alias("nodes"), F.sum("meters").alias("meters"))
-        .groupBy("source_id", "interval_start")
-        .agg(F.max(F.struct("nodes", "origin_depth", "origin_id", "meters")).alias("best"))
-        .select("source_id", "interval_start", "best.meters", "best.nodes", "best.origin_id", "best.origin_depth")
-    )
+    origins = network.meeting_points(sagging, keys).toDF(*keys, "origin_id", "origin_depth")
+    return sagging.groupBy(*keys).agg(F.sum("meters").alias("meters"), F.count("*").alias("nodes")).join(origins, keys)
 
 
 def mapping_check(

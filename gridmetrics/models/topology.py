@@ -3,24 +3,27 @@
 Meters on one phase of one transformer see the same swings in voltage. They are found as connected
 groups of strongly correlated nearest neighbours. The register, being mostly right, then names each
 group's transformer by majority, and the network names the feeder above that.
+
+A sketch of fixed size proposes each meter's candidates. Their correlation is then exact, over all history.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import interval_means, metered
 from gridmetrics.functions.electrical import SAG_VOLTAGE, SWELL_VOLTAGE, is_plausible
 from gridmetrics.functions.numeric import norm
-from gridmetrics.functions.times import HALF_HOUR, micros
+from gridmetrics.functions.times import DAY, HALF_HOUR, micros
 from gridmetrics.operators.hierarchy import connected_groups, trace_roots
 from gridmetrics.operators.joins import lookup
 from gridmetrics.operators.neighbours import nearest_neighbours
 from gridmetrics.session import materialize
 
-# Half hours wrap around this many places, which keeps what meters share at a fixed vector size.
-_SIGNATURE_SIZE = 192
+_SKETCH_SIZE = 192
+_CANDIDATES = 8
 _NEIGHBOURS = 5
-_MIN_SHARED_PLACES = 48
 
 
 def recover_topology(
@@ -34,9 +37,12 @@ def recover_topology(
     ``feeder_id`` is the feeder above it. ``action`` compares ``node_id`` with ``registered_node_id``:
     'confirm', 'move', 'place' if the register has no valid node, or 'inspect' without a majority.
     """
-    signatures = materialize(voltage_signatures(readings, min_half_hours))
-    candidates = nearest_neighbours(signatures, _NEIGHBOURS, sure_above=min_correlation)
-    links = _with_correlation(candidates, signatures).where(F.col("correlation") >= min_correlation)
+    days = materialize(daily_swings(readings))
+    signatures = materialize(voltage_sketches(days, min_half_hours))
+    candidates = nearest_neighbours(signatures, _CANDIDATES, sure_above=min_correlation)
+    links = _closest(candidates, days, signatures).where(
+        (F.col("half_hours") >= min_half_hours) & (F.col("correlation") >= min_correlation)
+    )
     groups = connected_groups(_trusted(links)).withColumnRenamed("node_id", "meter_id")
     registered = lookup(
         sites.select("meter_id", "node_id"),
@@ -72,46 +78,84 @@ def recover_topology(
     )
 
 
-def voltage_signatures(readings: DataFrame, min_half_hours: int) -> DataFrame:
-    """Per meter (``item``), a unit ``vector`` of the swings in voltage that its own current does not explain."""
+def daily_swings(readings: DataFrame) -> DataFrame:
+    """Per meter (``item``) and ``day`` since 1970, the ``swings`` in voltage that its own current does not explain.
+
+    There is one for each half hour of the day, which is null if the meter did not report.
+    """
     usable = readings.where(F.col("voltage").between(SAG_VOLTAGE, SWELL_VOLTAGE) & is_plausible("current_amp"))
-    meter = Window.partitionBy("meter_id")
+    meter, slots = Window.partitionBy("meter_id"), DAY // HALF_HOUR
     volts, amps = (F.col(name) - F.avg(name).over(meter) for name in ("volts", "amps"))
     slope = F.try_divide(F.covar_pop("volts", "amps").over(meter), F.var_pop("amps").over(meter))
-    place = F.pmod(F.unix_micros("interval_start") / micros(HALF_HOUR), F.lit(_SIGNATURE_SIZE)).cast("int")
-    places, length = F.sequence(F.lit(0), F.lit(_SIGNATURE_SIZE - 1)), F.col("length")
-    vector = F.transform(places, lambda at: F.coalesce(F.try_element_at("swings", at) / length, F.lit(0.0)))
+    slot = F.pmod(F.unix_micros("interval_start") / micros(HALF_HOUR), F.lit(slots)).cast("int")
     return (
         interval_means(metered(usable), HALF_HOUR, {"volts": "voltage", "amps": "current_amp"})
         .withColumn("swing", volts - F.coalesce(slope * amps, F.lit(0.0)))
-        .groupBy("meter_id", place.alias("place"))
-        .agg(F.sum("swing").alias("swing"), F.count("*").alias("half_hours"))
-        .groupBy("meter_id")
+        .groupBy(F.col("meter_id").alias("item"), F.unix_date(F.to_date("interval_start")).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, "swing"))).alias("by_place"))
+        .select("item", "day", _in_order(slots).alias("swings"))
+    )
+
+
+def voltage_sketches(days: DataFrame, min_half_hours: int) -> DataFrame:
+    """Per meter, the ``length`` of all its swings, and a unit ``vector`` whose dot products estimate their cosines.
+
+    Every half hour of history goes into one place of the vector under a sign hashed from its time. What different
+    half hours have in common, such as the daily rhythm, thus cancels out instead of adding up (a count sketch).
+    """
+    half_hour = F.col("day").cast("long") * (DAY // HALF_HOUR) + F.col("slot")
+    signed = F.when(F.xxhash64(half_hour) < 0, -F.col("swing")).otherwise(F.col("swing"))
+    vector = F.transform(_in_order(_SKETCH_SIZE), lambda value: F.coalesce(value / F.col("scale"), F.lit(0.0)))
+    return (
+        days.repartition("item")
+        .select("item", "day", F.posexplode("swings").alias("slot", "swing"))
+        .where(F.col("swing").isNotNull())
+        .groupBy("item", F.pmod(half_hour, F.lit(_SKETCH_SIZE)).cast("int").alias("place"))
+        .agg(F.sum(signed).alias("sum"), F.sum(F.col("swing") ** 2).alias("squares"), F.count("*").alias("half_hours"))
+        .groupBy("item")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("place", "swing"))).alias("swings"),
+            F.map_from_entries(F.collect_list(F.struct("place", "sum"))).alias("by_place"),
+            F.sqrt(F.sum("squares")).alias("length"),
             F.sum("half_hours").alias("half_hours"),
         )
-        .withColumn("length", norm(F.map_values("swings")))
-        .where((F.col("half_hours") >= min_half_hours) & (length > 1e-6))
-        .select(F.col("meter_id").alias("item"), vector.alias("vector"))
+        .withColumn("scale", norm(F.map_values("by_place")))
+        .where((F.col("half_hours") >= min_half_hours) & (F.col("scale") > 1e-6))
+        .select("item", vector.alias("vector"), "length")
     )
 
 
-def _with_correlation(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Add the ``correlation`` of ``item`` and ``peer`` over the half hours in which both reported.
+def _in_order(places: int) -> Column:
+    """The values of the map ``by_place`` as an array. The map is bound first, or it would be rebuilt for each one."""
+    numbers = F.sequence(F.lit(0), F.lit(places - 1))
+    return F.transform(F.array("by_place"), lambda values: F.transform(numbers, lambda at: values[at]))[0]
+
 
-    Their similarity understates it, because one meter's gap counts against the other's swings.
+def _closest(candidates: DataFrame, days: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Each item's most similar candidates by ``place``, with their ``correlation`` over shared ``half_hours``.
+
+    Similarity over all history understates correlation, because one meter's gap counts against the other's swings.
     """
 
-    def shared_part(vector: str, other: str) -> Column:
-        return F.filter(vector, lambda swing, at: (swing != 0) & (F.col(other)[at] != 0))
+    def shared_sum(term: Callable[[Column, Column], Column]) -> Column:
+        terms = F.zip_with("own", "theirs", lambda own, theirs: F.nvl2(own + theirs, term(own, theirs), F.lit(0.0)))
+        return F.sum(F.aggregate(terms, F.lit(0.0), lambda total, value: total + value))
 
-    own, theirs = shared_part("own", "theirs"), shared_part("theirs", "own")
-    correlation = F.when(F.array_size(own) >= _MIN_SHARED_PLACES, F.col("similarity") / (norm(own) * norm(theirs)))
+    most_similar = Window.partitionBy("item").orderBy((F.col("products") / F.col("length")).desc(), "peer")
+    own_squares, their_squares = shared_sum(lambda own, _: own * own), shared_sum(lambda _, theirs: theirs * theirs)
+    products = shared_sum(lambda own, theirs: own * theirs)
     return (
-        pairs.join(signatures.toDF("item", "own"), "item")
-        .join(signatures.toDF("peer", "theirs"), "peer")
-        .select(*pairs.columns, correlation.alias("correlation"))
+        candidates.select("item", "peer")
+        .join(signatures.select(F.col("item").alias("peer"), "length"), "peer")
+        .join(days.toDF("peer", "day", "theirs"), "peer")
+        .join(days.toDF("item", "day", "own"), ["item", "day"])
+        .groupBy("item", "peer", "length")
+        .agg(
+            products.alias("products"),
+            F.try_divide(products, F.sqrt(own_squares * their_squares)).alias("correlation"),
+            shared_sum(lambda own, theirs: F.lit(1.0)).alias("half_hours"),
+        )
+        .withColumn("place", F.row_number().over(most_similar))
+        .where(F.col("place") <= _NEIGHBOURS)
     )
 
 

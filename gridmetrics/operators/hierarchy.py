@@ -1,91 +1,147 @@
-"""Walks up a table of ``node_id`` and ``parent_id`` links.
+"""Walks up a table of ``node_id`` and ``parent_id`` links, without ever listing all of a node's ancestors.
 
-The walks double their reach with every self-join, so a depth of d takes about log2(d) passes. They
-tolerate parents that do not exist and links that form loops.
+Level k of a :class:`Hierarchy` has, for every node, its ancestors at 0 to 7 times 8^k links. Any distance is one
+such jump per level, so a depth of d takes log8(d) tables of one row per node. Parents that do not exist and links
+that form loops are tolerated.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridmetrics.operators.joins import fits_broadcast, lookup
 from gridmetrics.session import stage
 
+_RADIX = 8
+# A stretch of a walk: the ``last`` of its ``length`` nodes, and the ``next`` id unless it has an ``end``.
+# ``least`` is its smallest node, and ``visits`` is 2 if the stretch comes by there again.
+_STRETCH = ("node_id", "next", "end", "last", "length", "least", "visits")
 
-def trace_roots(links: DataFrame) -> DataFrame:
-    """Where each node's chain of parents ends.
 
-    ``status`` is 'ok' at a node without parent, 'orphan' at a parent that does not exist, and 'loop'
-    if the chain never ends. ``root_id`` and ``depth``, the links followed, are set for 'ok' only.
-    """
-    is_root = F.col("parent_id").isNull()
-    walks = links.select(
-        "node_id",
-        F.coalesce("parent_id", "node_id").alias("reached"),
-        F.when(is_root, 0).otherwise(1).cast("long").alias("hops"),
-        F.when(is_root, "ok").alias("status"),
-    )
-    going = F.col("status").isNull()
-
-    # Every pass ends some walk while any can still end, so a pass that ends none leaves only loops.
-    before, unfinished = None, -1
-    while unfinished not in (0, before):
-        onward = walks.select(
-            F.col("node_id").alias("reached"), F.struct("reached", "hops", "status").alias("onward")
-        )
-        longer = (
-            walks.where(going)
-            .join(onward, "reached", "left")
-            .select(
-                "node_id",
-                F.col("onward.reached").alias("reached"),
-                (F.col("hops") + F.col("onward.hops")).alias("hops"),
-                F.when(F.col("onward").isNull(), "orphan").otherwise(F.col("onward.status")).alias("status"),
+class Hierarchy:
+    """The jump tables of a set of links."""
+
+    def __init__(self, links: DataFrame):
+        node, parent = F.col("node_id"), F.col("parent_id")
+        first_step = node, parent, F.when(parent.isNull(), "ok"), node, F.lit(1).cast("long"), node, F.lit(1)
+        walks = links.select(*first_step).toDF(*_STRETCH)
+        small, self._levels, unfinished = fits_broadcast(walks), [], True
+        while unfinished:
+            in_loop = F.col("loop_id").isNotNull()
+            walks, (unfinished, self._looping) = _stage_counting(
+                _extended(walks, small), F.col("end").isNull() & ~in_loop, in_loop
             )
+            self._levels.append(walks)
+
+    def roots(self) -> DataFrame:
+        """Where each node's chain of parents ends.
+
+        ``status`` is 'ok' at a node without parent, 'orphan' at a parent that does not exist, and 'loop'
+        if the chain never ends. ``root_id`` and ``depth``, the links followed, are set for 'ok' only.
+        """
+        rooted = F.col("end") == "ok"
+        return self._levels[-1].select(
+            "node_id",
+            F.coalesce("end", F.lit("loop")).alias("status"),
+            F.when(rooted, F.col("last")).alias("root_id"),
+            F.when(rooted, F.col("length") - 1).cast("int").alias("depth"),
         )
-        before = unfinished
-        walks, unfinished = _stage_counting(walks.where(~going).unionByName(longer), going)
 
-    rooted = F.col("status") == "ok"
-    return walks.select(
-        "node_id",
-        F.coalesce("status", F.lit("loop")).alias("status"),
-        F.when(rooted, F.col("reached")).alias("root_id"),
-        F.when(rooted, F.col("hops")).cast("int").alias("depth"),
-    )
+    def add_up(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per node and ``keys``, the sums of the other columns over the node and all that lead to it, once each.
+
+        ``rows`` has one row per ``node_id`` and keys. At every level a row's sums pass to at most seven ancestors
+        and are combined before the shuffle, so there is never more than one row per node and keys.
+        """
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in ("node_id", *keys)]
+        totals = rows
+        for level in self._levels:
+            reach = totals.join(level.select("node_id", "ahead"), "node_id")
+            passed_up = reach.withColumn("node_id", F.explode("ahead"))
+            totals = passed_up.groupBy("node_id", *keys).agg(*sums)
+        if not self._looping:
+            return totals
+
+        # Sums that went round a loop are void. Each of its nodes carries all that leads into the loop.
+        looping = self._levels[-1].where(F.col("loop_id").isNotNull())
+        on_loop = looping.select(F.col("next").alias("node_id"), "loop_id").distinct()
+        per_loop = rows.join(looping.select("node_id", "loop_id"), "node_id").groupBy("loop_id", *keys).agg(*sums)
+        return totals.join(on_loop, "node_id", "anti").unionByName(on_loop.join(per_loop, "loop_id").drop("loop_id"))
+
+    def meeting_points(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per ``keys``, the ``node_id`` and ``depth`` of the lowest node that lies at or above all of its rows' nodes.
+
+        ``rows`` has both columns, and a group's nodes share a root. They are lifted to one depth, and then jump
+        together, at each level as far as they still stay apart.
+        """
+        keys, depth = list(keys), F.col("depth")
+        rows = _with_group_values(rows.select(*keys, "node_id", depth), keys, {"top": F.min(depth)})
+        for power, level in enumerate(self._levels):
+            jumps = F.floor((depth - F.col("top")) / _RADIX**power) % _RADIX
+            rows = _jump(rows.join(level.select("node_id", "ahead"), "node_id"), jumps, power).distinct()
+
+        steps = [F.get("ahead", step) for step in range(_RADIX)]
+        apart = sum(F.coalesce(F.min(step) != F.max(step), F.lit(False)).cast("int") for step in steps)
+        for power in reversed(range(1, len(self._levels))):
+            ahead = rows.join(self._levels[power].select("node_id", "ahead"), "node_id")
+            decided = _with_group_values(stage(ahead), keys, {"jumps": F.greatest(apart - 1, F.lit(0))})
+            rows = _jump(decided, F.col("jumps"), power).drop("jumps").distinct()
+        meeting = F.array(*map(F.min, steps), F.min("next"))[apart]
+        return (
+            rows.join(self._levels[0].select("node_id", "ahead", "next"), "node_id")
+            .groupBy(*keys)
+            .agg(meeting.alias("node_id"), (F.min(depth) - apart).cast("int").alias("depth"))
+        )
 
 
-def ancestors(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Every node on the way up from each ``node_id`` in ``starts``, itself included, once each.
+def trace_roots(links: DataFrame) -> DataFrame:
+    """See :meth:`Hierarchy.roots`."""
+    return Hierarchy(links).roots()
 
-    The result has ``node_id``, ``ancestor_id`` and ``hops``. Nodes that ``links`` lacks are neither
-    started from nor reached.
-    """
-    wanted = starts.select("node_id").distinct().withColumn("wanted", F.lit(True))
-    first_steps = F.posexplode(F.array("node_id", "parent_id")).alias("hops", "ancestor_id")
-    paths = (
-        links.join(wanted, "node_id", "left")
-        .select("node_id", F.col("wanted").isNotNull().alias("wanted"), first_steps)
-        .join(links.select(F.col("node_id").alias("ancestor_id")), "ancestor_id", "left_semi")
-    )
-
-    # Wanted nodes keep their whole path up to the reach; the others keep only their longest jump.
-    reach = 1
-    while True:
-        at_reach = F.col("hops") == reach
-        paths, unfinished = _stage_counting(paths.where(F.col("wanted") | at_reach), F.col("wanted") & at_reach)
-        if not unfinished:
-            return paths.where("wanted").select("node_id", "ancestor_id", "hops")
-        jumps = paths.where(at_reach).select(
-            F.col("node_id").alias("ancestor_id"), F.col("ancestor_id").alias("landing")
-        )
-        further = paths.join(jumps, "ancestor_id").select(
-            "node_id", "wanted", F.col("landing").alias("ancestor_id"), (F.col("hops") + reach).alias("hops")
-        )
-        paths = (
-            paths.unionByName(further)
-            .groupBy("node_id", "wanted", "ancestor_id")
-            .agg(F.min("hops").alias("hops"))
-        )
-        reach *= 2
+
+def _extended(walks: DataFrame, small: bool) -> DataFrame:
+    """Stretches eight times as long, with the first node of each part (``ahead``) and any ``loop_id``."""
+    table = walks.select(F.col("node_id").alias("at"), F.struct(*_STRETCH).alias("part"))
+    chain = table.select(F.col("at").alias("node_id"), F.array("part").alias("parts"), F.col("part.next").alias("at"))
+    for _ in range(_RADIX - 1):
+        found = chain.join(F.broadcast(table), "at", "left") if small else _lookup_part(chain, table)
+        longer = F.when(F.col("part").isNull(), F.col("parts")).otherwise(F.concat("parts", F.array("part")))
+        chain = found.select("node_id", longer.alias("parts"), F.col("part.next").alias("at"))
+        if not small:
+            chain, (going_on,) = _stage_counting(chain, F.col("at").isNotNull())
+            if not going_on:
+                break
+
+    parts, tail = F.col("parts"), F.element_at("parts", -1)
+    end = F.coalesce(tail["end"], F.when(F.size(parts) < _RADIX, "orphan"))
+    least = F.array_min(parts["least"])
+    visits = _total(F.filter(parts, lambda part: part["least"] == least)["visits"])
+    stretch = F.col("node_id"), F.when(end.isNull(), tail["next"]), end, tail["last"], _total(parts["length"]), least
+    # A part that comes by its least node twice has gone round a whole loop, which that node names.
+    loop_id = F.when(tail["visits"] > 1, tail["least"])
+    columns = *stretch, F.least(visits, F.lit(2)).cast("int"), parts["node_id"], loop_id
+    return chain.select(*columns).toDF(*_STRETCH, "ahead", "loop_id")
+
+
+def _lookup_part(chain: DataFrame, table: DataFrame) -> DataFrame:
+    going = F.col("at").isNotNull()
+    found = lookup(chain.where(going), table, ["at"], "left", spread_by="node_id")
+    return found.unionByName(chain.where(~going), allowMissingColumns=True)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
+def _jump(rows: DataFrame, jumps: Column, power: int) -> DataFrame:
+    moved = {"node_id": F.col("ahead")[jumps.cast("int")], "depth": F.col("depth") - jumps * _RADIX**power}
+    return rows.withColumns(moved).drop("ahead")
+
+
+def _with_group_values(rows: DataFrame, keys: list[str], values: Mapping[str, Column]) -> DataFrame:
+    groups = stage(rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items())))
+    return lookup(rows, groups, keys, spread_by="node_id")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -96,22 +152,26 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     node, other = F.col("node_id"), F.col("other_id")
     both_ways = F.inline(F.array(F.struct(node, other), F.struct(other.alias("node_id"), node.alias("other_id"))))
-    edges, between = _stage_counting(edges.select(both_ways), node != other)
+    edges, (between,) = _stage_counting(edges.select(both_ways), node != other)
     groups = edges.select(node, node.alias("group_id")).distinct()
     while between:
-        roots = trace_roots(edges.groupBy(node).agg(F.min(F.when(other < node, other)).alias("parent_id")))
-        groups = _relabel(groups, "group_id", roots)
-        merged = _relabel(_relabel(edges, "node_id", roots), "other_id", roots)
-        edges, between = _stage_counting(merged.distinct(), node != other)
+        roots = trace_roots(stage(edges.groupBy(node).agg(F.min(F.when(other < node, other)).alias("parent_id"))))
+        groups = _relabel(groups, "group_id", roots, spread_by="node_id")
+        half_merged = _relabel(edges, "node_id", roots, spread_by="other_id")
+        merged = _relabel(half_merged.distinct(), "other_id", roots, spread_by="node_id")
+        edges, (between,) = _stage_counting(merged.distinct(), node != other)
     return groups
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
     renamed = roots.select(F.col("node_id").alias(column), "root_id")
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("root_id", column)).drop("root_id")
+    rooted = lookup(rows, renamed, [column], "left", spread_by=spread_by)
+    return rooted.withColumn(column, F.coalesce("root_id", column)).drop("root_id")
 
 
-def _stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Stage one pass and count its rows that satisfy ``condition``."""
-    staged = stage(rows)
-    return staged, staged.where(condition).count()
+def _stage_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """Stage one pass and, during the write, count its rows that satisfy each condition."""
+    observation = Observation()
+    counts = [F.count_if(condition).alias(str(number)) for number, condition in enumerate(conditions)]
+    staged = stage(rows.observe(observation, *counts))
+    return staged, [observation.get[str(number)] for number in range(len(conditions))]

@@ -1,142 +1,148 @@
 """Nearest neighbours by dot product, without comparing every item with every other.
 
-Random-projection trees (Dasgupta and Freund, 2008) divide the items into leaves of a fixed size,
+Random-projection trees (Dasgupta and Freund, 2008) divide the items into leaves of bounded size,
 and each leaf is searched exactly by one task. Neighbours that one tree separates meet in another.
 How many trees that takes depends on the data, so trees are added until enough true neighbours are
 found for a sample of probes, whose exact answers take one scan.
+
+A tree grows the same way at every size. The root is split by a sample of its rows, and so is every leaf that
+then proves too large.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from gridmetrics.operators.joins import lookup
 from gridmetrics.session import materialize, parallelism
 
-LEAF_SIZE = 1024
+LEAF_SIZE = 4096
+MAX_TREES = 128
 
-_TREES_PER_PASS = 6
+_TREES_PER_PASS = 4
 _PROBES = 512
-_SAMPLES_PER_LEAF = 16
-# The most numbers that the sample, or one block of similarities, may hold.
-_MAX_CELLS = 1 << 22
+# One split draws so many rows, and ends where a node has too few of them left to be halved evenly.
+_SAMPLE_ROWS = 2048
+_FEWEST_TO_HALVE = 24
+_SHARD_ROWS = 16_384
+# Sizes are only estimated while splitting, so leaves aim below the bound.
+_LEAF_FILL = 0.7
+_BLOCK_CELLS = 1 << 22
 _TIE_BREAK = 1e-9
 _PAIR_SCHEMA = "item string, peer string, similarity double"
+_ROUTED = pa.schema(
+    {
+        "item": pa.string(),
+        "vector": pa.list_(pa.float64()),
+        "jitter": pa.float64(),
+        "leaf": pa.int64(),
+        "branch": pa.int64(),
+    }
+)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, *, recall: float = 0.97, sure_above: float = -math.inf, leaf_size: int = LEAF_SIZE
+    vectors: DataFrame,
+    count: int,
+    *,
+    recall: float = 0.97,
+    sure_above: float = -math.inf,
+    leaf_size: int = LEAF_SIZE,
+    max_trees: int = MAX_TREES,
 ) -> DataFrame:
     """For each ``item`` with its unit-length ``vector``, the ``count`` most similar other items.
 
     The result has ``item``, ``place``, ``peer`` and their exact ``similarity``. It holds at least the
     share ``recall`` of the probes' true neighbours, counting those more similar than ``sure_above``.
-    A table that fits one leaf is solved exactly.
+    Raises if ``max_trees`` do not achieve that.
     """
-    # Each item's own jitter lets a tree halve even a mass of identical vectors.
-    jitter = F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)
-    items = materialize(vectors.select("item", "vector", jitter.alias("jitter")))
-    total = items.count()
-    if total <= leaf_size:
-        return _best(_search_leaves(items, [_Tree(())], count), count)
-
-    depth = math.ceil(math.log2(total / leaf_size))
-    sample = _draw_sample(items, total, max(_SAMPLES_PER_LEAF << depth, _PROBES))
-    probes = sample.take(np.arange(min(_PROBES, sample.num_rows)))
+    items = materialize(with_jitter(vectors))
+    total, probes = items.count(), items.orderBy("jitter", "item").limit(_PROBES).toArrow()
     truth = _best(_search_all(items, probes, count), count).where(F.col("similarity") > sure_above)
-    truth = materialize(truth.groupBy("item").agg(F.count("*").alias("wanted"), F.min("similarity").alias("bar")))
-    wanted = truth.agg(F.sum("wanted")).first()[0] or 0
-
-    random, best = np.random.default_rng(0), None
-    while True:
-        found = _search_leaves(items, [_Tree.grow(sample, depth, random) for _ in range(_TREES_PER_PASS)], count)
-        candidates = found if best is None else found.unionByName(best.drop("place"))
-        best = materialize(_best(candidates, count))
-        hits = best.join(F.broadcast(truth), "item").where(F.col("similarity") >= F.col("bar") - _TIE_BREAK)
-        if hits.count() >= recall * wanted:
+    bars = truth.groupBy("item").agg(F.count("*").alias("wanted"), F.min("similarity").alias("bar")).toArrow()
+    wanted, bars = pc.sum(bars["wanted"]).as_py() or 0, F.broadcast(vectors.sparkSession.createDataFrame(bars))
+    is_hit = F.col("similarity") >= F.col("bar") - _TIE_BREAK
+
+    best = None
+    for first_tree in range(0, max_trees, _TREES_PER_PASS):
+        found = _search_leaves(divide(items, total, range(first_tree, first_tree + _TREES_PER_PASS), leaf_size), count)
+        best = materialize(_best(found if best is None else found.unionByName(best.drop("place")), count))
+        pairs, hits = best.join(bars, "item", "left").agg(F.count("*"), F.count_if(is_hit)).first()
+        if hits >= recall * wanted and pairs == total * min(count, total - 1):
             return best
+    raise RuntimeError(f"{max_trees} trees did not reach a recall of {recall}; allow more trees or larger leaves")
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The planes that halve the nodes of one tree level."""
-
-    directions: np.ndarray
-    jitter_scale: float
-    medians: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """Divides items into leaves of similar size. It is small, and travels to the tasks with their code."""
-
-    levels: Sequence[_Level]
-
-    @classmethod
-    def grow(cls, sample: pa.Table, depth: int, random: np.random.Generator) -> "_Tree":
-        """Halve the sample, level by level, across the line between two of each node's points.
-
-        Where the sample runs thin, its deepest nodes stay whole and supply the planes of all further levels.
-        """
-        points, jitter = _matrix(sample)[None], sample["jitter"].to_numpy()[None]
-        levels = []
-        for _ in range(depth):
-            nodes, size, width = points.shape
-            one, other = points[np.arange(nodes), random.integers(size, size=(2, nodes))]
-            directions = one - other + random.normal(scale=1e-6, size=(nodes, width))
-            jitter_scale = random.uniform(1e3, 1e6)
-            heights = _heights(points, directions[:, None], jitter, jitter_scale)
-            levels.append(_Level(directions, jitter_scale, np.median(heights, axis=1)))
-            if size >= 2 * _SAMPLES_PER_LEAF:
-                order = np.arange(nodes)[:, None], heights.argsort(axis=1)
-                points = points[order].reshape(2 * nodes, size // 2, width)
-                jitter = jitter[order].reshape(2 * nodes, size // 2)
-        return cls(levels)
+def with_jitter(vectors: DataFrame) -> DataFrame:
+    """``item``, ``vector`` and a number of the item's own, which lets a tree halve even identical vectors."""
+    return vectors.select("item", "vector", (F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)).alias("jitter"))
 
-    def leaves(self, points: np.ndarray, jitter: np.ndarray) -> np.ndarray:
-        """The number of each point's leaf."""
-        leaf = np.zeros(len(points), dtype=np.int64)
-        for depth, level in enumerate(self.levels):
-            node = leaf * len(level.medians) >> depth
-            heights = _heights(points, level.directions[node], jitter, level.jitter_scale)
-            leaf = 2 * leaf + (heights > level.medians[node])
-        return leaf
 
-
-def _heights(points: np.ndarray, directions: np.ndarray, jitter: np.ndarray, jitter_scale: float) -> np.ndarray:
-    return (points * directions).sum(axis=-1) + _TIE_BREAK * (jitter * jitter_scale % 1)
-
-
-def _draw_sample(items: DataFrame, total: int, wanted: int) -> pa.Table:
-    """A shuffled sample of bounded size. Its length is a power of two, so that it halves evenly."""
-    width = items.select(F.array_size("vector")).first()[0]
-    size = min(wanted, total, _MAX_CELLS // width)
-    draw = F.pmod(F.xxhash64("item", "jitter"), F.lit(total))
-    sample = items.where(draw < 1.25 * size).orderBy(draw, "item").limit(size).toArrow()
-    return sample.slice(0, 1 << int(math.log2(sample.num_rows)))
-
-
-def _search_leaves(items: DataFrame, trees: Sequence[_Tree], count: int) -> DataFrame:
-    """Each item's best peers within its leaf of every tree."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, jitter = _matrix(batch), batch["jitter"].to_numpy()
-            for number, tree in enumerate(trees):
-                leaf = tree.leaves(points, jitter) * len(trees) + number
-                yield batch.select(["item", "vector"]).append_column("leaf", pa.array(leaf))
+def divide(items: DataFrame, total: int, trees: Sequence[int], leaf_size: int) -> DataFrame:
+    """Each of the ``total`` items once per tree, with its ``leaf``. No leaf has more than ``leaf_size`` items."""
+    if leaf_size < 2 * _FEWEST_TO_HALVE:
+        raise ValueError(f"leaf_size must be at least {2 * _FEWEST_TO_HALVE}")
+    pending, finished = items.withColumn("leaf", F.explode(F.lit(list(trees)))).withColumn("size", F.lit(total)), []
+    while True:
+        rows = materialize(_split(pending, leaf_size))
+        oversized = materialize(rows.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") > leaf_size))
+        if oversized.isEmpty():
+            return reduce(DataFrame.unionByName, finished, rows)
+        sized = lookup(rows, oversized, ["leaf"], "left", spread_by="item")
+        finished.append(sized.where(F.col("size").isNull()).drop("size"))
+        pending = sized.where(F.col("size").isNotNull())
+
+
+def _split(rows: DataFrame, leaf_size: int) -> DataFrame:
+    """Divide every ``leaf`` of ``size`` rows. It is worked on in shards, which all get the same sample of it."""
+    shards = F.ceil(F.col("size") / _SHARD_ROWS)
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("jitter"), shards))
+    sample = rows.where(F.pmod(F.xxhash64("item", "leaf"), "size") < _SAMPLE_ROWS).select(
+        *(F.col(name).alias(f"sampled_{name}") for name in ("leaf", "item", "vector", "jitter")),
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("sampled_shard"),
+    )
+    together = sharded.groupBy("leaf", "shard").cogroup(sample.groupBy("sampled_leaf", "sampled_shard"))
+    routed = together.applyInArrow(partial(_route, leaf_size=leaf_size), from_arrow_schema(_ROUTED))
+    return routed.withColumn("leaf", F.xxhash64("leaf", "branch")).drop("branch")
+
+
+def _route(shard: pa.Table, sample: pa.Table, *, leaf_size: int) -> pa.Table:
+    """Halve the sample again and again across the line between two of its points, and send the shard's rows along."""
+    leaf, size = shard["leaf"][0].as_py(), shard["size"][0].as_py()
+    sample = sample.rename_columns([name.removeprefix("sampled_") for name in sample.column_names]).sort_by("item")
+    both = pa.concat_tables([side.select(["vector", "jitter"]) for side in (sample, shard)])
+    points, jitter, random = _matrix(both), both["jitter"].to_numpy(), np.random.default_rng(leaf % 2**64)
+
+    branches, nodes = np.zeros(len(points), np.int64), [(1, np.arange(len(points)))]
+    while nodes:
+        number, members = nodes.pop()
+        sampled = members[members < sample.num_rows]
+        small_enough = number > 1 and len(sampled) * size <= _LEAF_FILL * leaf_size * sample.num_rows
+        if small_enough or len(sampled) < _FEWEST_TO_HALVE:
+            branches[members] = number
+            continue
+        one, other = points[random.choice(sampled, 2, replace=False)]
+        heights = points[members] @ (one - other) + _TIE_BREAK * (jitter[members] * random.uniform(1e3, 1e6) % 1)
+        above = heights > np.median(heights[: len(sampled)])
+        nodes += [(2 * number, members[~above]), (2 * number + 1, members[above])]
+    return shard.append_column("branch", pa.array(branches[sample.num_rows :])).select(_ROUTED.names).cast(_ROUTED)
+
+
+def _search_leaves(rows: DataFrame, count: int) -> DataFrame:
+    """Each item's best peers within each of its leaves."""
 
     def search(leaf: pa.Table) -> pa.Table:
         return _top_pairs(leaf, leaf, count)
 
-    routed = items.mapInArrow(route, "item string, vector array<double>, leaf bigint")
     # Leaves cost far more than their bytes suggest, so their tasks must not be merged by size.
-    spread = routed.repartition(parallelism(items.sparkSession), "leaf")
+    spread = rows.repartition(parallelism(rows.sparkSession), "leaf")
     return spread.groupBy("leaf").applyInArrow(search, _PAIR_SCHEMA)
 
 
@@ -155,7 +161,7 @@ def _top_pairs(askers: pa.Table, peers: pa.Table | pa.RecordBatch, count: int) -
     left, right = _matrix(askers), _matrix(peers)
     kept = min(count + 1, len(right))
     chosen, similarities = [], []
-    for block in np.array_split(left, math.ceil(len(left) * len(right) / _MAX_CELLS)):
+    for block in np.array_split(left, math.ceil(len(left) * len(right) / _BLOCK_CELLS)):
         products = block @ right.T
         top = np.argpartition(products, -kept, axis=1)[:, -kept:]
         chosen.append(top.ravel())

@@ -1,15 +1,16 @@
 """The skew-safe building blocks against plain loops, on tables in which one key holds most rows."""
 
 import itertools
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.hierarchy import ancestors, connected_groups, trace_roots
+from gridmetrics.operators.hierarchy import Hierarchy, connected_groups, trace_roots
 from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
-from gridmetrics.operators.neighbours import nearest_neighbours
+from gridmetrics.operators.neighbours import divide, nearest_neighbours, with_jitter
 from gridmetrics.operators.ranks import at_percent, ranked_values
 from gridmetrics.operators.series import Series
 from gridmetrics.operators.skew import MIN_SLICE_ROWS_SETTING, find_large_keys
@@ -162,11 +163,38 @@ def test_roots_are_traced_through_any_depth(spark):
     assert tuples(trace_roots(frame(spark, list(parents.items()), "node_id bigint, parent_id bigint"))) == expected
 
 
-def test_each_ancestor_comes_once_even_in_loops(spark):
+def hierarchy_of(spark, parents):
+    return Hierarchy(frame(spark, list(parents.items()), "node_id bigint, parent_id bigint"))
+
+
+def test_a_load_reaches_each_ancestor_once_even_in_loops(spark):
     parents, starts = made_up_parents(), [299, 128, 300, 341, 9999, *range(400, 460)]
-    links = frame(spark, list(parents.items()), "node_id bigint, parent_id bigint")
-    expected = [(node, above, hops) for node in starts for hops, above in enumerate(walk_up(parents, node)[0])]
-    assert tuples(ancestors(links, frame(spark, [(node,) for node in starts], "node_id bigint"))) == sorted(expected)
+    loads = frame(spark, [(node, node, 1) for node in starts], "node_id bigint, start bigint, load bigint")
+    expected = [(above, node, 1) for node in starts for above in walk_up(parents, node)[0]]
+    assert tuples(hierarchy_of(spark, parents).add_up(loads, ["start"])) == sorted(expected)
+
+
+def test_a_long_chain_a_long_loop_and_a_wide_star_add_up(spark):
+    chain = {0: None} | {node: node - 1 for node in range(1, 5000)}
+    loop = {10_000 + step: 10_000 + (step + 1) % 2000 for step in range(2000)}
+    star = {20_000: None} | dict.fromkeys(range(20_001, 23_000), 20_000)
+    parents = chain | loop | star
+    loads = frame(spark, [(node, 1) for node in parents], "node_id bigint, load int")
+    totals = hierarchy_of(spark, parents).add_up(loads, [])
+    expected = {node: 5000 - node for node in chain} | dict.fromkeys(loop, 2000) | dict.fromkeys(star, 1)
+    assert dict(tuples(totals)) == expected | {20_000: 3000}
+
+
+def test_groups_meet_at_their_lowest_common_ancestor(spark):
+    chance = random.Random(8)
+    parents = {0: None} | {node: chance.randrange(max(node - 6, 0), node) for node in range(1, 700)}
+    groups = [chance.sample(range(first, first + 40), chance.randint(1, 4)) for first in range(0, 660, 3)] + [[0, 699]]
+    paths = {node: walk_up(parents, node)[0][::-1] for node in parents}
+    rows = [(number, node, len(paths[node]) - 1) for number, group in enumerate(groups) for node in group]
+    shared = [os.path.commonprefix([paths[node] for node in group]) for group in groups]
+    members = frame(spark, rows, "group int, node_id bigint, depth int")
+    met = hierarchy_of(spark, parents).meeting_points(members, ["group"])
+    assert tuples(met) == [(number, path[-1], len(path) - 1) for number, path in enumerate(shared)]
 
 
 def test_connected_groups_are_named_by_their_least_node(spark):
@@ -177,14 +205,34 @@ def test_connected_groups_are_named_by_their_least_node(spark):
     assert tuples(connected_groups(edges), "node_id", "group_id") == expected
 
 
-@pytest.mark.parametrize("copies", [0, 700], ids=["distinct", "a third identical"])
-def test_neighbours_are_nearly_those_of_a_full_comparison(spark, copies):
-    points = np.random.default_rng(7).normal(size=(2100, 8))
+def made_up_vectors(spark, dimensions, copies=0):
+    """2,100 unit vectors that vary in eight directions of their space, as an array and as a table."""
+    chance = np.random.default_rng(7)
+    points = chance.normal(size=(2100, 8)) @ np.linalg.qr(chance.normal(size=(dimensions, 8))).Q.T
     points[:copies] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
+    return points, frame(spark, [(str(n), list(v)) for n, v in enumerate(points)], "item string, vector array<double>")
+
+
+def test_leaves_stay_bounded_where_one_sample_cannot_divide_them(spark, monkeypatch):
+    monkeypatch.setattr("gridmetrics.operators.neighbours._SAMPLE_ROWS", 64)
+    monkeypatch.setattr("gridmetrics.operators.neighbours._SHARD_ROWS", 500)
+    points, vectors = made_up_vectors(spark, 24, copies=700)
+    sizes = [size for _, size in divide(with_jitter(vectors), len(points), [0], 100).groupBy("leaf").count().collect()]
+    assert sum(sizes) == len(points)
+    assert max(sizes) <= 100
+
+
+def test_a_search_that_cannot_reach_its_recall_raises(spark):
+    with pytest.raises(RuntimeError, match="did not reach"):
+        nearest_neighbours(made_up_vectors(spark, 8)[1], 5, recall=1.0, leaf_size=48, max_trees=4)
+
+
+@pytest.mark.parametrize(("dimensions", "copies"), [(8, 0), (8, 700), (24, 0), (192, 0)])
+def test_neighbours_are_nearly_those_of_a_full_comparison(spark, dimensions, copies):
+    points, vectors = made_up_vectors(spark, dimensions, copies)
     products = points @ points.T
     np.fill_diagonal(products, -np.inf)
-    vectors = frame(spark, [(str(n), list(v)) for n, v in enumerate(points)], "item string, vector array<double>")
 
     found = nearest_neighbours(vectors, 5, leaf_size=128).toPandas().astype({"item": int, "peer": int})
 
