@@ -1,85 +1,117 @@
-"""An estimate of what each meter's energy was used for.
+"""An estimate of what each meter's energy was used for, from the signatures of its loads (Hart, 1992).
 
-Half-hour demand is too coarse for the signatures of single devices, and there is neither weather
-nor sub-metering to learn from. The split therefore rests on what such data does show: a floor that
-never switches off, large blocks with matching on and off edges (Hart, 1992), and load above the
-everyday level at the times when space is heated or cooled. The parts add up to the imported energy.
+A load shows as a block: demand steps up, stays, and steps down by about as much. Blocks are told apart by their
+size, length, rhythm and the step in reactive power, never by the time of day. A heating element draws next to no
+reactive power. A compressor draws much of it, in short bursts that recur. A vehicle charger is large, steady and
+long. What never switches off is always on, and the rest is other use. The parts add up to the imported energy.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.analytics.readings import half_hour_demand
-from gridmetrics.functions.times import HALF_HOUR, HOUR, local_clock, micros, micros_between
+from gridmetrics.analytics.readings import interval_means, metered
+from gridmetrics.functions.numeric import finite
+from gridmetrics.functions.times import HALF_HOUR, HOUR, LOCAL_OFFSET, local_clock, micros, micros_between
+
+_SWITCHED = ("vehicle_charging", "heating", "cooling")
 
 
 @dataclass(frozen=True)
 class Signatures:
-    """What tells the uses apart. Hours are local."""
+    """What tells the uses apart. A reactive share is a block's step in kvar over its step in kW."""
 
-    heating_hours: tuple[int, ...] = (5, 6, 7, 8, 17, 18, 19, 20, 21, 22)
-    cooling_hours: tuple[int, ...] = (12, 13, 14, 15, 16)
     always_on_quantile: float = 0.1
-    edge_kw: float = 1.5
-    min_charger_kw: float = 3.0
-    charging_half_hours: tuple[int, int] = (2, 20)
+    # A step is an edge if it is this large, and this share of the higher level.
+    edge_kw: float = 0.5
+    edge_share: float = 0.25
+    # The smaller of a block's two edges is at least this share of the larger.
+    edge_match: float = 0.7
+    resistive_share: float = 0.1
+    motor_share: float = 0.3
+    charger_kw: tuple[float, float] = (3.2, 23.0)
+    charger_half_hours: tuple[int, int] = (2, 14)
+    heater_kw: tuple[float, float] = (0.8, 3.2)
+    heater_half_hours: tuple[int, int] = (1, 12)
+    compressor_half_hours: tuple[int, int] = (1, 3)
+    compressor_cycle: timedelta = timedelta(hours=3)
 
 
-def disaggregate(readings: DataFrame, signatures: Signatures = Signatures()) -> DataFrame:
+def disaggregate(
+    readings: DataFrame, signatures: Signatures = Signatures(), local_offset: timedelta = LOCAL_OFFSET
+) -> DataFrame:
     """Per meter, local ``usage_date`` and ``appliance``: its ``kwh`` and its ``share`` of the day's import."""
-    drawn, hour = F.col("drawn"), F.col("hour")
-    meter = Window.partitionBy("meter_id")
-    heating, cooling = hour.isin(*signatures.heating_hours), hour.isin(*signatures.cooling_hours)
-    everyday = F.coalesce(F.median(F.when(~heating & ~cooling, drawn)).over(meter), F.median(drawn).over(meter))
+    drawn = F.col("drawn")
+    powers = {"kw": F.col("active_pow") / 1e3, "kvar": finite("reactive_pow") / 1e3}
+    floor = F.percentile(F.when(drawn > 0, drawn), signatures.always_on_quantile).over(Window.partitionBy("meter_id"))
     levels = (
-        half_hour_demand(readings)
-        .withColumns({"drawn": F.greatest("demand_kw", F.lit(0.0)), "hour": F.hour(local_clock("interval_start"))})
-        .withColumns(
-            {
-                "floor": F.percentile(F.when(drawn > 0, drawn), signatures.always_on_quantile).over(meter),
-                "everyday": everyday,
-            }
-        )
+        interval_means(metered(readings, "active_pow"), HALF_HOUR, powers)
+        .withColumn("drawn", F.greatest("kw", F.lit(0.0)))
+        .withColumn("floor", floor)
     )
 
-    charging = F.col("charging")
-    always_on = F.least(drawn - charging, "floor")
-    extra = F.greatest(drawn - charging - F.greatest("everyday", "floor"), F.lit(0.0))
-    parts = {
-        "always_on": always_on,
-        "vehicle_charging": charging,
-        "heating": F.when(heating, extra).otherwise(0.0),
-        "cooling": F.when(cooling & ~heating, extra).otherwise(0.0),
-    }
+    switched = {name: F.when(F.col("appliance") == name, F.col("block_kw")).otherwise(0.0) for name in _SWITCHED}
+    parts = {"always_on": F.least(drawn - sum(switched.values()), "floor"), **switched}
     parts["other"] = F.greatest(drawn - sum(parts.values()), F.lit(0.0))
     hours = HALF_HOUR / HOUR
     return (
-        _with_charging(levels, signatures)
-        .groupBy("meter_id", F.to_date(local_clock("interval_start")).alias("usage_date"))
+        _with_appliance(_with_blocks(levels, signatures), signatures)
+        .groupBy("meter_id", F.to_date(local_clock("interval_start", local_offset)).alias("usage_date"))
         .agg((F.sum(drawn) * hours).alias("total"), *((F.sum(kw) * hours).alias(name) for name, kw in parts.items()))
         .unpivot(["meter_id", "usage_date", "total"], list(parts), "appliance", "kwh")
         .select("meter_id", "usage_date", "appliance", "kwh", F.try_divide("kwh", "total").alias("share"))
     )
 
 
-def _with_charging(levels: DataFrame, signatures: Signatures) -> DataFrame:
-    """Add ``charging``: the steady kW above the everyday level in a block that switches on and then off."""
-    drawn, edge_kw = F.col("drawn"), signatures.edge_kw
-    in_order = Window.partitionBy("meter_id").orderBy("interval_start")
+def _with_blocks(levels: DataFrame, signatures: Signatures) -> DataFrame:
+    """Number the stretches between edges. Those that switch on and off get ``block_kw`` and ``reactive_share``."""
+    drawn, in_order = F.col("drawn"), Window.partitionBy("meter_id").orderBy("interval_start")
     adjacent = micros_between(F.lag("interval_start").over(in_order), "interval_start") <= micros(HOUR)
-    block = Window.partitionBy("meter_id", "block")
-    steady = F.min(drawn).over(block) - F.col("everyday")
-    is_charging = (
-        (F.max("step").over(block) >= edge_kw)
-        & (F.min("next_step").over(block) <= -edge_kw)
-        & F.count("*").over(block).between(*signatures.charging_half_hours)
-        & (steady >= signatures.min_charger_kw)
-    )
-    starts_block = F.coalesce(F.abs("step") >= edge_kw, F.lit(True))
+    step = F.struct(*((F.col(name) - F.lag(name).over(in_order)).alias(name) for name in ("drawn", "kvar")))
+    higher = F.greatest(drawn, drawn - F.col("step.drawn"))
+    is_edge = F.abs("step.drawn") >= F.greatest(F.lit(signatures.edge_kw), signatures.edge_share * higher)
+
+    whole = Window.partitionBy("meter_id", "block").orderBy("interval_start")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rise, fall = F.col("on.drawn"), -F.col("off.drawn")
+    matched = (rise >= signatures.edge_match * fall) & (fall >= signatures.edge_match * rise) & (rise > 0)
     return (
-        levels.withColumn("step", F.when(adjacent, drawn - F.lag(drawn).over(in_order)))
-        .withColumns({"next_step": F.lead("step").over(in_order), "block": F.count_if(starts_block).over(in_order)})
-        .withColumn("charging", F.when(is_charging, steady).otherwise(0.0))
+        levels.withColumn("step", F.when(adjacent, step))
+        .withColumns(
+            {
+                "next_step": F.lead("step").over(in_order),
+                "block": F.count_if(F.coalesce(is_edge, F.lit(True))).over(in_order),
+            }
+        )
+        .withColumns(
+            {
+                "on": F.first("step").over(whole),
+                "off": F.last("next_step").over(whole),
+                "half_hours": F.count("*").over(whole),
+            }
+        )
+        .withColumns(
+            {
+                "block_kw": F.when(matched, F.least(rise, fall, drawn)),
+                "reactive_share": F.when(matched, (F.col("on.kvar") - F.col("off.kvar")) / (rise + fall)),
+            }
+        )
     )
+
+
+def _with_appliance(blocks: DataFrame, signatures: Signatures) -> DataFrame:
+    """Add the ``appliance`` whose signature a half hour's block has, or null."""
+    kw, length, share = F.col("block_kw"), F.col("half_hours"), F.col("reactive_share")
+    resistive = F.abs(share) <= signatures.resistive_share
+    is_charger = resistive & kw.between(*signatures.charger_kw) & length.between(*signatures.charger_half_hours)
+    is_heater = resistive & kw.between(*signatures.heater_kw) & length.between(*signatures.heater_half_hours)
+
+    is_motor = (share >= signatures.motor_share) & length.between(*signatures.compressor_half_hours)
+    burst = F.when(is_motor, F.col("block"))
+    cycle = micros(signatures.compressor_cycle)
+    nearby = Window.partitionBy("meter_id").orderBy(F.unix_micros("interval_start")).rangeBetween(-cycle, cycle)
+    recurs = burst.isNotNull() & (F.min(burst).over(nearby) < F.max(burst).over(nearby))
+    appliance = F.when(is_charger, "vehicle_charging").when(is_heater, "heating").when(recurs, "cooling")
+    return blocks.withColumn("appliance", appliance)

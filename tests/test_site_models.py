@@ -13,18 +13,28 @@ from tests.compare import assert_same_rows, run_sql, to_arrow, tuples
 LOCAL_MIDNIGHT = 12 * 60
 
 
-def wired_readings(*phases):
-    """Three days of readings in which the meters of each phase share their swings but not their loads."""
-    chance, rows = np.random.default_rng(0), []
+def wired_readings(*phases, days=3, daily_volts=0.0):
+    """Readings in which the meters of each phase share their swings but not their loads, and all share a rhythm."""
+    chance, rows, count = np.random.default_rng(0), [], 48 * days
+    rhythm = daily_volts * np.sin(np.arange(count) * 2 * np.pi / 48)
     for meters in phases:
-        swings = chance.normal(230, 3, size=144)
+        swings = chance.normal(230, 3, size=count) + rhythm
         for meter in meters:
-            amps = chance.uniform(0, 20, size=144)
-            volts = swings - 0.4 * amps + chance.normal(0, 0.5, size=144)
-            rows += [reading(30 * n, meter_id=meter, voltage=volts[n], current_amp=amps[n]) for n in range(144)]
+            amps = chance.uniform(0, 20, size=count)
+            volts = swings - 0.4 * amps + chance.normal(0, 0.5, size=count)
+            rows += [reading(30 * n, meter_id=meter, voltage=volts[n], current_amp=amps[n]) for n in range(count)]
     return rows
 
 
+def test_a_long_history_with_a_shared_daily_rhythm_keeps_transformers_apart(spark):
+    groups = ["ABC", "DEF", "GHI", "JKL"]
+    rows = readings(spark, wired_readings(*groups, days=60, daily_volts=3.3))
+    register = sites(spark, **{meter: node for node, group in enumerate(groups) for meter in group})
+    nodes = frame(spark, [(node, None, "transformer", None) for node in range(4)], TABLE_SCHEMAS["grid_nodes"])
+    found = tuples(recover_topology(rows, register, nodes), "meter_id", "group_id", "action")
+    assert found == [(meter, group[0], "confirm") for group in groups for meter in group]
+
+
 def test_the_register_is_corrected_by_the_majority_of_each_voltage_group(spark):
     rows = readings(spark, [*wired_readings("ABCDE", "FG", "HIJ", "K"), reading(0, meter_id="brief")])
     register = sites(spark, A=10, B=10, C=10, D=20, E=None, F=10, G=10, H=20, I=20, J=404, K=20)
@@ -51,21 +61,37 @@ def test_proposed_moves_agree_with_the_mapping_check(spark, large_tables):
     assert (found.action[~found.suspect] == "confirm").mean() >= 0.95
 
 
-def day_of(meter, watts_at):
-    """Half-hourly readings for one local day, at 200 W but for the local hours in ``watts_at``."""
-    return [reading(LOCAL_MIDNIGHT + 30 * n, meter_id=meter, active_pow=watts_at.get(n // 2, 200.0)) for n in range(48)]
+def day_of(meter, *loads):
+    """Half-hourly readings for one local day at 200 W and 50 var, plus loads of (from hour, to hour, W, var)."""
+    rows = []
+    for slot in range(48):
+        running = [(200.0, 50.0), *((watts, var) for start, end, watts, var in loads if start <= slot / 2 < end)]
+        watts, var = map(sum, zip(*running, strict=True))
+        rows.append(reading(LOCAL_MIDNIGHT + 30 * slot, meter_id=meter, active_pow=watts, reactive_pow=var))
+    return rows
 
 
-def test_planted_appliances_are_recovered(spark):
-    charger, heater, cooler = {1: 7200.0, 2: 7200.0, 3: 7200.0}, {18: 1400.0, 19: 1400.0}, {13: 1000.0}
-    rows = day_of("A", charger | heater | cooler | {10: 700.0})
+def test_planted_appliances_are_recovered_at_any_time_of_day(spark):
+    charger, heater, lamp = (1, 4, 7000.0, 0.0), (14, 16, 2000.0, 0.0), (10, 11, 300.0, 0.0)
+    compressor = [(start, start + 0.5, 1000.0, 600.0) for start in (20, 21, 22)]
+    rows = day_of("A", charger, heater, lamp, *compressor)
     assert dict(tuples(disaggregate(readings(spark, rows)), "appliance", "kwh")) == pytest.approx(
-        {"always_on": 4.8, "vehicle_charging": 21.0, "heating": 2.4, "cooling": 0.8, "other": 0.5}
+        {"always_on": 4.8, "vehicle_charging": 21.0, "heating": 4.0, "cooling": 1.5, "other": 0.3}
     )
 
 
+@pytest.mark.parametrize(
+    "load",
+    [(9, 18, 2500.0, 0.0), (8, 20, 6000.0, 2400.0), (13, 13.5, 1000.0, 600.0)],
+    ids=["shop", "works", "one motor run"],
+)
+def test_opening_hours_and_a_lone_motor_are_neither_heating_nor_cooling(spark, load):
+    found = dict(tuples(disaggregate(readings(spark, day_of("A", load))), "appliance", "kwh"))
+    assert {name for name, kwh in found.items() if kwh > 0} == {"always_on", "other"}
+
+
 def test_a_site_that_only_exports_uses_nothing(spark):
-    found = disaggregate(readings(spark, day_of("A", dict.fromkeys(range(24), -500.0))))
+    found = disaggregate(readings(spark, day_of("A", (0, 24, -700.0, 0.0))))
     assert set(tuples(found, "kwh", "share")) == {(0.0, None)}
 
 
