@@ -1,6 +1,5 @@
 """Readings that do not fit their meter's own behaviour."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import combinations
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.analytics.readings import meter_series, metered
 from gridmetrics.functions.electrical import is_plausible
+from gridmetrics.functions.numeric import merged_moments, moments
 from gridmetrics.functions.times import HOUR, bucket_start, micros, micros_between, shift
 from gridmetrics.operators.joins import lookup
 from gridmetrics.operators.series import Series
@@ -34,12 +34,10 @@ def rolling_power_anomalies(
     Readings at one instant share their history, so it is worked out per instant. Only the few
     instants whose lowest or highest power stands out are then traced back to their readings.
     """
-    power, count, total = F.col("active_pow"), F.col("history_count"), F.col("history_total")
+    power, count = F.col("active_pow"), F.col("history.count")
     rows = metered(readings, "active_pow").select("reading_id", "meter_id", "event_time", power)
     instants = rows.groupBy("meter_id", "event_time").agg(
-        F.count("*").alias("count"),
-        F.sum(power).alias("total"),
-        F.sum(power * power).alias("squares"),
+        moments(F.count("*"), F.avg(power), F.var_pop(power) * F.count("*")).alias("moments"),
         F.min(power).alias("lowest"),
         F.max(power).alias("highest"),
     )
@@ -47,11 +45,11 @@ def rolling_power_anomalies(
     def score(value: str) -> Column:
         return F.try_divide(F.col(value) - F.col("baseline"), "spread")
 
-    variance = (F.col("history_squares") - total * total / count) / (count - 1)
+    variance = F.try_divide("history.squares", count - 1)
     suspects = (
-        _with_history_sums(materialize(instants), ["count", "total", "squares"], history)
+        _with_history(materialize(instants), history)
         .where(count >= max(min_history, 2))
-        .withColumns({"baseline": total / count, "spread": F.sqrt(F.greatest(variance, F.lit(0.0)))})
+        .withColumns({"baseline": F.col("history.mean"), "spread": F.sqrt(F.greatest(variance, F.lit(0.0)))})
         .where((F.col("spread") >= min_spread) & (F.greatest(score("highest"), -score("lowest")) > threshold))
         .select("meter_id", "event_time", "baseline", "spread")
     )
@@ -62,13 +60,13 @@ def rolling_power_anomalies(
     )
 
 
-def _with_history_sums(instants: DataFrame, columns: Sequence[str], history: timedelta) -> DataFrame:
-    """Add ``history_<column>``: its sum from ``history`` before a meter's instant up to, but without, that one.
+def _with_history(instants: DataFrame, history: timedelta) -> DataFrame:
+    """Add ``history``: the ``moments`` from that long before a meter's instant up to, but without, that one.
 
-    A sliding frame would add up the whole history again for every row. Instead time is cut into
+    A sliding frame would go over the whole history again for every row. Instead time is cut into
     blocks as long as the history, which makes each history the tail of the previous block plus the
-    head of the row's own: one running sum backward and one forward. Nothing is subtracted, so a wild
-    value leaves no trace once it has left the history.
+    head of the row's own: one running summary backward and one forward. Nothing is subtracted, so a wild
+    value leaves no trace once it has left the history, and a large steady load keeps its small spread.
 
     Each instant therefore has an echo at the same place in the next block. An echo sorts after a real
     row at its time, which so still sees the instant exactly one block back.
@@ -78,15 +76,14 @@ def _with_history_sums(instants: DataFrame, columns: Sequence[str], history: tim
         instants.withColumn("echo", F.explode(F.lit([False, True])))
         .withColumn("time", F.when(echo, shift("event_time", history)).otherwise(F.col("event_time")))
         .withColumns({"block": bucket_start("time", history), "place": F.unix_micros("time") * 2 + echo.cast("int")})
+        .withColumns({"head": F.when(~echo, F.col("moments")), "tail": F.when(echo, F.col("moments"))})
+        .drop("moments", "time")
     )
     return (
         Series(with_echoes, ["meter_id", "block"], ["place"])
-        .with_sums(
-            before={f"head_{name}": F.when(~echo, F.col(name)) for name in columns},
-            onward={f"tail_{name}": F.when(echo, F.col(name)) for name in columns},
-        )
+        .with_moments(before="head", onward="tail")
         .where(~echo)
-        .withColumns({f"history_{name}": F.col(f"head_{name}") + F.col(f"tail_{name}") for name in columns})
+        .withColumn("history", F.explode(F.array(merged_moments(F.col("head"), F.col("tail")))))
     )
 
 

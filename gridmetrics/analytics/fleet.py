@@ -35,8 +35,11 @@ def active_meters(readings: DataFrame) -> DataFrame:
     )
     starts = {"hour": F.col("hour"), "day": bucket_start("hour", DAY), "all": F.lit(None).cast("timestamp")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    # The overall row is there even without any reading.
+    overall = readings.sparkSession.sql("SELECT 'all' AS grain, 0 AS readings")
     return (
         hourly.select(F.inline(F.array(*periods)), "readings", "sketch")
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("grain", "period_start")
         .agg(
             F.sum("readings").alias("readings"),

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's cast alone would also take "1d", "1f" and hexadecimal.
+_NUMBER = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*\z"
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the one with that name."""
@@ -33,10 +36,31 @@ def nearest_whole(value: Column) -> Column:
 
 
 def rounded(value: Column | str, decimals: int) -> Column:
-    """Round to ``decimals`` places, halves away from zero. The result is never negative zero."""
+    """Round the number as it is written in decimals, halves away from zero. The result is never negative zero."""
     value, scale = as_column(value), 10.0**decimals
-    has_finer_digits = F.abs(value) < 2.0**52 / scale
-    return F.when(has_finer_digits, nearest_whole(value * scale) / scale + 0.0).otherwise(value)
+    scaled = value * scale
+    # Only next to a half can scaling in binary tip the result, so only there is a decimal built.
+    clear_of_half = 0.5 - F.abs(scaled - F.rint(scaled)) > F.abs(scaled) * 2.0**-50
+    return F.when(clear_of_half & is_finite(scaled), F.rint(scaled) / scale).otherwise(F.round(value, decimals)) + 0.0
+
+
+def parse_number(text: Column | str) -> Column:
+    """Read decimal or exponent notation, NaN or an infinity. Any other text gives null."""
+    text = as_column(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def moments(count: Column, mean: Column, squares: Column) -> Column:
+    """A summary of values: their ``count``, ``mean``, and ``squares``, the sum of squared deviations from it."""
+    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
+
+
+def merged_moments(one: Column, other: Column) -> Column:
+    """The moments of two sets of values together (Chan, Golub and LeVeque, 1979). Either may be empty."""
+    count, gap = one["count"] + other["count"], F.coalesce(other["mean"] - one["mean"], F.lit(0.0))
+    share = F.try_divide(other["count"], count)
+    mean = F.coalesce(one["mean"], other["mean"]) + gap * share
+    return moments(count, mean, one["squares"] + other["squares"] + gap * gap * one["count"] * share)
 
 
 def norm(vector: Column | str) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.numeric import merged_moments, moments
 from gridmetrics.operators.skew import CUTS, find_large_keys
 
 _SLICE = "_slice"
@@ -29,6 +30,20 @@ def _or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def _with_pooled_moments(rows: DataFrame, name: str, parts: Column, frame: WindowSpec) -> DataFrame:
+    """Add the moments of all ``parts`` in a frame that starts at its partition's first row.
+
+    Deviations are taken from that row's mean. Being one of the values, it keeps the sums from cancelling.
+    """
+    count, offset = F.sum(parts["count"]).over(frame), parts["mean"] - F.col("_origin")
+    drift = F.sum(parts["count"] * offset).over(frame)
+    squares = F.sum(parts["squares"] + parts["count"] * offset * offset).over(frame)
+    mean_offset = F.try_divide(drift, count)
+    pooled = moments(_or_zero(count), F.col("_origin") + mean_offset, _or_zero(squares - drift * mean_offset))
+    origin = F.first(parts["mean"], ignorenulls=True).over(_through_current(frame))
+    return rows.withColumn("_origin", origin).withColumn(name, pooled).drop("_origin")
+
+
 class Series:
     """The rows of each key, in order.
 
@@ -86,6 +101,29 @@ class Series:
             .drop(_SLICE, *carried)
         )
 
+    def with_moments(self, *, before: str, onward: str) -> DataFrame:
+        """Replace two nullable columns of moments by those of a key's rows before this one, and from it on."""
+        backward = self._each_slice.orderBy(*map(F.desc, self._order))
+        later = Window.partitionBy(*self._keys).orderBy(F.desc(_SLICE))
+
+        def pooled(rows: DataFrame, ahead: WindowSpec, behind: WindowSpec) -> DataFrame:
+            rows = _with_pooled_moments(rows, before, F.col(before), ahead)
+            return _with_pooled_moments(rows, onward, F.col(onward), behind)
+
+        slices = (
+            pooled(self._sliced(large_keys_only=True), _through_current(self._in_slice), _through_current(backward))
+            .groupBy(*self._keys, _SLICE)
+            .agg(F.max(before).alias(before), F.max(onward).alias(onward))
+        )
+        other_slices = pooled(slices, _before_current(self._across_slices), _before_current(later))
+        local = pooled(self._sliced(), _before_current(self._in_slice), _through_current(backward))
+        carried = {f"_{name}": F.col(name) for name in (before, onward)}
+        merged = {
+            name: F.when(inherited["count"] > 0, merged_moments(F.col(name), inherited)).otherwise(F.col(name))
+            for name, inherited in zip((before, onward), map(F.col, carried), strict=True)
+        }
+        return self._join_carried(local, other_slices, carried).withColumns(merged).drop(*carried)
+
     def with_balance(self, step: str, openings: DataFrame | None = None) -> DataFrame:
         """Add ``balance``, a running total of ``step`` that is floored at 0 after every row.
 

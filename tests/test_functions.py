@@ -108,6 +108,7 @@ def test_damaged_labels_are_repaired(check):
 
 def test_halves_are_rounded_away_from_zero(check):
     cases = {0.0625: 0.063, -0.0625: -0.063, 0.1875: 0.188, math.nextafter(0.0625, 0): 0.062, 1e20: 1e20, None: None}
+    cases |= {1.0005: 1.001, 4.0005: 4.001, 0.5015: 0.502, -0.5015: -0.502, 1.7e308: 1.7e308}
     check(rounded("x", 3), "double", cases)
     check(rounded("x", 3).cast("string"), "double", {-0.0001: "0.0"})
 
