@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.analytics.readings import metered, placements, signs_of_life
+from gridmetrics.analytics.readings import metered, on_dates, placements, signs_of_life
 from gridmetrics.functions.times import DAY, HALF_HOUR, MINUTE, bucket_start, micros, micros_between
 
 SILENCE = timedelta(minutes=90)
@@ -50,10 +50,8 @@ def completeness(readings: DataFrame, sites: DataFrame, first_day: date, last_da
     # A day's coverage is one bit per half hour, which tasks can combine before the shuffle.
     slot = (F.hour("event_time") * 2 + F.minute("event_time") / 30).cast("int")
     reported = (
-        metered(readings)
-        .withColumn("report_date", F.to_date("event_time"))
-        .where(F.col("report_date").between(first_day, last_day))
-        .groupBy("meter_id", "report_date")
+        on_dates(metered(readings), lambda dates: dates.between(first_day, last_day))
+        .groupBy("meter_id", F.col("event_date").alias("report_date"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)).alias("slots"))
     )
     slots = F.coalesce("slots", F.lit(0))

@@ -1,21 +1,20 @@
 """Faults in the readings themselves: broken lines, unknown meters and impossible values."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.analytics.readings import with_event_time
+from gridmetrics.analytics.readings import LONGEST_DELIVERY, with_event_time
 from gridmetrics.functions.electrical import PLAUSIBLE_RANGES, is_plausible
 from gridmetrics.functions.labels import repaired_label
-from gridmetrics.functions.numeric import finite
-from gridmetrics.functions.times import parse_instant
+from gridmetrics.functions.numeric import finite, parse_number
+from gridmetrics.functions.times import parse_instant, shift
 from gridmetrics.operators.joins import lookup
 from gridmetrics.schemas import CSV_DIALECT, FIELDS, MEASURES
 
-# Plain decimal or exponent notation; Spark's cast would also take "1d", "1f" and hexadecimal.
-_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 # Measures whose plausible range is a law of physics, and not a matter of supply quality.
 _HARD_LIMITED = ("current_amp", "power_fact", "total_energy_kwh")
 
@@ -43,7 +42,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     layout = ", ".join(f"{name} string" for name in (*FIELDS, "misshapen"))
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"}
     text = {name: F.col(f"text.{name}") for name in FIELDS}
-    numbers = {name: F.when(text[name].rlike(_NUMBER), text[name].try_cast("double")) for name in MEASURES}
+    numbers = {name: parse_number(text[name]) for name in MEASURES}
     reason = (
         F.when(F.col("text.misshapen").isNotNull(), "field_count")
         .when(reduce(or_, map(F.isnull, text.values())), "missing_value")
@@ -102,3 +101,32 @@ def unknown_labels(readings: DataFrame, sites: DataFrame) -> DataFrame:
             F.col("registered").isNotNull().alias("registered"),
         )
     )
+
+
+def with_quarantine_reason(readings: DataFrame, clock_tolerance: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Add ``event_time`` and ``reason``: 'no_meter', 'no_time', 'future' or 'stale', or null for a usable reading."""
+    time = F.col("event_time")
+    return with_event_time(readings).withColumn(
+        "reason",
+        F.when(repaired_label("meter_id").isNull(), "no_meter")
+        .when(time.isNull(), "no_time")
+        .when(time > shift("landed_at", clock_tolerance), "future")
+        .when(time < shift("landed_at", -LONGEST_DELIVERY), "stale"),
+    )
+
+
+def cleaned_readings(usable: DataFrame) -> DataFrame:
+    """Each distinct reading once, with its mended label and number of ``copies``; impossible values are then null."""
+    # Measures are taken from the first copy because, as a key, -0.0 would become 0.0.
+    kept = {name: finite(name) for name in MEASURES}
+    kept |= {name: F.when(is_plausible(name), F.col(name)) for name in PLAUSIBLE_RANGES}
+    originals = [F.col(name).alias(f"original_{name}") for name in MEASURES]
+    return (
+        usable.groupBy(repaired_label("meter_id").alias("meter_id"), "event_time", *originals)
+        .agg(
+            F.min("reading_id").alias("reading_id"),
+            *(F.min_by(value, "reading_id").alias(name) for name, value in kept.items()),
+            F.count("*").alias("copies"),
+        )
+        .select("reading_id", "meter_id", "event_time", *MEASURES, "copies")
+    )

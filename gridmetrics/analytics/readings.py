@@ -1,6 +1,6 @@
 """Selections of readings that most analyses start from. They work on batches and on streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,17 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_time", F.explode(F.array(parse_instant("ts"))))
 
 
+def with_event_date(readings: DataFrame) -> DataFrame:
+    """Add ``event_time`` and its UTC ``event_date``, unless they are there already."""
+    rows = with_event_time(readings)
+    return rows if "event_date" in rows.columns else rows.withColumn("event_date", F.to_date("event_time"))
+
+
+def on_dates(readings: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """The readings whose event date is ``wanted``. Of a table laid out by that date, no other part is read."""
+    return with_event_date(readings).where(wanted(F.col("event_date")))
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The readings that have an event time."""
     return with_event_time(readings).where(F.col("event_time").isNotNull())

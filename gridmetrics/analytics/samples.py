@@ -1,5 +1,6 @@
 """From the raw device feed to finished readings. A sample's non-finite values count as null."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from gridmetrics.functions.electrical import power_factor
 from gridmetrics.functions.labels import meter_label
 from gridmetrics.functions.numeric import clamp, finite, rounded
 from gridmetrics.functions.times import format_instant, from_epoch_seconds
-from gridmetrics.session import materialize
+from gridmetrics.session import stage
 
 READING_DECIMALS = 3
 
@@ -53,12 +54,20 @@ def normalize(samples: DataFrame) -> DataFrame:
 
 def to_readings(samples: DataFrame, saved: DataFrame) -> DataFrame:
     """Readings from the samples that have a meter and a time, with counters continued from ``saved``."""
-    usable = samples.where(F.col("meter_no").isNotNull() & from_epoch_seconds("epoch_seconds").isNotNull())
-    numbered = normalize(usable).withColumn("copy", F.monotonically_increasing_id())
-    rows = materialize(numbered.select("meter_id", "ts", *_ROUNDED, *_FEED_ORDER))
+    usable = F.col("meter_no").isNotNull() & from_epoch_seconds("epoch_seconds").isNotNull()
+    rows = normalize(_with_copy_numbers(samples).where(usable)).select("meter_id", "ts", *_ROUNDED, *_FEED_ORDER)
     return with_counter(rows, _FEED_ORDER, saved).withColumnRenamed("running_kwh", "total_energy_kwh")
 
 
+def _with_copy_numbers(samples: DataFrame) -> DataFrame:
+    """Add ``copy`` from each row's place in its Parquet file, which is the same however often it is read."""
+    try:
+        place = samples.metadataColumn("_metadata")
+        return samples.withColumn("copy", F.xxhash64(place["file_path"], place["row_index"]))
+    except AnalysisException:
+        return _with_copy_numbers(stage(samples))
+
+
 def closing_counters(readings: DataFrame) -> DataFrame:
     """Each meter's counter after its last row of :func:`to_readings`, and that row's time."""
     return readings.groupBy("meter_id").agg(

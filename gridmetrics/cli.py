@@ -12,13 +12,16 @@ from gridmetrics.analytics.panels import panel
 from gridmetrics.analytics.windows import WATERMARK_DELAY, WINDOW_WIDTH
 from gridmetrics.maintenance import window_table
 from gridmetrics.maintenance.feed import counter_table, export_samples
+from gridmetrics.maintenance.history import load_uploads
 from gridmetrics.maintenance.landing import Archive, validate_uploads
+from gridmetrics.maintenance.ledger import Ledger
 from gridmetrics.plans.registry import all_plans
 from gridmetrics.schemas import PANEL_METRICS, WINDOW_METRICS
 from gridmetrics.session import build_session, write_parquet
 from gridmetrics.sources.catalog import Namespace
 from gridmetrics.sources.landing import ROWS_PER_FILE
-from gridmetrics.sources.tables import Tables, read_counters
+from gridmetrics.sources.tables import Tables, read_counters, reading_history
+from gridmetrics.sources.window_folder import read_windows
 from gridmetrics.streaming.jobs import STREAM_JOBS, start_job
 from gridmetrics.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 from gridmetrics.streaming.windows import watch_landing
@@ -62,17 +65,18 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _reset_tables(options: argparse.Namespace) -> None:
-    """Drop and declare the external tables over the landing and window folders. No file is touched."""
+    """Declare the tables over the landing and window folders anew, and print that as a script for other sessions."""
     namespace = Namespace(_session(options), options.namespace)
     namespace.reset(options.landing, options.windows)
     for kind, names in namespace.listing().items():
-        print(f"{kind}: {', '.join(names)}")
+        print(f"-- {kind}: {', '.join(names)}")
+    print(namespace.script(), end="")
 
 
 def _panel(options: argparse.Namespace) -> None:
     """Show or store one dashboard series from a window folder."""
-    windows = window_table.read_windows(_session(options), options.windows)
-    _deliver(panel(windows, options.metric, options.since, options.until), options.output)
+    windows = read_windows(_session(options), options.windows)
+    _deliver(panel(windows, options.metric, options.since, options.until, options.zone), options.output)
 
 
 def _export_samples(options: argparse.Namespace) -> None:
@@ -97,26 +101,42 @@ def _archive(options: argparse.Namespace) -> None:
     Archive(_session(options), options.output).load(options.landing)
 
 
-def _compact_windows(options: argparse.Namespace) -> None:
-    """Publish the recent windows of a window folder in few files per day."""
+def _load_readings(options: argparse.Namespace) -> None:
+    """Load new uploads into a table of readings. Named meter_readings.parquet, it serves all batch plans."""
     spark = _session(options)
-    windows = window_table.read_windows(spark, options.windows)
-    target = window_table.compacted_table(spark, options.output)
-    window_table.compact_windows(windows, target, options.today, options.retention)
+    print(f"loaded {load_uploads(Tables(spark, options.tables).uploads, reading_history(spark, options.output))} files")
+
+
+def _settle(options: argparse.Namespace) -> None:
+    """Append the consumption, and the corrections, of the complete landing days that the ledger still lacks."""
+    spark = _session(options)
+    for day in Ledger(spark, options.output).settle(Tables(spark, options.tables).readings, before=options.today):
+        print(f"settled {day}")
+
+
+def _compact_windows(options: argparse.Namespace) -> None:
+    """Put the windows of a window folder in few files per day, and let the old ones expire."""
+    window_table.WindowTable(_session(options), options.windows).compact(options.today, options.retention)
 
 
 def _backfill_reactive(options: argparse.Namespace) -> None:
-    """Publish the windows of a window folder with their average reactive power filled in."""
+    """Fill in the average reactive power of a window folder."""
+    spark = _session(options)
+    window_table.WindowTable(spark, options.windows).backfill_reactive_power(Tables(spark, options.tables).readings)
+
+
+def _restore_late(options: argparse.Namespace) -> None:
+    """Restore to the main job's window folder what it dropped as late on the complete landing days."""
     spark = _session(options)
-    windows = window_table.read_windows(spark, options.windows)
-    target = window_table.full_window_table(spark, options.output)
-    window_table.backfill_reactive_power(windows, Tables(spark, options.tables).readings, target)
+    table = window_table.WindowTable(spark, options.windows)
+    for day in table.repair(Tables(spark, options.tables).readings, before=options.today):
+        print(f"repaired {day}")
 
 
 def _repair_windows(options: argparse.Namespace) -> None:
-    """Merge the complete landing days that are still missing into a window table that takes late readings."""
+    """Merge the complete landing days that are still missing into a window folder that no stream writes to."""
     spark = _session(options)
-    table = window_table.RepairableWindows(spark, options.output)
+    table = window_table.RepairableWindows(spark, options.windows)
     for day in table.merge_deliveries(Tables(spark, options.tables).readings, before=options.today):
         print(f"merged {day}")
 
@@ -163,8 +183,9 @@ def instant(text: str) -> datetime:
 
 def _settable(function: Callable) -> dict[str, Callable[[str], object]]:
     """The parameters of a function that can be given as text, each with the way to read it."""
-    readers = {int: int, float: float, date: date.fromisoformat, datetime: instant, timedelta: duration}
-    parameters = inspect.signature(function).parameters.values()
+    readers = {str: str, int: int, float: float, date: date.fromisoformat, datetime: instant, timedelta: duration}
+    optional = (each for each in inspect.signature(function).parameters.values() if each.default is not each.empty)
+    parameters = (each for each in optional if each.name != "trigger")
     return {each.name: readers[each.annotation] for each in parameters if each.annotation in readers}
 
 
@@ -201,7 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--width", type=duration, default=WINDOW_WIDTH, help="length of a window")
     watch.add_argument("--delay", type=duration, default=WATERMARK_DELAY, help="how long to wait for late readings")
     watch.add_argument("--reactive", action="store_true", help="also write the average reactive power")
-    watch.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this many files")
+    watch.add_argument(
+        "--files-per-batch",
+        type=int,
+        help="work off a backlog in steps of this many files; rows that a single batch would keep can be lost as late",
+    )
     stream = command(_stream, "tables", "output", names=list(STREAM_JOBS))
     for subparser in (watch, stream):
         subparser.add_argument("--checkpoint", required=True, help="shared folder from which a restart continues")
@@ -209,7 +234,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_reset_tables, "landing", "windows").add_argument("--namespace", default="metering")
     series = command(_panel, "windows")
-    series.add_argument("metric", choices=PANEL_METRICS)
+    series.add_argument("metric", choices=WINDOW_METRICS)
+    series.add_argument("--zone", help="also show the time in this zone, such as +12:00 or Pacific/Auckland")
     series.add_argument("--since", type=instant, help="first time to show")
     series.add_argument("--until", type=instant, help="first time not to show")
 
@@ -221,10 +247,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_validate, "tables", "output")
     command(_archive, "landing", "output")
-    command(_backfill_reactive, "tables", "windows", "output")
-    compact = command(_compact_windows, "windows", "output")
+    command(_load_readings, "tables", "output")
+    command(_backfill_reactive, "tables", "windows")
+    compact = command(_compact_windows, "windows")
     compact.add_argument("--retention", type=duration, default=window_table.RETENTION, help="how long windows stay")
-    for subparser in (compact, command(_repair_windows, "tables", "output")):
+    daily = [command(handler, "tables", "windows") for handler in (_restore_late, _repair_windows)]
+    for subparser in (compact, *daily, command(_settle, "tables", "output")):
         subparser.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
 
     for subparser in (series, command(_run, "tables", names=list(all_plans()))):

@@ -104,6 +104,11 @@ def local_clock(instant: Column | str, offset: timedelta = LOCAL_OFFSET) -> Colu
     return shift(instant, offset)
 
 
+def wall_clock_text(instant: Column | str, zone: str) -> Column:
+    """What a clock in that zone shows, as in '2025-08-30 13:05:00'."""
+    return F.date_format(F.from_utc_timestamp(instant, zone), "yyyy-MM-dd HH:mm:ss")
+
+
 def is_weekend(clock: Column | str) -> Column:
     """Whether a wall clock shows Saturday or Sunday."""
     return F.weekday(clock) >= 5

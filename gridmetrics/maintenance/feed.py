@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.analytics.counters import COUNTER_SCHEMA, latest_registers, merge_counters
 from gridmetrics.analytics.samples import closing_counters, to_readings
-from gridmetrics.session import materialize, parallelism
+from gridmetrics.session import default_settings, materialize
 from gridmetrics.sources.landing import ROWS_PER_FILE, export_readings
 from gridmetrics.sources.versioned import SnapshotTable
 
@@ -21,8 +21,9 @@ def export_samples(
 
     In this order, a run that fails part-way has not advanced any counter.
     """
-    # Writing costs per file and not per byte, so the rows are spread evenly however few they are.
-    readings = materialize(to_readings(samples, saved).repartition(parallelism(samples.sparkSession), "copy"))
+    # Writing costs per file and not per byte, so the counters' even slices must not be merged into fewer tasks.
+    with default_settings(samples.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        readings = materialize(to_readings(samples, saved))
     export_readings(readings, landing, rows_per_file)
     counters.publish(merge_counters(saved, closing_counters(readings)))
 

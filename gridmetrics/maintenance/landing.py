@@ -48,8 +48,6 @@ class Archive:
     """
 
     _SCHEMA = f"{READING_SCHEMA}, event_time timestamp, source_file string, event_date date"
-    # Spark's file source ignores files much older than the newest it has seen; an archive must not.
-    _FOREVER = "36500d"
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -66,7 +64,7 @@ class Archive:
 
     def load(self, landing: str) -> None:
         """Add the landing files that no earlier load has. A stream's checkpoint records which those are."""
-        files = stream_landing(self._spark, landing, maxFileAge=self._FOREVER)
+        files = stream_landing(self._spark, landing)
         readings = files.withColumn("source_file", F.col("_metadata.file_name"))
 
         def append(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,7 @@
 """Tampering and site class, learned from labelled meters. Features come from readings alone."""
 
+from datetime import timedelta
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from gridmetrics.analytics.readings import interval_means, metered
 from gridmetrics.functions.electrical import WATT_SECONDS_PER_KWH, is_plausible
 from gridmetrics.functions.numeric import clamp, finite, is_finite
-from gridmetrics.functions.times import HOUR, local_clock
+from gridmetrics.functions.times import HOUR, LOCAL_OFFSET, local_clock
 from gridmetrics.models.holdout import is_held_out
 from gridmetrics.session import materialize
 
 # Below this mean power, in watts, a register moves too little to be compared with it.
 _MIN_COMPARABLE_WATTS = 50.0
+_MAX_CLASSES = 1000
 _HOURS_PER_BAND = 2
 
 
@@ -70,15 +73,17 @@ def _tamper_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def site_classes(readings: DataFrame, sites: DataFrame) -> DataFrame:
+def site_classes(readings: DataFrame, sites: DataFrame, local_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """For every registered meter that reports power, the class that its load looks like."""
     meters = materialize(
-        _shape_features(readings)
+        _shape_features(readings, local_offset)
         .join(sites.select("meter_id", "site_class"), "meter_id")
         .withColumn("held_out", is_held_out())
     )
     labelled = meters.where(F.col("site_class").isNotNull() & ~F.col("held_out"))
-    names = sorted(row.site_class for row in labelled.select("site_class").distinct().collect())
+    names = sorted(row.site_class for row in labelled.select("site_class").distinct().limit(_MAX_CLASSES + 1).collect())
+    if len(names) > _MAX_CLASSES:
+        raise ValueError(f"the register has over {_MAX_CLASSES} site classes, which is too many to tell apart by load")
     classes = F.lit(names).cast("array<string>")
     if len(names) > 1:
         training = labelled.withColumn("label", F.array_position(classes, F.col("site_class")) - 1)
@@ -89,15 +94,16 @@ def site_classes(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return predicted.select("meter_id", "site_class", "held_out", predicted_class.alias("predicted_class"))
 
 
-def _shape_features(readings: DataFrame) -> DataFrame:
+def _shape_features(readings: DataFrame, local_offset: timedelta) -> DataFrame:
     """A meter's size, how often it exports, and its draw in each band of the local day against its mean."""
     drawn = F.greatest("active_pow", F.lit(0.0))
     bands = range(24 // _HOURS_PER_BAND)
     # The root evens out the spread of high and low bands; a band without readings counts as average.
     shape = [F.sqrt(F.try_divide(F.try_element_at("bands", F.lit(band)), "size")) - 1 for band in bands]
+    local_hour = F.hour(local_clock("event_time", local_offset))
     return (
         metered(readings, "active_pow")
-        .groupBy("meter_id", (F.hour(local_clock("event_time")) / _HOURS_PER_BAND).cast("int").alias("band"))
+        .groupBy("meter_id", (local_hour / _HOURS_PER_BAND).cast("int").alias("band"))
         .agg(F.avg(drawn).alias("drawn"), F.avg((F.col("active_pow") < 0).cast("int")).alias("exporting"))
         .groupBy("meter_id")
         .agg(

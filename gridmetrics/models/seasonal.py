@@ -11,8 +11,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.analytics.readings import hourly_power
-from gridmetrics.functions.times import DAY, HOUR, is_weekend, local_clock, micros, micros_between, midnight
+from gridmetrics.analytics.readings import hourly_power, on_dates
+from gridmetrics.functions.times import (
+    DAY,
+    HOUR,
+    LOCAL_OFFSET,
+    is_weekend,
+    local_clock,
+    micros,
+    micros_between,
+    midnight,
+)
 from gridmetrics.session import materialize
 
 _HOUR_WEIGHTS = {-1: 0.5, 0: 1.0, 1: 0.5}
@@ -20,10 +29,14 @@ _OTHER_DAY_WEIGHT = 0.5
 
 
 def forecast_day(
-    readings: DataFrame, day: date, min_hours: int = 24, half_life: timedelta = timedelta(days=14)
+    readings: DataFrame,
+    day: date,
+    min_hours: int = 24,
+    half_life: timedelta = timedelta(days=14),
+    local_offset: timedelta = LOCAL_OFFSET,
 ) -> DataFrame:
     """Each hour of a UTC ``day`` forecast from earlier hours only, beside a flat baseline and what happened."""
-    hourly = materialize(hourly_power(readings).where(F.col("hour_start") < midnight(day + DAY)))
+    hourly = materialize(hourly_power(on_dates(readings, lambda dates: dates <= day)))
     earlier = hourly.where(F.col("hour_start") < midnight(day))
     targets = (
         earlier.groupBy("meter_id")
@@ -33,7 +46,7 @@ def forecast_day(
         .join(hourly.where(F.col("hour_start") >= midnight(day)), ["meter_id", "hour_start"], "left")
     )
     freshness = F.pow(0.5, micros_between("hour_start", F.lit(midnight(day))) / micros(half_life))
-    return _with_expected_power(targets, earlier, freshness).select(
+    return _with_expected_power(targets, earlier, freshness, local_offset).select(
         "meter_id",
         "hour_start",
         F.coalesce("expected_power", "baseline_power").alias("forecast_power"),
@@ -43,7 +56,12 @@ def forecast_day(
 
 
 def fill_hours(
-    readings: DataFrame, first_day: date, last_day: date, hidden: Column | None = None, min_hours: int = 48
+    readings: DataFrame,
+    first_day: date,
+    last_day: date,
+    hidden: Column | None = None,
+    min_hours: int = 48,
+    local_offset: timedelta = LOCAL_OFFSET,
 ) -> DataFrame:
     """Every hour of a period for the meters measured in at least ``min_hours`` of them, gaps estimated.
 
@@ -51,7 +69,7 @@ def fill_hours(
     Their measurements are returned but never learned from, so they show how good the estimates are.
     """
     hidden = F.lit(False) if hidden is None else hidden
-    hourly = materialize(hourly_power(readings).where(F.to_date("hour_start").between(first_day, last_day)))
+    hourly = materialize(hourly_power(on_dates(readings, lambda dates: dates.between(first_day, last_day))))
     known = F.when(~hidden, F.col("power"))
     targets = (
         hourly.groupBy("meter_id")
@@ -60,7 +78,7 @@ def fill_hours(
         .withColumn("hour_start", _each_hour(first_day, last_day))
         .join(hourly, ["meter_id", "hour_start"], "left")
     )
-    return _with_expected_power(targets, hourly.where(~hidden), F.lit(1.0)).select(
+    return _with_expected_power(targets, hourly.where(~hidden), F.lit(1.0), local_offset).select(
         "meter_id",
         "hour_start",
         hidden.alias("hidden"),
@@ -73,9 +91,9 @@ def _each_hour(first_day: date, last_day: date) -> Column:
     return F.explode(F.sequence(F.lit(midnight(first_day)), F.lit(midnight(last_day + DAY) - HOUR), F.lit(HOUR)))
 
 
-def _with_expected_power(targets: DataFrame, history: DataFrame, weight: Column) -> DataFrame:
+def _with_expected_power(targets: DataFrame, history: DataFrame, weight: Column, local_offset: timedelta) -> DataFrame:
     """Add ``expected_power`` to each target hour; null if the history has no hour near that time of day."""
-    weekend = is_weekend(local_clock("hour_start"))
+    weekend = is_weekend(local_clock("hour_start", local_offset))
     votes = [
         F.struct(
             F.pmod(F.hour("hour_start") + step, F.lit(24)).alias("hour"),

@@ -1,11 +1,11 @@
 """Models of load and of tampering."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.times import DAY
+from gridmetrics.functions.times import DAY, LOCAL_OFFSET
 from gridmetrics.models import appliances, change_points, classifiers, load_shapes, seasonal
 from gridmetrics.models.holdout import is_held_out
 from gridmetrics.plans.period import FIRST_DAY, LAST_DAY
@@ -27,17 +27,23 @@ def load_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.level_segments(Tables(spark, data_dir).readings)
 
 
-def load_forecast_day_ahead(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def load_forecast_day_ahead(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY, local_offset: timedelta = LOCAL_OFFSET
+) -> DataFrame:
     """Each meter's hourly load for one day, forecast from the days before and set beside what happened."""
-    return seasonal.forecast_day(Tables(spark, data_dir).readings, day)
+    return seasonal.forecast_day(Tables(spark, data_dir).readings, day, local_offset=local_offset)
 
 
 def missing_load_estimation(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    local_offset: timedelta = LOCAL_OFFSET,
 ) -> DataFrame:
     """Hourly load with long gaps estimated. Held-out meters' last day but one is hidden, to show the error."""
     hidden = is_held_out() & (F.to_date("hour_start") == last_day - DAY)
-    return seasonal.fill_hours(Tables(spark, data_dir).readings, first_day, last_day, hidden)
+    return seasonal.fill_hours(Tables(spark, data_dir).readings, first_day, last_day, hidden, local_offset=local_offset)
 
 
 def tamper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +52,12 @@ def tamper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.tamper_scores(tables.readings, tables.verdicts)
 
 
-def site_class_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_class_inference(spark: SparkSession, data_dir: str, local_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Each site's class inferred from its load, to fill and audit the meter register."""
     tables = Tables(spark, data_dir)
-    return classifiers.site_classes(tables.readings, tables.sites)
+    return classifiers.site_classes(tables.readings, tables.sites, local_offset)
 
 
-def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def appliance_disaggregation(spark: SparkSession, data_dir: str, local_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Each meter's daily energy split into always-on load, vehicle charging, heating, cooling and the rest."""
-    return appliances.disaggregate(Tables(spark, data_dir).readings)
+    return appliances.disaggregate(Tables(spark, data_dir).readings, local_offset=local_offset)

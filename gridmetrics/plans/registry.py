@@ -11,6 +11,7 @@ from gridmetrics.plans import (
     demand,
     energy,
     feed_health,
+    history,
     ingest,
     learning,
     network,
@@ -22,7 +23,20 @@ from gridmetrics.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, samples, windows, dashboard, streams, energy, demand, power_quality, feed_health, network, learning)
+_MODULES = (
+    ingest,
+    history,
+    samples,
+    windows,
+    dashboard,
+    streams,
+    energy,
+    demand,
+    power_quality,
+    feed_health,
+    network,
+    learning,
+)
 
 
 def all_plans() -> dict[str, Plan]:

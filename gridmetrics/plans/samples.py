@@ -7,7 +7,7 @@ from gridmetrics.maintenance.feed import counter_table, export_samples
 from gridmetrics.plans import sql
 from gridmetrics.schemas import LONG_NAMES, to_long_names
 from gridmetrics.session import work_folder
-from gridmetrics.sources.landing import read_landing, rows_per_file_for
+from gridmetrics.sources.landing import ROWS_PER_FILE, read_landing
 from gridmetrics.sources.tables import Tables
 
 _DERIVED = f"""(
@@ -48,11 +48,11 @@ def normalize_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALIZE_SAMPLES_SQL = f'SELECT sample_id, meter_id, "timestamp", voltage, "current", frequency FROM {_NORMALIZED}'
 
 
-def samples_to_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def samples_to_landing_files(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write the feed as CSV readings with running counters, save the counters, and read the files back."""
     tables, work = Tables(spark, data_dir), work_folder(spark, "feed")
     closing = counter_table(spark, f"{work}/counters")
-    export_samples(tables.samples, tables.counters, f"{work}/landing", closing, rows_per_file_for(tables.samples))
+    export_samples(tables.samples, tables.counters, f"{work}/landing", closing, rows_per_file)
     return to_long_names(read_landing(spark, f"{work}/landing"))
 
 

@@ -4,13 +4,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmetrics.maintenance.window_table import read_windows
 from gridmetrics.plans import sql
 from gridmetrics.plans.workspace import landing_folder
 from gridmetrics.schemas import FIELDS, MEASURES, PANEL_METRICS
 from gridmetrics.session import work_folder
 from gridmetrics.sources.tables import Tables
-from gridmetrics.streaming import alerts, intake, live, windows
+from gridmetrics.sources.window_folder import read_windows
+from gridmetrics.streaming import alerts, intake, live, loads, windows
 from gridmetrics.streaming.replay import Replay
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 
@@ -24,11 +24,16 @@ def _in_time_order(tables: Tables, *columns: str) -> Replay:
     return Replay.by_event_time(tables.readings, "meter_id", "event_time", *columns)
 
 
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven columns that the main job writes."""
+    return read_windows(spark, folder).drop("avg_reactive_power")
+
+
 def stream_csv_to_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stream the landing folder and append each finished five-minute window to Parquet."""
     landing, work = landing_folder(spark, data_dir), work_folder(spark, "stream")
     windows.watch_landing(spark, landing, f"{work}/windows", f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
-    return read_windows(spark, f"{work}/windows")
+    return _published(spark, f"{work}/windows")
 
 
 STREAM_CSV_TO_WINDOW_TABLE_SQL = f"""
@@ -41,7 +46,7 @@ def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str, stop_at:
     replay = Replay.split_at(stop_at, Tables(spark, data_dir).readings, "event_time", *_WINDOWED)
     replay.run(windows.start_window_averages, deliveries=1)
     replay.run(windows.start_window_averages)
-    return read_windows(spark, replay.run(windows.start_window_averages, deliveries=0))
+    return _published(spark, replay.run(windows.start_window_averages, deliveries=0))
 
 
 STREAM_RESTART_FROM_CHECKPOINT_SQL = f"SELECT * FROM {sql.WINDOWS} WHERE window_end <= {sql.watermark(sql.READINGS)}"
@@ -76,7 +81,7 @@ STREAM_SLIDING_DEMAND_SQL = f"""
 def stream_high_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of readings of 3 kW or more per meter, each appended once it has closed."""
     replay = _in_time_order(Tables(spark, data_dir), "active_pow")
-    return spark.read.schema(windows.SESSION_SCHEMA).parquet(replay.run(windows.start_high_load_sessions))
+    return loads.session_table(spark, replay.run(loads.start_high_load_sessions)).read()
 
 
 STREAM_HIGH_LOAD_SESSIONS_SQL = f"""
@@ -92,9 +97,9 @@ STREAM_HIGH_LOAD_SESSIONS_SQL = f"""
 def stream_transformer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour load per transformer, flagged where it exceeds the rating."""
     tables = Tables(spark, data_dir)
-    replay = _in_time_order(tables, "reading_id", "active_pow")
-    output = replay.run(windows.start_transformer_load, sites=tables.sites, nodes=tables.nodes)
-    return spark.read.schema(windows.TRANSFORMER_LOAD_SCHEMA).parquet(output)
+    replay = _in_time_order(tables, "active_pow")
+    output = replay.run(loads.start_transformer_load, sites=tables.sites, nodes=tables.nodes)
+    return loads.transformer_load_table(spark, output).read()
 
 
 STREAM_TRANSFORMER_LOAD_SQL = f"""
@@ -111,7 +116,7 @@ STREAM_TRANSFORMER_LOAD_SQL = f"""
 def stream_live_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of the fleet's load per five minutes, open windows included."""
     replay = _in_time_order(Tables(spark, data_dir), "active_pow")
-    return live.fleet_load_table(spark, replay.run(live.start_fleet_load)).read()
+    return live.read_fleet_load(spark, replay.run(live.start_fleet_load))
 
 
 STREAM_LIVE_FLEET_LOAD_SQL = f"""

@@ -10,10 +10,11 @@ from gridmetrics.analytics.panels import preview
 from gridmetrics.functions.times import midnight
 from gridmetrics.maintenance import window_table as upkeep
 from gridmetrics.plans import sql
-from gridmetrics.plans.workspace import window_folder, window_table
-from gridmetrics.schemas import WINDOW_METRICS
+from gridmetrics.plans.workspace import new_namespace, window_folder, window_table
+from gridmetrics.schemas import PANEL_METRICS, WINDOW_METRICS
 from gridmetrics.session import work_folder
 from gridmetrics.sources.tables import Tables
+from gridmetrics.sources.window_folder import read_windows
 
 _EIGHT_COLUMNS = (
     "meter_id, window_start, window_end, avg_voltage, avg_current, avg_active_power, avg_reactive_power, "
@@ -65,10 +66,9 @@ def preview_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reactive_power_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the window table again with the average reactive power that the main job leaves out."""
-    stored = upkeep.read_windows(spark, window_folder(spark, data_dir))
-    target = upkeep.full_window_table(spark, work_folder(spark, "backfill"))
-    upkeep.backfill_reactive_power(stored, Tables(spark, data_dir).readings, target)
-    return target.read()
+    folder = window_folder(spark, data_dir)
+    upkeep.WindowTable(spark, folder).backfill_reactive_power(Tables(spark, data_dir).readings)
+    return read_windows(spark, folder)
 
 
 REACTIVE_POWER_BACKFILL_SQL = METER_WINDOW_REACTIVE_SQL
@@ -91,9 +91,11 @@ WINDOW_ROLLUPS_SQL = f"""
 def compact_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the window folder by day, keeping the three days before the last landing day and all after."""
     today = Tables(spark, data_dir).readings.agg(F.to_date(F.max("landed_at"))).first()[0] or date.today()
-    target = upkeep.compacted_table(spark, work_folder(spark, "compacted"))
-    upkeep.compact_windows(upkeep.read_windows(spark, window_folder(spark, data_dir)), target, today)
-    return target.read()
+    folder = window_folder(spark, data_dir)
+    upkeep.WindowTable(spark, folder).compact(today)
+    switched = new_namespace(spark).register_windows(folder)
+    key = F.to_date("window_start").alias("window_date"), "meter_id", "window_start", "window_end"
+    return switched.select(*key, *PANEL_METRICS)
 
 
 COMPACT_WINDOW_TABLE_SQL = f"""

@@ -18,7 +18,7 @@ LONG_NAMES = {
     "total_energy_kwh": "total_energy_kwh",
 }
 FIELDS = tuple(LONG_NAMES)
-MEASURES = FIELDS[2:]
+TEXT_FIELDS, MEASURES = FIELDS[:2], FIELDS[2:]
 
 _FIELD_TYPES = {name: "double" if name in MEASURES else "string" for name in FIELDS}
 
@@ -47,8 +47,3 @@ WINDOW_TABLE_SCHEMA = ", ".join([WINDOW_KEY_SCHEMA, *(f"{name} double" for name
 def to_long_names(readings: DataFrame) -> DataFrame:
     """The nine fields alone, in file order, under their long names."""
     return readings.select(*FIELDS).toDF(*LONG_NAMES.values())
-
-
-def to_short_names(readings: DataFrame) -> DataFrame:
-    """Rename the fields of CSV readings to their short names; other columns stay."""
-    return readings.withColumnsRenamed({long: short for short, long in LONG_NAMES.items()})

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default Spark's file source passes over files a week older than the newest it has seen, and forgets their names.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A path on a Hadoop file system. ``folder / "name"`` is a child; ``str(folder)`` is the path."""
@@ -20,11 +23,6 @@ class Folder:
         """The path with its scheme and host spelt out."""
         return self._files.makeQualified(self._path).toString()
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether the operating system serves the path, from a disk or a network mount."""
-        return str(self).startswith("file:")
-
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
@@ -43,6 +41,22 @@ class Folder:
         prefix = f"{column}="
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        stream = self._files.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small file in the folder. One that is already there is never replaced."""
+        stream = self._files.create((self / name)._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. Never replaces, or moves into, a folder that is already there."""
         if target.exists():

@@ -2,20 +2,29 @@
 
 Fields bind by position, whatever a header says. Parsing is lenient: a field that is empty, missing
 or no number becomes null and the rest of its line is kept.
+
+A record is one line, which ends in LF or CRLF. An export therefore spells line breaks within text with
+the escape U+FDD0, a code point that Unicode keeps out of all real text, and the readers here undo that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmetrics.schemas import CSV_DIALECT, CSV_SCHEMA, to_long_names, to_short_names
+from gridmetrics.functions.numeric import parse_number
+from gridmetrics.schemas import CSV_DIALECT, FIELDS, MEASURES, TEXT_FIELDS, to_long_names
 from gridmetrics.session import parallelism, set_defaults, use_utc
-from gridmetrics.sources.folders import Folder
+from gridmetrics.sources.folders import ANY_FILE_AGE, Folder
 
 # The size of a gateway's file, and the size beyond which larger files gain nothing.
 ROWS_PER_FILE, BULK_ROWS_PER_FILE = 120, 100_000
-_FILES_PER_TASK = 32
 
 CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 
+_READ_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
+_ALL_TEXT = ", ".join(f"{name} string" for name in FIELDS)
+_ESCAPE = "\ufdd0"
+_ESCAPES = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n", "\r": f"{_ESCAPE}r"}
+
 
 def prepare_for_landing(spark: SparkSession) -> None:
     """Put the session in UTC and, where its owner has not chosen, suit it to very many very small files.
@@ -33,28 +42,47 @@ def prepare_for_landing(spark: SparkSession) -> None:
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """All readings in the folder, under the short names."""
     prepare_for_landing(spark)
-    return to_short_names(spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder))
+    return _typed(spark.read.schema(_ALL_TEXT).options(**_READ_OPTIONS).csv(folder))
 
 
 def stream_landing(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The readings of each new file, once, under the short names. A name seen before is not read again.
+    """The readings of each new file, once and however old, under the short names. A name seen before is not read again.
 
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
     prepare_for_landing(spark)
     Folder(spark, folder).create()
-    return to_short_names(spark.readStream.schema(CSV_SCHEMA).options(**CSV_OPTIONS, **options).csv(folder))
+    return _typed(spark.readStream.schema(_ALL_TEXT).options(**_READ_OPTIONS | ANY_FILE_AGE | options).csv(folder))
 
 
 def export_readings(readings: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Append the nine fields of ``readings`` to a landing folder, at most ``rows_per_file`` to a file."""
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
-    writer = to_long_names(readings).write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file)
+    on_one_line = readings.withColumns({name: _replaced(F.col(name), _ESCAPES) for name in TEXT_FIELDS})
+    writer = to_long_names(on_one_line).write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode="append")
 
 
-def rows_per_file_for(rows: DataFrame) -> int:
-    """The usual file size, raised for an export that would otherwise bury the folder in tiny files."""
-    evenly_spread = rows.count() // (_FILES_PER_TASK * parallelism(rows.sparkSession))
-    return min(max(evenly_spread, ROWS_PER_FILE), BULK_ROWS_PER_FILE)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the nine fields of ``line_text``, read as they would be from a landing file."""
+    fields = F.inline(F.array(F.from_csv("line_text", _ALL_TEXT, {**CSV_DIALECT, "lineSep": "\n"})))
+    return _typed(lines.select("*", fields))
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    originals = {escaped: plain for plain, escaped in reversed(_ESCAPES.items())}
+
+    def text(name: str) -> Column:
+        # A short line may end in this field, which then has the CR of its CRLF.
+        field = F.col(name)
+        value = F.when(field.endswith("\r"), F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
+        return F.when(field.contains(_ESCAPE), _replaced(value, originals)).otherwise(value)
+
+    return rows.withColumns({name: parse_number(name) if name in MEASURES else text(name) for name in FIELDS})
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.schemas import READING_SCHEMA
 from gridmetrics.session import use_utc
+from gridmetrics.sources.folders import ANY_FILE_AGE
+from gridmetrics.sources.versioned import DailyTable
 
 # Stored timestamps carry no zone and mean UTC; declaring them as timestamp reads them as such.
 TABLE_SCHEMAS = {
@@ -33,12 +35,16 @@ class Tables:
 
     @property
     def readings(self) -> DataFrame:
-        """Every landed CSV line, with the file and gateway that brought it."""
-        return self._read("meter_readings")
+        """Every landed CSV line, with the file and gateway that brought it.
+
+        The table is plain Parquet or a :func:`reading_history`, which also has ``event_date``.
+        """
+        history = reading_history(self._spark, f"{self._folder}/meter_readings.parquet")
+        return history.read() if history.has_version(0) else self._read("meter_readings")
 
     def stream_readings(self, **options: str | int) -> DataFrame:
         """The readings of each Parquet file that joins the table's folder, once."""
-        reader = self._spark.readStream.schema(TABLE_SCHEMAS["meter_readings"]).options(**options)
+        reader = self._spark.readStream.schema(TABLE_SCHEMAS["meter_readings"]).options(**ANY_FILE_AGE | options)
         return reader.parquet(f"{self._folder}/meter_readings.parquet")
 
     @property
@@ -80,6 +86,12 @@ class Tables:
         return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
 
+def reading_history(spark: SparkSession, path: str) -> DailyTable:
+    """The readings as they are loaded from uploads: with their ``line_no``, and laid out by ``event_date``."""
+    schema = f"{TABLE_SCHEMAS['meter_readings']}, line_no int, event_date date"
+    return DailyTable(spark, path, schema, "event_date", day_column="event_date")
+
+
 def read_counters(spark: SparkSession, path: str) -> DataFrame:
     """Saved energy counters. Raises if they are missing, damaged or laid out differently.
 

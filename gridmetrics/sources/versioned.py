@@ -5,16 +5,23 @@ a write or none of it, and a job that repeats a version after a crash finds it t
 A table has one writer at a time, on a file system that renames folders atomically, such as HDFS.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gridmetrics.operators.joins import fits_broadcast
 from gridmetrics.session import write_parquet
 from gridmetrics.sources.folders import Folder, OwnFolder
 
+# Spark's name for the partition of a null value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class VersionedTable:
     """The numbered folders of a table. Subclasses say which of them make up its content."""
@@ -31,6 +38,10 @@ class VersionedTable:
         stored = map(int, self._folder.partition_values("version"))
         return sorted(version for version in stored if before is None or version < before)
 
+    def has_version(self, version: int) -> bool:
+        """Whether that version is stored."""
+        return self._version_folder(version).exists()
+
     def next_version(self) -> int:
         """One more than the newest version. The table's writer knows that without listing the folder."""
         newest = max(self.versions(), default=-1) if self._last_published is None else self._last_published
@@ -43,25 +54,34 @@ class VersionedTable:
 
         ``check`` is given the written rows before readers can see them, and raises to refuse them.
         """
+        return self._publish(version, lambda folder: self._write(rows, folder, check))
+
+    def _publish(self, version: int | None, fill: Callable[[Folder], None]) -> bool:
         newest = self.next_version() - 1
         version = newest + 1 if version is None else version
         if version == newest:
             return False
         if version < newest:
             raise ValueError(f"{self._folder} is at version {newest} and cannot go back to {version}")
+        folder = self._make_folder(self._version_folder(version), fill)
+        self._last_published = version
+        self._after_publishing(folder)
+        return True
 
+    def _make_folder(self, target: Folder, fill: Callable[[Folder], None]) -> OwnFolder:
         folder = OwnFolder(self._spark, f"{self._folder}/_pending")
         try:
-            write_parquet(self._layout(rows), str(folder), self._partition_by)
-            if check:
-                check(self._read([str(folder)]))
+            fill(folder)
         except Exception:
             folder.discard()
             raise
-        folder.move_to(self._version_folder(version))
-        self._last_published = version
-        self._after_publishing(folder)
-        return True
+        folder.move_to(target)
+        return folder
+
+    def _write(self, rows: DataFrame, folder: Folder, check: Callable[[DataFrame], None] | None) -> None:
+        write_parquet(self._layout(rows), str(folder), self._partition_by)
+        if check:
+            check(self._read([str(folder)]))
 
     def _layout(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names)
@@ -78,22 +98,131 @@ class VersionedTable:
             return self._spark.range(1).select(*columns).limit(0)
         return self._scan(paths, self._schema).select(*self._schema.names)
 
-    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths: Collection[str], schema: StructType | str, **options: str) -> DataFrame:
         """A skipped file would be lost state, so none may be, whatever the session allows."""
-        reader = self._spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        reader = self._spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **options)
         return reader.parquet(*paths)
 
 
-class AppendTable(VersionedTable):
-    """Every version adds rows, so any Parquet reader can take the folder as a partitioned table."""
+class _FoldingTable(VersionedTable):
+    """Small versions that are folded, every so often, into a folder ``folded=<newest version>``.
+
+    Readers take the folds and the versions after them. One fold later the writer discards what it wrote itself
+    and no longer needs, which leaves readers that are under way a whole period to finish.
+    """
+
+    FOLD_EVERY: int
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema, partition_by)
+        self._superseded: list[OwnFolder] = []
+        self._next_superseded: list[OwnFolder] = []
+
+    def _folds(self, before: int | None = None) -> list[int]:
+        stored = map(int, self._folder.partition_values("folded"))
+        return sorted(fold for fold in stored if before is None or fold < before)
+
+    def _unfolded(self, folds: Sequence[int], before: int | None = None) -> list[int]:
+        return [version for version in self.versions(before) if not folds or version > folds[-1]]
+
+    def _with_versions(self, folds: Sequence[int], versions: Sequence[int]) -> DataFrame:
+        """The rows of these folds and versions, each with the ``version`` that brought it."""
+        schema = StructType([*self._schema, StructField("version", LongType())])
+        base = str(self._folder)
+        parts = [
+            self._scan([f"{base}/{kind}={number}" for number in numbers], schema, basePath=base).select(*schema.names)
+            for kind, numbers in (("folded", folds), ("version", versions))
+            if numbers
+        ]
+        return reduce(DataFrame.union, parts) if parts else self._read([]).withColumn("version", F.lit(0))
+
+    def _after_publishing(self, folder: OwnFolder) -> None:
+        self._next_superseded.append(folder)
+        folds = self._folds()
+        versions = self._unfolded(folds)
+        if len(versions) >= self.FOLD_EVERY:
+            self._fold(folds, versions)
+
+    def _fold(self, folds: Sequence[int], versions: Sequence[int]) -> OwnFolder:
+        rows = self._folded_rows(folds, versions).hint("rebalance", *self._partition_by)
+        target = self._folder / f"folded={versions[-1]}"
+        fold = self._make_folder(target, lambda folder: write_parquet(rows, str(folder), self._partition_by))
+        for folder in self._superseded:
+            folder.discard()
+        self._superseded, self._next_superseded = self._next_superseded, []
+        return fold
+
+    def _folded_rows(self, folds: Sequence[int], versions: Sequence[int]) -> DataFrame:
+        raise NotImplementedError
+
+
+class AppendTable(_FoldingTable):
+    """Every version adds rows. A fold holds the rows of the versions since the fold before, in few files."""
+
+    FOLD_EVERY = 256
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below version ``before``."""
-        if not self._folder.exists():
-            return self._read([])
-        rows = self._scan([str(self._folder)], StructType([*self._schema, StructField("version", LongType())]))
+        folds = self._folds()
+        rows = self._with_versions(folds, self._unfolded(folds))
         return (rows if before is None else rows.where(F.col("version") < before)).select(*self._schema.names)
 
+    def _folded_rows(self, folds: Sequence[int], versions: Sequence[int]) -> DataFrame:
+        return self._with_versions([], versions)
+
+
+class KeyedTable(_FoldingTable):
+    """Every version replaces the rows of the keys that it holds, so a write costs only what has changed.
+
+    A fold holds the whole table, less the rows that ``retain`` leaves out.
+    """
+
+    FOLD_EVERY = 32
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, path, schema)
+        self._key = list(key)
+        self._retain = retain
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those below version ``before``: of all keys, or of the keys in ``among``.
+
+        The keys are measured. If they can be broadcast, the rows of other keys are dropped at the scan.
+        """
+        folds = self._folds(before)[-1:]
+        versions = self._unfolded(folds, before)
+        rows = self._with_versions(folds, versions)
+        if among is not None and (folds or versions):
+            keys = among.select(*self._key)
+            keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+            rows = rows.join(keys, self._key, "semi")
+        return (self._newest(rows) if len(folds) + len(versions) > 1 else rows).select(*self._schema.names)
+
+    def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The current rows that satisfy a condition. Only keys that ever did are looked at more closely."""
+        folds = self._folds(before)[-1:]
+        candidates = self._with_versions(folds, self._unfolded(folds, before)).where(condition)
+        return self.read(before, candidates).where(condition)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _fold(self, folds: Sequence[int], versions: Sequence[int]) -> OwnFolder:
+        fold = super()._fold(folds, versions)
+        self._next_superseded.append(fold)
+        return fold
+
+    def _folded_rows(self, folds: Sequence[int], versions: Sequence[int]) -> DataFrame:
+        return self._retain(self._newest(self._with_versions(folds[-1:], versions)))
+
 
 class SnapshotTable(VersionedTable):
     """Every version replaces the one before.
@@ -118,19 +247,75 @@ class SnapshotTable(VersionedTable):
             self._written.pop(0).discard()
 
 
+class Manifest(NamedTuple):
+    """What a :class:`DailyTable` holds: the versions that make up each day, and its writer's notes."""
+
+    days: dict[str, list[int]]
+    notes: dict
+
+
 class DailyTable(VersionedTable):
-    """Every version replaces the UTC days of ``time_column`` that it holds, and leaves the others."""
+    """Rows laid out by the UTC day of ``time_column``. A version replaces some days and may add to others.
+
+    Each version has a manifest of the whole table, so a reader opens nothing that has been replaced.
+    """
+
+    _MANIFEST = "_manifest.json"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, day_column: str = "day"):
+        super().__init__(spark, path, schema, partition_by=[day_column])
+        self._day_column = day_column
+        self._day = F.to_date(time_column)
+
+    def manifest(self) -> Manifest:
+        """The table as of its newest version."""
+        newest = self.versions()[-1:]
+        if not newest:
+            return Manifest({}, {})
+        return Manifest(**json.loads(self._version_folder(*newest).read_text(self._MANIFEST)))
+
+    def read(self, days: Collection[date | str] | None = None, manifest: Manifest | None = None) -> DataFrame:
+        """The rows of all days, or of the given ones; by default as of now."""
+        stored, base = (manifest or self.manifest()).days, str(self._folder)
+        wanted = sorted(stored.keys() if days is None else stored.keys() & map(str, days))
+        paths = [f"{base}/version={version}/{self._day_column}={day}" for day in wanted for version in stored[day]]
+        return self._scan(paths, self._schema, basePath=base).select(*self._schema.names) if paths else self._read([])
+
+    def read_attached(self, name: str, schema: str) -> DataFrame:
+        """The rows that every version has attached under that name."""
+        base = str(self._folder)
+        paths = [f"{base}/version={version}/{name}" for version in self.versions()]
+        return self._scan(paths, schema) if paths else VersionedTable(self._spark, base, schema)._read([])
+
+    def publish(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        *,
+        replacing: Collection[str] | None = None,
+        notes: Mapping | None = None,
+        attached: Mapping[str, DataFrame] | None = None,
+    ) -> bool:
+        """Empty the days in ``replacing``, by default those that ``rows`` holds, and add the rows.
+
+        The ``notes`` and the small ``attached`` tables become visible in the same step.
+        """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        super().__init__(spark, path, schema, partition_by=["day"])
-        self._day = F.to_date(time_column).alias("day")
+        def fill(folder: Folder) -> None:
+            self._write(rows, folder, check)
+            written, earlier = folder.partition_values(self._day_column), self.manifest()
+            emptied = set(written if replacing is None else replacing)
+            days = {day: versions for day, versions in earlier.days.items() if day not in emptied}
+            number = self.next_version() if version is None else version
+            days |= {day: [*days.get(day, []), number] for day in written}
+            folder.write_text(self._MANIFEST, json.dumps({"days": days, "notes": {**earlier.notes, **(notes or {})}}))
+            for name, table in (attached or {}).items():
+                write_parquet(table, str(folder / name))
 
-    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
-        """The rows of all days, or of the given ones. No file of another day is opened."""
-        folders = map(self._version_folder, self.versions())
-        newest = {day: f"{folder}/day={day}" for folder in folders for day in folder.partition_values("day")}
-        wanted = newest.keys() if days is None else newest.keys() & map(str, days)
-        return self._read([newest[day] for day in wanted])
+        return self._publish(version, fill)
 
     def _layout(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names, self._day)
+        names = [name for name in self._schema.names if name != self._day_column]
+        day = self._day_column if self._day_column in rows.columns else self._day.alias(self._day_column)
+        return rows.select(*names, day)

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,8 @@ from gridmetrics.functions.numeric import finite
 from gridmetrics.functions.times import bucket_start, micros, micros_between, shift
 from gridmetrics.operators.joins import lookup
 from gridmetrics.session import materialize
-from gridmetrics.sources.versioned import AppendTable, SnapshotTable
-from gridmetrics.streaming.runner import DEFAULT_TRIGGER, carry_state
+from gridmetrics.sources.versioned import AppendTable, KeyedTable, SnapshotTable
+from gridmetrics.streaming.runner import DEFAULT_TRIGGER, carry_state, newest_time, one_row, update_state
 
 _ALARM_SCHEMA = "raised_by bigint, meter_id string, raised_at timestamp, cleared_at timestamp, peak_current double"
 _SILENCE_SCHEMA = "meter_id string, last_heard timestamp, alert_at timestamp, heard_again timestamp"
@@ -91,11 +91,16 @@ def _track_alarms(
     return alarms.where(F.col("cleared_at").isNotNull()), alarms.where(F.col("cleared_at").isNull())
 
 
+def _silence_tables(spark: SparkSession, output: str) -> tuple[AppendTable, KeyedTable]:
+    last_heard = KeyedTable(spark, f"{output}/last_heard", _SILENCE_SCHEMA, ["meter_id"])
+    return AppendTable(spark, f"{output}/ended", _SILENCE_SCHEMA), last_heard
+
+
 def read_silence_alerts(spark: SparkSession, output: str) -> DataFrame:
     """All alerts so far; those of meters that are still silent have no ``heard_again``."""
-    ended, last_heard = _ended_and_ongoing(spark, output, _SILENCE_SCHEMA)
-    still_silent = last_heard.read().where(F.col("alert_at").isNotNull())
-    return ended.read(before=last_heard.next_version()).unionByName(still_silent)
+    ended, last_heard = _silence_tables(spark, output)
+    number = last_heard.next_version()
+    return ended.read(number).unionByName(last_heard.read(number).where(F.col("alert_at").isNotNull()))
 
 
 def start_silence_alerts(
@@ -109,17 +114,32 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Alert once when the watermark is more than ``silence`` past a meter's last reading."""
     rows = signs_of_life(readings).select("meter_id", "event_time", "landed_at")
-    ended, last_heard = _ended_and_ongoing(readings.sparkSession, output, _SILENCE_SCHEMA)
-    step = partial(_track_silence, silence=silence, delay=delay)
-    return carry_state(rows, step, [ended], last_heard, checkpoint, trigger)
+    ended, last_heard = _silence_tables(readings.sparkSession, output)
+    horizon = SnapshotTable(readings.sparkSession, f"{output}/horizon", "newest timestamp")
+    due, heard_again = shift("last_heard", silence), F.col("heard_again")
 
+    def overdue(newest: Column) -> Column:
+        return F.col("last_heard") < shift(newest, -(silence + delay))
 
-def _track_silence(
-    batch: DataFrame, last_heard: DataFrame, silence: timedelta, delay: timedelta
-) -> tuple[DataFrame, DataFrame]:
+    def track(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """A batch writes the meters that it hears, and those whose alert it raises."""
+        pauses = materialize(_pauses(batch, last_heard.read(number, batch), silence))
+        before = newest_time(horizon.read(number))
+        newest = F.greatest(before, newest_time(pauses, "last_heard"))
+        heard = pauses.where(heard_again.isNull())
+        newly_overdue = last_heard.read_where(overdue(newest) & ~overdue(before), number)
+        fallen_silent = newly_overdue.join(heard, "meter_id", "anti")
+        changed = heard.unionByName(fallen_silent.drop("alert_at")).withColumn("alert_at", F.when(overdue(newest), due))
+        return pauses.where(heard_again > due).withColumn("alert_at", due), one_row(batch, newest=newest), changed
+
+    return update_state(rows, track, [ended, horizon], last_heard, checkpoint, trigger)
+
+
+def _pauses(batch: DataFrame, last_heard: DataFrame, silence: timedelta) -> DataFrame:
+    """``last_heard`` and ``heard_again`` around every pause that may be a silence; a meter's last one is open."""
     # The carried row has no first_heard and sorts first; the running maximum absorbs stragglers.
     in_order = Window.partitionBy("meter_id").orderBy("first_heard")
-    pauses = materialize(
+    return (
         meter_spans(batch, silence)
         .unionByName(last_heard.select("meter_id", "last_heard"), allowMissingColumns=True)
         .select(
@@ -128,10 +148,6 @@ def _track_silence(
             F.lead("first_heard").over(in_order).alias("heard_again"),
         )
     )
-    due, heard_again = shift("last_heard", silence), F.col("heard_again")
-    watermark = pauses.agg(shift(F.max("last_heard"), -delay)).scalar()
-    ended = pauses.where(heard_again > due).withColumn("alert_at", due)
-    return ended, pauses.where(heard_again.isNull()).withColumn("alert_at", F.when(watermark > due, due))
 
 
 def confirmed_sags_table(spark: SparkSession, output: str) -> AppendTable:

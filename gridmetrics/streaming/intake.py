@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmetrics.analytics.readings import timed
 from gridmetrics.analytics.windows import WATERMARK_DELAY, is_closed, with_window
 from gridmetrics.functions.times import shift
-from gridmetrics.schemas import FIELDS, READING_SCHEMA, to_long_names
+from gridmetrics.schemas import FIELDS, MEASURES, READING_SCHEMA, to_long_names
 from gridmetrics.sources.versioned import AppendTable, SnapshotTable
-from gridmetrics.streaming.runner import DEFAULT_TRIGGER, append_to_parquet, carry_state, publish_updates
+from gridmetrics.streaming.runner import DEFAULT_TRIGGER, append_to_parquet, carry_state, newest_time, publish_updates
 from gridmetrics.streaming.windows import watermarked
 
 _LANDED_SCHEMA = f"reading_id bigint, landed_at timestamp, {READING_SCHEMA}, event_time timestamp"
@@ -41,12 +41,15 @@ def start_drop_resent(
     ``dropDuplicates`` would shuffle every copy to one task. An aggregate folds copies before the
     shuffle, and a group is new exactly when a single batch has seen it.
     """
+    # As a key, -0.0 would become 0.0.
+    as_written = [F.first(name).alias(f"first_{name}") for name in MEASURES]
     first_seen = (
         watermarked(timed(readings), delay)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("event_time", *FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *as_written)
         .where("is_new")
+        .withColumns({name: F.col(f"first_{name}") for name in MEASURES})
     )
     return publish_updates(first_seen, distinct_readings_table(readings.sparkSession, output), checkpoint, trigger)
 
@@ -87,7 +90,7 @@ def _screen(
     batch: DataFrame, horizon: DataFrame, delay: timedelta, clock_tolerance: timedelta
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     time, reason = F.col("event_time"), F.col("reason")
-    newest = F.timestamp_micros(F.lit(horizon.agg(F.max(F.unix_micros("newest"))).first()[0]).cast("long"))
+    newest = newest_time(horizon)
     judged = batch.withColumn(
         "reason",
         F.when(time.isNull(), "no_time")

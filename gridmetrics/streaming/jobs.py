@@ -6,14 +6,14 @@ from collections.abc import Callable
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmetrics.sources.tables import Tables
-from gridmetrics.streaming import alerts, intake, live, windows
+from gridmetrics.streaming import alerts, intake, live, loads, windows
 from gridmetrics.streaming.runner import DEFAULT_TRIGGER
 
 STREAM_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "window_averages": windows.start_window_averages,
     "sliding_demand": windows.start_sliding_demand,
-    "high_load_sessions": windows.start_high_load_sessions,
-    "transformer_load": windows.start_transformer_load,
+    "high_load_sessions": loads.start_high_load_sessions,
+    "transformer_load": loads.start_transformer_load,
     "drop_resent": intake.start_drop_resent,
     "dead_letters": intake.start_dead_letters,
     "energy_counters": live.start_energy_counters,

@@ -1,19 +1,21 @@
-"""Tables that are current after every batch, without waiting for a watermark."""
+"""Tables that are current after every batch, without waiting for a watermark.
+
+A batch takes up only the saved rows of the meters that it holds, and writes only those.
+"""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmetrics.analytics.counters import COUNTER_SCHEMA, merge_counters, with_counter
+from gridmetrics.analytics.counters import with_counter
 from gridmetrics.analytics.readings import latest, metered
 from gridmetrics.analytics.windows import WATERMARK_DELAY, is_closed, with_window
 from gridmetrics.schemas import WINDOW_KEY_SCHEMA
 from gridmetrics.session import materialize
-from gridmetrics.sources.versioned import AppendTable, SnapshotTable
-from gridmetrics.streaming.runner import DEFAULT_TRIGGER, carry_state
+from gridmetrics.sources.versioned import AppendTable, KeyedTable
+from gridmetrics.streaming.runner import DEFAULT_TRIGGER, newest_time, update_state
 
 _ARRIVAL_ORDER = ("landed_at", "reading_id")
 _LATEST_COLUMNS = ("reading_id", "event_time", "voltage", "active_pow", "total_energy_kwh")
@@ -31,26 +33,23 @@ def start_energy_counters(
     """Append every reading's energy counter. Counters follow arrival, so no reading is ever late."""
     spark = readings.sparkSession
     rows = readings.where(F.col("meter_id").isNotNull()).select("meter_id", "active_pow", *_ARRIVAL_ORDER)
-    counters = SnapshotTable(spark, f"{output}/counters", COUNTER_SCHEMA)
-    step = partial(_advance_counters, seconds_per_reading=seconds_per_reading)
-    return carry_state(rows, step, [running_energy_table(spark, output)], counters, checkpoint, trigger)
+    counters = KeyedTable(spark, f"{output}/counters", "meter_id string, total_energy_kwh double", ["meter_id"])
 
+    def advance(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        counted = materialize(with_counter(batch, _ARRIVAL_ORDER, counters.read(number, batch), seconds_per_reading))
+        closing = F.max_by("running_kwh", F.struct(*_ARRIVAL_ORDER)).alias("total_energy_kwh")
+        return counted, counted.groupBy("meter_id").agg(closing)
 
-def _advance_counters(batch: DataFrame, counters: DataFrame, seconds_per_reading: float) -> tuple[DataFrame, DataFrame]:
-    counted = materialize(with_counter(batch, _ARRIVAL_ORDER, counters, seconds_per_reading))
-    closing = counted.groupBy("meter_id").agg(
-        F.max_by("running_kwh", F.struct(*_ARRIVAL_ORDER)).alias("total_energy_kwh"), F.max("landed_at").alias("as_of")
-    )
-    return counted, merge_counters(counters, closing)
+    return update_state(rows, advance, [running_energy_table(spark, output)], counters, checkpoint, trigger)
 
 
-def latest_state_table(spark: SparkSession, output: str) -> SnapshotTable:
+def latest_state_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_latest_state` has written."""
     schema = (
         "meter_id string, reading_id bigint, event_time timestamp, voltage double, active_pow double, "
         "total_energy_kwh double, readings bigint"
     )
-    return SnapshotTable(spark, output, schema)
+    return KeyedTable(spark, output, schema, ["meter_id"])
 
 
 def start_latest_state(
@@ -58,22 +57,27 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep each meter's newest reading, by event time and not by arrival, and its number of readings."""
     rows = metered(readings).select("meter_id", *_LATEST_COLUMNS, F.lit(1).alias("readings"))
-    return carry_state(rows, _merge_latest, [], latest_state_table(readings.sparkSession, output), checkpoint, trigger)
+    table = latest_state_table(readings.sparkSession, output)
 
+    def merge(batch: DataFrame, number: int) -> tuple[DataFrame]:
+        merged = (
+            batch.unionByName(table.read(number, batch))
+            .groupBy("meter_id")
+            .agg(latest(F.struct(*_LATEST_COLUMNS)).alias("newest"), F.sum("readings").alias("readings"))
+        )
+        return (merged.select("meter_id", "newest.*", "readings"),)
+
+    return update_state(rows, merge, [], table, checkpoint, trigger)
 
-def _merge_latest(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame]:
-    merged = (
-        batch.unionByName(stored)
-        .groupBy("meter_id")
-        .agg(latest(F.struct(*_LATEST_COLUMNS)).alias("newest"), F.sum("readings").alias("readings"))
-    )
-    return (merged.select("meter_id", "newest.*", "readings"),)
 
+def read_fleet_load(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_fleet_load` has written: one row per window."""
+    return _fleet_table(spark, output).read().drop("newest")
 
-def fleet_load_table(spark: SparkSession, output: str) -> SnapshotTable:
-    """One row per window. It does not grow with the fleet, so a batch can afford to write it anew."""
+
+def _fleet_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "window_start timestamp, window_end timestamp, readings bigint, meters bigint, fleet_kw double"
-    return SnapshotTable(spark, f"{output}/fleet", schema)
+    return KeyedTable(spark, f"{output}/fleet", f"{schema}, newest timestamp", _WINDOW)
 
 
 def start_fleet_load(
@@ -96,29 +100,45 @@ def start_fleet_load(
         F.col("active_pow").alias("watts"),
         F.col("event_time").alias("newest"),
     )
-    fleet = fleet_load_table(spark, output)
-    open_sums = SnapshotTable(
-        spark, f"{output}/open_windows", f"{WINDOW_KEY_SCHEMA}, readings bigint, watts double, newest timestamp"
+    fleet = _fleet_table(spark, output)
+    open_sums = KeyedTable(
+        spark,
+        f"{output}/open_windows",
+        f"{WINDOW_KEY_SCHEMA}, readings bigint, watts double, newest timestamp",
+        ["meter_id", *_WINDOW],
+        retain=lambda sums: sums.where(~is_closed("window_end", newest_time(sums), delay)),
     )
-    return carry_state(rows, partial(_update_fleet, fleet=fleet, delay=delay), [fleet], open_sums, checkpoint, trigger)
 
+    def update(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        windows = fleet.read(number)
+        in_time = batch.where(~is_closed("window_end", newest_time(windows), delay))
+        return _update_fleet(in_time, open_sums.read(number, in_time), windows)
+
+    return update_state(rows, update, [fleet], open_sums, checkpoint, trigger)
 
-def _update_fleet(
-    batch: DataFrame, open_sums: DataFrame, fleet: SnapshotTable, delay: timedelta
-) -> tuple[DataFrame, DataFrame]:
-    def still_open(rows: DataFrame, seen: DataFrame) -> DataFrame:
-        return rows.where(~is_closed("window_end", seen.agg(F.max("newest")).scalar(), delay))
 
+def _update_fleet(batch: DataFrame, carried: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's windows, each moved by the change in its reporting meters' means, and those meters' sums."""
+    mean_kw, newest = F.col("watts") / F.col("readings") / 1e3, F.max("newest").alias("newest")
+    before = carried.withColumns({"old_readings": F.col("readings"), "old_kw": mean_kw})
     sums = materialize(
-        still_open(batch, open_sums)
-        .unionByName(open_sums)
+        batch.withColumns({"old_readings": F.lit(0), "old_kw": F.lit(0.0)})
+        .unionByName(before)
         .groupBy("meter_id", *_WINDOW)
-        .agg(F.sum("readings").alias("readings"), F.sum("watts").alias("watts"), F.max("newest").alias("newest"))
+        .agg(*(F.sum(name).alias(name) for name in ("readings", "watts", "old_readings", "old_kw")), newest)
+    )
+    changes = sums.select(
+        *_WINDOW,
+        (F.col("readings") - F.col("old_readings")).alias("readings"),
+        (F.col("old_readings") == 0).cast("long").alias("meters"),
+        (mean_kw - F.col("old_kw")).alias("fleet_kw"),
+        "newest",
+        F.lit(True).alias("changed"),
     )
-    changed = sums.groupBy(*_WINDOW).agg(
-        F.sum("readings").alias("readings"),
-        F.count("*").alias("meters"),
-        (F.sum(F.col("watts") / F.col("readings")) / 1e3).alias("fleet_kw"),
+    totals = [F.sum(name).alias(name) for name in ("readings", "meters", "fleet_kw")]
+    updated = (
+        changes.unionByName(windows, allowMissingColumns=True)
+        .groupBy(*_WINDOW)
+        .agg(*totals, newest, F.max("changed").alias("changed"))
     )
-    unchanged = fleet.read().join(changed, "window_start", "left_anti")
-    return changed.unionByName(unchanged).hint("rebalance"), still_open(sums, sums)
+    return updated.where("changed"), sums

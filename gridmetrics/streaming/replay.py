@@ -31,7 +31,7 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ()):
         spark = rows.sparkSession
         folder = Folder(spark, work_folder(spark, "replay"))
-        self._output = str(folder / "output")
+        self.output = str(folder / "output")
         self._checkpoint = str(folder / "checkpoint")
         self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").create()
@@ -60,20 +60,28 @@ class Replay:
         """Two deliveries: the readings with an event time before ``instant``, then all others."""
         return cls(with_event_time(readings), F.when(F.col("event_time") < instant, 0).otherwise(1), columns)
 
-    def run(self, start_job: Callable[..., StreamingQuery], deliveries: int | None = None, **arguments: object) -> str:
+    def run(
+        self,
+        start_job: Callable[..., StreamingQuery],
+        deliveries: int | None = None,
+        after_each: Callable[[int], None] = lambda number: None,
+        **arguments: object,
+    ) -> str:
         """Start a ``start_*`` job, feed it the next ``deliveries`` or all, stop it, and return its output folder.
 
-        Another call restarts the job from its checkpoint.
+        ``after_each`` gets a delivery's number once the job has taken it. Another call restarts the job
+        from its checkpoint.
         """
-        query = start_job(self._stream, self._output, self._checkpoint, _AT_ONCE, **arguments)
+        query = start_job(self._stream, self.output, self._checkpoint, _AT_ONCE, **arguments)
         try:
+            query.processAllAvailable()
             for number in sorted(map(int, self._waiting.partition_values("delivery")))[:deliveries]:
-                query.processAllAvailable()
                 (self._waiting / f"delivery={number}").move_to(self._inbox / str(number))
-            query.processAllAvailable()
+                query.processAllAvailable()
+                after_each(number)
         finally:
             query.stop()
-        return self._output
+        return self.output
 
 
 def _even_deliveries(readings: DataFrame, time_column: str) -> Column:

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridmetrics.session import PARQUET_SETTINGS, default_settings, is_local
-from gridmetrics.sources.folders import Folder
-from gridmetrics.sources.versioned import SnapshotTable, VersionedTable
+from gridmetrics.sources.versioned import KeyedTable, SnapshotTable, VersionedTable
 
 DEFAULT_TRIGGER = "30 seconds"
 # In place of an interval: process what has arrived, then stop.
@@ -15,6 +15,8 @@ AVAILABLE_NOW = "available-now"
 
 # From a batch and the state before it, the rows for each output table and then the next state.
 Step = Callable[[DataFrame, DataFrame], Sequence[DataFrame]]
+# From a batch and its number, the rows for each output table and then those of the state that have changed.
+KeyedStep = Callable[[DataFrame, int], Sequence[DataFrame]]
 
 _STATE_SETTINGS = {
     # State grows with the fleet, so it lives off the heap, and a batch uploads only its changes.
@@ -27,14 +29,6 @@ _STATE_SETTINGS = {
     # Merge a busy meter's rows into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# A mounted file system renames atomically and Hadoop already keeps a checksum beside each file.
-# Spark's defaults would add a second checksum file, and start several processes for every rename.
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 def append_to_parquet(rows: DataFrame, output: str, checkpoint: str, trigger: str) -> StreamingQuery:
@@ -63,35 +57,58 @@ def publish_updates(rows: DataFrame, table: VersionedTable, checkpoint: str, tri
 
 def carry_state(
     rows: DataFrame, step: Step, outputs: Sequence[VersionedTable], state: SnapshotTable, checkpoint: str, trigger: str
+) -> StreamingQuery:
+    """Like :func:`update_state`, for state that stays small enough to be written whole by every batch."""
+
+    def with_state(batch: DataFrame, number: int) -> Sequence[DataFrame]:
+        return step(batch, state.read(before=number))
+
+    return update_state(rows, with_state, outputs, state, checkpoint, trigger)
+
+
+def update_state(
+    rows: DataFrame,
+    step: KeyedStep,
+    outputs: Sequence[VersionedTable],
+    state: KeyedTable | SnapshotTable,
+    checkpoint: str,
+    trigger: str,
 ) -> StreamingQuery:
     """Run ``step`` on each batch and publish its results under the batch's number.
 
-    A batch always reads the state of the batch before it. If it is repeated after a crash, it
-    therefore computes the same results, and writes only those that are still missing. If that state
+    A step must read tables as they were before its number. If it is repeated after a crash, it
+    then computes the same results, and writes only those that are still missing. If that state
     is gone, the job stops rather than start every meter afresh.
     """
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id - 1 not in state.versions():
+        if batch_id > 0 and not state.has_version(batch_id - 1):
             raise FileNotFoundError(f"the state after batch {batch_id - 1} is missing; it belongs with {checkpoint}")
-        results = step(batch, state.read(before=batch_id))
-        for table, result in zip([*outputs, state], results, strict=True):
+        for table, result in zip([*outputs, state], step(batch, batch_id), strict=True):
             table.publish(result, batch_id)
 
     return for_each_batch(rows, advance, checkpoint, trigger)
 
 
+def newest_time(rows: DataFrame, column: str = "newest") -> Column:
+    """The greatest time in a column as a constant, which filters can take down to the scan; null without rows."""
+    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(column))).first()[0]).cast("long"))
+
+
+def one_row(batch: DataFrame, **values: Column) -> DataFrame:
+    """A table of these constants, in the batch's session."""
+    return batch.sparkSession.range(1, numPartitions=1).withColumns(values).drop("id")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     # A query copies the session's settings as it starts.
-    with default_settings(spark, _stream_settings(spark, checkpoint)):
+    with default_settings(spark, _stream_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = _STATE_SETTINGS | PARQUET_SETTINGS
-    if Folder(spark, checkpoint).is_mounted:
-        settings |= _MOUNTED_CHECKPOINT_SETTINGS
     if is_local(spark):
         # A checkpoint keeps its first run's number of state stores for good.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -4,8 +4,9 @@ import pytest
 
 from gridmetrics.cli import main
 from gridmetrics.maintenance.landing import Archive
-from gridmetrics.maintenance.window_table import append_windows, compacted_table, full_window_table
+from gridmetrics.maintenance.window_table import append_windows
 from gridmetrics.sources.landing import read_landing
+from gridmetrics.sources.window_folder import maintained_days, read_windows
 from gridmetrics.streaming.alerts import read_overcurrent_alarms
 from tests.builders import at, reading, readings, sites
 from tests.compare import tuples
@@ -28,14 +29,16 @@ def test_from_device_samples_to_a_panel(spark, run, tmp_path, small_tables):
         run(*export)
     run(*export, "--from-zero")
     run("watch ~/landing ~/windows --checkpoint ~/checkpoint --trigger available-now")
-    assert "meter_windows, raw_readings" in run("reset-tables ~/landing ~/windows --namespace from_the_shell")
+    script = run("reset-tables ~/landing ~/windows --namespace from_the_shell")
+    assert "meter_windows, raw_readings" in script
+    assert "CREATE TABLE `from_the_shell`.`raw_readings`" in script
     run("panel ~/windows avg_voltage --since 2025-08-30T00:30 --until 2025-08-30T12:40+12:00 --output ~/panel")
     run("archive ~/landing ~/archive")
-    run("compact-windows ~/windows ~/compacted --today 2025-08-31")
+    run("compact-windows ~/windows --today 2025-08-31")
 
     assert tuples(spark.read.parquet(f"{tmp_path}/panel").select("time").distinct()) == [(at(30),), (at(35),)]
     assert Archive(spark, f"{tmp_path}/archive").read().count() == read_landing(spark, f"{tmp_path}/landing").count()
-    compacted = compacted_table(spark, f"{tmp_path}/compacted").read()
+    compacted = maintained_days(spark, f"{tmp_path}/windows").read()
     assert compacted.count() == spark.read.parquet(f"{tmp_path}/windows").count()
 
 
@@ -64,8 +67,8 @@ def test_reactive_power_is_backfilled(spark, run, tmp_path):
     rows = readings(spark, [reading(0, reactive_pow=10.0), reading(1, reactive_pow=30.0)])
     rows.write.parquet(f"{tmp_path}/meter_readings.parquet")
     append_windows(rows, f"{tmp_path}/windows")
-    run("backfill-reactive ~ ~/windows ~/out")
-    assert tuples(full_window_table(spark, f"{tmp_path}/out").read(), "avg_reactive_power") == [(20.0,)]
+    run("backfill-reactive ~ ~/windows")
+    assert tuples(read_windows(spark, f"{tmp_path}/windows"), "avg_reactive_power") == [(20.0,)]
 
 
 def test_a_plan_takes_settings(spark, run, tmp_path, small_tables):

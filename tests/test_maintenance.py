@@ -3,13 +3,19 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridmetrics.analytics.panels import panel
 from gridmetrics.analytics.windows import window_averages
 from gridmetrics.maintenance import feed, window_table
 from gridmetrics.maintenance.landing import Archive, validate_uploads
+from gridmetrics.plans import samples
+from gridmetrics.plans.workspace import new_namespace
 from gridmetrics.schemas import WINDOW_METRICS
+from gridmetrics.sources.catalog import WINDOW_TABLE
 from gridmetrics.sources.landing import read_landing
 from gridmetrics.sources.tables import TABLE_SCHEMAS, Tables
+from gridmetrics.sources.window_folder import maintained_days, read_windows
 from tests.awkward import HEADER
 from tests.builders import at, frame, land, reading, readings
 from tests.compare import assert_same_frames, tuples
@@ -84,25 +90,73 @@ def test_the_archive_takes_each_file_once_and_keeps_undated_rows(spark, tmp_path
     assert len(list(tmp_path.glob("archive/version=*/event_date=*"))) == 3
 
 
+def test_an_export_keeps_files_at_120_rows_unless_told_otherwise(spark, medium_tables):
+    exported = samples.samples_to_landing_files(spark, medium_tables)
+    assert exported.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 120
+
+
 def test_a_second_backfill_changes_nothing(spark, tmp_path, awkward_tables):
-    rows, table = Tables(spark, awkward_tables).readings, window_table.full_window_table(spark, str(tmp_path))
-    window_table.backfill_reactive_power(window_averages(rows), rows, table)
-    window_table.backfill_reactive_power(table.read(), rows, table)
-    assert_same_frames(table.read(), window_averages(rows, metrics=WINDOW_METRICS))
+    rows, table = Tables(spark, awkward_tables).readings, window_table.WindowTable(spark, str(tmp_path))
+    window_table.append_windows(rows, str(tmp_path))
+    table.backfill_reactive_power(rows)
+    table.backfill_reactive_power(rows)
+    assert_same_frames(read_windows(spark, str(tmp_path)), window_averages(rows, metrics=WINDOW_METRICS))
 
 
 def test_compaction_leaves_one_file_per_small_day_and_can_be_repeated(spark, tmp_path):
-    appended, table = str(tmp_path / "appended"), window_table.compacted_table(spark, str(tmp_path / "compacted"))
+    folder, table = str(tmp_path), window_table.WindowTable(spark, str(tmp_path))
     for minute in (0, 5, 10):
-        window_table.append_windows(readings(spark, [reading(day * DAY + minute) for day in range(3)]), appended)
-    windows, today = window_table.read_windows(spark, appended), at(2 * DAY).date()
+        window_table.append_windows(readings(spark, [reading(day * DAY + minute) for day in range(3)]), folder)
+    windows, today = read_windows(spark, folder), at(2 * DAY).date()
+
+    table.compact(today, timedelta(days=1))
+    first = read_windows(spark, folder)
+    table.compact(today, timedelta(days=1))
+
+    assert (windows.count(), first.count(), len(maintained_days(spark, folder).read().inputFiles())) == (9, 6, 2)
+    assert_same_frames(read_windows(spark, folder), first)
+    table.compact(today, timedelta(days=0))
+    assert read_windows(spark, folder).count() == 3
+
+
+def test_panels_and_the_table_name_show_each_window_once_through_all_upkeep(spark, tmp_path):
+    folder, namespace = str(tmp_path), new_namespace(spark)
+    table = window_table.WindowTable(spark, folder)
+    in_time = [reading(0), reading(30, meter_id=None)]
+    late = [reading(1, voltage=240.0, reactive_pow=300.0, landed_at=at(DAY)), reading(10, landed_at=at(DAY))]
+    everything = readings(spark, in_time + late)
+
+    def shown(metric):
+        direct = tuples(panel(read_windows(spark, folder), metric))
+        assert tuples(panel(namespace.register_windows(folder), metric)) == direct
+        return [value for _, _, value in direct]
+
+    window_table.append_windows(readings(spark, in_time), folder)
+    assert shown("avg_voltage") == [230.0, 230.0]
+    table.compact()
+    assert shown("avg_reactive_power") == [None, None]
+    for _ in range(2):
+        table.repair(everything)
+        assert shown("avg_voltage") == [235.0, 230.0, 230.0]
+        table.backfill_reactive_power(everything)
+        table.compact()
+        assert shown("avg_reactive_power") == [200.0, 100.0, 100.0]
+
+    window_table.append_windows(readings(spark, [reading(60)]), folder)
+    expected = [(at(0), 1), (at(10), 1), (at(30), 0), (at(60), 0)]
+    assert tuples(namespace.table(WINDOW_TABLE), "window_start", "late_readings") == expected
+
+    spark.sql(f"DROP VIEW {namespace.name}.{WINDOW_TABLE}")
+    for part in ("appended", "maintained"):
+        spark.sql(f"DROP TABLE {namespace.name}.{WINDOW_TABLE}_{part}")
+    for statement in 2 * namespace.script().split(";\n")[:-1]:
+        spark.sql(statement)
+    assert tuples(spark.table(f"{namespace.name}.{WINDOW_TABLE}"), "window_start", "late_readings") == expected
 
-    window_table.compact_windows(windows, table, today, timedelta(days=1))
-    first = table.read()
-    window_table.compact_windows(first, table, today, timedelta(days=1))
 
-    assert (windows.count(), first.count(), len(first.inputFiles())) == (9, 6, 2)
-    assert_same_frames(table.read(), first)
+def test_a_panel_can_show_local_time(spark):
+    windows = window_averages(readings(spark, [reading(65)]))
+    assert tuples(panel(windows, "avg_voltage", zone="+12:00")) == [(at(65), "A", 230.0, "2025-08-30 13:05:00")]
 
 
 def test_a_late_reading_rewrites_only_the_day_of_its_window(spark, tmp_path):
@@ -116,4 +170,6 @@ def test_a_late_reading_rewrites_only_the_day_of_its_window(spark, tmp_path):
     assert table.merge_deliveries(rows) == []
 
     assert tuples(table.read(), "window_start", "deliveries", "avg_voltage") == [(at(0), 1, 230.0), (at(DAY), 2, 235.0)]
-    assert ["day=2025-08-30" in file for file in files_before & set(table.read().inputFiles())] == [True]
+    assert ["window_date=2025-08-30" in file for file in files_before & set(table.read().inputFiles())] == [True]
+    for windows in (read_windows(spark, str(tmp_path)), new_namespace(spark).register_windows(str(tmp_path))):
+        assert tuples(panel(windows, "avg_voltage")) == [(at(0), "A", 230.0), (at(DAY), "A", 235.0)]

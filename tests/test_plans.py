@@ -17,12 +17,14 @@ PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
 WITH_LOOKUPS = [
     "coincident_peak_shares",
+    "gateway_clock_repair",
     "grid_trace_sources",
     "landing_overwrite_losses",
     "reading_outlier_scores",
     "reading_quality_daily",
     "resent_file_detection",
     "rolling_power_anomalies",
+    "sag_source_location",
     "stream_confirmed_sags",
     "stream_overcurrent_alarms",
     "stream_transformer_load",
@@ -51,7 +53,9 @@ ORDERED_STREAMS = [
     "stream_live_fleet_load",
     "stream_overcurrent_alarms",
     "stream_silence_alerts",
+    "stream_transformer_load",
 ]
+WITHOUT_INPUT = {"approx_active_meters": [{"grain": "all", "period_start": None, "readings": 0, "meters": 0}]}
 
 
 class Scenario(NamedTuple):
@@ -99,7 +103,7 @@ def test_a_plan_matches_its_statement(request, results, scenario, name):
     if statement := sql_of(PLANS[name]):
         assert_same_rows(result, run_sql(statement, request.getfixturevalue(tables)))
     else:
-        assert result.num_rows == 0
+        assert result.to_pylist() == WITHOUT_INPUT.get(name, [])
     if tables in ("awkward_tables", "crowded_tables"):
         assert result.num_rows > 0, "the made-up tables should give every plan something to find"
 

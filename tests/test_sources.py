@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 from gridmetrics.plans.workspace import new_namespace
 from gridmetrics.schemas import FIELDS
 from gridmetrics.sources.catalog import RAW_TABLE, WINDOW_TABLE
-from gridmetrics.sources.landing import ROWS_PER_FILE, export_readings, read_landing, rows_per_file_for
+from gridmetrics.sources.landing import export_readings, read_landing
 from gridmetrics.sources.tables import read_counters
 from gridmetrics.sources.uploads import RestoredLanding
-from gridmetrics.sources.versioned import AppendTable, DailyTable, SnapshotTable
+from gridmetrics.sources.versioned import AppendTable, DailyTable, KeyedTable, SnapshotTable
 from tests.awkward import HEADER
 from tests.builders import at, frame, land, reading, readings
 from tests.compare import assert_same_frames, tuples
@@ -34,7 +34,7 @@ def test_fields_bind_by_position_and_a_bad_one_spares_the_rest(spark, tmp_path):
 
 
 def test_exported_files_are_bounded_headed_and_read_back_equal(spark, tmp_path):
-    labels = [None, " padded ", 'a,"b"\\', "#7", "\U0001f50c", "NaN", "meter_id"]
+    labels = [None, " padded ", 'a,"b"\\', "#7", "\U0001f50c", "NaN", "meter_id", "a\njunk", "b\r", "\ufdd0n"]
     values = [None, math.nan, math.inf, -math.inf, 6.8e-05, 0.1 + 0.2, 1e300]
     rows = readings(spark, [reading(0, meter_id=label, voltage=value) for label in labels for value in values])
 
@@ -52,8 +52,18 @@ def test_exports_add_to_a_folder(spark, tmp_path):
     assert read_landing(spark, str(tmp_path)).count() == 2
 
 
-def test_only_large_exports_get_larger_files(spark):
-    assert rows_per_file_for(spark.range(1000)) == ROWS_PER_FILE < rows_per_file_for(spark.range(10**6))
+def test_only_decimal_numbers_are_numbers_and_only_lf_ends_a_line(spark, tmp_path):
+    lines = [HEADER, "a,t,230d,5f,0x1p3, 1e2 ,-Infinity", "b\rc,t,1", "short", "d,"]
+    lines += ['e,t,1,2,3,4,5,6,"7"', "f,t,,,,,,,8", ""]
+    (tmp_path / "odd.csv").write_bytes("\r\n".join(lines).encode())
+    assert tuples(read_landing(spark, str(tmp_path))) == [
+        ("a", "t", None, None, None, 100.0, -math.inf, None, None),
+        ("b\rc", "t", 1.0, *[None] * 6),
+        ("d", *[None] * 8),
+        ("e", "t", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0),
+        ("f", "t", *[None] * 6, 8.0),
+        ("short", *[None] * 8),
+    ]
 
 
 def test_uploads_keep_their_bytes_and_cannot_leave_the_folder(spark):
@@ -138,3 +148,28 @@ def test_a_daily_version_replaces_only_its_days(spark, tmp_path):
     table.publish(frame(spark, [(at(1440), 2)], layout))
     assert tuples(table.read()) == [(at(0), 1), (at(1440), 2)]
     assert tuples(table.read([at(0).date(), date(2000, 1, 1)])) == [(at(0), 1)]
+
+
+def test_appended_versions_are_folded_and_still_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "FOLD_EVERY", 3)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for number in range(7):
+        table.publish(spark.range(number, number + 1))
+    reopened = AppendTable(spark, str(tmp_path), "id bigint")
+    assert tuples(reopened.read()) == [(number,) for number in range(7)]
+    assert tuples(reopened.read(before=2)) == [(0,), (1,)]
+    assert {Path(file).parent.name for file in reopened.read().inputFiles()} == {"folded=2", "folded=5", "version=6"}
+    assert reopened.versions() == [3, 4, 5, 6]
+
+
+def test_a_keyed_version_replaces_only_its_keys_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLD_EVERY", 2)
+    layout = "key string, value int"
+    table = KeyedTable(spark, str(tmp_path), layout, ["key"], retain=lambda rows: rows.where("key != 'expired'"))
+    table.publish(frame(spark, [("idle", 0), ("expired", 0), ("busy", 0), ("busy", -1)], layout))
+    for value in range(1, 7):
+        table.publish(frame(spark, [("busy", value)], layout))
+    assert tuples(table.read()) == [("busy", 6), ("idle", 0)]
+    assert tuples(table.read(before=5)) == [("busy", 4), ("idle", 0)]
+    assert tuples(table.read(among=frame(spark, [("idle",), ("new",)], "key string"))) == [("idle", 0)]
+    assert sorted(folder.name for folder in tmp_path.glob("folded=*")) == ["folded=3", "folded=5"]

@@ -4,10 +4,11 @@ import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gridmetrics.sources.tables import TABLE_SCHEMAS
-from gridmetrics.sources.versioned import SnapshotTable
-from gridmetrics.streaming import alerts, intake, live, windows
+from gridmetrics.sources.versioned import KeyedTable
+from gridmetrics.streaming import alerts, intake, live, loads
 from gridmetrics.streaming.runner import AVAILABLE_NOW
 from tests.builders import at, reading, readings, sites
 from tests.compare import tuples
@@ -25,14 +26,14 @@ class Feed:
         """Run a batch, lose the record that it finished, and run again."""
         readings(self._spark, rows, self._delivered).write.parquet(str(self._root / "inbox"), mode="append")
         self._delivered += len(rows)
-        self._catch_up()
+        self.catch_up()
         commits = self._root / "checkpoint" / "commits"
         last = max(int(record.name) for record in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
-        self._catch_up()
+        self.catch_up()
 
-    def _catch_up(self):
+    def catch_up(self):
         stream = self._spark.readStream.schema(TABLE_SCHEMAS["meter_readings"]).parquet(str(self._root / "inbox"))
         checkpoint = str(self._root / "checkpoint")
         self._start_job(stream, self.output, checkpoint, AVAILABLE_NOW, **self._arguments).awaitTermination()
@@ -53,7 +54,7 @@ def test_a_crash_between_output_and_state_loses_and_repeats_nothing(spark, tmp_p
 
     feed = Feed(spark, tmp_path, live.start_energy_counters)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(SnapshotTable, "publish", crash)
+        patch.setattr(KeyedTable, "publish", crash)
         feed.deliver(reading(0, active_pow=3600.0))
     feed.deliver(reading(1, active_pow=3600.0))
     assert tuples(live.running_energy_table(spark, feed.output).read()) == [(0, "A", 0.001), (1, "A", 0.002)]
@@ -80,7 +81,7 @@ def test_fleet_load_revises_open_windows_only(spark, tmp_path):
     feed = Feed(spark, tmp_path, live.start_fleet_load)
 
     def table():
-        return tuples(live.fleet_load_table(spark, feed.output).read().drop("window_end"))
+        return tuples(live.read_fleet_load(spark, feed.output).drop("window_end"))
 
     feed.deliver(reading(0, active_pow=1000.0))
     assert table() == [(at(0), 1, 1, 1.0)]
@@ -148,7 +149,45 @@ def test_a_sag_waits_for_a_neighbour_and_is_then_forgotten(spark, tmp_path):
 
 @pytest.mark.parametrize(("pause", "sizes"), [(20, [(2,)]), (20.001, [(1,), (1,)])])
 def test_a_session_survives_a_pause_of_exactly_its_limit(spark, tmp_path, pause, sizes):
-    feed = Feed(spark, tmp_path, windows.start_high_load_sessions)
+    feed = Feed(spark, tmp_path, loads.start_high_load_sessions)
     feed.deliver(reading(0, active_pow=3000.0))
     feed.deliver(reading(pause, active_pow=5000.0), reading(100, active_pow=3000.0))
-    assert tuples(spark.read.parquet(feed.output), "readings") == sizes
+    assert tuples(loads.session_table(spark, feed.output).read(), "readings") == sizes
+
+
+def test_a_session_closes_on_the_very_microsecond(spark, tmp_path):
+    feed = Feed(spark, tmp_path, loads.start_high_load_sessions)
+
+    def heavy(meter, time):
+        return reading(0, meter_id=meter, ts=f"2025-08-30T{time}Z", active_pow=4000.0)
+
+    feed.deliver(heavy("A", "00:00:00.123456"), heavy("open", "00:00:00.123457"))
+    feed.deliver(heavy("B", "00:25:00.123456"))
+    assert tuples(loads.session_table(spark, feed.output).read(), "meter_id", "peak_power") == [("A", 4000.0)]
+
+
+def test_a_reading_passes_unchanged_whatever_its_time_or_sign(spark, tmp_path):
+    feed = Feed(spark, tmp_path, intake.start_drop_resent)
+    feed.deliver(reading(0, ts="1970-01-01T00:00:00Z", active_pow=-0.0))
+    passed = intake.distinct_readings_table(spark, feed.output).read()
+    assert str(tuples(passed, "ts", "active_pow")) == "[('1970-01-01T00:00:00Z', -0.0)]"
+
+
+@pytest.mark.parametrize(
+    ("start_job", "state"),
+    [
+        (live.start_energy_counters, "counters"),
+        (live.start_latest_state, "."),
+        (live.start_fleet_load, "open_windows"),
+        (alerts.start_silence_alerts, "last_heard"),
+    ],
+)
+def test_a_batch_of_one_meter_writes_one_row_of_a_large_fleets_state(spark, tmp_path, start_job, state):
+    meter = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+    fleet = readings(spark, [reading(0)]).withColumn("meter_id", meter)
+    fleet.withColumn("reading_id", -F.col("meter_id").cast("long")).write.parquet(str(tmp_path / "inbox"))
+    feed = Feed(spark, tmp_path, start_job)
+    feed.catch_up()
+    feed.deliver(reading(1, meter_id="7"))
+    written = [spark.read.parquet(f"{feed.output}/{state}/version={number}").count() for number in (0, 1)]
+    assert written == [100_000, 1]
