@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridmetrics.llm import queries
+from gridmetrics.llm.__main__ import main
 from tests.compare import assert_same_rows, to_arrow, tuples
 from tests.llm import brute_force
 
@@ -48,3 +49,10 @@ def test_both_classes_are_recognised_among_held_out_labels(spark, large_tables,
     right = unseen.predicted == unseen[label]
     assert right.mean() >= 0.97
     assert right.groupby(unseen[label]).mean().min() >= 0.85
+
+
+def test_the_command_line_stores_a_mix_that_keeps_the_corpus_size(spark, medium_tables, tmp_path):
+    main(["source_mix", medium_tables, f"{tmp_path}/mix"])
+    mix = pq.read_table(tmp_path / "mix").to_pandas()
+    assert mix.groupby("source").target.first().sum() == pytest.approx(mix["size"].sum())
+    assert mix.taken.sum() == pytest.approx(mix["size"].sum(), rel=0.02)
