@@ -5,6 +5,8 @@ return the columns that they were given, whatever their names. Every stage takes
 texts whole, carries nulls in other columns along, and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from gridmetrics.llm.labelled import held_out
 from gridmetrics.llm.piece_model import load_model
 from gridmetrics.llm.queries import SOURCE_WEIGHTS
 from gridmetrics.llm.staging import Staged
+from gridmetrics.session import build_session, write_parquet
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and store its tokens."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    write_parquet(run(build_session("corpus pipeline"), options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()
