@@ -15,7 +15,7 @@ from gridmetrics.llm.piece_model import PieceModel
 from gridmetrics.llm.viterbi import Viterbi
 
 # Each distinct word of a chunk is segmented once, so larger chunks save work at the price of memory.
-_CHUNK_BYTES = 4 * 1024 * 1024
+_CHUNK_BYTES = 2 * 1024 * 1024
 _CHUNK_IDS = 1 << 20
 
 

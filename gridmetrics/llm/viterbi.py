@@ -10,11 +10,21 @@ alone leaves exactly those two. A sequence is the BPE encoding of its text preci
 that test, so the one path that remains has the ids which the model was trained with.
 """
 
+from collections import deque
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
+
 import numpy as np
 
+from gridmetrics.llm.batches import offsets_of
 from gridmetrics.llm.piece_model import KEY_BASE, MergeHistory, PieceModel
 
 _MEMO_BITS = 20
+# A step costs the same for one word as for dozens. So the few longest, if they are this long, are walked alone.
+_LONE_WORDS = 32
+_LONE_LENGTH = 256
+_BLOCK_CHARACTERS = 1 << 14
 
 
 class Viterbi:
@@ -28,7 +38,10 @@ class Viterbi:
         """For each code point of the words, the id of the piece that ends with it, or -1."""
         order = np.argsort(-np.diff(offsets), kind="stable")
         starts, ends = offsets[order], offsets[order + 1]
-        backpointers = self._forward(points.astype(np.uint64) + 1, starts, ends - starts)
+        symbols, lone = points.astype(np.uint64) + 1, np.count_nonzero((ends - starts)[:_LONE_WORDS] > _LONE_LENGTH)
+        backpointers = self._forward(symbols, starts[lone:], (ends - starts)[lone:])
+        for start, end in zip(starts[:lone], ends[:lone]):
+            backpointers[start:end] = np.fromiter(self._forward_alone(symbols[start:end]), np.int32)
 
         pieces, cursor = np.full(len(points), -1, np.int32), ends - 1
         while len(cursor):
@@ -47,10 +60,7 @@ class Viterbi:
         for position, active in enumerate(unfinished):
             everyone, here, alive = np.arange(active), starts[:active] + position, words < active
             words, parents = np.concatenate([words[alive], everyone]), np.concatenate([places[alive], 0 * everyone])
-            hashes = model.keys[parents] * np.uint64(KEY_BASE) + symbols[here][words]
-            places = model.keys.searchsorted(hashes, "right") - 1
-            # With the parent right and the hash equal, the last character is too, so a match is never by chance.
-            found = (model.keys[places] == hashes) & (model.parents[places] == parents)
+            places, found = self._probe(parents, symbols[here][words])
             words, places = words[found], places[found]
 
             pieces = model.ids[places]
@@ -72,6 +82,42 @@ class Viterbi:
             best[here], backpointers[here] = lattice.ravel()[winners], choices.ravel()[winners]
         return backpointers
 
+    def _probe(self, parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Extend substrings by a character each: the place of their keys, and whether they still begin a piece."""
+        model = self._model
+        hashes = model.keys[parents] * np.uint64(KEY_BASE) + symbols
+        places = model.keys.searchsorted(hashes, "right") - 1
+        # With the parent right and the hash equal, the last character is too, so a match is never by chance.
+        return places, (model.keys[places] == hashes) & (model.parents[places] == parents)
+
+    def _forward_alone(self, symbols: np.ndarray) -> Iterator[int]:
+        """The same backpointers for a single word, whose substrings are probed a block at a time."""
+        scores, lengths, rule = self._model.scores.tolist(), self._model.lengths.tolist(), self._neighbours
+        paths = deque([(0.0, None)], max(lengths))
+        for first in range(0, len(symbols), _BLOCK_CHARACTERS):
+            lead = min(first, paths.maxlen - 1)
+            for candidates in self._pieces_ending(symbols[first - lead : first + _BLOCK_CHARACTERS])[lead:]:
+                best = -np.inf, candidates[-1]
+                for piece in candidates:
+                    total, last = paths[-lengths[piece]]
+                    if total + scores[piece] > best[0] and (not rule or last is None or rule.allows_one(last, piece)):
+                        best = total + scores[piece], piece
+                paths.append(best)
+                yield best[1]
+
+    def _pieces_ending(self, symbols: np.ndarray) -> list[list[int]]:
+        """For each character, the pieces that end with it, longest first."""
+        table = np.full((len(symbols), self._model.lengths.max()), -1)
+        ends, places = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
+        for size in range(1, table.shape[1] + 1):
+            places, found = self._probe(places, symbols[ends])
+            table[ends[found], -size] = self._model.ids[places[found]]
+            onward = found & (ends + 1 < len(symbols))
+            ends, places = ends[onward] + 1, places[onward]
+        table[table[:, -1] < 0, -1] = self._model.unknown_id
+        pieces = table[table >= 0].tolist()
+        return [pieces[start:end] for start, end in pairwise(offsets_of((table >= 0).sum(axis=1)).tolist())]
+
 
 class _NeighbourRule:
     """Tells which pieces byte-pair encoding can leave side by side, and remembers a bounded number of answers."""
@@ -81,6 +127,7 @@ class _NeighbourRule:
         self._vocabulary = len(merges.score)
         # Each entry is twice a pair's number plus its answer.
         self._memo = np.full(1 << _MEMO_BITS, -1)
+        self.allows_one = lru_cache(1 << 16)(lambda left, right: self.allows(np.array([left]), np.array([right]))[0])
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each ``right`` may follow its ``left``."""

@@ -29,7 +29,8 @@ def spec():
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, model, spec):
     chance = random.Random(10)
     jumbles = ["".join(chance.choices("   \n\taeéthn=-*梦😀ла.1", k=chance.randrange(50))) for _ in range(1500)]
-    long = [prose(chance, 200_000), "=" * 3000, prose(chance, 500).replace(" ", "")]
+    long = [prose(chance, 200_000), "a" * 100_001, "".join(chance.choices("acgt", k=40_000))]
+    long.append(" ".join("=" * length for length in range(250, 300)))
     rows = [*enumerate([*jumbles, *(" " * count + "a" for count in range(40)), "<s><unk><0x41>", *long]), *odd_rows()]
     library = SentencePieceProcessor(model_proto=spec.SerializeToString())
 
@@ -49,6 +50,7 @@ def test_a_unigram_model_gives_the_path_with_the_best_score(spark, spec, tmp_pat
         piece.score = -chance.randint(16, 200) / 16
     (tmp_path / "unigram.model").write_bytes(spec.SerializeToString())
     texts = [f"{prose(chance, 6)} understanding  internationalisation😀" for _ in range(200)]
+    texts.append("".join(chance.choices("acgt", k=2000)))
     encoded = encode(documents(spark, list(enumerate(texts))), load_model(tmp_path / "unigram.model"))
     library = SentencePieceProcessor(model_proto=spec.SerializeToString())
     assert [ids for _, ids in sorted(encoded.collect())] == library.encode(texts)
