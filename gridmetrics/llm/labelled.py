@@ -19,7 +19,7 @@ class Sample(NamedTuple):
     ``weights`` give the two classes the proportions that they have among all labels, and average 1.
     """
 
-    texts: pa.Array
+    texts: list[bytes]
     labels: np.ndarray
     weights: np.ndarray
 
@@ -54,14 +54,15 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class:
             room[value] -= size
             chosen.append(draw)
     fitting = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    table = drawn.rows.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
+    table = drawn.rows.join(F.broadcast(fitting), "draw").toArrow()
     known.discard()
     drawn.discard()
 
-    values = table["label"].to_numpy().astype(np.int64)
+    order = np.argsort(table["draw"].to_numpy())
+    values = table["label"].to_numpy().astype(np.int64)[order]
     population = np.array([known.count - known.totals["positives"], known.totals["positives"]])
     weights = population[values] / np.bincount(values)[values] * len(values) / max(known.count, 1)
-    return Sample(table["text"].combine_chunks(), values, weights)
+    return Sample([table["text"][row].as_py() for row in order], values, weights)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def fit_quality(
 
 def fit_to_sample(sample: Sample, dictionary_bytes: int = DICTIONARY_BYTES) -> QualityModel:
     """The model for a sample that is already drawn."""
-    texts = sample.texts.to_pylist()
+    texts = sample.texts
     calibrating = np.zeros(len(texts), bool)
     for value in (0, 1):
         calibrating[np.flatnonzero(sample.labels == value)[1::_CALIBRATION_SHARE]] = True

@@ -11,6 +11,7 @@ words show. That absorbs wrong labels and unknown insults, which would otherwise
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ _SPARSITY = 0.02
 _STEPS = 200
 _LEARNING_RATE = 0.4
 _CHUNK_BYTES = 1 << 17
+_SAMPLE_BATCH_ROWS = 512
 _FILTER_BITS = 20
 
 _SCORES = "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
@@ -143,7 +145,8 @@ def _score(batches: Batches, model: ToxicityModel, threshold: float) -> Iterator
 
 def _split_sample(sample: Sample) -> Iterator[tuple[int, Sentences]]:
     splitter, first_row = SentenceSplitter(), 0
-    for chunk in text_chunks([pa.record_batch({"text": sample.texts})], _CHUNK_BYTES):
+    batches = (pa.record_batch({"text": texts}) for texts in batched(sample.texts, _SAMPLE_BATCH_ROWS))
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         yield first_row, splitter.split(chunk["text"])
         first_row += chunk.num_rows
 

@@ -26,7 +26,7 @@ def test_a_sample_is_bounded_whole_and_weighted_back_to_the_population(spark):
     docs, labels = labelled(spark, texts, [int(number < 20) for number in range(200)])
     sample = draw_sample(docs.union(docs), labels, "label", rows_per_class=30, bytes_per_class=250)
     assert np.bincount(sample.labels).tolist() == [25, 19]
-    assert [int(int(text) < 20) for text in sample.texts.to_pylist()] == sample.labels.tolist()
+    assert [int(int(text) < 20) for text in sample.texts] == sample.labels.tolist()
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)
 
 
