@@ -14,7 +14,8 @@ _SALTS_PER_TASK = 4
 _SAMPLE_STRIDE = 16
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+# What a row takes in a broadcast hash table, beside its columns.
+_ROW_OVERHEAD_BYTES = 80
 
 
 def salted_join(
