@@ -70,24 +70,30 @@ def _closing_times(rows: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
     """Per ``window_end``, ``closed_<delay>``: when the first row landed that closes it under that delay.
 
     Window ends and delays are whole minutes, so one row per minute of event time decides all of
-    this. That calendar, which does not grow with the fleet, is all that gets sorted.
+    this. Each day of that calendar is sorted by itself, and takes what later days add from one row per day.
     """
     minutes = rows.groupBy(bucket_start("event_time", MINUTE).alias("at")).agg(F.min("landed_at").alias("landed_at"))
-    arrival = F.struct("at", "landed_at")
-    window_end = F.struct(bucket_end("at", WINDOW_WIDTH).alias("at"), F.lit(None).cast("timestamp").alias("landed_at"))
-    newest_first = Window.orderBy(F.unix_micros("at").desc())
-    closed = {
-        f"closed_{delay}": F.min("landed_at").over(
-            newest_first.rangeBetween(Window.unboundedPreceding, -micros(delay * MINUTE))
+    # Beside its own row, each minute asks when the first row landed that lies a delay past its window's end.
+    delay, window_end = F.col("delay"), bucket_end("at", WINDOW_WIDTH)
+    closing = F.timestamp_micros(F.unix_micros(window_end) + delay.cast("long") * micros(MINUTE))
+    calendar = materialize(
+        minutes.withColumn("delay", F.explode(F.lit([None, *delay_minutes])))
+        .select(
+            window_end.alias("window_end"),
+            delay,
+            F.coalesce(closing, "at").alias("at"),
+            F.when(delay.isNull(), F.col("landed_at")).alias("landed_at"),
         )
-        for delay in delay_minutes
-    }
+        .withColumn("day", F.to_date("at"))
+    )
+    later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = calendar.groupBy("day").agg(F.min(F.min("landed_at")).over(later_days).alias("on_later_days"))
+    rest_of_day = Window.partitionBy("day").orderBy(F.desc("at"))
     return (
-        minutes.select(F.inline(F.array(arrival, window_end)))
-        .withColumns(closed)
-        .where(F.col("landed_at").isNull())
-        .select(F.col("at").alias("window_end"), *closed)
-        .distinct()
+        calendar.join(days, "day")
+        .withColumn("closed", F.least(F.min("landed_at").over(rest_of_day), "on_later_days"))
+        .groupBy("window_end")
+        .agg(*(F.min(F.when(delay == each, F.col("closed"))).alias(f"closed_{each}") for each in delay_minutes))
     )
 
 

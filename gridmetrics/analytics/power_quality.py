@@ -14,8 +14,10 @@ from gridmetrics.functions.electrical import (
     is_plausible,
 )
 from gridmetrics.functions.numeric import finite
-from gridmetrics.functions.times import HOUR, MINUTE, bucket_start, interval_text, micros, micros_between
+from gridmetrics.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between, shift
 from gridmetrics.operators.ranks import at_percent, ranked_values
+from gridmetrics.operators.series import Series
+from gridmetrics.session import materialize
 
 # A mean must pass a limit by this many volts, so that the order of summation cannot decide.
 _MEAN_TOLERANCE = 1e-9
@@ -86,24 +88,23 @@ def frequency_events(readings: DataFrame) -> DataFrame:
     """Runs of adjacent minutes whose median frequency over all meters is too low or too high."""
     rows = timed(readings.where(is_plausible("frequency"))).withColumn("minute", bucket_start("event_time", MINUTE))
     median, kind = F.col("median"), F.col("kind")
-    abnormal_minutes = (
+    abnormal_minutes = materialize(
         ranked_values(rows, ["minute"], "frequency")
         .groupBy("minute")
         .agg(F.sum("occurrences").alias("readings"), at_percent("frequency", 50).alias("median"))
         .withColumn("kind", F.when(median < UNDER_FREQUENCY, "under").when(median > OVER_FREQUENCY, "over"))
         .where(kind.isNotNull())
     )
-    return (
-        abnormal_minutes.groupBy(kind, F.session_window("minute", interval_text(MINUTE)).alias("event"))
-        .agg(F.sum("readings").alias("readings"), F.min(median).alias("lowest"), F.max(median).alias("highest"))
-        .select(
-            F.col("event.start").alias("started_at"),
-            F.col("event.end").alias("ended_at"),
-            kind,
-            "readings",
-            F.when(kind == "under", F.col("lowest")).otherwise(F.col("highest")).alias("worst_frequency"),
-        )
+    events = Series(abnormal_minutes, ["kind"], ["minute"]).runs(
+        compare=["minute"],
+        breaks=F.col("minute") > shift("previous_minute", MINUTE),
+        least={"lowest": median},
+        greatest={"highest": median, "ended_at": shift("minute", MINUTE)},
+        sums=["readings"],
+        keep=F.lit(True),
     )
+    worst = F.when(kind == "under", F.col("lowest")).otherwise(F.col("highest")).alias("worst_frequency")
+    return events.select(F.col("run_id").alias("started_at"), "ended_at", kind, "readings", worst)
 
 
 def supply_impedance(readings: DataFrame, min_readings: int = 30, min_current_span: float = 0.1) -> DataFrame:

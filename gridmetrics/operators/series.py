@@ -175,14 +175,15 @@ class Series:
         least: Mapping[str, Column | str],
         greatest: Mapping[str, Column | str],
         keep: Column,
+        sums: Sequence[str] = (),
     ) -> DataFrame:
         """Summarise each stretch of consecutive rows between two breaks.
 
         ``breaks`` is true for a row that starts a new run and may use ``previous_<column>`` for the
         ``compare`` columns; where it is null, as in a key's first row, a run starts as well.
 
-        The result has the keys, ``run_id`` (the last order column of the run's first row), ``rows``
-        and the named extremes, for the runs that satisfy ``keep``.
+        The result has the keys, ``run_id`` (the last order column of the run's first row), ``rows``,
+        the named extremes and the ``sums`` of those columns, for the runs that satisfy ``keep``.
         """
         first_id = F.when(F.coalesce(breaks, F.lit(True)), F.col(self._order[-1]))
         # A piece without run_id continues a run from an earlier slice; a slice's last may go on.
@@ -199,6 +200,7 @@ class Series:
                 F.count("*").alias("rows"),
                 *(F.min(value).alias(name) for name, value in least.items()),
                 *(F.max(value).alias(name) for name, value in greatest.items()),
+                *(F.sum(name).alias(name) for name in sums),
                 F.when(~F.max("_last"), F.col("run_id")).alias("_whole_run"),
             )
             .where(F.col("_whole_run").isNull() | keep)
@@ -209,7 +211,7 @@ class Series:
             pieces.withColumn("run_id", F.last("run_id", ignorenulls=True).over(_through_current(seams)))
             .groupBy(*self._keys, "_whole_run", "run_id")
             .agg(
-                F.sum("rows").alias("rows"),
+                *(F.sum(name).alias(name) for name in ("rows", *sums)),
                 *(F.min(name).alias(name) for name in least),
                 *(F.max(name).alias(name) for name in greatest),
             )

@@ -27,6 +27,10 @@ class Folder:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file is at the path."""
+        return self._files.isFile(self._path)
+
     def create(self) -> "Folder":
         """Make the folder and its parents, unless they are there."""
         if not self.exists():

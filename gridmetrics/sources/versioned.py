@@ -40,7 +40,7 @@ class VersionedTable:
 
     def has_version(self, version: int) -> bool:
         """Whether that version is stored."""
-        return self._version_folder(version).exists()
+        return not self._folder.is_file() and self._version_folder(version).exists()
 
     def next_version(self) -> int:
         """One more than the newest version. The table's writer knows that without listing the folder."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Every ``start_*`` function takes a stream of readings, an output folder, a checkpoint and a trigger,
-and returns the running query. Jobs whose state combines before the shuffle use Spark's stateful
-operators. Jobs that follow each meter's rows in order keep their state in a table instead, so that
+and returns the running query. Plain aggregates per meter use Spark's stateful operators. Jobs that
+follow each meter's rows in order, or join them to the register, keep their state in a table instead, so that
 one busy meter's share of a batch can still be split over many tasks.
 """
