@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity(), *, block
     members = _bucket_members(lines.rows)
     wanted = Staged(members.rows.select("line").distinct())
     candidates = _with_text(_join(lines.rows, wanted, "line", "semi"), occurrences)
-    roots = _components(members.rows, candidates.rows.select("line", "text"), similarity, block_lines)
+    roots = _components(lines.rows, members.rows, candidates.rows.select("line", "text"), similarity, block_lines)
 
     rooted = _with_root(candidates.rows.select("line", *_PLACE), roots)
     firsts = rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
@@ -124,7 +124,9 @@ def _with_text(lines: DataFrame, occurrences: DataFrame) -> Staged:
     return texts
 
 
-def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, block_lines: int) -> Staged:
+def _components(
+    lines: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity, block_lines: int
+) -> Staged:
     """The roots of the graph of all similar lines that share a bucket."""
     spokes = members.where(F.col("line") != F.col("hub"))
     roots = find_roots(_verified(spokes.select("hub", "line"), texts, similarity))
@@ -132,11 +134,13 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, bl
     unsettled = _unsettled(_with_root(spokes.select("bucket", "line"), roots))
     if not unsettled.count:
         return roots
-    involved = texts.join(unsettled.rows.select("line").distinct().hint("merge"), "line", "semi")
-    sketched = Staged(unsettled.rows.join(bitmaps(involved, "line", similarity.shingle_chars).hint("merge"), "line"))
-    pairs = _pairs_across_components(sketched.rows, similarity.threshold, block_lines)
+    involved = Staged(unsettled.rows.select("line").distinct())
+    sketches = bitmaps(_join(texts, involved, "line", "semi"), "line", similarity.shingle_chars)
+    buckets = _join(lines.select("line", "buckets"), involved, "line", "semi")
+    sketched = Staged(unsettled.rows.join(sketches.hint("merge"), "line").join(buckets.hint("merge"), "line"))
+    pairs = _pairs_across_components(sketched.rows, similarity, block_lines)
     final_roots = find_roots(_verified(pairs, texts, similarity).union(roots.rows))
-    for table in (roots, unsettled, sketched):
+    for table in (roots, unsettled, involved, sketched):
         table.discard()
     return final_roots
 
@@ -165,8 +169,11 @@ def _unsettled(spokes: DataFrame) -> Staged:
     return unsettled
 
 
-def _pairs_across_components(spokes: DataFrame, threshold: float, block_lines: int) -> DataFrame:
-    """The pairs of a stray and a spoke of another component in its bucket that may be similar."""
+def _pairs_across_components(spokes: DataFrame, similarity: Similarity, block_lines: int) -> DataFrame:
+    """The pairs of a stray and a spoke of another component in its bucket that may be similar.
+
+    A pair that shares several buckets is looked at only in the first of them.
+    """
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("line"), F.ceil(F.col(count) / block_lines))
@@ -177,11 +184,13 @@ def _pairs_across_components(spokes: DataFrame, threshold: float, block_lines: i
     strays = spokes.where("stray").select("*", own_block("strays").alias("down"), every_block("size").alias("across"))
     others = spokes.select("*", every_block("strays").alias("down"), own_block("size").alias("across"))
     one, other = F.col("one.line"), F.col("other.line")
+    bands = [(F.col("one.buckets")[band], F.col("other.buckets")[band]) for band in range(similarity.bands)]
+    first_shared = F.coalesce(*(F.when(own == theirs, own) for own, theirs in bands))
     return (
         strays.alias("one")
         .join(others.alias("other").hint("merge"), ["bucket", "down", "across"])
         .where((F.col("one.root") != F.col("other.root")) & (~F.col("other.stray") | (one < other)))
-        .where(may_be_similar(F.col("one.sketch"), F.col("other.sketch"), threshold))
+        .where((F.col("bucket") == first_shared) & may_be_similar("one", "other", similarity.threshold))
         .select(F.least(one, other), F.greatest(one, other))
     )
 

@@ -5,8 +5,6 @@ code while functions with lambdas are interpreted. A line shorter than a shingle
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,24 +48,24 @@ def band_keys(
 
 
 def bitmaps(lines: DataFrame, key: str, width: int) -> DataFrame:
-    """``key`` and ``sketch``: the line's number of ``shingles``, and a ``bitmap`` in which each has set a bit."""
-    shingled = _exploded(lines, width).select(
+    """``key``, the line's number of distinct ``shingles``, and the words of a bitmap in which each has set a bit."""
+    shingled = lines.select(key, F.explode(F.array_distinct(_hashes(F.col("text"), width))).alias("hash")).select(
         key,
         F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word"),
         F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
     )
-    words = (F.expr(f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L)") for word in range(_BITMAP_WORDS))
-    sketch = F.struct(F.count("*").alias("shingles"), F.array(*words).alias("bitmap"))
-    return shingled.groupBy(key).agg(sketch.alias("sketch"))
+    words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L) AS word_{word}" for word in range(_BITMAP_WORDS))
+    return shingled.groupBy(key).agg(F.count("*").alias("shingles"), *map(F.expr, words))
 
 
-def may_be_similar(one: Column, other: Column, threshold: float) -> Column:
-    """False only for sketches of lines whose similarity is certainly below the threshold (Sandes and others, 2020).
+def may_be_similar(one: str, other: str, threshold: float) -> Column:
+    """False only if the lines behind two aliases of :func:`bitmaps` are certainly less similar than the threshold.
 
-    Every bit in which the bitmaps differ stands for a shingle that only one of the lines has.
+    Every bit in which the bitmaps differ stands for a shingle that only one line has (Sandes and others, 2020).
     """
-    differing = (F.bit_count(one.bitmap[word].bitwiseXOR(other.bitmap[word])) for word in range(_BITMAP_WORDS))
-    return reduce(add, differing) <= F.ceil((one.shingles + other.shingles) * ((1 - threshold) / (1 + threshold)))
+    differing = " + ".join(f"bit_count({one}.word_{word} ^ {other}.word_{word})" for word in range(_BITMAP_WORDS))
+    allowed = (F.col(f"{one}.shingles") + F.col(f"{other}.shingles")) * ((1 - threshold) / (1 + threshold))
+    return F.expr(differing) <= F.ceil(allowed)
 
 
 def is_similar(one: Column, other: Column, width: int, threshold: float) -> Column:
