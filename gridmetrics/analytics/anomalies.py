@@ -76,14 +76,12 @@ def _with_history(instants: DataFrame, history: timedelta) -> DataFrame:
         instants.withColumn("echo", F.explode(F.lit([False, True])))
         .withColumn("time", F.when(echo, shift("event_time", history)).otherwise(F.col("event_time")))
         .withColumns({"block": bucket_start("time", history), "place": F.unix_micros("time") * 2 + echo.cast("int")})
-        .withColumns({"head": F.when(~echo, F.col("moments")), "tail": F.when(echo, F.col("moments"))})
-        .drop("moments", "time")
     )
     return (
         Series(with_echoes, ["meter_id", "block"], ["place"])
-        .with_moments(before="head", onward="tail")
+        .with_moments(before=F.when(~echo, F.col("moments")), onward=F.when(echo, F.col("moments")))
         .where(~echo)
-        .withColumn("history", F.explode(F.array(merged_moments(F.col("head"), F.col("tail")))))
+        .withColumn("history", F.explode(F.array(merged_moments(F.col("before"), F.col("onward")))))
     )
 
 

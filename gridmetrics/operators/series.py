@@ -101,28 +101,33 @@ class Series:
             .drop(_SLICE, *carried)
         )
 
-    def with_moments(self, *, before: str, onward: str) -> DataFrame:
-        """Replace two nullable columns of moments by those of a key's rows before this one, and from it on."""
-        backward = self._each_slice.orderBy(*map(F.desc, self._order))
-        later = Window.partitionBy(*self._keys).orderBy(F.desc(_SLICE))
+    def with_moments(self, *, before: Column, onward: Column) -> DataFrame:
+        """Add ``before`` and ``onward``: nullable moments, pooled over a key's rows before this one and from it on."""
+        names = ("before", "onward")
+        backward = _through_current(self._each_slice.orderBy(*map(F.desc, self._order)))
+        later = _before_current(Window.partitionBy(*self._keys).orderBy(F.desc(_SLICE)))
 
-        def pooled(rows: DataFrame, ahead: WindowSpec, behind: WindowSpec) -> DataFrame:
-            rows = _with_pooled_moments(rows, before, F.col(before), ahead)
-            return _with_pooled_moments(rows, onward, F.col(onward), behind)
+        def pooled(rows: DataFrame, *frames: WindowSpec) -> DataFrame:
+            for name, frame in zip(names, frames, strict=True):
+                rows = _with_pooled_moments(rows, name, F.col(name), frame)
+            return rows
 
+        def with_inherited(name: str) -> Column:
+            own, inherited = F.col(name), F.col(f"_{name}")
+            return F.when(inherited["count"] > 0, merged_moments(own, inherited)).otherwise(own)
+
+        parts = {"before": before, "onward": onward}
+        # Of a slice's running moments, those with the greatest count cover all of it.
         slices = (
-            pooled(self._sliced(large_keys_only=True), _through_current(self._in_slice), _through_current(backward))
+            pooled(self._sliced(large_keys_only=True).withColumns(parts), _through_current(self._in_slice), backward)
             .groupBy(*self._keys, _SLICE)
-            .agg(F.max(before).alias(before), F.max(onward).alias(onward))
+            .agg(*(F.max(name).alias(name) for name in names))
         )
-        other_slices = pooled(slices, _before_current(self._across_slices), _before_current(later))
-        local = pooled(self._sliced(), _before_current(self._in_slice), _through_current(backward))
-        carried = {f"_{name}": F.col(name) for name in (before, onward)}
-        merged = {
-            name: F.when(inherited["count"] > 0, merged_moments(F.col(name), inherited)).otherwise(F.col(name))
-            for name, inherited in zip((before, onward), map(F.col, carried), strict=True)
-        }
-        return self._join_carried(local, other_slices, carried).withColumns(merged).drop(*carried)
+        other_slices = pooled(slices, _before_current(self._across_slices), later)
+        local = pooled(self._sliced().withColumns(parts), _before_current(self._in_slice), backward)
+        carried = {f"_{name}": F.col(name) for name in names}
+        joined = self._join_carried(local, other_slices, carried)
+        return joined.withColumns({name: with_inherited(name) for name in names}).drop(_SLICE, *carried)
 
     def with_balance(self, step: str, openings: DataFrame | None = None) -> DataFrame:
         """Add ``balance``, a running total of ``step`` that is floored at 0 after every row.

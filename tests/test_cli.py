@@ -85,5 +85,5 @@ def test_a_wrong_setting_is_explained(run, setting):
 
 def test_the_list_names_plans_streams_and_their_settings(run):
     listed = run("list").splitlines()
-    assert "run load_forecast_day_ahead [day=...]" in listed
+    assert "run load_forecast_day_ahead [day=...] [local_offset=...]" in listed
     assert "stream silence_alerts [silence=...] [delay=...]" in listed

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.numeric import moments
 from gridmetrics.operators.hierarchy import Hierarchy, connected_groups, trace_roots
 from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
 from gridmetrics.operators.neighbours import divide, nearest_neighbours, with_jitter
@@ -80,6 +81,17 @@ def test_sums_run_across_seams(series):
     assert tuples(summed, "id", *kinds) == sorted(expected)
 
 
+def test_moments_pool_across_seams_and_keep_a_small_spread_beside_a_large_mean(series):
+    one = moments(F.lit(1), F.col("step") + 1e9, F.lit(0.0))
+    pooled = series.with_moments(before=one, onward=one).select("id", "before.squares", "onward.squares").collect()
+    found = {number: squares for number, *squares in pooled}
+    for rows in BY_KEY:
+        values = np.array([row[3] for row in rows])
+        for place, row in enumerate(rows):
+            expected = [len(part) and part.var() * len(part) for part in (values[:place], values[place:])]
+            assert found[row[2]] == pytest.approx(expected, rel=1e-6, abs=1e-6)
+
+
 def test_balance_is_floored_after_every_row(spark, series):
     openings, expected = {"a": 40, "lone": 7, "absent": 1}, []
     for rows in BY_KEY:
