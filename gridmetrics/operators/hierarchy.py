@@ -55,19 +55,24 @@ class Hierarchy:
         and are combined before the shuffle, so there is never more than one row per node and keys.
         """
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in ("node_id", *keys)]
-        totals = rows
-        for level in self._levels:
-            reach = totals.join(level.select("node_id", "ahead"), "node_id")
-            passed_up = reach.withColumn("node_id", F.explode("ahead"))
-            totals = passed_up.groupBy("node_id", *keys).agg(*sums)
+        *lower, top = self._levels
+        node, loop = F.col("node_id"), F.col("loop_id")
+
+        # Levels can be taken in any order. In the first, a row that leads into a loop also goes to the loop's total.
+        targets = F.when(loop.isNull(), F.col("ahead")).otherwise(F.array_append("ahead", None))
+        passed_up = rows.join(top.select(node, "ahead", loop), "node_id").withColumn("node_id", F.explode(targets))
+        first = stage(passed_up.groupBy(node, F.when(node.isNull(), loop).alias("loop_id"), *keys).agg(*sums))
+        totals = first.where(node.isNotNull()).drop("loop_id")
+        for level in lower:
+            passed_up = totals.join(level.select(node, "ahead"), "node_id").withColumn("node_id", F.explode("ahead"))
+            totals = passed_up.groupBy(node, *keys).agg(*sums)
         if not self._looping:
             return totals
 
-        # Sums that went round a loop are void. Each of its nodes carries all that leads into the loop.
-        looping = self._levels[-1].where(F.col("loop_id").isNotNull())
-        on_loop = looping.select(F.col("next").alias("node_id"), "loop_id").distinct()
-        per_loop = rows.join(looping.select("node_id", "loop_id"), "node_id").groupBy("loop_id", *keys).agg(*sums)
-        return totals.join(on_loop, "node_id", "anti").unionByName(on_loop.join(per_loop, "loop_id").drop("loop_id"))
+        # Sums that went round a loop are void. Each of its nodes carries the loop's total instead.
+        on_loop = top.where(loop.isNotNull()).select(F.col("next").alias("node_id"), loop).distinct()
+        loop_totals = on_loop.join(first.drop("node_id"), "loop_id").drop("loop_id")
+        return totals.join(on_loop, "node_id", "anti").unionByName(loop_totals)
 
     def meeting_points(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per ``keys``, the ``node_id`` and ``depth`` of the lowest node that lies at or above all of its rows' nodes.

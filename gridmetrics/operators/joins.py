@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.skew import CUTS, find_large_keys
@@ -12,8 +12,6 @@ BROADCAST_BYTES_SETTING = "spark.gridmetrics.broadcastBytes"
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
-# A stream cannot be sampled ahead of time, so each of its keys is spread this many ways.
-_STREAM_SALTS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:
@@ -27,17 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    if rows.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
-    else:
-        cuts = find_large_keys(rows.select(*on, spread_by), on, [spread_by]).cuts
-        # Keys are compared as structs so that a mass of null keys is spread too.
-        large_keys = F.broadcast(cuts.select(F.struct(*on).alias("_key"), (F.array_size(CUTS) + 1).alias("_salts")))
-        rows, table = (
-            side.join(large_keys, F.struct(*on) == F.col("_key"), "left").drop("_key") for side in (rows, table)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-
+    cuts = find_large_keys(rows.select(*on, spread_by), on, [spread_by]).cuts
+    # Keys are compared as structs so that a mass of null keys is spread too.
+    large_keys = F.broadcast(cuts.select(F.struct(*on).alias("_key"), (F.array_size(CUTS) + 1).alias("_salts")))
+    rows, table = (side.join(large_keys, F.struct(*on) == F.col("_key"), "left").drop("_key") for side in (rows, table))
+    salts = F.coalesce("_salts", F.lit(1))
     rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).drop("_salts")
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return rows.join(table, [*on, "_salt"], how).drop("_salt")
@@ -50,4 +42,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     for name, kind in table.dtypes:
         if kind not in _FIXED_WIDTH_TYPES:
             row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    # Tasks report their sums directly, which spares the shuffle of an aggregate.
+    size = Observation()
+    table.observe(size, F.sum(row_bytes).alias("bytes")).write.save(format="noop", mode="append")
+    return (size.get["bytes"] or 0) <= limit
