@@ -7,7 +7,7 @@ that form loops are tolerated.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.joins import fits_broadcast, lookup
@@ -26,12 +26,9 @@ class Hierarchy:
         node, parent = F.col("node_id"), F.col("parent_id")
         first_step = node, parent, F.when(parent.isNull(), "ok"), node, F.lit(1).cast("long"), node, F.lit(1)
         walks = links.select(*first_step).toDF(*_STRETCH)
-        small, self._levels, unfinished = fits_broadcast(walks), [], True
-        while unfinished:
-            in_loop = F.col("loop_id").isNotNull()
-            walks, (unfinished, self._looping) = _stage_counting(
-                _extended(walks, small), F.col("end").isNull() & ~in_loop, in_loop
-            )
+        small, self._levels = fits_broadcast(walks), []
+        while not self._levels or _any(walks, F.col("end").isNull() & F.col("loop_id").isNull()):
+            walks = stage(_extended(walks, small))
             self._levels.append(walks)
 
     def roots(self) -> DataFrame:
@@ -66,8 +63,6 @@ class Hierarchy:
         for level in lower:
             passed_up = totals.join(level.select(node, "ahead"), "node_id").withColumn("node_id", F.explode("ahead"))
             totals = passed_up.groupBy(node, *keys).agg(*sums)
-        if not self._looping:
-            return totals
 
         # Sums that went round a loop are void. Each of its nodes carries the loop's total instead.
         on_loop = top.where(loop.isNotNull()).select(F.col("next").alias("node_id"), loop).distinct()
@@ -114,8 +109,8 @@ def _extended(walks: DataFrame, small: bool) -> DataFrame:
         longer = F.when(F.col("part").isNull(), F.col("parts")).otherwise(F.concat("parts", F.array("part")))
         chain = found.select("node_id", longer.alias("parts"), F.col("part.next").alias("at"))
         if not small:
-            chain, (going_on,) = _stage_counting(chain, F.col("at").isNotNull())
-            if not going_on:
+            chain = stage(chain)
+            if not _any(chain, F.col("at").isNotNull()):
                 break
 
     parts, tail = F.col("parts"), F.element_at("parts", -1)
@@ -157,14 +152,14 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     node, other = F.col("node_id"), F.col("other_id")
     both_ways = F.inline(F.array(F.struct(node, other), F.struct(other.alias("node_id"), node.alias("other_id"))))
-    edges, (between,) = _stage_counting(edges.select(both_ways), node != other)
+    edges = stage(edges.select(both_ways))
     groups = edges.select(node, node.alias("group_id")).distinct()
-    while between:
+    while _any(edges, node != other):
         roots = trace_roots(stage(edges.groupBy(node).agg(F.min(F.when(other < node, other)).alias("parent_id"))))
         groups = _relabel(groups, "group_id", roots, spread_by="node_id")
         half_merged = _relabel(edges, "node_id", roots, spread_by="other_id")
         merged = _relabel(half_merged.distinct(), "other_id", roots, spread_by="node_id")
-        edges, (between,) = _stage_counting(merged.distinct(), node != other)
+        edges = stage(merged.distinct())
     return groups
 
 
@@ -174,9 +169,5 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) ->
     return rooted.withColumn(column, F.coalesce("root_id", column)).drop("root_id")
 
 
-def _stage_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
-    """Stage one pass and, during the write, count its rows that satisfy each condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(str(number)) for number, condition in enumerate(conditions)]
-    staged = stage(rows.observe(observation, *counts))
-    return staged, [observation.get[str(number)] for number in range(len(conditions))]
+def _any(rows: DataFrame, condition: Column) -> bool:
+    return not rows.where(condition).isEmpty()
