@@ -1,6 +1,8 @@
 """Intermediate tables in the shared folder. They cut lineage and outlive any executor."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.session import default_settings, work_folder, write_parquet
@@ -13,20 +15,29 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class Staged:
     """Writes a DataFrame to the shared folder.
 
-    ``rows`` reads it back. ``count`` and the aggregates named in ``totals`` are taken during the write.
+    ``rows`` reads it back. ``count`` and the aggregates named in ``totals`` are read from the table when first
+    asked for. An ``Observation`` would save that job, but in Spark 4.1 it leaves the session unable to apply
+    fitted MLlib models.
     """
 
     def __init__(self, rows: DataFrame, **totals: Column):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, work_folder(spark, "corpus"))
-        observation = Observation()
-        measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
+        self._measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
         with default_settings(spark, _RELEASE_SHUFFLES):
-            write_parquet(rows.observe(observation, *measures), str(self._folder))
-        self.totals = {name: value or 0 for name, value in observation.get.items()}
-        self.count: int = self.totals["count"]
+            write_parquet(rows, str(self._folder))
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
 
+    @cached_property
+    def totals(self) -> dict[str, int]:
+        """The named aggregates; 0 for an empty table."""
+        return {name: value or 0 for name, value in self.rows.agg(*self._measures).first().asDict().items()}
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.totals["count"]
+
     def discard(self) -> None:
         """Remove the table. Nothing that is still to be computed may depend on it."""
         self._folder.discard()
