@@ -51,14 +51,13 @@ def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity(), *, block
     """
     if not 0 < similarity.threshold <= 1 or min(similarity[1:]) < 1:
         raise ValueError("the threshold must be in (0, 1], and the other parameters positive")
-    valid_text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
-    texts = docs.select(document_id(), id_key(), row_hash(), valid_text)
+    texts = docs.select(document_id(), id_key(), row_hash(), text_bytes().cast("string").alias("text"))
     occurrences = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
     lines = Staged(_distinct_lines(occurrences.where(~_is_blank(F.col("text"))), similarity))
     members = _bucket_members(lines.rows)
     wanted = Staged(members.rows.select("line").distinct())
-    candidates = _with_text(_join(lines.rows, wanted, "line", "semi"), occurrences)
+    candidates = _with_text(_join(lines.rows, wanted, "line", "semi"), wanted.count, texts)
     roots = _components(lines.rows, members.rows, candidates.rows.select("line", "text"), similarity, block_lines)
 
     rooted = _with_root(candidates.rows.select("line", *_PLACE), roots)
@@ -67,6 +66,7 @@ def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity(), *, block
         _join(lines.rows, wanted, "line", "anti")
         .select(*_PLACE)
         .union(firsts)
+        .repartition(*ROW_KEY)
         .groupBy(*ROW_KEY)
         .agg(F.collect_list("line_no").alias("kept"))
     )
@@ -76,7 +76,8 @@ def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity(), *, block
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    # The first character settles nearly every line, without decoding the rest for the pattern.
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"\S")
 
 
 def _join(rows: DataFrame, table: Staged, key: str, how: str = "inner", spread_by: str = "line") -> DataFrame:
@@ -112,16 +113,16 @@ def _bucket_members(lines: DataFrame) -> Staged:
     return members
 
 
-def _with_text(lines: DataFrame, occurrences: DataFrame) -> Staged:
-    """The lines with their place and the text found there."""
-    address = F.xxhash64(*_PLACE).alias("address")
-    addresses = Staged(lines.select(address, "line", *(F.col(name).alias(f"at_{name}") for name in _PLACE)))
-    found = _join(occurrences.select("*", address), addresses, "address", spread_by="address")
-    for name in _PLACE:
-        found = found.where(F.col(name) == F.col(f"at_{name}"))
-    texts = Staged(first_per(found.select("line", *_PLACE, "text"), ["line"], "line_no"))
-    addresses.discard()
-    return texts
+def _with_text(lines: DataFrame, count: int, texts: DataFrame) -> Staged:
+    """The ``count`` lines with their place and the text found there. Only their own documents are split."""
+    per_document = lines.groupBy("row_hash").agg(F.collect_list(F.struct("line", *_PLACE)).alias("wanted"))
+
+    def picked(parts: Column) -> Column:
+        own = F.filter("wanted", lambda line: line["id_key"] == F.col("id_key"))
+        return F.transform(own, lambda line: line.withField("text", parts[line["line_no"]]))
+
+    found = counted_join(texts, per_document, count, "row_hash", spread_by="id_key")
+    return Staged(first_per(found.select(F.inline(bound_once(F.split("text", "\n"), picked))), ["line"], "line_no"))
 
 
 def _components(
@@ -136,7 +137,8 @@ def _components(
         return roots
     involved = Staged(unsettled.rows.select("line").distinct())
     sketches = bitmaps(_join(texts, involved, "line", "semi"), "line", similarity.shingle_chars)
-    buckets = _join(lines.select("line", "buckets"), involved, "line", "semi")
+    per_band = [F.col("buckets")[band].alias(f"bucket_{band}") for band in range(similarity.bands)]
+    buckets = _join(lines, involved, "line", "semi").select("line", *per_band)
     sketched = Staged(unsettled.rows.join(sketches.hint("merge"), "line").join(buckets.hint("merge"), "line"))
     pairs = _pairs_across_components(sketched.rows, similarity, block_lines)
     final_roots = find_roots(_verified(pairs, texts, similarity).union(roots.rows))
@@ -184,7 +186,7 @@ def _pairs_across_components(spokes: DataFrame, similarity: Similarity, block_li
     strays = spokes.where("stray").select("*", own_block("strays").alias("down"), every_block("size").alias("across"))
     others = spokes.select("*", every_block("strays").alias("down"), own_block("size").alias("across"))
     one, other = F.col("one.line"), F.col("other.line")
-    bands = [(F.col("one.buckets")[band], F.col("other.buckets")[band]) for band in range(similarity.bands)]
+    bands = [(F.col(f"one.bucket_{band}"), F.col(f"other.bucket_{band}")) for band in range(similarity.bands)]
     first_shared = F.coalesce(*(F.when(own == theirs, own) for own, theirs in bands))
     return (
         strays.alias("one")
@@ -198,24 +200,27 @@ def _pairs_across_components(spokes: DataFrame, similarity: Similarity, block_li
 def _rebuild(texts: DataFrame, kept: DataFrame) -> DataFrame:
     """Each document from its blank lines and those in ``kept``. Of repeated rows, only one keeps the latter."""
 
-    def result(lines: Column) -> Column:
+    def outcome(text: Column, n_lines: Column, gone: Column) -> Column:
+        counts = n_lines.cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_removed")
+        return F.struct(text.alias("text"), *counts, gone.alias("removed_lines"))
+
+    def rebuilt(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        removed = F.filter(F.array_except(numbers, "kept"), lambda number: ~_is_blank(lines[number]))
 
         def without(gone: Column) -> Column:
             remaining = F.transform(F.array_except(numbers, gone), lambda number: lines[number])
-            return F.struct(
-                F.concat_ws("\n", remaining).alias("text"),
-                F.size(lines).cast("long").alias("n_lines"),
-                F.size(gone).cast("long").alias("n_removed"),
-                gone.alias("removed_lines"),
-            )
+            return outcome(F.concat_ws("\n", remaining), F.size(lines), gone)
 
-        return bound_once(removed, without)
+        return bound_once(F.filter(F.array_except(numbers, "kept"), lambda number: ~_is_blank(lines[number])), without)
 
+    none, n_kept = F.array().cast("array<int>"), F.size("kept")
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    result = F.when(n_kept == n_breaks + 1, outcome(F.make_valid_utf8("text"), n_kept, none)).otherwise(
+        bound_once(F.split("text", "\n"), rebuilt)
+    )
     first_copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY)) == 1
     return (
         texts.join(kept.hint("merge"), ROW_KEY, "left")
-        .withColumn("kept", F.coalesce(F.when(first_copy, F.col("kept")), F.array().cast("array<int>")))
-        .select("doc_id", F.inline(F.transform(F.array(F.split("text", "\n")), result)))
+        .withColumn("kept", F.coalesce(F.when(first_copy, F.col("kept")), none))
+        .select("doc_id", F.inline(F.array(result)))
     )

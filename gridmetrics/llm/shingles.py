@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.frames import bound_once
 
 # In a fixed-width encoding a shingle is found by its offset; in a string Spark would count from the start.
-_ENCODING = "UTF-32"
-_CHARACTER_BYTES = 4
+# Signatures only propose pairs, so they take the cheaper one, in which rare characters count as two.
+_EXACT, _COMPACT = "UTF-32", "UTF-16BE"
+_CHARACTER_BYTES = {_EXACT: 4, _COMPACT: 2}
 _BORROWED_BINS = 3
 _BITMAP_WORDS = 64
 
@@ -72,36 +73,37 @@ def is_similar(one: Column, other: Column, width: int, threshold: float) -> Colu
     """Whether the Jaccard similarity of two lines' sets of shingles reaches the threshold."""
 
     def reaches(sets: Column) -> Column:
-        def given(shared: Column) -> Column:
-            # Counting repeats overstates the union, so a pair that passes even then needs no second pass.
-            at_least = shared / (F.size(sets[0]) + F.size(sets[1]) - shared)
-            return (at_least >= threshold) | (shared / F.size(F.array_union(sets[0], sets[1])) >= threshold)
+        def given(union: Column) -> Column:
+            # Counting repeats overstates the intersection, so a pair that fails even then needs no second pass.
+            at_most = (F.size(sets[0]) + F.size(sets[1]) - union) / union
+            return (at_most >= threshold) & (F.size(F.array_intersect(sets[0], sets[1])) / union >= threshold)
 
-        return bound_once(F.size(F.array_intersect(sets[0], sets[1])), given)
+        return bound_once(F.size(F.array_union(sets[0], sets[1])), given)
 
     return bound_once(F.array(_hashes(one, width), _hashes(other, width)), reaches)
 
 
 def _exploded(lines: DataFrame, width: int) -> DataFrame:
-    wide = F.col("wide")
+    wide, unit = F.col("wide"), _CHARACTER_BYTES[_COMPACT]
     return (
-        lines.withColumn("wide", F.encode("text", _ENCODING))
-        .withColumn("start", F.explode(_starts(wide, width)))
-        .withColumn("hash", _hash_at(wide, F.col("start"), width))
+        lines.withColumn("wide", F.encode("text", _COMPACT))
+        .withColumn("start", F.explode(_starts(wide, width, unit)))
+        .withColumn("hash", _hash_at(wide, F.col("start"), width * unit))
     )
 
 
 def _hashes(line: Column, width: int) -> Column:
+    unit = _CHARACTER_BYTES[_EXACT]
+
     def of(wide: Column) -> Column:
-        return F.transform(_starts(wide, width), lambda start: _hash_at(wide, start, width))
+        return F.transform(_starts(wide, width, unit), lambda start: _hash_at(wide, start, width * unit))
 
-    return bound_once(F.encode(line, _ENCODING), of)
+    return bound_once(F.encode(line, _EXACT), of)
 
 
-def _starts(wide: Column, width: int) -> Column:
-    last = F.greatest(F.length(wide) - width * _CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+def _starts(wide: Column, width: int, unit: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - width * unit + 1, F.lit(1)), F.lit(unit))
 
 
-def _hash_at(wide: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, F.lit(width * _CHARACTER_BYTES)))
+def _hash_at(wide: Column, start: Column, length: int) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(length)))

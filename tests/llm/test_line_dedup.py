@@ -88,3 +88,9 @@ def test_pairs_at_the_threshold_are_proposed_never_filtered_out_and_verified_exa
 
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_damaged_bytes_are_replaced(spark):
+    # The text is deliberately not UTF-8.
+    docs = frame(spark, [(1, b"a\xffb\na\xfeb"), (2, b"\xc3")], "doc_id long, text binary")
+    assert sorted(dedup_lines(docs).select("doc_id", "text").collect()) == [(1, "a\ufffdb"), (2, "\ufffd")]
