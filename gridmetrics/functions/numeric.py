@@ -47,7 +47,11 @@ def rounded(value: Column | str, decimals: int) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Read decimal or exponent notation, NaN or an infinity. Any other text gives null."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # The cast is too lenient only with these letters and with control characters at the ends.
+    plain = (F.ascii(text) > ord(" ")) & (F.ascii(F.substring(text, -1, 1)) > ord(" "))
+    for letter in "dDfFxX":
+        plain &= ~text.contains(letter)
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def moments(count: Column, mean: Column, squares: Column) -> Column:
