@@ -132,20 +132,21 @@ def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
 
 
 def _fit_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened labels keep them finite on separable data."""
-    counts = np.bincount(labels)
-    targets = np.where(labels == 1, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
+    """Slope and intercept by logistic regression, with a ridge that keeps them finite on separable data.
+
+    Softened labels would do that too, but then blatant junk, far out on the curve, would flatten it for all texts.
+    """
     centre, spread = margins.mean(), margins.std() or 1.0
     inputs = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
 
     def loss(coefficients: np.ndarray) -> float:
         logits = inputs @ coefficients
-        return weights @ (np.logaddexp(0.0, logits) - targets * logits) + _RIDGE / 2 * coefficients @ coefficients
+        return weights @ (np.logaddexp(0.0, logits) - labels * logits) + _RIDGE / 2 * coefficients @ coefficients
 
     best = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(inputs @ best)
-        gradient = inputs.T @ (weights * (fitted - targets)) + _RIDGE * best
+        gradient = inputs.T @ (weights * (fitted - labels)) + _RIDGE * best
         curvature = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         best = min((best - share * step for share in (1.0, 0.5, 0.1, 0.0)), key=loss)
