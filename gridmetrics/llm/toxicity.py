@@ -32,6 +32,7 @@ _MAX_FEATURES = 8192
 # How many standard errors more common a feature must be in toxic documents to be given a weight.
 _LEAST_EVIDENCE = 2.5
 _SPARSITY = 0.02
+_RIDGE = 0.01
 _STEPS = 200
 _LEARNING_RATE = 0.4
 _CHUNK_BYTES = 1 << 17
@@ -68,7 +69,7 @@ def fit_to_sample(sample: Sample) -> ToxicityModel:
     """The model for a sample that is already drawn."""
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    features = _telling_features(sample)
+    features, evidence = _telling_features(sample)
     lexicon, documents, sentences, found, seen = _Lexicon(features), [], [], [], 0
     for first_row, split in _split_sample(sample):
         sentence, feature = lexicon.find(split)
@@ -76,7 +77,7 @@ def fit_to_sample(sample: Sample) -> ToxicityModel:
         sentences.append(seen + sentence)
         found.append(feature)
         seen += len(split.row)
-    weights, bias = _maximise_likelihood(sample, *map(np.concatenate, (documents, sentences, found)), len(features))
+    weights, bias = _maximise_likelihood(sample, *map(np.concatenate, (documents, sentences, found)), evidence)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -151,8 +152,8 @@ def _split_sample(sample: Sample) -> Iterator[tuple[int, Sentences]]:
         first_row += chunk.num_rows
 
 
-def _telling_features(sample: Sample) -> np.ndarray:
-    """The sorted hashes of the features that most clearly occur in more of the toxic documents than of the others."""
+def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that are clearly more common in toxic documents, and the evidence for each."""
     mentions = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
     for first_row, split in _split_sample(sample):
         rows = split.row[split.sentence]
@@ -169,26 +170,28 @@ def _telling_features(sample: Sample) -> np.ndarray:
     excess = np.arcsin(np.sqrt(toxic / n_toxic)) - np.arcsin(np.sqrt(clean / n_clean))
     evidence = 2 * excess / np.sqrt(1 / n_toxic + 1 / n_clean)
     best = np.argsort(-evidence, kind="stable")[:_MAX_FEATURES]
-    return np.sort(features[best[evidence[best] >= _LEAST_EVIDENCE]])
+    telling = np.sort(best[evidence[best] >= _LEAST_EVIDENCE])
+    return features[telling], evidence[telling]
 
 
 def _maximise_likelihood(
-    sample: Sample, document: np.ndarray, sentence: np.ndarray, feature: np.ndarray, n_features: int
+    sample: Sample, document: np.ndarray, sentence: np.ndarray, feature: np.ndarray, evidence: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Feature weights and bias, by Adam on the noisy-or likelihood.
 
     ``document`` is that of every sentence; ``sentence`` and ``feature`` list the occurrences. Weights are kept
-    at 0 or more and penalised, so that a word which merely stands near the offence is explained away.
+    at 0 or more and penalised, so that a word which merely stands near the offence is explained away. The weaker
+    a feature's ``evidence``, the harder it is shrunk, so that chance words cannot add up to excuse a wrong label.
     """
     # Sentences without a feature all have the bias as their log-odds, so a document needs only their number.
     marked, sentence = np.unique(sentence, return_inverse=True)
-    n_documents, owner = len(sample.labels), document[marked]
+    n_features, n_documents, owner = len(evidence), len(sample.labels), document[marked]
     plain = np.bincount(document, minlength=n_documents) - np.bincount(owner, minlength=n_documents)
     toxic = sample.labels == 1
     importance = sample.weights / sample.weights[toxic][0]
 
     parameters = np.append(np.zeros(n_features), -np.log1p(np.array([len(document), n_documents]) / toxic.sum()))
-    penalty = np.append(np.full(n_features, _SPARSITY), [0.0, 0.0])
+    shrinkage = _RIDGE * (evidence.max(initial=0.0) / evidence) ** 2
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         bias, leak = parameters[-2:]
@@ -198,7 +201,8 @@ def _maximise_likelihood(
         by_total = importance * np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1.0)
         by_logit = by_total[owner] * np.exp(logits - hazards)
         by_bias, by_leak = by_logit.sum() + by_total @ plain * sigmoid(bias), by_total.sum() * sigmoid(leak)
-        gradient = np.append(np.bincount(feature, by_logit[sentence], n_features), [by_bias, by_leak]) + penalty
+        by_weight = np.bincount(feature, by_logit[sentence], n_features) + _SPARSITY + shrinkage * parameters[:-2]
+        gradient = np.append(by_weight, [by_bias, by_leak])
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
