@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from gridmetrics.llm.labelled import draw_sample
+from gridmetrics.llm import quality, toxicity
+from gridmetrics.llm.labelled import Sample, draw_sample
 from gridmetrics.llm.quality import fit_quality, score_quality
 from gridmetrics.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.builders import frame
@@ -21,6 +22,10 @@ def labelled(spark, texts, labels):
     return documents(spark, [*enumerate(texts), *odd_rows()]), frame(spark, [*enumerate(labels), *unusable], LABELS)
 
 
+def sample_of(texts, labels):
+    return Sample([text.encode() for text in texts], np.array(labels), np.ones(len(labels)))
+
+
 def test_a_sample_is_bounded_whole_and_weighted_back_to_the_population(spark):
     texts = ["x" * 5000] + [f"{number:010}" for number in range(1, 200)]
     docs, labels = labelled(spark, texts, [int(number < 20) for number in range(200)])
@@ -51,6 +56,20 @@ def test_quality_separates_unseen_prose_from_junk_at_any_length(spark):
     assert scores[-1] == scores[-2]
 
 
+def test_blatant_junk_does_not_blunt_the_score_of_subtle_junk(spark):
+    chance = random.Random(14)
+
+    def stutter():
+        return " ".join(word for word in prose(chance, 20).split() for _ in range(12))
+
+    makers = [lambda: prose(chance, 200)] * 10 + [stutter, lambda: prose(chance, 200).upper()]
+    model = quality.fit_to_sample(sample_of([make() for make in makers * 20], ([1] * 10 + [0, 0]) * 20))
+
+    unseen = [stutter() for _ in range(20)] + [prose(chance, 200) for _ in range(20)]
+    scored = score_quality(documents(spark, list(enumerate(unseen))), model).collect()
+    assert sorted(row.doc_id for row in scored if row.score < 0.3) == list(range(20))
+
+
 def story(chance, sentences, insult=None):
     """Sentences of which one may hold the insult, and that sentence."""
     parts = [prose(chance, chance.randint(3, 12)) for _ in range(sentences)]
@@ -78,6 +97,18 @@ def test_toxicity_is_learned_from_documents_and_located_in_sentences(spark):
     assert sorted(row.doc_id for row in docs.exceptAll(kept).collect()) == [0, 1, 2]
 
 
+def test_wrong_labels_do_not_make_harmless_words_toxic(spark):
+    chance = random.Random(15)
+    insults = [chance.choice(INSULTS) if number % 10 == 0 else None for number in range(2000)]
+    texts = [story(chance, chance.randint(5, 30), insult)[0] for insult in insults]
+    labels = [int(bool(insult) or number % 50 == 1) for number, insult in enumerate(insults)]
+    model = toxicity.fit_to_sample(sample_of(texts, labels))
+
+    unseen = [story(chance, 30, insult)[0] for insult in [*INSULTS, *[None] * 1000]]
+    scored = score_toxicity(documents(spark, list(enumerate(unseen))), model).collect()
+    assert sorted(row.doc_id for row in scored if row.score >= 0.5) == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "labels", "expected"),
     [
