@@ -4,6 +4,7 @@ Signatures and bitmaps explode a line into its shingles and aggregate them again
 code while functions with lambdas are interpreted. A line shorter than a shingle is its own only shingle.
 """
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ from gridmetrics.llm.frames import bound_once
 # Signatures only propose pairs, so they take the cheaper one, in which rare characters count as two.
 _EXACT, _COMPACT = "UTF-32", "UTF-16BE"
 _CHARACTER_BYTES = {_EXACT: 4, _COMPACT: 2}
-_BORROWED_BINS = 3
+_HASH_MASK = (1 << 32) - 1
+# Updating an aggregate costs more than a remix, so several shingles share one update.
+_SHINGLES_PER_ROW = 8
 _BITMAP_WORDS = 64
 
 
@@ -24,28 +27,27 @@ def band_keys(
 ) -> DataFrame:
     """The ``carried`` columns of each line, and its ``buckets``: one hash per band of its MinHash signature.
 
-    The signature takes one permutation (Li, Owen and Zhang, 2012): a shingle is hashed once and falls in one of
-    ``bands * band_rows`` bins, each of which keeps its least hash. An empty bin borrows from other bands' bins.
-    If ``lines`` is partitioned by ``keys``, nothing is shuffled.
+    Each of its ``bands * band_rows`` values is a minimum over all of the line's shingles in an order of its own, so
+    bands agree independently however short the line is. A shingle is hashed once, and each order multiplies that
+    hash by another odd number. If ``lines`` is partitioned by ``keys``, nothing is shuffled.
     """
-    bins = bands * band_rows
-    shingled = _exploded(lines, width).withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16))
+
+    def least(factor: int) -> Column:
+        remixed = ", ".join(f"(hash_{place} * {factor}L) & {_HASH_MASK}L" for place in range(_SHINGLES_PER_ROW))
+        return F.expr(f"min(least({remixed}))")
+
+    # An odd factor permutes the 32-bit hashes, and one below 2**31 cannot overflow a long.
+    factors = random.Random(0).sample(range(1, 1 << 31, 2), bands * band_rows)
+    shingled = _exploded(lines, width)
     signatures = shingled.groupBy(*keys).agg(
-        *(F.expr(f"min(hash) FILTER (WHERE bin = {number})").alias(f"bin_{number}") for number in range(bins)),
+        *(least(factor).alias(f"least_{number}") for number, factor in enumerate(factors)),
         *(F.expr(f"min({name}) FILTER (WHERE start = 1)").alias(name) for name in carried),
     )
-
-    def bin_of(row: int, band: int) -> str:
-        return f"bin_{row * bands + band % bands}"
-
-    def filled(row: int, band: int) -> Column:
-        return F.coalesce(*(bin_of(row, band + step * (row + 1)) for step in range(_BORROWED_BINS)), f"least_{row}")
-
-    least = {
-        f"least_{row}": F.least(F.lit(None), *(bin_of(row, band) for band in range(bands))) for row in range(band_rows)
-    }
-    buckets = (F.xxhash64(F.lit(band), *(filled(row, band) for row in range(band_rows))) for band in range(bands))
-    return signatures.withColumns(least).select(*carried, F.array(*buckets).alias("buckets"))
+    buckets = (
+        F.xxhash64(F.lit(band), *(f"least_{band * band_rows + row}" for row in range(band_rows)))
+        for band in range(bands)
+    )
+    return signatures.select(*carried, F.array(*buckets).alias("buckets"))
 
 
 def bitmaps(lines: DataFrame, key: str, width: int) -> DataFrame:
@@ -84,11 +86,17 @@ def is_similar(one: Column, other: Column, width: int, threshold: float) -> Colu
 
 
 def _exploded(lines: DataFrame, width: int) -> DataFrame:
+    """Rows with the 32-bit hashes of the shingles from ``start`` on. The last shingle fills up the last row."""
     wide, unit = F.col("wide"), _CHARACTER_BYTES[_COMPACT]
+
+    def hash_of(place: int) -> Column:
+        return _hash_at(wide, F.least(F.col("start") + place * unit, "last"), width * unit).bitwiseAND(_HASH_MASK)
+
     return (
         lines.withColumn("wide", F.encode("text", _COMPACT))
-        .withColumn("start", F.explode(_starts(wide, width, unit)))
-        .withColumn("hash", _hash_at(wide, F.col("start"), width * unit))
+        .withColumn("last", _last_start(wide, width, unit))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(unit * _SHINGLES_PER_ROW))))
+        .withColumns({f"hash_{place}": hash_of(place) for place in range(_SHINGLES_PER_ROW)})
     )
 
 
@@ -102,7 +110,11 @@ def _hashes(line: Column, width: int) -> Column:
 
 
 def _starts(wide: Column, width: int, unit: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - width * unit + 1, F.lit(1)), F.lit(unit))
+    return F.sequence(F.lit(1), _last_start(wide, width, unit), F.lit(unit))
+
+
+def _last_start(wide: Column, width: int, unit: int) -> Column:
+    return F.greatest(F.length(wide) - width * unit + 1, F.lit(1))
 
 
 def _hash_at(wide: Column, start: Column, length: int) -> Column:

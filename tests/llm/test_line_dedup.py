@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.line_dedup import Similarity, dedup_lines
@@ -86,6 +88,24 @@ def test_pairs_at_the_threshold_are_proposed_never_filtered_out_and_verified_exa
     assert set(similar) <= set(map(tuple, passed)) < set(pairs)
 
 
+@pytest.mark.parametrize(("head", "skip", "length"), [(11, 0, 12), (15, 0, 17), (19, 0, 22), (25, 2, 27), (26, 0, 30)])
+def test_short_pairs_at_the_threshold_are_proposed_too(spark, head, skip, length):
+    chance = random.Random(length)
+    lines = ["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(4000)]
+    pairs = [(line[:head], line[skip:]) for line in lines]
+    assert all(0.8 <= jaccard(*pair, 8) < 0.83 for pair in pairs)
+    buckets = buckets_of(spark, [line for pair in pairs for line in pair])
+    proposed = sum(bool(buckets[one] & buckets[other]) for one, other in pairs)
+    assert proposed >= 0.99 * len(pairs)
+
+
+def test_near_copies_of_menu_lines_are_removed(spark):
+    # The menu entries are made up for the test.
+    entries = ["Skip to content", "Related posts", "Privacy policy", "Terms of service", "All rights reserved"]
+    rows = [(1, "\n".join(entries)), (2, "\n".join(f"{entry}." for entry in entries))]
+    assert deduplicated(spark, rows) == Counter([(*rows[0], ()), (2, "", (0, 1, 2, 3, 4))])
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
