@@ -1,10 +1,11 @@
 """Which meters are wired together, judged by their voltages, and where the register disagrees.
 
-Meters on one phase of one transformer see the same swings in voltage. They are found as connected
-groups of strongly correlated nearest neighbours. The register, being mostly right, then names each
-group's transformer by majority, and the network names the feeder above that.
+Meters on one phase of one transformer see the same swings in voltage. Strongly correlated nearest
+neighbours form the first groups, and groups that swing alike merge until none are left to merge, so a phase
+may have any number of meters. The register, being mostly right, then names each group's transformer by
+majority, and the network names the feeder above that.
 
-A sketch of fixed size proposes each meter's candidates. Their correlation is then exact, over all history.
+A sketch of fixed size proposes the candidates of a meter or group. Their correlation is then exact, over all history.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from gridmetrics.functions.times import DAY, HALF_HOUR, micros
 from gridmetrics.operators.hierarchy import connected_groups, trace_roots
 from gridmetrics.operators.joins import lookup
 from gridmetrics.operators.neighbours import nearest_neighbours
-from gridmetrics.session import materialize
+from gridmetrics.session import materialize, stage
 
 _SKETCH_SIZE = 192
 _CANDIDATES = 8
@@ -43,7 +44,8 @@ def recover_topology(
     links = _closest(candidates, days, signatures).where(
         (F.col("half_hours") >= min_half_hours) & (F.col("correlation") >= min_correlation)
     )
-    groups = connected_groups(_trusted(links)).withColumnRenamed("node_id", "meter_id")
+    alone = signatures.select(F.col("item").alias("meter_id"), "item")
+    groups = _merged(alone, days, connected_groups(_trusted(links)), min_correlation, min_half_hours)
     registered = lookup(
         sites.select("meter_id", "node_id"),
         nodes.select("node_id", F.col("node_id").alias("valid_node_id")),
@@ -51,12 +53,7 @@ def recover_topology(
         "left",
         spread_by="meter_id",
     ).withColumnRenamed("node_id", "registered_node_id")
-    meters = materialize(
-        signatures.select(F.col("item").alias("meter_id"))
-        .join(groups, "meter_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "meter_id"))
-        .join(registered, "meter_id", "left")
-    )
+    meters = materialize(groups.join(registered, "meter_id", "left"))
 
     verdicts = lookup(materialize(_majorities(meters)), _feeders(nodes), ["node_id"], "left", spread_by="group_id")
     action = (
@@ -172,6 +169,88 @@ def _trusted(links: DataFrame) -> DataFrame:
     )
 
 
+def _merged(
+    meters: DataFrame, days: DataFrame, merges: DataFrame, min_correlation: float, min_half_hours: int
+) -> DataFrame:
+    """Each ``meter_id`` with its ``group_id``, after the first ``merges`` and all that follow from them.
+
+    A crowded phase starts as several groups, whose members fill each other's few places. Each group then
+    searches as one ``item``, so every pass sees past the neighbours that the last one has taken in.
+    """
+
+    def as_sums(swing: Column) -> Column:
+        return F.struct(swing.alias("total"), (swing * swing).alias("squares"), F.lit(1).alias("meters"))
+
+    sums = days.join(meters, "item", "left_semi").select("item", "day", F.transform("swings", as_sums).alias("sums"))
+    while True:
+        merges = stage(merges)
+        meters, sums = stage(_regrouped(meters, merges, "meter_id")), stage(_pooled(_regrouped(sums, merges, "day")))
+        means = sums.withColumn("swings", F.transform("sums", lambda slot: slot["total"] / slot["meters"]))
+        sketches = voltage_sketches(means, min_half_hours)
+        candidates = nearest_neighbours(sketches, _CANDIDATES, sure_above=min_correlation)
+        links = stage(_alike(candidates, sums, min_correlation, min_half_hours))
+        if links.isEmpty():
+            return meters.withColumnRenamed("item", "group_id")
+        merges = connected_groups(links)
+
+
+def _regrouped(rows: DataFrame, merges: DataFrame, spread_by: str) -> DataFrame:
+    """The rows with each ``item`` that has merged replaced by its group."""
+    found = lookup(rows, merges.withColumnRenamed("node_id", "item"), ["item"], "left", spread_by=spread_by)
+    return found.withColumn("item", F.coalesce("group_id", "item")).drop("group_id")
+
+
+def _pooled(sums: DataFrame) -> DataFrame:
+    """One row per ``item`` and ``day``. Its ``sums`` have each half hour's ``total``, ``squares`` and ``meters``."""
+    return (
+        sums.select("item", "day", F.posexplode("sums").alias("slot", "part"))
+        .where(F.col("part.total").isNotNull())
+        .groupBy("item", "day", "slot")
+        .agg(F.struct(*(F.sum(f"part.{name}").alias(name) for name in ("total", "squares", "meters"))).alias("part"))
+        .groupBy("item", "day")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "part"))).alias("by_place"))
+        .select("item", "day", _in_order(DAY // HALF_HOUR).alias("sums"))
+    )
+
+
+def _alike(candidates: DataFrame, sums: DataFrame, min_correlation: float, min_half_hours: int) -> DataFrame:
+    """Each group (``node_id``) that correlates with an ``other_id`` about as well as both do within themselves.
+
+    Correlations pool every pair of meters over the half hours that it shares. Groups are alike if what sets them
+    apart is no more than their meters' own noise, so that at most twice as much is unexplained across as within.
+    The looser group chooses, and only its best match: a noisy group may resemble two phases but cannot join them.
+    """
+
+    def total(terms: Column) -> Column:
+        return F.sum(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.coalesce(term, F.lit(0.0))))
+
+    def across(own: str, theirs: str) -> Column:
+        return total(F.zip_with("own", "theirs", lambda one, other: one[own] * other[theirs]))
+
+    products = total(F.transform("sums", lambda slot: slot["total"] * slot["total"] - slot["squares"]))
+    squares = total(F.transform("sums", lambda slot: slot["squares"] * (slot["meters"] - 1)))
+    within = stage(sums.groupBy("item").agg(F.greatest(F.try_divide(products, squares), F.lit(0.0)).alias("within")))
+    lengths = F.sqrt(across("squares", "meters") * across("meters", "squares"))
+    shared = F.zip_with("own", "theirs", lambda one, other: (one.isNotNull() & other.isNotNull()).cast("double"))
+    noise = 1 - F.sqrt(F.col("own_within") * F.col("their_within"))
+    return (
+        candidates.select("item", "peer")
+        .union(candidates.select("peer", "item"))
+        .distinct()
+        .join(within.toDF("item", "own_within"), "item")
+        .join(within.toDF("peer", "their_within"), "peer")
+        .where(F.expr("(own_within, item) < (their_within, peer)"))
+        .join(sums.toDF("peer", "day", "theirs"), "peer")
+        .join(sums.toDF("item", "day", "own"), ["item", "day"])
+        .groupBy("item", "peer", noise.alias("noise"))
+        .agg(F.try_divide(across("total", "total"), lengths).alias("correlation"), total(shared).alias("half_hours"))
+        .where(F.col("half_hours") >= min_half_hours)
+        .where(F.col("correlation") >= F.greatest(1 - 2 * F.col("noise"), F.lit(min_correlation)))
+        .groupBy(F.col("item").alias("node_id"))
+        .agg(F.max(F.struct("correlation", "peer"))["peer"].alias("other_id"))
+    )
+
+
 def _majorities(meters: DataFrame) -> DataFrame:
     """Per group: its size and, given a majority, the ``node_id``, its ``support`` and the group's ``phase``."""
     votes = F.when(F.col("valid_node_id").isNotNull(), F.col("count"))

@@ -54,6 +54,16 @@ def test_the_register_is_corrected_by_the_majority_of_each_voltage_group(spark):
     ]
 
 
+def test_a_phase_of_a_thousand_meters_is_one_group_apart_from_a_similar_phase(spark):
+    phases = [[f"A{n:03}" for n in range(1000)], [f"B{n:03}" for n in range(40)]]
+    # The shared rhythm makes even meters of different phases correlate at about 0.8.
+    rows = readings(spark, wired_readings(*phases, days=2, daily_volts=9.0))
+    register = sites(spark, **{meter: 1 for meters in phases for meter in meters})
+    nodes = frame(spark, [(1, None, "transformer", None)], TABLE_SCHEMAS["grid_nodes"])
+    found = recover_topology(rows, register, nodes).select("group_id", "group_size", "phase", "action").distinct()
+    assert tuples(found) == [("A000", 1000, 1, "confirm"), ("B000", 40, 2, "confirm")]
+
+
 def test_proposed_moves_agree_with_the_mapping_check(spark, large_tables):
     suspects = network.transformer_mapping_check(spark, large_tables).select("meter_id", "suspect")
     found = network.network_topology_recovery(spark, large_tables).join(suspects, "meter_id").toPandas()
