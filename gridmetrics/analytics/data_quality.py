@@ -14,6 +14,7 @@ from gridmetrics.functions.numeric import finite, parse_number
 from gridmetrics.functions.times import parse_instant, shift
 from gridmetrics.operators.joins import lookup
 from gridmetrics.schemas import CSV_DIALECT, FIELDS, MEASURES
+from gridmetrics.session import repartition_for
 
 # Measures whose plausible range is a law of physics, and not a matter of supply quality.
 _HARD_LIMITED = ("current_amp", "power_fact", "total_energy_kwh")
@@ -115,14 +116,21 @@ def with_quarantine_reason(readings: DataFrame, clock_tolerance: timedelta = tim
     )
 
 
-def cleaned_readings(usable: DataFrame) -> DataFrame:
-    """Each distinct reading once, with its mended label and number of ``copies``; impossible values are then null."""
+def cleaned_readings(usable: DataFrame, count: int | None = None) -> DataFrame:
+    """Each distinct reading once, with its mended label and number of ``copies``; impossible values are then null.
+
+    A rough ``count`` of the rows spares counting them. It decides only how the work is divided.
+    """
     # Measures are taken from the first copy because, as a key, -0.0 would become 0.0.
     kept = {name: finite(name) for name in MEASURES}
     kept |= {name: F.when(is_plausible(name), F.col(name)) for name in PLAUSIBLE_RANGES}
     originals = [F.col(name).alias(f"original_{name}") for name in MEASURES]
+    labelled = usable.select("reading_id", repaired_label("meter_id").alias("meter_id"), "event_time", *MEASURES)
+    hashed = labelled.withColumn("digest", F.xxhash64("meter_id", "event_time", *MEASURES))
+    # Nearly every row is a group, so combining rows before the shuffle would only hold a whole split in memory.
     return (
-        usable.groupBy(repaired_label("meter_id").alias("meter_id"), "event_time", *originals)
+        repartition_for(hashed, usable.count() if count is None else count, ["digest"])
+        .groupBy("digest", "meter_id", "event_time", *originals)
         .agg(
             F.min("reading_id").alias("reading_id"),
             *(F.min_by(value, "reading_id").alias(name) for name, value in kept.items()),

@@ -74,9 +74,9 @@ def publish_clean_history(readings: DataFrame, cleaned_path: str, quarantine_pat
 
     Returns the two stored tables. Raises unless the kept rows' ``copies`` and the quarantine add up to the input.
     """
-    judged, reason = with_quarantine_reason(readings), F.col("reason")
+    judged, reason, expected = with_quarantine_reason(readings), F.col("reason"), readings.count()
     tables = {
-        cleaned_path: cleaned_readings(judged.where(reason.isNull())),
+        cleaned_path: cleaned_readings(judged.where(reason.isNull()), expected),
         quarantine_path: judged.where(reason.isNotNull()).select(*readings.columns, reason),
     }
     for path, rows in tables.items():
@@ -85,7 +85,7 @@ def publish_clean_history(readings: DataFrame, cleaned_path: str, quarantine_pat
     result = CleanHistory(*(reader.schema(rows.schema).parquet(path) for path, rows in tables.items()))
 
     stored = (result.cleaned.agg(F.sum("copies")).first()[0] or 0) + result.quarantined.count()
-    if stored != (expected := readings.count()):
+    if stored != expected:
         raise RuntimeError(f"there are {expected} readings, but {stored} were kept, merged or quarantined")
     return result
 

@@ -1,6 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -11,12 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.gridmetrics.taskRows"
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Rows are narrow. A row group of the usual 128 MB would hold millions, which only one task could read.
 _ROW_GROUP_ROWS = 100_000
+_TASK_ROWS = 250_000
 
 _TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
@@ -56,6 +59,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def repartition_for(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``. More rows make more tasks, not larger ones."""
+    spark = rows.sparkSession
+    tasks = math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def set_defaults(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
     """Apply those of ``values`` that the session's owner has not set, and return their names."""
     unset = [key for key in values if spark.conf.get(key, None) is None]

@@ -5,6 +5,7 @@ import re
 from gridmetrics.maintenance.history import load_uploads, publish_clean_history, publish_repaired_times
 from gridmetrics.maintenance.ledger import Ledger
 from gridmetrics.plans import energy, feed_health
+from gridmetrics.session import TASK_ROWS_SETTING
 from gridmetrics.sources.tables import TABLE_SCHEMAS, reading_history
 from tests.awkward import HEADER
 from tests.builders import at, frame, reading, readings, sites
@@ -59,6 +60,16 @@ def test_unusable_readings_are_quarantined_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_longer_history_is_cleaned_by_more_tasks_and_copies_still_meet(spark, tmp_path, configure):
+    configure(TASK_ROWS_SETTING, 50)
+    resent = [{"meter_id": "MTR-00001", "active_pow": -0.0}, {"meter_id": "mtr1", "active_pow": 0.0}]
+    blank = {"voltage": None, "frequency": float("nan")}
+    rows = [reading(0, total_energy_kwh=float(kwh), **blank, **copy) for copy in resent for kwh in range(300)]
+    cleaned, _ = publish_clean_history(readings(spark, rows), f"{tmp_path}/cleaned", f"{tmp_path}/quarantine")
+    assert tuples(cleaned, "reading_id", "copies") == [(number, 2) for number in range(300)]
+    assert len(cleaned.inputFiles()) == 12
+
+
 def test_only_confirmed_clock_repairs_move_a_stored_reading(spark, tmp_path):
     restarted = [reading(minute, ts=f"2000-01-01T00:0{minute}:00Z") for minute in (1, 2, 3)]
     rows = readings(spark, [*restarted, {**restarted[0], "gateway_id": 2}, reading(9), reading(9, ts=None)])
