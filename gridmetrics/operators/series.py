@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numeric import merged_moments, moments
-from gridmetrics.operators.skew import CUTS, find_large_keys
+from gridmetrics.functions.numeric import as_column, merged_moments, moments
+from gridmetrics.operators.skew import CUTS, estimate_count, find_large_keys
+from gridmetrics.session import repartition_for
 
 _SLICE = "_slice"
 
@@ -191,23 +192,29 @@ class Series:
         the named extremes and the ``sums`` of those columns, for the runs that satisfy ``keep``.
         """
         first_id = F.when(F.coalesce(breaks, F.lit(True)), F.col(self._order[-1]))
+        summary = [
+            *(F.sum(name).alias(name) for name in ("rows", *sums)),
+            *(F.min(name).alias(name) for name in least),
+            *(F.max(name).alias(name) for name in greatest),
+        ]
         # A piece without run_id continues a run from an earlier slice; a slice's last may go on.
         pieces = (
-            self._with_neighbour(compare, ahead=False)
-            .withColumns(
-                {
-                    "run_id": F.last(first_id, ignorenulls=True).over(_through_current(self._in_slice)),
-                    "_last": F.lead(_SLICE).over(self._in_slice).isNull(),
-                }
+            self._with_neighbour(compare, ahead=False, count=estimate_count(self._rows, self._keys, self._order))
+            .withColumn("_first_id", first_id)
+            .select(
+                *self._keys,
+                _SLICE,
+                F.last("_first_id", ignorenulls=True).over(_through_current(self._in_slice)).alias("run_id"),
+                F.lead(_SLICE).over(self._in_slice).isNull().alias("_last"),
+                (F.isnotnull("_first_id") & F.lead("_first_id").over(self._in_slice).isNotNull()).alias("_alone"),
+                F.lit(1).cast("long").alias("rows"),
+                *sums,
+                *(as_column(value).alias(name) for name, value in {**least, **greatest}.items()),
             )
+            # A run of one row is its own summary, so it is judged before it takes up memory as a group.
+            .where(~F.col("_alone") | keep)
             .groupBy(*self._keys, _SLICE, "run_id")
-            .agg(
-                F.count("*").alias("rows"),
-                *(F.min(value).alias(name) for name, value in least.items()),
-                *(F.max(value).alias(name) for name, value in greatest.items()),
-                *(F.sum(name).alias(name) for name in sums),
-                F.when(~F.max("_last"), F.col("run_id")).alias("_whole_run"),
-            )
+            .agg(*summary, F.when(~F.max("_last"), F.col("run_id")).alias("_whole_run"))
             .where(F.col("_whole_run").isNull() | keep)
         )
         # Whole runs each stand alone here, so a key's shared group has at most two pieces per slice.
@@ -215,11 +222,7 @@ class Series:
         return (
             pieces.withColumn("run_id", F.last("run_id", ignorenulls=True).over(_through_current(seams)))
             .groupBy(*self._keys, "_whole_run", "run_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("rows", *sums)),
-                *(F.min(name).alias(name) for name in least),
-                *(F.max(name).alias(name) for name in greatest),
-            )
+            .agg(*summary)
             .where(keep)
             .drop("_whole_run")
         )
@@ -241,18 +244,21 @@ class Series:
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
         return rows.select(*self._rows.columns, _SLICE)
 
-    def _with_neighbour(self, columns: Sequence[str], *, ahead: bool) -> DataFrame:
-        """Cuts are real rows, so lending each to the slice across the seam gives every row its neighbour."""
+    def _with_neighbour(self, columns: Sequence[str], *, ahead: bool, count: int | None = None) -> DataFrame:
+        """Cuts are real rows, so lending each to the slice across the seam gives every row its neighbour.
+
+        Given a rough ``count`` of the rows, the number of tasks follows it.
+        """
         prefix, neighbour = ("next", F.lead) if ahead else ("previous", F.lag)
         borrower = F.col("cuts_before") + (0 if ahead else 1)
         lent = self._large.cuts.select(F.posexplode(CUTS).alias("cuts_before", "cut")).select(
             "cut.row.*", borrower.alias(_SLICE), F.lit(True).alias("_lent")
         )
+        rows = self._sliced(cut_starts_slice=ahead).withColumn("_lent", F.lit(False)).unionByName(lent)
+        if count is not None:
+            rows = repartition_for(rows, count, [*self._keys, _SLICE])
         return (
-            self._sliced(cut_starts_slice=ahead)
-            .withColumn("_lent", F.lit(False))
-            .unionByName(lent)
-            .withColumns({f"{prefix}_{name}": neighbour(name).over(self._in_slice) for name in columns})
+            rows.withColumns({f"{prefix}_{name}": neighbour(name).over(self._in_slice) for name in columns})
             .where(~F.col("_lent"))
             .drop("_lent")
         )

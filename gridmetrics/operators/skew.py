@@ -45,10 +45,7 @@ def find_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     spark = rows.sparkSession
     slices = min(_SLICES_PER_TASK * parallelism(spark), _MAX_CUTS)
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    stride = max(min_slice_rows // _SAMPLES_PER_SLICE, 1)
-
-    draw = F.xxhash64(*keys, order[-1])
+    draw, stride = _draw(rows, keys, order)
     sample = (
         rows.where(draw % stride == 0)
         .groupBy(F.pmod(F.xxhash64(draw), F.lit(slices * _SAMPLES_PER_SLICE)))
@@ -73,3 +70,15 @@ def find_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         most_cuts=max(map(len, fetched[CUTS])),
         candidates=F.col(keys[0]).isin(fetched[keys[0]].unique().to_pylist()),
     )
+
+
+def estimate_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
+    """About how many rows there are, from the same cheap draw as :func:`find_large_keys`."""
+    draw, stride = _draw(rows, keys, order)
+    return rows.where(draw % stride == 0).count() * stride
+
+
+def _draw(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
+    """A hash of each row, and the number that divides it for the rows drawn."""
+    min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return F.xxhash64(*keys, order[-1]), max(min_slice_rows // _SAMPLES_PER_SLICE, 1)

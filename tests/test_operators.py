@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from gridmetrics.operators.neighbours import divide, nearest_neighbours, with_ji
 from gridmetrics.operators.ranks import at_percent, ranked_values
 from gridmetrics.operators.series import Series
 from gridmetrics.operators.skew import MIN_SLICE_ROWS_SETTING, find_large_keys
+from gridmetrics.session import TASK_ROWS_SETTING
 from tests.builders import frame
 from tests.compare import tuples
 
@@ -116,6 +118,24 @@ def test_runs_are_joined_across_seams(series):
     assert tuples(runs, "run_id", "rows", "first", "last") == sorted(expected)
 
 
+def runs_of_steps(series, keep):
+    changes = F.col("step") != F.col("previous_step")
+    return series.runs(compare=["step"], breaks=changes, least={}, greatest={}, sums=["step"], keep=keep)
+
+
+def test_runs_of_one_row_are_judged_like_any_other(series):
+    stretches = [list(rows) for _, rows in itertools.groupby(STEPS, key=lambda row: (row[0], row[3]))]
+    totals = [(rows[0][2], len(rows), sum(row[3] for row in rows)) for rows in stretches]
+    runs = runs_of_steps(series, F.col("step") >= 4)
+    assert tuples(runs, "run_id", "rows", "step") == sorted(run for run in totals if run[2] >= 4)
+
+
+def test_more_rows_are_searched_for_runs_by_more_tasks(steps, configure, capsys):
+    configure(TASK_ROWS_SETTING, 100)
+    runs_of_steps(Series(steps, ["key"], ["time", "id"]), F.col("rows") >= 3).explain()
+    assert re.findall(r"hashpartitioning\(key#\d+, _slice#\d+, (\d+)\)", capsys.readouterr().out) == ["15"]
+
+
 def test_a_series_spreads_a_large_key_even_at_one_instant(lopsided):
     rows = Series(lopsided, ["key"], ["time", "id"]).with_previous("id")
     assert largest_task_share(rows, "previous_id") < 0.2
