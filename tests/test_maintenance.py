@@ -9,6 +9,7 @@ from gridmetrics.analytics.panels import panel
 from gridmetrics.analytics.windows import window_averages
 from gridmetrics.maintenance import feed, window_table
 from gridmetrics.maintenance.landing import Archive, validate_uploads
+from gridmetrics.operators.joins import BROADCAST_BYTES_SETTING
 from gridmetrics.plans import samples
 from gridmetrics.plans.workspace import new_namespace
 from gridmetrics.schemas import WINDOW_METRICS
@@ -154,6 +155,38 @@ def test_panels_and_the_table_name_show_each_window_once_through_all_upkeep(spar
     assert tuples(spark.table(f"{namespace.name}.{WINDOW_TABLE}"), "window_start", "late_readings") == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_a_late_reading_has_only_its_own_window_recounted(spark, tmp_path, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    folder, table = str(tmp_path), window_table.WindowTable(spark, str(tmp_path))
+    in_time = [reading(0), reading(0, meter_id=None), reading(30)]
+    window_table.append_windows(readings(spark, in_time), folder)
+    table.repair(readings(spark, in_time))
+    table.backfill_reactive_power(readings(spark, in_time))
+
+    # Meter A's settled readings are deliberately altered, so a second recount of them would show.
+    altered = [row | {"voltage": 0.0, "reactive_pow": 0.0} if row["meter_id"] else row for row in in_time]
+    late = reading(1, meter_id=None, voltage=240.0, reactive_pow=300.0, landed_at=at(DAY))
+    appended = reading(60, reactive_pow=50.0, landed_at=at(DAY))
+    window_table.append_windows(readings(spark, [appended]), folder)
+    for step in (table.repair, table.backfill_reactive_power):
+        step(readings(spark, [*altered, late, appended]))
+    assert tuples(read_windows(spark, folder), "window_start", "avg_voltage", "avg_reactive_power") == [
+        (at(0), 230.0, 100.0),
+        (at(0), 235.0, 200.0),
+        (at(30), 230.0, 100.0),
+        (at(60), 230.0, 50.0),
+    ]
+
+
+def test_a_window_that_closes_after_its_day_was_repaired_is_still_restored(spark, tmp_path):
+    rows = readings(spark, [reading(day * DAY + minute) for day in range(2) for minute in (0, 30)])
+    table = window_table.WindowTable(spark, str(tmp_path))
+    for day in (1, 2):
+        table.repair(rows, before=at(day * DAY).date())
+    assert tuples(read_windows(spark, str(tmp_path)), "window_start", "avg_reactive_power") == [(at(0), 100.0)]
+
+
 def test_a_panel_can_show_local_time(spark):
     windows = window_averages(readings(spark, [reading(65)]))
     assert tuples(panel(windows, "avg_voltage", zone="+12:00")) == [(at(65), "A", 230.0, "2025-08-30 13:05:00")]
