@@ -5,9 +5,10 @@ code while functions with lambdas are interpreted. A line shorter than a shingle
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.frames import bound_once
@@ -17,8 +18,12 @@ from gridmetrics.llm.frames import bound_once
 _EXACT, _COMPACT = "UTF-32", "UTF-16BE"
 _CHARACTER_BYTES = {_EXACT: 4, _COMPACT: 2}
 _HASH_MASK = (1 << 32) - 1
+# Less this, a 32-bit hash is an int of the same rank, and so is its product with an odd factor.
+_INT_OFFSET = 1 << 31
+_ANSI_SETTING = "spark.sql.ansi.enabled"
 # Updating an aggregate costs more than a remix, so several shingles share one update.
-_SHINGLES_PER_ROW = 8
+# From about 33 on, the generated method exceeds the 8,000 bytes that the JVM is willing to compile.
+_SHINGLES_PER_ROW = 28
 _BITMAP_WORDS = 64
 
 
@@ -33,16 +38,17 @@ def band_keys(
     """
 
     def least(factor: int) -> Column:
-        remixed = ", ".join(f"(hash_{place} * {factor}L) & {_HASH_MASK}L" for place in range(_SHINGLES_PER_ROW))
-        return F.expr(f"min(least({remixed}))")
+        remixed = ", ".join(f"hash_{place} * {factor}" for place in range(_SHINGLES_PER_ROW))
+        return F.expr(f"min(least({remixed})) + {_INT_OFFSET}L")
 
-    # An odd factor permutes the 32-bit hashes, and one below 2**31 cannot overflow a long.
+    # An odd factor permutes the 32-bit hashes, and one below 2**31 is an int.
     factors = random.Random(0).sample(range(1, 1 << 31, 2), bands * band_rows)
     shingled = _exploded(lines, width)
-    signatures = shingled.groupBy(*keys).agg(
-        *(least(factor).alias(f"least_{number}") for number, factor in enumerate(factors)),
-        *(F.expr(f"min({name}) FILTER (WHERE start = 1)").alias(name) for name in carried),
-    )
+    with _wrapping_products(lines.sparkSession):
+        signatures = shingled.groupBy(*keys).agg(
+            *(least(factor).alias(f"least_{number}") for number, factor in enumerate(factors)),
+            *(F.expr(f"min({name}) FILTER (WHERE start = 1)").alias(name) for name in carried),
+        )
     buckets = (
         F.xxhash64(F.lit(band), *(f"least_{band * band_rows + row}" for row in range(band_rows)))
         for band in range(bands)
@@ -85,12 +91,27 @@ def is_similar(one: Column, other: Column, width: int, threshold: float) -> Colu
     return bound_once(F.array(_hashes(one, width), _hashes(other, width)), reaches)
 
 
+@contextmanager
+def _wrapping_products(spark: SparkSession) -> Iterator[None]:
+    """Products that join a plan within the block wrap around, whatever the session says when that plan runs."""
+    chosen = spark.conf.get(_ANSI_SETTING, None)
+    spark.conf.set(_ANSI_SETTING, "false")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_ANSI_SETTING)
+        else:
+            spark.conf.set(_ANSI_SETTING, chosen)
+
+
 def _exploded(lines: DataFrame, width: int) -> DataFrame:
-    """Rows with the 32-bit hashes of the shingles from ``start`` on. The last shingle fills up the last row."""
+    """Rows with the int hashes of the shingles from ``start`` on. The last shingle fills up the last row."""
     wide, unit = F.col("wide"), _CHARACTER_BYTES[_COMPACT]
 
     def hash_of(place: int) -> Column:
-        return _hash_at(wide, F.least(F.col("start") + place * unit, "last"), width * unit).bitwiseAND(_HASH_MASK)
+        whole = _hash_at(wide, F.least(F.col("start") + place * unit, "last"), width * unit)
+        return (whole.bitwiseAND(_HASH_MASK) - _INT_OFFSET).cast("int")
 
     return (
         lines.withColumn("wide", F.encode("text", _COMPACT))

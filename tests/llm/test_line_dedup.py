@@ -1,11 +1,13 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.line_dedup import Similarity, dedup_lines
@@ -99,6 +101,30 @@ def test_short_pairs_at_the_threshold_are_proposed_too(spark, head, skip, length
     assert proposed >= 0.99 * len(pairs)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_signatures_multiply_ints_yet_equal_the_unsigned_definition(spark, configure, capsys, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    chance, factors = random.Random(5), random.Random(0).sample(range(1, 1 << 31, 2), 4)
+    lines = ["".join(chance.choices(ascii_lowercase, k=length)) for length in (1, 8, 55, 56, 500)]
+
+    def bucket(line):
+        shingles = [line[start : start + 8].encode("utf-16-be") for start in range(max(len(line) - 7, 1))]
+        digest = xxhash.xxh64_intdigest(bytes(4), 42)
+        for factor in factors:
+            least = min(xxhash.xxh64_intdigest(shingle, 42) * factor % 2**32 for shingle in shingles)
+            digest = xxhash.xxh64_intdigest(least.to_bytes(8, "little"), digest)
+        return digest
+
+    table = frame(spark, [(n, n, line) for n, line in enumerate(lines)], "key long, id long, text string")
+    signed = band_keys(table, ["key"], ["id"], 8, 1, 4)
+    assert [buckets[0] % 2**64 for _, buckets in sorted(signed.collect())] == list(map(bucket, lines))
+    assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+    signed.explain("codegen")
+    generated = capsys.readouterr().out
+    assert f" * {factors[0]}), (hash_1#" in generated
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
+
+
 def test_near_copies_of_menu_lines_are_removed(spark):
     # The menu entries are made up for the test.
     entries = ["Skip to content", "Related posts", "Privacy policy", "Terms of service", "All rights reserved"]
